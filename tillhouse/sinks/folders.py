@@ -1,0 +1,29 @@
+"""The few file-system calls that Spark's readers and writers do not offer. None of them deletes."""
+
+from pyspark.sql import SparkSession
+
+
+class Folders:
+    """Paths on the Hadoop file system that holds ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._files = self._path(root).getFileSystem(settings)
+
+    def exists(self, path: str) -> bool:
+        return self._files.exists(self._path(path))
+
+    def create(self, path: str) -> None:
+        self._files.mkdirs(self._path(path))
+
+    def matching(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern."""
+        return [status.getPath().toString() for status in self._files.globStatus(self._path(pattern)) or ()]
+
+    def publish(self, draft: str, path: str) -> None:
+        """Give a finished folder its final, so far unused name in one step."""
+        target = self._path(path)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._path(draft), target):
+            raise OSError(f"cannot publish {draft} as {path}; is another job writing this table?")
