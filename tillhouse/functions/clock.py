@@ -14,8 +14,7 @@ DAY_MS = 24 * HOUR_MS
 UTC_OFFSET_MS = 8 * HOUR_MS
 
 _LOCAL_EPOCH = f"timestampadd(MILLISECOND, {UTC_OFFSET_MS}, TIMESTAMP_NTZ '1970-01-01 00:00:00')"
-_DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_DATE_TIME = _DATE + " [0-9]{2}:[0-9]{2}:[0-9]{2}"
+_DATE_TIME = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 _SMALLEST_MILLIS = 10_000_000_000
 
 
@@ -54,20 +53,21 @@ def clock_text(ms: str) -> str:
     return f"CAST(timestampadd(SECOND, {period_no(ms, SECOND_MS)}, {_LOCAL_EPOCH}) AS string)"
 
 
-def _local_millis(text: str, pattern: str) -> str:
-    local = f"try_cast(if({matches(text, pattern)}, {text}, NULL) AS timestamp_ntz)"
-    return f"timestampdiff(MILLISECOND, {_LOCAL_EPOCH}, {local})"
+def _local_millis(text: str) -> str:
+    as_utc = f"try_cast(if({matches(text, _DATE_TIME)}, {text} || 'Z', NULL) AS timestamp_ltz)"
+    return f"(unix_millis({as_utc}) - {UTC_OFFSET_MS})"
 
 
 def time_field(text: str) -> str:
     """Epoch milliseconds from 13 digits or a valid local ``yyyy-MM-dd HH:mm:ss``."""
-    return f"coalesce({epoch_millis(text)}, {_local_millis(text, _DATE_TIME)})"
+    return f"coalesce({epoch_millis(text)}, {_local_millis(text)})"
 
 
 def any_time_field(text: str) -> str:
     """Like `time_field`, but also reads 10 digits as seconds and a bare date as its midnight."""
     seconds = f"if({matches(text, '[0-9]{10}')}, try_cast({text} AS bigint) * {SECOND_MS}, NULL)"
-    return f"coalesce({time_field(text)}, {seconds}, {_local_millis(text, _DATE)})"
+    midnight = _local_millis(f"({text} || ' 00:00:00')")
+    return f"coalesce({time_field(text)}, {seconds}, {midnight})"
 
 
 def field_day(text: str) -> str:

@@ -17,13 +17,16 @@ _STREAM_SETTINGS = {"spark.sql.files.openCostInBytes": str(TOPIC_BYTES_PER_TASK)
 
 
 class Warehouse:
-    """The three places of a deployment: ``inputs``, the ``output`` tables and the saved ``state``."""
+    """The three places of a deployment: ``inputs``, the ``output`` tables and the saved ``state``.
 
-    def __init__(self, inputs: Inputs, output: str, state: str) -> None:
+    Without ``state`` the warehouse can be read, but no job can run.
+    """
+
+    def __init__(self, inputs: Inputs, output: str, state: str | None = None) -> None:
         self.spark = inputs.spark
         self.inputs = inputs
         self.output = Location(self.spark, output)
-        self.state = state.rstrip("/")
+        self.state = state
         shared_folder(self.spark)
 
     @classmethod
@@ -96,6 +99,8 @@ class StreamJob(ABC):
 
     def start(self, **trigger) -> StreamingQuery:
         """Start the job, or resume it from its saved progress."""
+        if not self.house.state:
+            raise ValueError(f"{self.name} needs a state location in which to save its progress")
         progress = f"{self.house.state}/{self.name}"
         folders = Folders(self.house.spark, progress)
         if not folders.exists(progress):
