@@ -6,6 +6,7 @@ unreadable, a tenth of the messages are repeated, and all of them arrive in rand
 
 import json
 import random
+import re
 
 from tests.messages import MIDNIGHT, InputFolder
 from tillhouse.functions.clock import DAY_MS
@@ -210,3 +211,24 @@ def store_awkward_tables(folder: InputFolder) -> None:
         "d.dic": "连衣\n 连衣裙 \r\n裙子\n衣裙\nred\n\n",
     }
     folder.store("word_files", [{"object_name": name, "body": body} for name, body in bodies.items()])
+
+
+def misshapen_topics(seed: int = 0) -> dict[str, list[str]]:
+    """Payloads that only a lenient reader accepts, or with values of the wrong shape.
+
+    They may be read either way, so there is no expected result; but no job may fail on them.
+    """
+    draw = random.Random(seed)
+    shapes = ['"text"', '""', "[1,[2]]", '{"a":1,"a":{}}', "true", "-0", "1e999", "9" * 60, "9223372036854775807"]
+    shapes += ["-9223372036854775808", '"\\ud800"', '"\\u0000"', "NaN", "[" * 1200 + "]" * 1200, '["x",5,null]']
+
+    def misshape(text: str) -> str:
+        members = list(re.finditer(r'"(\w+)": ?("[^"]*"|[-\w.]+|\{[^{}]*\}|\[[^\[\]]*\])|"(\w+)": ?', text))
+        members += re.finditer(r'"(\w+)": ?("[^"]*"|[-\w.]+)', text)
+        member = draw.choice([found for found in members if found[1]])
+        other = f'"{member[1]}":{draw.choice(shapes)}'
+        changed = text[: member.start()] + draw.choice([other, f"{member[0]},{other}"]) + text[member.end() :]
+        return draw.choice([changed] * 8 + [text.replace('"', "'"), text + " and more"])
+
+    topics = awkward_topics(seed)
+    return {topic: [misshape(text) for text in texts if text and len(text) > 150] for topic, texts in topics.items()}

@@ -51,10 +51,8 @@ class InputFolder:
         ]
         self.delivered += len(rows)
         folder = self.path / f"{topic}.parquet"
-        pq.write_table(pa.Table.from_pylist(rows, _MESSAGES), folder / f"part-{len(list(folder.iterdir()))}.parquet")
-
-    def rows(self, table: str) -> list[dict]:
-        return pq.read_table(self.path / f"{table}.parquet").to_pylist()
+        pq.write_table(pa.Table.from_pylist(rows, _MESSAGES), folder / "_unfinished")
+        (folder / "_unfinished").rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
     def store(self, table: str, rows: Sequence[dict]) -> None:
         """Give a stored table new content."""

@@ -69,8 +69,8 @@ def resumed(request, spark, sample_dir, tmp_path_factory):
         for delivery in range(DELIVERIES):
             for topic, payloads in topics.items():
                 folder.deliver(topic, payloads[delivery::DELIVERIES])
-            house.catch_up(*jobs.values())
-    house.catch_up(*jobs.values())
+            house.run(*jobs.values())
+    house.run(*jobs.values())
     return check_all(
         request, lambda name: assert_equals_plain_sql(jobs[name].result(), RESUMABLE[name][1], str(folder))
     )

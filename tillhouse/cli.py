@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from tillhouse.plans.batch import REPORTS
+from tillhouse.plans.exports import DESTINATIONS, TABLES, TableExport
 from tillhouse.plans.facts.trade import StoredTradeFacts
 from tillhouse.plans.layers import CORE_JOBS, JOBS, control_totals, run_warehouse
 from tillhouse.session import build_session
@@ -33,22 +34,29 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     command("list", _list)
-    run, show, report = command("run", _run), command("show", _show), command("report", _report)
+    run, export = command("run", _run), command("export", _export)
+    show, report = command("show", _show), command("report", _report)
     pairs = {"action": "append", "default": [], "type": _name_and_value, "metavar": "NAME=VALUE"}
 
     run.add_argument("jobs", nargs="*", default=list(CORE_JOBS), metavar="JOB", help="default: the core jobs")
-    run.add_argument("--state", required=True, help="folder for the jobs' saved progress")
-    run.add_argument("--every", metavar="INTERVAL", help="keep running, as in '5 minutes', instead of catching up once")
     run.add_argument("--kafka", metavar="SERVERS", help="read the topics from these Kafka servers")
     run.add_argument("--source-option", help="an option for the topic source, such as maxFilesPerTrigger", **pairs)
+    export.add_argument("table", choices=TABLES, metavar="TABLE")
+    export.add_argument("--to", required=True, choices=DESTINATIONS)
+    export.add_argument("--option", help="an option for the destination's connector", **pairs)
     show.add_argument("job", choices=JOBS, metavar="JOB")
     report.add_argument("report", choices=REPORTS, metavar="REPORT")
     report.add_argument("--set", dest="parameters", help="a parameter of the report", **pairs)
     report.add_argument("--stored-facts", action="store_true", help="read the trade facts from --output")
 
-    for subparser in (run, show, report):
-        subparser.add_argument("--input", required=subparser is not show, default="", help="folder of the input tables")
+    parser.set_defaults(input="", state=None)
+    for subparser in (run, report):
+        subparser.add_argument("--input", required=True, help="folder of the input tables")
+    for subparser in (run, export, show, report):
         subparser.add_argument("--output", required=subparser is not report, help="folder of the warehouse's tables")
+    for subparser in (run, export):
+        subparser.add_argument("--state", required=True, help="folder for the saved progress")
+        subparser.add_argument("--every", metavar="INTERVAL", help="keep running, as in '5 minutes'")
     for subparser in (show, report):
         subparser.add_argument("--save", metavar="FOLDER", help="write all rows to this new folder as Parquet")
     return parser
@@ -81,9 +89,15 @@ def _run(options: argparse.Namespace) -> None:
         control_totals(house, totalled).show(truncate=False)
 
 
+def _export(options: argparse.Namespace) -> None:
+    """Copy the rows of a warehouse table to Kafka, a database or the console."""
+    job = TableExport(_warehouse(options), options.table, options.to, dict(options.option))
+    job.house.run(job, every=options.every)
+
+
 def _show(options: argparse.Namespace) -> None:
     """Print or save the stored result of a job."""
-    _deliver(JOBS[options.job](_stored_warehouse(options)).result(), options.save)
+    _deliver(JOBS[options.job](_warehouse(options)).result(), options.save)
 
 
 def _report(options: argparse.Namespace) -> None:
@@ -98,12 +112,12 @@ def _report(options: argparse.Namespace) -> None:
     if options.stored_facts:
         if "facts" not in accepted or not options.output:
             raise SystemExit("--stored-facts needs --output and a report on the trade facts")
-        parameters["facts"] = StoredTradeFacts(_stored_warehouse(options))
+        parameters["facts"] = StoredTradeFacts(_warehouse(options))
     _deliver(report(build_session(), options.input, **parameters), options.save)
 
 
-def _stored_warehouse(options: argparse.Namespace) -> Warehouse:
-    return Warehouse(Inputs(build_session(), options.input), options.output)
+def _warehouse(options: argparse.Namespace) -> Warehouse:
+    return Warehouse(Inputs(build_session(), options.input), options.output, options.state)
 
 
 def _deliver(rows: DataFrame, folder: str | None) -> None:

@@ -14,6 +14,10 @@ class Folders:
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes of all files under the path."""
+        return self._files.getContentSummary(self._path(path)).getLength()
+
     def create(self, path: str) -> None:
         self._files.mkdirs(self._path(path))
 

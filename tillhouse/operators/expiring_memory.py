@@ -27,7 +27,7 @@ def hold_until_expiry(rows: DataFrame, key: str, ttl_ms: int) -> DataFrame:
     order = ["ts_ms", "msg_id"]
     unset = ["*", "0 AS slice_no", f"{_LONG_AGO}L AS held_ms", "0L AS held"]
     hot = find_hot_keys(rows, [key])
-    if hot.hashes:
+    if hot:
         ordinary, sliced = split_hot_keys(rows, [key], order, hot)
         started = join_slice_summary(sliced, _starting_memories(sliced, key, ttl_ms), [key])
         rows = ordinary.selectExpr(*unset).unionByName(started)
@@ -38,19 +38,30 @@ def hold_until_expiry(rows: DataFrame, key: str, ttl_ms: int) -> DataFrame:
 
 
 def _walk_rows(batches: Iterator[pd.DataFrame], key: str, ttl_ms: int) -> Iterator[pd.DataFrame]:
-    group = memory = None
-    for batch in batches:
-        groups = zip(batch[key], batch["slice_no"])
-        starts = zip(batch["held_ms"], batch["held"])
-        found = []
-        for row_group, start, ts_ms, offer in zip(groups, starts, batch["ts_ms"], batch["offer"]):
-            if row_group != group:
-                group, memory = row_group, start
-            if ts_ms > memory[0] + ttl_ms:
-                memory = (ts_ms, offer)
-            found.append(memory)
-        batch[["held_ms", "held"]] = np.array(found, dtype=np.int64).reshape(-1, 2)
-        yield batch
+    """Rows come with the memory that their slice starts with, and leave with the one that they find."""
+    last = None
+    for batch in filter(len, batches):
+        keys, slices, times, offers = (batch[name].to_numpy() for name in (key, "slice_no", "ts_ms", "offer"))
+        memory = batch[["held_ms", "held"]].to_numpy(np.int64, copy=True)
+        groups = np.cumsum(np.r_[False, (keys[1:] != keys[:-1]) | (slices[1:] != slices[:-1])])
+        if last is not None and (keys[0], slices[0]) == last[:2]:
+            memory[groups == 0] = last[2]
+        expired = np.flatnonzero(times > memory[:, 0] + ttl_ms)
+        setters = expired[_setters(groups[expired], times[expired], ttl_ms)]
+        memory[expired] = np.c_[times[setters], offers[setters]]
+        last = (keys[-1], slices[-1], memory[-1])
+        yield batch.assign(held_ms=memory[:, 0], held=memory[:, 1])
+
+
+def _setters(groups: np.ndarray, times: np.ndarray, ttl_ms: int) -> np.ndarray:
+    """For each of the sorted rows, the position of the row that set its memory."""
+    found = []
+    current_group = setter = expiry = None
+    for position, (group, ts_ms) in enumerate(zip(groups.tolist(), times.tolist())):
+        if group != current_group or ts_ms > expiry:
+            current_group, setter, expiry = group, position, ts_ms + ttl_ms
+        found.append(setter)
+    return np.array(found, dtype=np.intp)
 
 
 def _starting_memories(sliced: DataFrame, key: str, ttl_ms: int) -> DataFrame:

@@ -1,61 +1,62 @@
 """Finding the keys that are too large for one task, and cutting them into ordered slices."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.merging import summarize
 from tillhouse.operators.sizes import source_bytes
 from tillhouse.session import materialize
 
-HOT_KEY_ROWS_SETTING = "spark.tillhouse.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 200_000
+# A key is hot if it has more rows than an average shuffle partition, and more than this minimum.
+HOT_KEY_ROWS_SETTING = "spark.tillhouse.minHotKeyRows"
+DEFAULT_HOT_KEY_ROWS = 50_000
 
 # A key that is not among this many largest holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
 MAX_SLICES = 20_000
 
+_MIN_PARTITIONS = 8
 _SAMPLES_PER_HOT_KEY = 100
-_MIN_STORED_BYTES_PER_ROW = 32
+_STORED_BYTES_PER_ROW = 128
 
 
-@dataclass(frozen=True)
-class HotKeys:
-    """The hashes of the hot keys, and the number of slices to cut their rows into."""
+def _partitions(rows: DataFrame) -> int:
+    return max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MIN_PARTITIONS)
 
-    hashes: tuple[int, ...] = ()
-    slices: int = 0
 
-
-def find_hot_keys(rows: DataFrame, key: Sequence[str], sample_by: str = "msg_id") -> HotKeys:
-    """Estimate from a sample which keys have more rows than one task should sort.
+def find_hot_keys(rows: DataFrame, key: Sequence[str], sample_by: str = "msg_id") -> list[int]:
+    """The hashes of the keys that, judging by a sample, have more rows than one task should sort.
 
     The answer only chooses between two exact plans, so a wrong guess costs time and nothing else.
     Rows are sampled by a hash of ``sample_by``, so Spark can draw them before parsing any payload.
     """
-    spark = rows.sparkSession
-    limit = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    if source_bytes(rows) < limit * _MIN_STORED_BYTES_PER_ROW:
-        return HotKeys()
-    step = max(1, limit // _SAMPLES_PER_HOT_KEY)
-    sample = rows.where(f"pmod(xxhash64({sample_by}), {step}) = 0")
-    sizes = summarize(sample, [f"xxhash64({', '.join(key)}) AS hash"], f"count(*) * {step} AS row_ct")
-    hot = sizes.where(f"row_ct > {limit}").orderBy(F.desc("row_ct")).limit(MAX_HOT_KEYS).collect()
-    slices = max(sum(row.row_ct for row in hot) // limit, 2 * spark.sparkContext.defaultParallelism)
-    return HotKeys(tuple(row.hash for row in hot), min(slices, MAX_SLICES))
+    minimum = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    if source_bytes(rows) < minimum * _STORED_BYTES_PER_ROW:
+        return []
+    step = max(1, minimum // _SAMPLES_PER_HOT_KEY)
+    sample = rows.where(f"pmod(xxhash64({sample_by}), {step}) = 0").select(F.xxhash64(*key).alias("hash"))
+    # The roll-up adds a row without a hash for the whole sample, which is the largest of all.
+    sizes = sample.rollup("hash").agg(F.expr(f"count(*) * {step} AS row_ct"))
+    largest = dict(sizes.orderBy(F.desc("row_ct")).limit(MAX_HOT_KEYS + 1).collect())
+    limit = max(minimum, largest.pop(None, 0) / _partitions(rows))
+    return [key_hash for key_hash, row_ct in largest.items() if row_ct > limit]
 
 
-def split_hot_keys(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], hot: HotKeys
-) -> tuple[DataFrame, DataFrame]:
-    """The rows of ordinary keys, and those of hot keys with a ``slice_no`` that rises with ``order``.
+def cut_into_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add a ``slice_no`` that rises with ``order``. ``rows`` is read twice and should be stored.
 
     Slices are ranges of about equal size, so even copies of one message at one instant are spread.
     They are materialized because a retried range partitioning could draw other bounds.
     """
+    ranges = rows.repartitionByRange(min(2 * _partitions(rows), MAX_SLICES), *order)
+    return materialize(ranges.withColumn("slice_no", F.spark_partition_id()))
+
+
+def split_hot_keys(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], hot: Sequence[int]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys, and those of the ``hot`` keys cut into slices."""
     rows = materialize(rows)
-    is_hot = f"xxhash64({', '.join(key)}) IN ({', '.join(f'{value}L' for value in hot.hashes)})"
-    ranges = rows.where(is_hot).repartitionByRange(hot.slices, *key, *order)
-    return rows.where(f"NOT {is_hot}"), materialize(ranges.withColumn("slice_no", F.spark_partition_id()))
+    is_hot = F.xxhash64(*key).isin(*hot)
+    return rows.where(~is_hot), cut_into_slices(rows.where(is_hot), [*key, *order])

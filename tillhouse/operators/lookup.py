@@ -10,9 +10,15 @@ from tillhouse.session import materialize
 
 
 def _lookup_side(side: DataFrame) -> DataFrame:
-    # Adaptive execution splits a hot join key only when both sides arrive by a shuffle of their own,
-    # so a side too large to broadcast is cut off from the aggregation that made it.
-    return F.broadcast(side) if fits_broadcast(side) else materialize(side)
+    """``side`` marked for broadcast if it is measured to be small, else ready for a shuffle join.
+
+    A side computed from large sources is stored first. That tells its true size, and it gives the side
+    a shuffle of its own, without which adaptive execution could not split a hot join key.
+    """
+    if fits_broadcast(side):
+        return F.broadcast(side)
+    stored = materialize(side)
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
 
 
 def enrich(rows: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -25,6 +31,6 @@ def enrich(rows: DataFrame, dimension: DataFrame, on: Sequence[str], how: str =
 
 def sharing_key(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The ``rows`` whose key occurs in ``others``, null being a value like any other."""
-    keys = others.selectExpr(*(f"{name} AS other_{name}" for name in key)).distinct()
-    same = " AND ".join(f"{name} <=> other_{name}" for name in key)
+    keys = others.selectExpr(*(f"{name} AS _other_{name}" for name in key)).distinct()
+    same = " AND ".join(f"{name} <=> _other_{name}" for name in key)
     return rows.join(_lookup_side(keys), F.expr(same), "left_semi")

@@ -1,12 +1,23 @@
 """Size checks behind every choice to broadcast or collect."""
 
-from pyspark.sql import DataFrame
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.folders import Folders
 
 
 def source_bytes(rows: DataFrame) -> int:
     """The total size of the files and checkpoints that ``rows`` is computed from. Runs no job."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(i).computeStats().sizeInBytes())) for i in range(leaves.size()))
+    return sum(_leaf_bytes(rows.sparkSession, leaves.apply(number)) for number in range(leaves.size()))
+
+
+def _leaf_bytes(spark: SparkSession, leaf: JavaObject) -> int:
+    # For a checkpoint Spark keeps only the estimate of the plan that made it, so its files are measured.
+    if leaf.nodeName() == "LogicalRDD" and leaf.rdd().getCheckpointFile().isDefined():
+        folder = leaf.rdd().getCheckpointFile().get()
+        return Folders(spark, folder).size(folder)
+    return int(str(leaf.computeStats().sizeInBytes()))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

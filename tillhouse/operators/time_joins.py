@@ -35,16 +35,14 @@ def join_latest(
     keyed = [rows if keys_from is None else keys_from, *partners.values()]
     hot = find_hot_keys(stack(*(side.selectExpr(*on, "msg_id") for side in keyed)), on)
     offers = [
-        side.where(_has_key(on)).selectExpr(
-            *on, "ts_ms AS at_ms", "false AS asks", "msg_id", f"struct(*) AS {name}"
-        )
+        side.where(_has_key(on)).selectExpr(*on, "ts_ms AS _at_ms", "false AS _asks", "msg_id", f"struct(*) AS {name}")
         for name, side in partners.items()
     ]
-    timeline = stack(rows.selectExpr("*", f"ts_ms + {ahead_ms} AS at_ms", "true AS asks"), *offers)
-    carries = {f"latest_{name}": previous(name) for name in partners}
-    answered = along(timeline, on, ["at_ms", "asks", "msg_id"], carries, hot=hot).where("asks")
-    in_time = "true" if behind_ms is None else f"latest_{{name}}.ts_ms >= ts_ms - {behind_ms}"
-    found = [f"if({in_time.format(name=name)}, latest_{name}, NULL) AS {name}" for name in partners]
+    timeline = stack(rows.selectExpr("*", f"ts_ms + {ahead_ms} AS _at_ms", "true AS _asks"), *offers)
+    carries = {f"_latest_{name}": previous(name) for name in partners}
+    answered = along(timeline, on, ["_at_ms", "_asks", "msg_id"], carries, hot=hot).where("_asks")
+    oldest_ms = "NULL" if behind_ms is None else f"ts_ms - {behind_ms}"
+    found = [f"if(_latest_{name}.ts_ms < {oldest_ms}, NULL, _latest_{name}) AS {name}" for name in partners]
     return answered.selectExpr(*rows.columns, *found)
 
 
@@ -56,12 +54,12 @@ def join_next(
     Among partners of one instant the smallest ``ties`` wins.
     """
     offers = partners.where(_has_key(on)).selectExpr(
-        *on, "ts_ms", "true AS offers", f"{ties} AS tie", "msg_id", "struct(*) AS offer"
+        *on, "ts_ms", "true AS _offers", f"{ties} AS _tie", "msg_id", f"struct(*) AS {name}"
     )
-    timeline = stack(rows.selectExpr("*", "false AS offers"), offers)
-    answered = along(timeline, on, ["ts_ms", "offers", "tie", "msg_id"], {"next_offer": following("offer")})
-    found = f"if(next_offer.ts_ms <= ts_ms + {ahead_ms}, next_offer, NULL) AS {name}"
-    return answered.where("NOT offers").selectExpr(*rows.columns, found)
+    timeline = stack(rows.selectExpr("*", "false AS _offers"), offers)
+    answered = along(timeline, on, ["ts_ms", "_offers", "_tie", "msg_id"], {"_next": following(name)})
+    found = f"if(_next.ts_ms <= ts_ms + {ahead_ms}, _next, NULL) AS {name}"
+    return answered.where("NOT _offers").selectExpr(*rows.columns, found)
 
 
 def join_within(
@@ -73,10 +71,10 @@ def join_within(
     """
     width = 2 * reach_ms + 1
     first, last = (period_no(f"ts_ms {sign} {reach_ms}", width) for sign in "-+")
-    asking = rows.selectExpr("*", f"explode(sequence({first}, {last})) AS period")
-    offers = partners.selectExpr(*on, f"{period_no('ts_ms', width)} AS period", f"struct(*) AS {name}")
-    pairs = asking.join(offers, [*on, "period"])
-    return pairs.where(f"abs({name}.ts_ms - ts_ms) <= {reach_ms}").drop("period")
+    asking = rows.selectExpr("*", f"explode(sequence({first}, {last})) AS _period")
+    offers = partners.selectExpr(*on, f"{period_no('ts_ms', width)} AS _period", f"struct(*) AS {name}")
+    pairs = asking.join(offers, [*on, "_period"])
+    return pairs.where(f"abs({name}.ts_ms - ts_ms) <= {reach_ms}").drop("_period")
 
 
 def join_first_within(
@@ -88,27 +86,27 @@ def join_first_within(
     next, so two running minima answer it. One row is kept per instant, which bounds a period.
     """
     first = f"min_by({name}, {name}.msg_id)"
-    bounds = rows.selectExpr(*on, "ts_ms", "explode(array(-1, 1)) AS side").selectExpr(
-        *on, f"ts_ms + side * {reach_ms} AS at_ms", "side"
+    bounds = rows.selectExpr(*on, "ts_ms", "explode(array(-1, 1)) AS _side").selectExpr(
+        *on, f"ts_ms + _side * {reach_ms} AS _at_ms", "_side"
     )
-    offers = partners.selectExpr(*on, "ts_ms AS at_ms", "0 AS side", f"struct(*) AS {name}")
+    offers = partners.selectExpr(*on, "ts_ms AS _at_ms", "0 AS _side", f"struct(*) AS {name}")
     timeline = stack(bounds, offers).where(_has_key(on))
-    period = f"PARTITION BY {', '.join(on)}, {period_no('at_ms', 2 * reach_ms + 1)}"
-    halves = summarize(timeline, [*on, "at_ms", "side"], f"{first} AS {name}").selectExpr(
+    period = f"PARTITION BY {', '.join(on)}, {period_no('_at_ms', 2 * reach_ms + 1)}"
+    halves = summarize(timeline, [*on, "_at_ms", "_side"], f"{first} AS {name}").selectExpr(
         *on,
-        "side",
-        f"at_ms - side * {reach_ms} AS ts_ms",
-        f"""if(side < 0,
-            {first} OVER ({period} ORDER BY at_ms DESC, side DESC ROWS UNBOUNDED PRECEDING),
-            {first} OVER ({period} ORDER BY at_ms, side ROWS UNBOUNDED PRECEDING)) AS {name}""",
+        "_side",
+        f"_at_ms - _side * {reach_ms} AS ts_ms",
+        f"""if(_side < 0,
+            {first} OVER ({period} ORDER BY _at_ms DESC, _side DESC ROWS UNBOUNDED PRECEDING),
+            {first} OVER ({period} ORDER BY _at_ms, _side ROWS UNBOUNDED PRECEDING)) AS {name}""",
     )
-    found = halves.where(f"side <> 0 AND {name} IS NOT NULL")
+    found = halves.where(f"_side <> 0 AND {name} IS NOT NULL")
     return enrich(rows, summarize(found, [*on, "ts_ms"], f"{first} AS {name}"), [*on, "ts_ms"], "inner")
 
 
 def near(rows: DataFrame, others: DataFrame, on: Sequence[str], reach_ms: int) -> DataFrame:
     """The rows within ``reach_ms`` of one of ``others`` with their key, and none beyond twice that."""
     period = period_no("ts_ms", reach_ms)
-    touched = others.selectExpr(*on, f"explode(sequence({period} - 1, {period} + 1)) AS period").distinct()
-    placed = rows.selectExpr("*", f"{period} AS period")
-    return enrich(placed, touched, [*on, "period"], "left_semi").drop("period")
+    touched = others.selectExpr(*on, f"explode(sequence({period} - 1, {period} + 1)) AS _period").distinct()
+    placed = rows.selectExpr("*", f"{period} AS _period")
+    return enrich(placed, touched, [*on, "_period"], "left_semi").drop("_period")

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.hot_keys import HotKeys, find_hot_keys, split_hot_keys
+from tillhouse.operators.hot_keys import cut_into_slices, find_hot_keys, split_hot_keys
 from tillhouse.operators.merging import summarize
 
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -75,22 +75,22 @@ def along(
     key: Sequence[str],
     order: Sequence[str],
     *passes: Mapping[str, Carry],
-    hot: HotKeys | None = None,
+    hot: Sequence[int] | None = None,
 ) -> DataFrame:
     """Add a column for every named `Carry`. A later pass may use the columns of an earlier one.
 
-    ``order`` is ascending, and its last column tells a key's rows apart. Without a key all rows form
-    one timeline. The ``hot`` keys are looked for unless the caller already knows them.
+    ``order`` is ascending, and its last column tells a key's rows apart. The ``hot`` keys are looked
+    for unless the caller has done so. Without a key all rows form one timeline, which is always sliced.
     """
     if not key:
-        return along(rows.selectExpr("*", "0 AS timeline"), ["timeline"], order, *passes).drop("timeline")
-    hot = hot or find_hot_keys(rows, key, sample_by=order[-1])
-    if not hot.hashes:
+        sliced = cut_into_slices(materialize(rows.selectExpr("*", "0 AS _timeline")), order)
+        return _along_slices(sliced, ["_timeline"], order, passes).drop("_timeline")
+    if hot is None:
+        hot = find_hot_keys(rows, key, sample_by=order[-1])
+    if not hot:
         return _along_whole_keys(rows, key, order, passes)
     ordinary, sliced = split_hot_keys(rows, key, order, hot)
-    for carries in passes:
-        sliced = _along_slices(sliced, key, order, carries)
-    return _along_whole_keys(ordinary, key, order, passes).unionByName(sliced.drop("slice_no"))
+    return _along_whole_keys(ordinary, key, order, passes).unionByName(_along_slices(sliced, key, order, passes))
 
 
 def numbered(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -104,7 +104,7 @@ def join_slice_summary(sliced: DataFrame, summary: DataFrame, key: Sequence[str]
 
     Slices are consecutive ranges, so a summary has at most MAX_SLICES + MAX_HOT_KEYS rows.
     """
-    names = {name: f"summary_{name}" for name in (*key, "slice_no")}
+    names = {name: f"_summary_{name}" for name in (*key, "slice_no")}
     same_slice = F.expr(" AND ".join(f"{name} <=> {renamed}" for name, renamed in names.items()))
     return sliced.join(F.broadcast(summary.withColumnsRenamed(names)), same_slice).drop(*names.values())
 
@@ -127,15 +127,17 @@ def _along_whole_keys(
 
 
 def _along_slices(
-    sliced: DataFrame, key: Sequence[str], order: Sequence[str], carries: Mapping[str, Carry]
+    sliced: DataFrame, key: Sequence[str], order: Sequence[str], passes: Sequence[Mapping[str, Carry]]
 ) -> DataFrame:
     position = f"struct({', '.join(order)})"
-    stand_ins, from_others, results = [], [], []
-    for name, carry in carries.items():
-        stand_ins.append(f"{carry.of_slice.format(value=carry.value, position=position)} AS {name}")
-        across = carry.over_rows.format(value=name, window=_window(key, ["slice_no"]))
-        from_others.append(f"{across} AS others_{name}")
-        own = carry.over_rows.format(value=carry.value, window=_window([*key, "slice_no"], order))
-        results.append(f"{carry.joined.format(own=own, others=f'others_{name}')} AS {name}")
-    summary = summarize(sliced, [*key, "slice_no"], *stand_ins).selectExpr(*key, "slice_no", *from_others)
-    return join_slice_summary(sliced, summary, key).selectExpr(*sliced.columns, *results)
+    within_slice, across_slices = _window([*key, "slice_no"], order), _window(key, ["slice_no"])
+    for carries in passes:
+        stand_ins, from_others, results = [], [], []
+        for name, carry in carries.items():
+            stand_ins.append(f"{carry.of_slice.format(value=carry.value, position=position)} AS {name}")
+            from_others.append(f"{carry.over_rows.format(value=name, window=across_slices)} AS _others_{name}")
+            own = carry.over_rows.format(value=carry.value, window=within_slice)
+            results.append(f"{carry.joined.format(own=own, others=f'_others_{name}')} AS {name}")
+        summary = summarize(sliced, [*key, "slice_no"], *stand_ins).selectExpr(*key, "slice_no", *from_others)
+        sliced = join_slice_summary(sliced, summary, key).selectExpr(*sliced.columns, *results)
+    return sliced.drop("slice_no")

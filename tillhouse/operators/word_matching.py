@@ -88,7 +88,7 @@ def _scan_by_join(
     found = stack(word_occurrences(texts, words), singles)
     longest = summarize(found, ["text_id", "start"], "max(word) AS word")
     without_overlaps = """aggregate(
-        array_sort(collect_list(struct(start, word))),
+        sort_array(collect_list(struct(start, word))),
         struct(0 AS reached, CAST(array() AS array<string>) AS taken),
         (scan, hit) -> if(hit.start < scan.reached, scan, struct(
             hit.start + length(hit.word) AS reached, array_append(scan.taken, hit.word) AS taken))

@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tillhouse.plans.audits import change_health, key_load, log_health
+from tillhouse.plans.audits import change_health, fact_losses, key_load, log_health
 from tillhouse.plans.comments import moderation, rating_model, texts
 from tillhouse.plans.dimensions import codes, rules, skus, users
 from tillhouse.plans.facts import as_of
@@ -28,7 +28,9 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         users.user_dimension_history,
         as_of.payment_type_as_of,
         as_of.order_line_price_as_of,
+        as_of.order_line_buyer_as_of,
         texts.word_list_load,
+        texts.banned_word_hits,
         texts.comment_word_membership,
         texts.comment_text_check,
         texts.comment_word_injection,
@@ -59,6 +61,8 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         change_health.change_chain_audit,
         change_health.change_field_profile,
         change_health.order_amount_reconciliation,
+        fact_losses.lookup_miss_audit,
+        fact_losses.unpaired_order_lines,
         key_load.device_hash_buckets,
         key_load.hot_keys_approx,
     )

@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString
+from pyspark.ml.feature import CountVectorizer, IndexToString
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,27 +26,36 @@ PREDICTIONS = SnapshotTable(
 
 _IS_LABELLED = f"appraise IN ('{RATING_GOOD}', '{RATING_MIDDLING}', '{RATING_BAD}')"
 _IS_TRAINING = f"({_IS_LABELLED} AND right(comment_id, 1) NOT IN ('0', '5')) <=> true"
-_HASHED_FEATURES = 1 << 17
+
+_MAX_TERMS = 1 << 17
+# Terms in fewer comments than this are mostly noise, unless there are hardly any comments at all.
+_MIN_TERM_COMMENTS = 3
+_FEW_COMMENTS = 100
 
 
 def with_terms(comments: DataFrame) -> DataFrame:
-    """Add ``terms``: the words of spaced text, and the adjacent character pairs of Chinese text."""
+    """Add ``terms``: the words of spaced text, and the adjacent character pairs of Chinese text.
+
+    Every comment also has the empty term, so that the vocabulary is never empty.
+    """
     word, pair = quote(rf"[\p{{L}}\p{{N}}&&[^{HAN}]]+|\p{{So}}"), quote(f"(?=([{HAN}]{{2}}))")
     terms = f"regexp_extract_all(lower(comment_txt), {word}, 0) || regexp_extract_all(comment_txt, {pair}, 1)"
-    return comments.selectExpr("*", f"{terms} AS terms")
+    return comments.selectExpr("*", f"{terms} || array('') AS terms")
 
 
 def train(comments: DataFrame) -> PipelineModel | None:
     """A naive Bayes model of ``appraise`` given ``terms``, or None if there is nothing to learn from.
 
-    It takes one pass of partial sums, and hashing keeps its size fixed whatever the vocabulary.
+    Training only adds up counts, and the model's size is bounded by that of its vocabulary.
     """
-    ratings = sorted(row.appraise for row in comments.select("appraise").distinct().collect())
-    if not ratings:
+    counts = dict(comments.groupBy("appraise").count().collect())
+    if not counts:
         return None
+    ratings = sorted(counts)
+    min_comments = _MIN_TERM_COMMENTS if sum(counts.values()) > _FEW_COMMENTS else 1
     stages = [
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True),
-        NaiveBayes(smoothing=0.05),
+        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_MAX_TERMS, minDF=min_comments, binary=True),
+        NaiveBayes(),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=ratings),
     ]
     label = F.array_position(F.lit(ratings), F.col("appraise")) - 1

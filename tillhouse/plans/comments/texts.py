@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.text import is_allowed, is_blank, is_empty, upper_first
 from tillhouse.operators.lookup import enrich
+from tillhouse.operators.merging import stack, summarize
 from tillhouse.operators.timeline import numbered
+from tillhouse.operators.word_matching import scan_for_words
 from tillhouse.sinks.tables import Location, SnapshotTable
 from tillhouse.sources.changes import live_rows
 from tillhouse.sources.inputs import CHANGE_TOPIC, Inputs
@@ -50,6 +52,20 @@ def comment_word_membership(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def banned_word_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each banned word is met in the live comments, to find dead and overzealous entries."""
+    inputs = Inputs(spark, data_dir)
+    words = banned_words(inputs.table("word_files"))
+    scanned = scan_for_words(live_comments(inputs, "user_id"), "comment_txt", words, "hits")
+    return summarize(
+        stack(scanned.selectExpr("comment_id", "user_id", "explode(hits) AS word"), words),
+        ["word"],
+        "count(comment_id) AS hit_ct",
+        "count(DISTINCT comment_id) AS comment_ct",
+        "count(DISTINCT user_id) AS user_ct",
+    )
+
+
 def comment_text_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each comment is empty, blank or within the allowed characters, and its display form."""
     return live_comments(Inputs(spark, data_dir)).selectExpr(

@@ -10,7 +10,7 @@ from tillhouse.functions.fields import amount, quote, whole_number
 from tillhouse.operators.merging import stack
 from tillhouse.operators.time_joins import join_first_within, join_within
 from tillhouse.sinks.tables import Table
-from tillhouse.sources.changes import CHANGE_ORDER, parse_changes
+from tillhouse.sources.changes import parse_changes
 from tillhouse.sources.dictionary import name_code, read_dictionary
 from tillhouse.sources.inputs import CHANGE_TOPIC
 from tillhouse.streaming.incremental import stored_near
@@ -32,9 +32,8 @@ def comment_parts(messages: DataFrame, fields: Sequence[str] | None = None) -> D
     """Comment changes other than deletes, and all order changes, with the ``order_key`` that links them."""
     changes = parse_changes(messages, ["comment_info", "order_info"], fields)
     order_key = f"if({_IS_COMMENT}, image.order_id, id) AS order_key"
-    return changes.where(f"NOT ({_IS_COMMENT} AND op = 'd')").selectExpr(
-        "source_table", order_key, "id", "op", "db", "server_id", "image", *CHANGE_ORDER, "day"
-    )
+    parts = changes.where(f"NOT ({_IS_COMMENT} AND op = 'd')")
+    return parts.selectExpr("* EXCEPT (arrival_ms, payload, is_object, ddl, before, after)", order_key)
 
 
 def pair_up(comments_from: DataFrame, orders_from: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
@@ -53,8 +52,8 @@ def wide_messages(pairs: DataFrame, dictionary: DataFrame) -> DataFrame:
         coalesce(dic_name, 'N/A') AS dic_name, image.comment_txt AS comment_txt,
         {time_field("image.create_time")} AS create_time,
         info.msg_id AS info_msg_id, info.op AS info_op, info.ts_ms AS info_tm_ms))"""
-    fields = "map_filter(info.image, (name, _) -> name NOT IN ('msg_id', 'op', 'tm_ms'))"
-    order = f"to_json(transform_keys({fields}, (name, _) -> 'info_' || name))"
+    fields = "array_except(map_keys(info.image), array('msg_id', 'op', 'tm_ms'))"
+    order = f"to_json(map_from_entries(transform({fields}, name -> ('info_' || name, info.image[name]))))"
     return named.selectExpr(f"trim(TRAILING '}}' FROM {comment}) || ',' || substr({order}, 2) AS value")
 
 
@@ -83,7 +82,7 @@ class CommentPairJob(TableJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         fresh = self.parts.append(batch, batch_id)
-        earlier = stored_near(self.parts.history(before=batch_id), fresh, ["order_key"], PAIRING_MS)
+        earlier = stored_near(self.parts, fresh, batch_id, ["order_key"], PAIRING_MS)
         pairs = pair_up(fresh, stack(fresh, earlier), self.join)
         if earlier is not None:
             pairs = stack(pairs, pair_up(earlier, fresh, self.join))

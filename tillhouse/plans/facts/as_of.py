@@ -6,7 +6,10 @@ from tillhouse.functions.fields import amount
 from tillhouse.operators.lookup import enrich
 from tillhouse.operators.merging import earliest
 from tillhouse.operators.time_joins import join_latest
+from tillhouse.plans.dimensions.users import user_versions
 from tillhouse.plans.facts.line_outcomes import successful_payments
+from tillhouse.plans.facts.trade import TradeFacts
+from tillhouse.session import materialize
 from tillhouse.sources.changes import CHANGE_ORDER, parse_changes
 from tillhouse.sources.dictionary import read_dictionary
 from tillhouse.sources.inputs import CHANGE_TOPIC, Inputs
@@ -56,3 +59,21 @@ def order_line_price_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
         "version.ts_ms AS version_ms",
         f"order_price - {list_price} AS price_gap",
     )
+
+
+def order_line_buyer_as_of(spark: SparkSession, data_dir: str, facts: TradeFacts | None = None) -> DataFrame:
+    """Each order line with the level that its buyer had when ordering, not the level reached since.
+
+    ``user_level`` and ``version_ms``, the start of that version, are null if the user did not exist then.
+    """
+    facts = facts or TradeFacts(Inputs(spark, data_dir))
+    versions = materialize(user_versions(facts.inputs.topic(CHANGE_TOPIC))).selectExpr(
+        "user_id", "valid_from_ms AS ts_ms", "valid_from_ms AS msg_id", "valid_to_ms", "user_level"
+    )
+    columns = ("id", "user_id", "ts_ms", "split_total_amount")
+    lines = join_latest(facts.order_lines().selectExpr(*columns, "msg_id"), {"version": versions}, ["user_id"])
+    return lines.selectExpr(
+        *columns,
+        "if(version.valid_to_ms <= ts_ms, NULL, version.user_level) AS user_level",
+        "if(version.valid_to_ms <= ts_ms, NULL, version.ts_ms) AS version_ms",
+    )

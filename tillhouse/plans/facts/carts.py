@@ -1,14 +1,16 @@
 """Shopping carts: add-to-cart facts and a lake table of each cart row's state per day."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.clock import compact_day, time_field
-from tillhouse.functions.fields import quote, whole_number
+from tillhouse.functions.fields import whole_number
 from tillhouse.operators.merging import combine, stamped, stamped_type
 from tillhouse.sinks.tables import KeyedTable, Table
 from tillhouse.sources.changes import CHANGE_ORDER, parse_changes
 from tillhouse.sources.inputs import CHANGE_TOPIC
-from tillhouse.streaming.jobs import TableJob
+from tillhouse.streaming.jobs import TableJob, Warehouse
 
 # The lake's columns that are merged one by one, with their types and how each is read.
 _LAKE_COLUMNS = {
@@ -89,9 +91,10 @@ class CartLake(TableJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.lake.upsert(batch, batch_id)
 
-    def result(self) -> DataFrame:
+    def result(self, days: Sequence[str] | None = None) -> DataFrame:
+        """The lake's rows, of all days or only of the ``days`` given as ``yyyyMMdd``."""
         values = [f"{name}.value AS {name}" for name in _LAKE_COLUMNS]
-        return self.lake.read().selectExpr("id", "ds", "ts_ms", *values)
+        return self.lake.read(days).selectExpr("id", "ds", "ts_ms", *values)
 
 
 def cart_add_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,4 +109,6 @@ def cart_lake_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cart_lake_day_read(spark: SparkSession, data_dir: str, ds: str = "20250301") -> DataFrame:
     """One day, ``yyyyMMdd``, of the cart lake table. Only that day's folder is read."""
-    return cart_lake_merge(spark, data_dir).where(f"ds = {quote(ds)}")
+    job = CartLake(Warehouse.scratch(spark, data_dir))
+    job.house.run(job)
+    return job.result([ds])

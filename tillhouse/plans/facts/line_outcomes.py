@@ -16,7 +16,7 @@ from tillhouse.sources.dictionary import name_code, read_dictionary
 from tillhouse.sources.inputs import CHANGE_TOPIC
 from tillhouse.sources.payloads import mentioning
 from tillhouse.sources.statuses import ORDER_CANCELLED, ORDER_UNPAID, PAYMENT_DONE
-from tillhouse.streaming.incremental import affected_by
+from tillhouse.streaming.incremental import TimeJoin
 from tillhouse.streaming.jobs import TableJob
 
 PAYMENT_WINDOW_MS = 30 * MINUTE_MS
@@ -100,11 +100,9 @@ class LineOutcomeJob(TableJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         is_line, fact = "id IS NOT NULL", OrderLineFact(self.house).lines
-        rows = materialize(batch)
-        self.events.write(rows.where(f"NOT {is_line}"), batch_id)
-        if batch_id > 0:
-            stored = stack(fact.history(), self.events.history(before=batch_id), rows.limit(0))
-            rows = affected_by(stored, rows, is_line, ["order_id"], SETTLEMENT_MS)
+        fresh = materialize(batch)
+        self.events.write(fresh.where(f"NOT {is_line}"), batch_id)
+        rows = TimeJoin(is_line, ["order_id"], SETTLEMENT_MS).rows_to_redo(self.events, fresh, batch_id, fact)
         lines = rows.where(is_line).selectExpr(*fact.columns).withColumnRenamed("revision", "line_revision")
         events = rows.where(f"NOT {is_line}").selectExpr(*self.events.columns)
         self.outcomes.upsert(self.match(lines, events), batch_id)

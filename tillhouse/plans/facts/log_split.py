@@ -6,48 +6,61 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import day_of
+from tillhouse.functions.fields import quote
 from tillhouse.operators.merging import latest, stack
-from tillhouse.plans.facts.new_visitors import CLAIMS_NEW, FlagRepair, first_records_table
+from tillhouse.plans.facts.new_visitors import FlagRepair, first_records_table
 from tillhouse.session import materialize
 from tillhouse.sinks.tables import KeyedTable
 from tillhouse.sources.app_log import IS_RECORD, parse_log
 from tillhouse.sources.inputs import LOG_TOPIC
 from tillhouse.streaming.jobs import TableJob
 
-# The body of a record that claimed to be new opens with its flag, where a correction can find it.
-_FLAG_PREFIX = '{"common":{"is_new":"'
+_SECTIONS = "('common', 'page', 'start', 'err', 'displays', 'actions')"
+_UP_TO_FLAG = quote(r'(?s)^(.*?[{,]"is_new":)"?[01]"?')
 
+# The payload's members as JSON text. Reading them as strings is fast but loses a scalar's quotes, so
+# the rare scalar that is not a bare time is taken from a second, exact reading.
+_MEMBERS = f"""transform_values(from_json(payload, 'map<string, string>'), (key, text) -> CASE
+    WHEN key IN {_SECTIONS} AND (text IS NULL OR left(text, 2) IN ('{{"', '{{}}', '[{{', '[]'))
+        OR key = 'ts' AND NOT contains(payload, text || '"')
+    THEN '"' || key || '":' || coalesce(text, 'null')
+    ELSE regexp_extract(to_json(map(key, from_json(payload, 'map<string, variant>')[key])), '(?s).(.*).', 1)
+END)"""
 
-def _members(fields: str, condition: str) -> str:
-    """The entries of a map of JSON values whose ``key`` meets the condition, as JSON without braces."""
-    text = f"to_json(map_filter({fields}, (key, _) -> {condition}))"
-    return f"regexp_extract({text}, r'(?s)^.(.*).\\z', 1)"
 
+def _with_flag(json_text: str) -> str:
+    """JSON text that opens with the ``common`` section, with the flag in it set to ``is_new``."""
+    return f"""regexp_replace({json_text}, {_UP_TO_FLAG}, '$1"' || is_new || '"')"""
 
-def _output(target: str, body: str, pos: str = "0", item: str = "CAST(NULL AS string)") -> str:
-    return f"struct({target} AS target, {pos} AS pos, {item} AS item, head || {body} || '}}' AS body)"
+
+def _opening(condition: str) -> str:
+    """A JSON object, still unclosed, of ``common`` and the members whose ``key`` meets the condition."""
+    others = f"map_values(map_filter(members, (key, _) -> key <> 'common' AND {condition}))"
+    return f"'{{' || concat_ws(',', common, {others})"
+
+
+def _output(target: str, opening: str, pos: str = "0", item: str = "CAST(NULL AS string)") -> str:
+    return f"struct({target} AS target, {pos} AS pos, {item} AS item, {opening} || '}}' AS body)"
 
 
 def _elements(section: str, target: str) -> str:
-    body = f"""context || ',"{target}":' || coalesce(to_json(element), 'null')"""
-    row = _output(f"'{target}'", body, "place + 1", "try_variant_get(element, '$.item', 'string')")
-    elements = f"coalesce(if(is_launch, NULL, try_cast(fields.{section} AS array<variant>)), array())"
-    return f"transform({elements}, (element, place) -> {row})"
+    """One output for each element of a page view's list ``section``."""
+    listed = f"""from_json(substr(members.{section}, {len(f'"{section}":') + 1}), 'array<string>')"""
+    as_json = """if(startswith(element, '{"') OR element = '{}', element, btrim(to_json(array(element)), '[]'))"""
+    opening = f"""context || ',"{target}":' || {as_json}"""
+    row = _output(f"'{target}'", opening, "place + 1", "get_json_object(element, '$.item')")
+    return f"transform(coalesce(if(is_launch, NULL, {listed}), array()), (element, place) -> {row})"
 
 
 def split_records(records: DataFrame) -> DataFrame:
     """The output rows of repaired records. Bodies keep every field of the payload, known or not."""
-    rest_of_common = _members("try_cast(fields.common AS map<string, variant>)", "key <> 'is_new'")
-    parts = records.selectExpr("*", "from_json(payload, 'map<string, variant>') AS fields").selectExpr(
-        "*",
-        f"""if({CLAIMS_NEW},
-            '{_FLAG_PREFIX}' || is_new || '",' || {rest_of_common} || '}},',
-            '{{"common":' || to_json(fields.common) || ',') AS head""",
-        _members("fields", "key IN ('page', 'ts')") + " AS context",
+    common = f"if(is_new <=> sent_is_new, members.common, {_with_flag('members.common')})"
+    parts = records.selectExpr(
+        "*", f"{_MEMBERS} AS members", f"{common} AS common", _opening("key IN ('page', 'ts')") + " AS context"
     )
-    error = _output("'err'", _members("fields", "key <> 'common'"))
-    in_main = "key NOT IN ('common', 'err') AND (is_launch OR key NOT IN ('displays', 'actions'))"
-    main = _output("if(is_launch, 'start', 'page')", _members("fields", in_main))
+    in_main = "key <> 'err' AND (is_launch OR key NOT IN ('displays', 'actions'))"
+    error = _output("'err'", _opening("true"))
+    main = _output("if(is_launch, 'start', 'page')", _opening(in_main))
     outputs = [
         f"if(has_error, array({error}), array())",
         f"array({main})",
@@ -103,10 +116,10 @@ class LogSplit(TableJob):
         self.outputs.write(rows, batch_id)
 
     def _corrected(self, repair: FlagRepair, batch_id: int) -> DataFrame | None:
-        flipped = repair.corrections(self.outputs.history(before=batch_id))
+        flipped = repair.corrections(self.outputs)
         if flipped is None:
             return None
-        return self.outputs.merged(flipped).withColumn("body", F.overlay("body", "is_new", len(_FLAG_PREFIX) + 1))
+        return self.outputs.merged(flipped).withColumn("body", F.expr(_with_flag("body")))
 
     def result(self) -> DataFrame:
         return self.outputs.read().drop("sent_is_new", "is_correction", "revision", "day")

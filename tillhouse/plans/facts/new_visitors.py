@@ -10,10 +10,10 @@ from tillhouse.operators.expiring_memory import hold_until_expiry
 from tillhouse.operators.lookup import enrich
 from tillhouse.operators.merging import earliest, latest, stack, summarize
 from tillhouse.session import materialize
-from tillhouse.sinks.tables import KeyedTable
+from tillhouse.sinks.tables import KeyedTable, Table
 from tillhouse.sources.app_log import RECORD_ORDER, parse_records
 from tillhouse.sources.inputs import LOG_TOPIC
-from tillhouse.streaming.incremental import on_days_of, upsert_and_compare
+from tillhouse.streaming.incremental import days_of, upsert_and_compare
 from tillhouse.streaming.jobs import TableJob, Warehouse
 
 CLAIMS_NEW = "sent_is_new <=> '1'"
@@ -36,6 +36,7 @@ class FlagRepair:
     """
 
     def __init__(self, first_records: KeyedTable, records: DataFrame, batch_id: int) -> None:
+        self._batch_id = batch_id
         self._before, after = upsert_and_compare(first_records, records, batch_id)
         self._new_days = after.where(CLAIMS_NEW).selectExpr("mid", "day", "'1' AS is_new")
 
@@ -45,13 +46,13 @@ class FlagRepair:
         claims = self._with_flag(records.where(CLAIMS_NEW))
         return stack(others, claims).selectExpr("*", "false AS is_correction")
 
-    def corrections(self, stored: DataFrame | None) -> DataFrame | None:
-        """The ``stored`` records whose flag flips because a late record turned out to be the first."""
-        if stored is None:
+    def corrections(self, table: Table) -> DataFrame | None:
+        """The rows already in ``table`` whose flag flips because a late record turned out to be the first."""
+        if self._before is None:
             return None
         flipped = self._with_flag(self._before).where(f"(is_new = '1') <> ({CLAIMS_NEW})")
         days = materialize(flipped.select("mid", "day", "is_new"))
-        claims = on_days_of(stored, days).where(CLAIMS_NEW).drop("is_new")
+        claims = table.history(self._batch_id, days_of(days)).where(CLAIMS_NEW).drop("is_new")
         return enrich(claims, days, ["mid", "day"], "inner").withColumn("is_correction", F.lit(True))
 
     def _with_flag(self, rows: DataFrame) -> DataFrame:
@@ -100,12 +101,11 @@ class ExpiringFlagRepair(TableJob):
         records = parse_records(batch, common=["is_new"]).selectExpr(
             "msg_id", "mid", "ts AS ts_ms", "is_new AS sent_is_new"
         )
-        stored = self.records.history(before=batch_id)
-        if stored is None:
+        if batch_id == 0:
             self.records.write(repair_with_expiry(records, self.ttl_ms), batch_id)
             return
         records = materialize(records)
-        reopened = self._reopened(stored, records)
+        reopened = self._reopened(self.records.history(batch_id), records)
         repaired = repair_with_expiry(stack(records, reopened), self.ttl_ms)
         unchanged = reopened.selectExpr("msg_id", "struct(held_ms, is_new) AS outcome")
         outcomes = repaired.selectExpr("*", "struct(held_ms, is_new) AS outcome")

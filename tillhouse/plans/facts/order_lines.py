@@ -15,7 +15,7 @@ from tillhouse.operators.time_joins import join_latest
 from tillhouse.sinks.tables import KeyedTable, Table
 from tillhouse.sources.changes import CHANGE_ORDER, parse_changes
 from tillhouse.sources.inputs import CHANGE_TOPIC
-from tillhouse.streaming.incremental import affected_by
+from tillhouse.streaming.incremental import TimeJoin
 from tillhouse.streaming.jobs import TableJob
 
 TRANSACTION_MS = 10 * SECOND_MS
@@ -112,8 +112,8 @@ class OrderLineFact(TableJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         fresh = self.parts.append(batch, batch_id)
-        stored = self.parts.history(before=batch_id)
-        versions = line_versions(affected_by(stored, fresh, _IS_DETAIL, ["order_id", "id"], TRANSACTION_MS))
+        join = TimeJoin(_IS_DETAIL, ["order_id", "id"], TRANSACTION_MS)
+        versions = line_versions(join.rows_to_redo(self.parts, fresh, batch_id))
         published = self.versions.append(versions.selectExpr("*", f"{batch_id}L AS revision"), batch_id)
         self.lines.upsert(published, batch_id)
 

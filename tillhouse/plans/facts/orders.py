@@ -63,7 +63,7 @@ class OrderLifecycle(TableJob):
 def status_trails(statuses_seen: DataFrame) -> DataFrame:
     """Each order's statuses in time order as JSON. Repeats are dropped before any list is gathered."""
     timeline = along(statuses_seen, ["order_id"], CHANGE_ORDER, {"previous_status": previous("status")})
-    in_order = "array_sort(collect_list(struct(ts_ms, msg_id, status))).status AS steps"
+    in_order = "sort_array(collect_list(struct(ts_ms, msg_id, status))).status AS steps"
     return summarize(timeline.where("NOT status <=> previous_status"), ["order_id"], in_order).selectExpr(
         "order_id", "to_json(steps) AS trail", "size(steps) AS step_ct", "element_at(steps, -1) AS last_status"
     )
@@ -88,8 +88,7 @@ class OrderStatusTrail(TableJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         fresh = self.statuses_seen.append(batch, batch_id)
-        stored = self.statuses_seen.history(before=batch_id)
-        earlier = None if stored is None else sharing_key(stored, fresh, ["order_id"])
+        earlier = sharing_key(self.statuses_seen.history(batch_id), fresh, ["order_id"]) if batch_id else None
         self.trails.write(status_trails(stack(fresh, earlier)), batch_id)
 
     def result(self) -> DataFrame:

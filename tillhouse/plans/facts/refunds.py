@@ -16,7 +16,7 @@ from tillhouse.sources.dictionary import name_code, read_dictionary
 from tillhouse.sources.inputs import CHANGE_TOPIC
 from tillhouse.sources.payloads import mentioning
 from tillhouse.sources.statuses import ORDER_REFUND_OPEN, ORDER_REFUNDED, PAYMENT_DONE, REFUND_PAID_BACK
-from tillhouse.streaming.incremental import affected_by
+from tillhouse.streaming.incremental import TimeJoin
 from tillhouse.streaming.jobs import TableJob
 
 _IS_ORDER = "source_table = 'order_info'"
@@ -132,8 +132,7 @@ class RefundJob(TableJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         fresh = self.parts.append(batch, batch_id)
-        stored = self.parts.history(before=batch_id)
-        parts = affected_by(stored, fresh, self.is_subject, ["order_id"], SETTLEMENT_MS)
+        parts = TimeJoin(self.is_subject, ["order_id"], SETTLEMENT_MS).rows_to_redo(self.parts, fresh, batch_id)
         self.facts.upsert(self.confirmed(parts, read_dictionary(self.inputs)), batch_id)
 
     def result(self) -> DataFrame:

@@ -56,7 +56,7 @@ class OrderAmountRetractions(TableJob):
     def _additions(self, lines: DataFrame, batch_id: int) -> DataFrame:
         """The signed rows that ``lines`` add to the ledger, among them retractions of stored lines."""
         lines = materialize(lines)
-        published = stored_near(self.ledger.history(before=batch_id), lines, ["id"], REPLACEMENT_MS)
+        published = stored_near(self.ledger, lines, batch_id, ["id"], REPLACEMENT_MS)
         due = signed_lines(stack(published.where("sign = 1").drop("sign"), lines))
         return due.join(published.select("msg_id", "sign"), ["msg_id", "sign"], "left_anti")
 

@@ -52,7 +52,7 @@ class FactRouting(TableJob):
         self.topics.write(route_changes(batch, fact_rule_periods(rule_history(self.inputs))), batch_id)
 
     def result(self) -> DataFrame:
-        listed = "transform(array_sort(map_entries(fields)), field -> field.key || '=' || field.value)"
+        listed = "transform(sort_array(map_entries(fields)), field -> field.key || '=' || field.value)"
         return self.topics.read().selectExpr("* EXCEPT (fields)", f"{listed} AS fields")
 
 

@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from tillhouse.folders import Folders
 from tillhouse.functions.fields import total
 from tillhouse.operators.merging import stack
 from tillhouse.plans.comments import moderation, ratings, repeats, widening
@@ -23,7 +24,6 @@ from tillhouse.plans.ingest import archives, change_feed, cleaning, log_files, m
 from tillhouse.plans.search import counts
 from tillhouse.plans.windows import closing, delivery, page_views, users
 from tillhouse.plans.windows import orders as order_windows
-from tillhouse.sinks.folders import Folders
 from tillhouse.sources.inputs import Inputs
 from tillhouse.streaming.jobs import StreamJob, Warehouse
 
@@ -103,27 +103,18 @@ def check_settings(names: Sequence[str], inputs: Inputs, output: str, state: str
 def run_warehouse(
     names: Sequence[str], inputs: Inputs, output: str, state: str, every: str | None = None
 ) -> Warehouse:
-    """Run the named jobs and all that they read from, resuming from the progress saved in ``state``.
-
-    Without ``every`` the layers catch up one after the other and the call returns. With an interval
-    such as ``"5 minutes"`` all jobs keep running side by side.
-    """
+    """Check the settings, then `Warehouse.run` the named jobs from the progress saved in ``state``."""
     check_settings(names, inputs, output, state)
     house = Warehouse(inputs, output, state)
-    jobs = [JOBS[name](house) for name in names]
-    if every:
-        house.follow(*jobs, every=every)
-    else:
-        house.catch_up(*jobs)
+    house.run(*(JOBS[name](house) for name in names), every=every)
     return house
 
 
 def control_totals(house: Warehouse, columns: Mapping[str, str] = CORE_JOBS) -> DataFrame:
     """For each job, the number of rows of its stored result and the sum of one of its columns."""
-    results = {name: JOBS[name](house).result() for name in columns}
-    return stack(
-        *(
-            rows.selectExpr(f"'{name}' AS job", "count(*) AS row_ct", f"{total(columns[name])} AS total")
-            for name, rows in results.items()
-        )
-    )
+
+    def totals(name: str, column: str) -> DataFrame:
+        summed = total(f"CAST({column} AS decimal(28,2))")
+        return JOBS[name](house).result().selectExpr(f"'{name}' AS job", "count(*) AS row_ct", f"{summed} AS total")
+
+    return stack(*(totals(name, column) for name, column in columns.items()))

@@ -20,17 +20,18 @@ FUNNEL_STEPS = ("home", "detail", "cart", "order", "paid")
 def steps_reached(events: DataFrame, steps: int) -> DataFrame:
     """How many funnel steps each ``user_id`` takes in order on each ``day``, as ``reached``.
 
-    Events have a ``step`` from 1 and a ``ts_ms``. Each minute of a user is first reduced to where it
-    leads from every possible start, so even the busiest user's day is at most 1,440 small rows.
+    Events have a ``step`` from 1 and a ``ts_ms``. Each ten minutes of a user are first reduced to where
+    they lead from every possible start, so even the busiest user's day is at most 144 small rows.
     """
-    in_order = "array_sort(collect_set(struct(ts_ms, step))).step AS taken"
-    minutes = summarize(events, ["user_id", f"{window_start('ts_ms', MINUTE_MS)} AS minute_ms"], in_order)
+    # Time and step are packed into one number, which is cheap to collect and to sort.
+    in_order = f"sort_array(collect_set(ts_ms * {steps} + step - 1)) AS taken"
+    periods = summarize(events, ["user_id", f"{window_start('ts_ms', 10 * MINUTE_MS)} AS period_ms"], in_order)
     leads_to = f"""transform(sequence(0, {steps}), start ->
-        aggregate(taken, start, (reached, step) -> if(step = reached + 1, step, reached))) AS leads_to"""
+        aggregate(taken, start, (reached, event) -> reached + int(event % {steps} = reached))) AS leads_to"""
     return summarize(
-        minutes.selectExpr("user_id", "minute_ms", leads_to),
-        ["user_id", f"{day_of('minute_ms')} AS day"],
-        """aggregate(array_sort(collect_list(struct(minute_ms, leads_to))), 0,
+        periods.selectExpr("user_id", "period_ms", leads_to),
+        ["user_id", f"{day_of('period_ms')} AS day"],
+        """aggregate(sort_array(collect_list(struct(period_ms, leads_to))), 0,
             (reached, period) -> period.leads_to[reached]) AS reached""",
     )
 

@@ -13,7 +13,7 @@ from tillhouse.sinks.tables import KeyedTable
 from tillhouse.sources.app_log import parse_keyword_views
 from tillhouse.sources.inputs import LOG_TOPIC
 from tillhouse.sources.word_files import lexicon_words
-from tillhouse.streaming.incremental import on_days_of
+from tillhouse.streaming.incremental import days_of
 from tillhouse.streaming.jobs import TableJob
 from tillhouse.streaming.window_reports import WindowReport, window_labels, window_report
 
@@ -64,7 +64,7 @@ class TrendingKeywords(KeywordWindow):
         changed = self.counts.batch(batch_id).selectExpr("*", "window_ms AS ts_ms")
         counts = self._in_each_window(changed)
         if batch_id > 0:
-            nearby = self.counts.merged(on_days_of(self.counts.history(), changed, TREND_MS))
+            nearby = self.counts.read(days_of(changed, TREND_MS))
             counts = sharing_key(self._in_each_window(nearby), counts, ["start_ms"])
         totals = summarize(counts, ["start_ms", "keyword"], "sum(keyword_count) AS keyword_count")
         leaders = top(totals, ["start_ms"], ["keyword_count DESC", "keyword"], TREND_WORDS)

@@ -90,7 +90,7 @@ def segment_phrases(phrases: DataFrame, lexicon: DataFrame) -> DataFrame:
     cuts = runs.join(per_run, "run_id", "left").select("run_id", cut.alias("words"))
 
     words = "coalesce(words, array(replace(text, ' ', ''))) AS words"
-    in_order = f"flatten(array_sort(collect_list(struct(place, {words}))).words) AS words"
+    in_order = f"flatten(sort_array(collect_list(struct(place, {words}))).words) AS words"
     segmented = summarize(enrich(chunks, cuts, ["run_id"]), ["phrase", "search_ct"], in_order)
     return segmented.selectExpr("*", "posexplode(words) AS (place, keyword)").selectExpr(
         "phrase", "place + 1 AS pos", "keyword", "search_ct"

@@ -56,5 +56,5 @@ def page_count_closing_windows(spark: SparkSession, data_dir: str, delay_seconds
     """Page views per ten seconds and page, each window published once and never revised."""
     job = ClosingPageCounts(Warehouse.scratch(spark, data_dir), delay_seconds)
     job.end_input()
-    job.house.catch_up(job)
+    job.house.run(job)
     return job.result()

@@ -67,7 +67,7 @@ class OrderWindowJob(TableJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.versions.upsert(batch, batch_id)
         before, after = None, self.versions.batch(batch_id)
-        nearby = stored_near(self.versions.history(before=batch_id), after, self.links, REPLACEMENT_MS)
+        nearby = stored_near(self.versions, after, batch_id, self.links, REPLACEMENT_MS)
         if nearby is not None:
             before = mark_retracted(self.versions.merged(nearby))
             after = self.versions.merged(stack(nearby, after))

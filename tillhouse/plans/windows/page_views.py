@@ -93,7 +93,7 @@ class PageViewWindow(PageViewCounting):
         views = records.where("NOT is_launch")
         self.claims.write(views.where(CLAIMS_NEW), batch_id)
         repair = FlagRepair(self.first_records, records, batch_id)
-        flagged = stack(repair.repaired(views), repair.corrections(self.claims.history(before=batch_id)))
+        flagged = stack(repair.repaired(views), repair.corrections(self.claims))
         self.count(flagged.selectExpr("*", f"{batch_id}L AS flag_revision"), batch_id)
 
 

@@ -15,7 +15,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Long-running streams checkpoint in every micro-batch; let Spark clear what is no longer used.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Every micro-batch builds the same plans again; keep that cheap and their compiled code cached.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

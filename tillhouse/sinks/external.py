@@ -14,17 +14,9 @@ from tillhouse.functions.fields import quote
 _RELIABLE_PRODUCER = {"kafka.acks": "all", "kafka.enable.idempotence": "true"}
 
 
-def kafka_messages(rows: DataFrame, topic: str, key: str = "NULL", is_delete: str = "false") -> DataFrame:
-    """Rows as JSON messages. All three arguments are SQL expressions over the row.
-
-    ``topic`` may thus route each row on its own. With a ``key`` a compacted topic becomes an upsert
-    topic, in which the rows that satisfy ``is_delete`` are tombstones.
-    """
-    return rows.selectExpr(
-        f"{topic} AS topic",
-        f"CAST({key} AS string) AS key",
-        f"if({is_delete}, NULL, to_json(struct(*))) AS value",
-    )
+def kafka_messages(rows: DataFrame, topic: str, key: str = "NULL", value: str = "to_json(struct(*))") -> DataFrame:
+    """Rows as Kafka messages. The arguments are SQL expressions, so each row may choose its own topic."""
+    return rows.selectExpr(f"{topic} AS topic", f"CAST({key} AS string) AS key", f"{value} AS value")
 
 
 def kafka_writer(messages: DataFrame, connection: Mapping[str, str]) -> DataStreamWriter:

@@ -14,10 +14,10 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillhouse.folders import Folders
 from tillhouse.functions.keys import safe_name
 from tillhouse.operators.merging import stack
 from tillhouse.session import scratch_folder
-from tillhouse.sinks.folders import Folders
 
 # Each full run of this many batches is rewritten as one folder, which keeps reads short.
 COMPACTION_SPANS = (16, 256, 4_096, 65_536)
@@ -93,14 +93,13 @@ class Table:
         """How many batches have been written."""
         return sum(span for _, span in self._runs())
 
-    def read(self) -> DataFrame:
-        """The table's rows."""
-        return self._load(list(self._runs()))
+    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
+        """The table's rows. If ``partitions`` are named, the folders of others are not even listed."""
+        return self.history(partitions=partitions)
 
-    def history(self, before: int | None = None) -> DataFrame | None:
-        """Everything written, or written ``before`` a batch, unmerged; None if there is no batch."""
-        runs = list(self._runs(end=before))
-        return self._load(runs) if runs else None
+    def history(self, before: int | None = None, partitions: Sequence[str] | None = None) -> DataFrame:
+        """Every row written, or written ``before`` a batch, whether or not a later one supersedes it."""
+        return self._load(list(self._runs(end=before)), partitions)
 
     def stream(self, *names: str) -> DataFrame:
         """Every written row as a stream; of a split table, only the tables ``names`` if given."""
@@ -154,17 +153,19 @@ class Table:
     def _scan(self, folders: list[str], base: str) -> DataFrame:
         options = {"basePath": base} if folders else {}
         rows = self.location.spark.read.load(folders, self.format, self.schema, **options)
-        return rows.selectExpr(*self._types)
-
-    def _load(self, runs: list[tuple[int, int]]) -> DataFrame:
-        compacted = [self._folder(first, span) for first, span in runs if span > 1]
-        single = [f"batch={first}" for first, span in runs if span == 1]
-        if self.split_by and single:
-            batches = self.location.folders.matching(f"{self.path}/name=*/{{{','.join(single)}}}")
-        else:
-            batches = [f"{self.path}/{name}" for name in single]
+        return rows.selectExpr(*self.columns)
+
+    def _load(self, runs: list[tuple[int, int]], partitions: Sequence[str] | None = None) -> DataFrame:
+        each_table = "/name=*" if self.split_by else ""
+        wanted = "" if partitions is None else f"/{self.partition_by}={{{','.join(partitions)}}}"
+        compacted, single = [], []
+        for first, span in runs:
+            if span > 1:
+                compacted += self.location.folders.matching(f"{self._folder(first, span)}{each_table}{wanted}")
+            else:
+                single += self.location.folders.matching(f"{self.path}{each_table}/batch={first}{wanted}")
         older = self._scan(compacted, f"{self.path}/_compacted") if compacted else None
-        return stack(older, self._scan(batches, self.path))
+        return stack(older, self._scan(single, self.path))
 
     def _compact(self, end: int) -> None:
         for span in COMPACTION_SPANS:
@@ -198,15 +199,15 @@ class KeyedTable(Table):
         """Merge ``rows`` into the table."""
         super().write(self.merged(rows.selectExpr(*self._own_columns(batch_id))), batch_id)
 
-    def read(self) -> DataFrame:
+    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         runs = list(self._runs())
-        rows = self._load(runs)
+        rows = self._load(runs, partitions)
         if len(runs) > 1:
-            rows = self.merged(rows)
+            rows = self.merged(rows).selectExpr(*self.columns)
         return rows.where(self.visible) if self.visible else rows
 
     def merged(self, rows: DataFrame) -> DataFrame:
-        return self.merge(rows, self.key).selectExpr(*self._types)
+        return self.merge(rows, self.key)
 
     def _own_columns(self, batch_id: int) -> list[str]:
         return [f"{batch_id}L AS revision" if name == "revision" else name for name in self._types]
@@ -238,9 +239,10 @@ class SnapshotTable(Table):
     def batch_count(self) -> int:
         return max(self._newest("_decided/" if self.split_by else "").values(), default=-1) + 1
 
-    def read(self) -> DataFrame:
+    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         newest = self._newest("name=*/" if self.split_by else "")
-        return self._scan([f"{parent}/batch={number}" for parent, number in newest.items()], self.path)
+        rows = self._scan([f"{parent}/batch={number}" for parent, number in newest.items()], self.path)
+        return rows if partitions is None else rows.where(rows[self.partition_by].isin(*partitions))
 
     def _newest(self, parents: str) -> dict[str, int]:
         """The highest batch number in each of the folders that match ``parents``."""

@@ -34,16 +34,17 @@ def parse_envelopes(messages: DataFrame, fields: Sequence[str] | None = None) ->
     """Every message with the parts of its envelope, valid or not.
 
     ``image`` is the changed row: ``after`` unless that is null or empty, else ``before``. The three
-    are structs of the given ``fields``, which is faster, or maps of all fields if none are named.
+    are structs of the given ``fields``, which is faster. Without ``fields`` everything is read: the
+    rows as maps, and the source's ``db`` and ``server_id``.
     """
     if fields is None:
-        row_type = "map<string, string>"
+        row_type, origin = "map<string, string>", ("db", "server_id")
         has_after = "cardinality(doc.after) > 0"
     else:
-        row_type = text_struct(("id", "dic_code", *fields))
+        row_type, origin = text_struct(("id", "dic_code", *fields)), ()
         has_after = """doc.after IS NOT NULL
             AND (doc.after.id IS NOT NULL OR get_json_object(payload, '$.after') <> '{}')"""
-    source_type = text_struct(("db", "table", "server_id"))
+    source_type = text_struct(("table", *origin))
     schema = f"before {row_type}, after {row_type}, source {source_type}, op string, ts_ms string, ddl string"
     image = f"if({has_after}, doc.after, doc.before)"
     ts_ms = epoch_millis("doc.ts_ms")
@@ -53,8 +54,7 @@ def parse_envelopes(messages: DataFrame, fields: Sequence[str] | None = None) ->
         "payload",
         "is_object",
         "doc.ddl",
-        "doc.source.db",
-        "doc.source.server_id",
+        *(f"doc.source.{name}" for name in origin),
         "doc.source.table AS source_table",
         "doc.op",
         f"{ts_ms} AS ts_ms",
@@ -70,10 +70,11 @@ def parse_changes(
     messages: DataFrame, tables: Sequence[str] = (), fields: Sequence[str] | None = None
 ) -> DataFrame:
     """The valid changes among ``messages``, of the given source ``tables`` or of all."""
-    if not tables:
-        return parse_envelopes(messages, fields).where(IS_CHANGE)
-    wanted = f"source_table IN ({', '.join(map(quote, tables))})"
-    return parse_envelopes(mentioning(messages, tables), fields).where(f"{wanted} AND {IS_CHANGE}")
+    wanted = IS_CHANGE
+    if tables:
+        messages = mentioning(messages, tables)
+        wanted = f"source_table IN ({', '.join(map(quote, tables))}) AND {wanted}"
+    return parse_envelopes(messages, fields).where(wanted)
 
 
 def moves(field: str, value: str) -> str:

@@ -30,7 +30,7 @@ def parse_payload(messages: DataFrame, schema: str, exact_numbers: bool = False)
     text = "payload"
     if exact_numbers:
         quoted = f"""regexp_replace(payload, {_NEXT_FRACTION}, '$1"$2"')"""
-        text = f"if(payload RLIKE {_MAY_HOLD_FRACTION}, {quoted}, payload)"
+        text = f"if(contains(payload, '.') AND payload RLIKE {_MAY_HOLD_FRACTION}, {quoted}, payload)"
     parsed = f"from_json({text}, '{schema}, flaw string', map('columnNameOfCorruptRecord', 'flaw'))"
     # A flaw is either broken JSON or merely a value of an unexpected shape; only then look again.
     well_formed = f"payload RLIKE {_OPENS_OBJECT} AND try_parse_json(payload) IS NOT NULL"

@@ -6,6 +6,7 @@ that the batch touches. None stands for "nothing stored yet", so a first load pa
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -14,58 +15,67 @@ from tillhouse.operators.lookup import sharing_key
 from tillhouse.operators.merging import stack
 from tillhouse.operators.time_joins import near
 from tillhouse.session import materialize
-from tillhouse.sinks.tables import KeyedTable
+from tillhouse.sinks.tables import KeyedTable, Table
 
 
-def on_days_of(stored: DataFrame, fresh: DataFrame, reach_ms: int = 0) -> DataFrame:
-    """The ``stored`` rows in the day partitions of ``fresh``, or within ``reach_ms`` of its ``ts_ms``.
+def days_of(rows: DataFrame, reach_ms: int = 0) -> list[str]:
+    """The ``day`` partitions of ``rows``, or those within ``reach_ms`` of their ``ts_ms``.
 
-    The list of days is bounded by the calendar, and as a literal filter it prunes whole folders.
+    The calendar bounds the list, however many rows there are.
     """
     days = "day"
     if reach_ms:
         days = f"explode(sequence({day_of(f'ts_ms - {reach_ms}')}, {day_of(f'ts_ms + {reach_ms}')})) AS day"
-    touched = ", ".join(f"DATE '{row.day}'" for row in fresh.selectExpr(days).distinct().collect())
-    return stored.where(f"day IN ({touched})" if touched else "false")
+    return [row.day.isoformat() for row in rows.selectExpr(days).distinct().collect()]
 
 
-def stored_near(
-    stored: DataFrame | None, fresh: DataFrame, links: Sequence[str], reach_ms: int
-) -> DataFrame | None:
-    """The ``stored`` rows within ``reach_ms`` of a fresh row that shares any of the ``links``."""
-    if stored is None:
-        return None
-    stored = on_days_of(stored, fresh, reach_ms)
+def _near_any(stored: DataFrame, fresh: DataFrame, links: Sequence[str], reach_ms: int) -> DataFrame:
     found = stack(*(near(stored, fresh, [link], reach_ms) for link in links))
     return materialize(found.distinct() if len(links) > 1 else found)
 
 
-def affected_by(
-    stored: DataFrame | None, fresh: DataFrame, is_subject: str, links: Sequence[str], reach_ms: int
-) -> DataFrame:
-    """The input on which to redo a time join: subjects that may have changed, with all their partners.
+def stored_near(table: Table, fresh: DataFrame, batch_id: int, links: Sequence[str], reach_ms: int) -> DataFrame | None:
+    """The rows of earlier batches within ``reach_ms`` of a fresh row that shares any of the ``links``."""
+    if batch_id == 0:
+        return None
+    return _near_any(table.history(batch_id, days_of(fresh, reach_ms)), fresh, links, reach_ms)
+
+
+@dataclass(frozen=True)
+class TimeJoin:
+    """The shape of a join in which the rows that satisfy ``is_subject`` look for partners among the others.
 
-    Rows that satisfy ``is_subject`` each look for partners among the other rows. A subject may have
-    changed if it is fresh or a fresh partner lies near it.
+    A partner shares one of the ``links`` with its subject and lies within ``reach_ms`` of it.
     """
-    if stored is None:
-        return fresh
-    is_partner = f"NOT ({is_subject})"
-    revisited = stored_near(stored.where(is_subject), fresh.where(is_partner), links, reach_ms)
-    subjects = stack(fresh.where(is_subject), revisited)
-    return stack(fresh, revisited, stored_near(stored.where(is_partner), subjects, links, reach_ms))
+
+    is_subject: str
+    links: Sequence[str]
+    reach_ms: int
+
+    def rows_to_redo(self, table: Table, fresh: DataFrame, batch_id: int, subjects: Table | None = None) -> DataFrame:
+        """The subjects that are fresh or have a fresh partner, together with all their partners.
+
+        Earlier rows come from ``table``, and from ``subjects`` if another job keeps those.
+        """
+        if batch_id == 0:
+            return fresh
+        # `near` may take in a subject at twice the reach, and its partners lie one reach further.
+        days = days_of(fresh, 3 * self.reach_ms)
+        stored = stack(table.history(batch_id, days), subjects and subjects.history(partitions=days))
+        is_partner = f"NOT ({self.is_subject})"
+        revisited = _near_any(stored.where(self.is_subject), fresh.where(is_partner), self.links, self.reach_ms)
+        affected = stack(fresh.where(self.is_subject), revisited)
+        return stack(fresh, revisited, _near_any(stored.where(is_partner), affected, self.links, self.reach_ms))
 
 
 def current_rows(
     table: KeyedTable, fresh: DataFrame, batch_id: int, scope: Sequence[str] | None = None
 ) -> DataFrame | None:
     """The table's rows before a batch for the keys of ``fresh``, or for the part ``scope`` of them."""
-    stored = table.history(before=batch_id)
-    if stored is None:
+    if batch_id == 0:
         return None
     scope = scope or table.key
-    if "day" in scope:
-        stored = on_days_of(stored, fresh)
+    stored = table.history(batch_id, days_of(fresh) if "day" in scope else None)
     return table.merged(sharing_key(stored, fresh, scope))
 
 

@@ -1,19 +1,25 @@
 """The shape of a streaming job, and the warehouse that runs jobs layer by layer."""
 
+import inspect
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
-from typing import ClassVar, Self
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from itertools import chain
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillhouse.folders import Folders
 from tillhouse.session import default_settings, scratch_folder, shared_folder
-from tillhouse.sinks.folders import Folders
 from tillhouse.sinks.tables import Location, Table
 from tillhouse.sources.inputs import TOPIC_BYTES_PER_TASK, Inputs
 
-# A stream keeps the settings that it was started with.
-_STREAM_SETTINGS = {"spark.sql.files.openCostInBytes": str(TOPIC_BYTES_PER_TASK)}
+# Micro-batches are small but costly per byte; Spark's defaults would leave most cores idle.
+_STREAM_SETTINGS = {
+    "spark.sql.files.openCostInBytes": str(TOPIC_BYTES_PER_TASK),
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(TOPIC_BYTES_PER_TASK),
+}
 
 
 class Warehouse:
@@ -35,26 +41,32 @@ class Warehouse:
         root = scratch_folder(spark)
         return cls(Inputs(spark, data_dir), f"{root}/tables", f"{root}/state")
 
-    def catch_up(self, *jobs: "StreamJob") -> None:
-        """Run the jobs, and those they read from, until all input so far is processed."""
-        for layer in _layers(jobs):
-            queries = []
-            try:
-                queries.extend(job.start(availableNow=True) for job in layer)
+    def run(self, *jobs: "StreamJob", every: str | None = None) -> None:
+        """Run the jobs and all that they read from.
+
+        Without ``every`` the layers catch up with the input one after the other, and the call returns.
+        With an interval such as ``"5 minutes"`` all jobs run side by side until one of them ends.
+        """
+        layers = _layers(jobs)
+        if every:
+            self.spark.streams.resetTerminated()
+            with self._running(chain.from_iterable(layers), processingTime=every):
+                self.spark.streams.awaitAnyTermination()
+            return
+        for layer in layers:
+            with self._running(layer, availableNow=True) as queries:
                 for query in queries:
                     query.awaitTermination()
-            finally:
-                _stop(queries)
 
-    def follow(self, *jobs: "StreamJob", every: str) -> None:
-        """Run the jobs, and those they read from, at the interval ``every`` until one of them ends."""
-        queries = []
-        self.spark.streams.resetTerminated()
-        try:
-            queries.extend(job.start(processingTime=every) for layer in _layers(jobs) for job in layer)
-            self.spark.streams.awaitAnyTermination()
-        finally:
-            _stop(queries)
+    @contextmanager
+    def _running(self, jobs: Iterable["StreamJob"], **trigger) -> Iterator[list[StreamingQuery]]:
+        """Start the jobs, and stop whichever still run when the block ends or fails."""
+        with default_settings(self.spark, _STREAM_SETTINGS), ExitStack() as stops:
+            queries = []
+            for job in jobs:
+                queries.append(job.start(**trigger))
+                stops.callback(queries[-1].stop)
+            yield queries
 
 
 class StreamJob(ABC):
@@ -63,23 +75,24 @@ class StreamJob(ABC):
     Tables declared on the class are placed in the warehouse when the job is made.
     """
 
-    name: ClassVar[str]
+    name: str
 
     def __init__(self, house: Warehouse) -> None:
         self.house = house
         self.inputs = house.inputs
-        self.tables = []
-        for attribute in dir(type(self)):
-            declared = getattr(type(self), attribute)
-            if isinstance(declared, Table):
-                self.tables.append(declared.at(house.output))
-                setattr(self, attribute, self.tables[-1])
+        for attribute, table in self.declared_tables().items():
+            setattr(self, attribute, table.at(house.output))
+
+    @classmethod
+    def declared_tables(cls) -> dict[str, Table]:
+        """The job's tables by attribute name."""
+        return dict(inspect.getmembers(cls, lambda member: isinstance(member, Table)))
 
     @classmethod
     def run_once(cls, spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
         """Process all input in ``data_dir`` in a scratch warehouse and return the stored result."""
         job = cls(Warehouse.scratch(spark, data_dir), **parameters)
-        job.house.catch_up(job)
+        job.house.run(job)
         return job.result()
 
     def upstream(self) -> Sequence["StreamJob"]:
@@ -105,14 +118,12 @@ class StreamJob(ABC):
         folders = Folders(self.house.spark, progress)
         if not folders.exists(progress):
             # Batch ids would start again from 0, and the new batches would be taken for replays.
-            used = [table.path for table in self.tables if table.batch_count()]
-            if used:
-                raise ValueError(f"{used[0]} is in use, but {progress} holds no progress for it")
+            for table in (getattr(self, attribute) for attribute in self.declared_tables()):
+                if table.batch_count():
+                    raise ValueError(f"{table.path} is in use, but {progress} holds no progress for it")
             folders.create(progress)
         self.prepare()
-        writer = self.writer().option("checkpointLocation", progress).trigger(**trigger)
-        with default_settings(self.house.spark, _STREAM_SETTINGS):
-            return writer.start()
+        return self.writer().option("checkpointLocation", progress).trigger(**trigger).start()
 
 
 class TableJob(StreamJob):
@@ -143,9 +154,3 @@ def _layers(jobs: Iterable[StreamJob]) -> list[list[StreamJob]]:
 
     deepest = max(map(depth, list(chosen.values())))
     return [[job for job in chosen.values() if depths[job.name] == level] for level in range(deepest + 1)]
-
-
-def _stop(queries: Iterable[StreamingQuery]) -> None:
-    for query in queries:
-        if query.isActive:
-            query.stop()
