@@ -69,11 +69,20 @@ def test_a_job_refuses_tables_whose_progress_is_lost(house, run, tmp_path):
 
 
 def test_all_wrong_settings_are_reported_before_anything_starts(house):
-    with pytest.raises(ValueError, match="no job named nonsense; the state location is missing"):
-        run_warehouse(["cart_add_fact", "nonsense"], house.inputs, house.output.root, "")
+    with pytest.raises(ValueError, match="no job named nonsense; the state location is missing; .* option speed"):
+        run_warehouse(["cart_add_fact", "nonsense"], house.inputs, house.output.root, "", speed=3)
     assert not Path(house.output.root).exists()
 
 
+def test_a_longer_window_counts_an_order_once_across_restarts(house, folder):
+    for line, offset in enumerate([0, 50_000]):
+        detail = change("order_detail", "c", offset, id=line, order_id=7, split_total_amount="2.50")
+        folder.deliver(CHANGE_TOPIC, [detail, change("order_info", "c", offset, id=7, province_id=1)])
+        run_warehouse(["province_order_window"], house.inputs, house.output.root, house.state, window_seconds=60)
+    windows = JOBS["province_order_window"](house).result().select("edt", "order_count", "order_amount")
+    assert_rows(windows, [("2025-03-01 00:01:00", 1, 5)])
+
+
 def test_misshapen_payloads_fail_no_job(house, folder):
     store_awkward_tables(folder)
     for topic, payloads in misshapen_topics().items():

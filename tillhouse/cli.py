@@ -12,7 +12,7 @@ from tillhouse.plans.batch import REPORTS
 from tillhouse.plans.exports import DESTINATIONS, TABLES, TableExport
 from tillhouse.plans.facts.trade import StoredTradeFacts
 from tillhouse.plans.layers import CORE_JOBS, JOBS, control_totals, run_warehouse
-from tillhouse.session import build_session
+from tillhouse.session import SettingsError, build_session
 from tillhouse.sources.inputs import Inputs, KafkaInputs
 from tillhouse.streaming.jobs import Warehouse
 
@@ -21,7 +21,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
-    options.command(options)
+    try:
+        options.command(options)
+    except SettingsError as error:
+        raise SystemExit(f"tillhouse: {error}") from None
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -46,12 +49,12 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--option", help="an option for the destination's connector", **pairs)
     show.add_argument("job", choices=JOBS, metavar="JOB")
     report.add_argument("report", choices=REPORTS, metavar="REPORT")
-    report.add_argument("--set", dest="parameters", help="a parameter of the report", **pairs)
     report.add_argument("--stored-facts", action="store_true", help="read the trade facts from --output")
 
     parser.set_defaults(input="", state=None)
     for subparser in (run, report):
         subparser.add_argument("--input", required=True, help="folder of the input tables")
+        subparser.add_argument("--set", dest="parameters", help="a parameter, as JSON or plain text", **pairs)
     for subparser in (run, export, show, report):
         subparser.add_argument("--output", required=subparser is not report, help="folder of the warehouse's tables")
     for subparser in (run, export):
@@ -69,6 +72,16 @@ def _name_and_value(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _parameters(options: argparse.Namespace) -> dict[str, object]:
+    parameters = {}
+    for name, text in options.parameters:
+        try:
+            parameters[name] = json.loads(text)
+        except json.JSONDecodeError:
+            parameters[name] = text
+    return parameters
+
+
 def _list(_: argparse.Namespace) -> None:
     """Name all jobs and reports."""
     for kind, entries in (("job", JOBS), ("report", REPORTS)):
@@ -83,7 +96,7 @@ def _run(options: argparse.Namespace) -> None:
         inputs = KafkaInputs(spark, options.input, {"kafka.bootstrap.servers": options.kafka, **source_options})
     else:
         inputs = Inputs(spark, options.input, source_options)
-    house = run_warehouse(options.jobs, inputs, options.output, options.state, options.every)
+    house = run_warehouse(options.jobs, inputs, options.output, options.state, options.every, **_parameters(options))
     totalled = {name: column for name, column in CORE_JOBS.items() if name in options.jobs}
     if totalled:
         control_totals(house, totalled).show(truncate=False)
@@ -104,14 +117,14 @@ def _report(options: argparse.Namespace) -> None:
     """Run a batch report and print or save it."""
     report = REPORTS[options.report]
     accepted = inspect.signature(report).parameters
-    parameters = {"output": options.output} if "output" in accepted else {}
-    for name, value in options.parameters:
-        if name not in accepted:
-            raise SystemExit(f"{options.report} has no parameter {name}")
-        parameters[name] = value if isinstance(accepted[name].default, str | None) else json.loads(value)
+    parameters = _parameters(options)
+    if unknown := parameters.keys() - accepted.keys():
+        raise SettingsError(f"{options.report} has no parameter {', '.join(sorted(unknown))}")
+    if "output" in accepted:
+        parameters["output"] = options.output
     if options.stored_facts:
         if "facts" not in accepted or not options.output:
-            raise SystemExit("--stored-facts needs --output and a report on the trade facts")
+            raise SettingsError("--stored-facts needs --output and a report on the trade facts")
         parameters["facts"] = StoredTradeFacts(_warehouse(options))
     _deliver(report(build_session(), options.input, **parameters), options.save)
 

@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from tillhouse.operators.hot_keys import find_hot_keys, split_hot_keys
+from tillhouse.operators.hot_keys import find_hot_keys, split_hot_keys, task_per_slice
 from tillhouse.operators.timeline import join_slice_summary
 
 _LONG_AGO = -(1 << 62)
@@ -83,7 +83,7 @@ def _starting_memories(sliced: DataFrame, key: str, ttl_ms: int) -> DataFrame:
         return ids.assign(first_ms=[times[: len(ends)]], last_ms=[times[ends]], last_offer=[offers[ends]])
 
     ids = sliced.select(key, "slice_no").schema.toDDL()
-    slices = sliced.select(key, "slice_no", "ts_ms", "msg_id", "offer").groupBy(key, "slice_no")
+    slices = task_per_slice(sliced).select(key, "slice_no", "ts_ms", "msg_id", "offer").groupBy(key, "slice_no")
     options = slices.applyInPandas(
         outcomes, f"{ids}, first_ms array<bigint>, last_ms array<bigint>, last_offer array<bigint>"
     )

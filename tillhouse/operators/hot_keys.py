@@ -25,6 +25,10 @@ def _partitions(rows: DataFrame) -> int:
     return max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MIN_PARTITIONS)
 
 
+def _slices(rows: DataFrame) -> int:
+    return min(2 * _partitions(rows), MAX_SLICES)
+
+
 def find_hot_keys(rows: DataFrame, key: Sequence[str], sample_by: str = "msg_id") -> list[int]:
     """The hashes of the keys that, judging by a sample, have more rows than one task should sort.
 
@@ -49,10 +53,15 @@ def cut_into_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     Slices are ranges of about equal size, so even copies of one message at one instant are spread.
     They are materialized because a retried range partitioning could draw other bounds.
     """
-    ranges = rows.repartitionByRange(min(2 * _partitions(rows), MAX_SLICES), *order)
+    ranges = rows.repartitionByRange(_slices(rows), *order)
     return materialize(ranges.withColumn("slice_no", F.spark_partition_id()))
 
 
+def task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Give each slice a task of its own. Hashing would put several in one task and leave others idle."""
+    return sliced.repartitionById(_slices(sliced), "slice_no")
+
+
 def split_hot_keys(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], hot: Sequence[int]
 ) -> tuple[DataFrame, DataFrame]:

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.hot_keys import cut_into_slices, find_hot_keys, split_hot_keys
+from tillhouse.operators.hot_keys import cut_into_slices, find_hot_keys, split_hot_keys, task_per_slice
 from tillhouse.operators.merging import summarize
 from tillhouse.session import materialize
 
@@ -132,6 +132,7 @@ def _along_slices(
 ) -> DataFrame:
     position = f"struct({', '.join(order)})"
     within_slice, across_slices = _window([*key, "slice_no"], order), _window(key, ["slice_no"])
+    spread = task_per_slice(sliced)
     for carries in passes:
         stand_ins, from_others, results = [], [], []
         for name, carry in carries.items():
@@ -140,5 +141,5 @@ def _along_slices(
             own = carry.over_rows.format(value=carry.value, window=within_slice)
             results.append(f"{carry.joined.format(own=own, others=f'_others_{name}')} AS {name}")
         summary = summarize(sliced, [*key, "slice_no"], *stand_ins).selectExpr(*key, "slice_no", *from_others)
-        sliced = join_slice_summary(sliced, summary, key).selectExpr(*sliced.columns, *results)
+        sliced = spread = join_slice_summary(spread, summary, key).selectExpr(*sliced.columns, *results)
     return sliced.drop("slice_no")

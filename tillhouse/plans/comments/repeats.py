@@ -1,7 +1,6 @@
 """Dropping repeated widened comments with a compact, approximate memory."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.clock import DAY_MS, period_no
 from tillhouse.functions.fields import whole_number
@@ -10,7 +9,7 @@ from tillhouse.plans.comments.widening import CommentPairJob, comment_parts
 from tillhouse.sinks.tables import Table
 from tillhouse.sources.inputs import CHANGE_TOPIC
 from tillhouse.streaming.bloom_dedup import drop_probable_repeats
-from tillhouse.streaming.jobs import StreamJob, Warehouse
+from tillhouse.streaming.jobs import FileSinkJob, Warehouse
 
 _PAIR_SCHEMA = "order_id bigint, ts_ms bigint, msg_id bigint, info_msg_id bigint"
 
@@ -34,7 +33,7 @@ class CommentPairIds(CommentPairJob):
         return pairs.selectExpr("*", f"{whole_number('order_key')} AS order_id", "info.msg_id AS info_msg_id")
 
 
-class ApproximateCommentDedup(StreamJob):
+class ApproximateCommentDedup(FileSinkJob):
     """Let one pair per order and comment time through, losing at most ``loss_rate`` of them.
 
     ``expected_keys`` sizes the memory of one day; more keys make it grow. Raise ``shards`` with the
@@ -42,24 +41,21 @@ class ApproximateCommentDedup(StreamJob):
     """
 
     name = "comment_dedup_approx"
+    folder_name = "dwd_comment_pair_ids_distinct"
+    schema = _PAIR_SCHEMA
 
     def __init__(
         self, house: Warehouse, expected_keys: int = 100_000, loss_rate: float = 0.01, shards: int = 8
     ) -> None:
         super().__init__(house)
         self.memory = {"expected_keys": expected_keys, "loss_rate": loss_rate, "shards": shards}
-        self.folder = f"{house.output.root}/dwd_comment_pair_ids_distinct"
 
     def upstream(self) -> list[CommentPairIds]:
         return [CommentPairIds(self.house)]
 
-    def writer(self) -> DataStreamWriter:
+    def rows(self) -> DataFrame:
         pairs = CommentPairIds(self.house).topic.stream()
-        kept = drop_probable_repeats(pairs, ["order_id", "ts_ms"], period_no("ts_ms", DAY_MS), **self.memory)
-        return kept.writeStream.format("parquet").option("path", self.folder)
-
-    def result(self) -> DataFrame:
-        return self.house.spark.read.schema(_PAIR_SCHEMA).parquet(self.folder)
+        return drop_probable_repeats(pairs, ["order_id", "ts_ms"], period_no("ts_ms", DAY_MS), **self.memory)
 
 
 def comment_dedup_approx(

@@ -67,6 +67,7 @@ def order_line_buyer_as_of(spark: SparkSession, data_dir: str, facts: TradeFacts
     ``user_level`` and ``version_ms``, the start of that version, are null if the user did not exist then.
     """
     facts = facts or TradeFacts(Inputs(spark, data_dir))
+    # A user's versions start at distinct times, so the start can stand in for the tie-breaking id.
     versions = materialize(user_versions(facts.inputs.topic(CHANGE_TOPIC))).selectExpr(
         "user_id", "valid_from_ms AS ts_ms", "valid_from_ms AS msg_id", "valid_to_ms", "user_level"
     )

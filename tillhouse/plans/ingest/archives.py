@@ -15,7 +15,7 @@ from tillhouse.sinks.tables import KeyedTable, Location, SnapshotTable
 from tillhouse.sources.changes import parse_changes
 from tillhouse.sources.inputs import CHANGE_TOPIC, LOG_TOPIC, Inputs
 from tillhouse.sources.payloads import parse_payload
-from tillhouse.streaming.jobs import StreamJob, TableJob, Warehouse
+from tillhouse.streaming.jobs import FileSinkJob, TableJob, Warehouse
 
 ERROR_BUCKET = "error_bucket"
 
@@ -59,7 +59,7 @@ class ChangeLogArchive(TableJob):
         return self.audit.read().drop("msg_id")
 
 
-class DayBucketArchive(StreamJob):
+class DayBucketArchive(FileSinkJob):
     """Archive raw log messages in a folder per event day, and unreadable ones in a folder of their own.
 
     A file is closed after as many messages of ``message_bytes`` as fit ``file_bytes`` uncompressed,
@@ -67,24 +67,26 @@ class DayBucketArchive(StreamJob):
     """
 
     name = "day_bucket_archive"
+    folder_name = "ods_log_archive"
+    schema = "msg_id bigint, payload string, day string"
 
     def __init__(self, house: Warehouse, file_bytes: int = 128 << 20, message_bytes: int = 512) -> None:
         super().__init__(house)
-        self.folder = f"{house.output.root}/ods_log_archive"
         self.messages_per_file = max(1, file_bytes // message_bytes)
 
-    def writer(self) -> DataStreamWriter:
+    def rows(self) -> DataFrame:
         messages = parse_payload(self.inputs.stream(LOG_TOPIC).where("payload IS NOT NULL"), "ts string")
         ts = "coalesce(doc.ts, '0')"
         day = compact_day(day_of(seconds_or_millis(f"try_cast({ts} AS bigint)")))
         bucket = f"if(is_object AND {matches(ts, '[0-9]{1,13}')}, {day}, '{ERROR_BUCKET}')"
-        writer = messages.selectExpr("msg_id", "payload", f"{bucket} AS day").writeStream.format("parquet")
-        return writer.partitionBy("day").options(path=self.folder, maxRecordsPerFile=self.messages_per_file)
+        return messages.selectExpr("msg_id", "payload", f"{bucket} AS day")
+
+    def writer(self) -> DataStreamWriter:
+        return super().writer().partitionBy("day").option("maxRecordsPerFile", self.messages_per_file)
 
     def result(self) -> DataFrame:
-        stored = self.house.spark.read.schema("msg_id bigint, payload string, day string").parquet(self.folder)
         bucket = f"if(day = '{ERROR_BUCKET}', day, 'day=' || day)"
-        return stored.selectExpr("msg_id", f"{bucket} AS bucket", "payload")
+        return super().result().selectExpr("msg_id", f"{bucket} AS bucket", "payload")
 
 
 def change_log_archive(spark: SparkSession, data_dir: str) -> DataFrame:

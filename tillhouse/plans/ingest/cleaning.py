@@ -3,41 +3,33 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.operators.merging import earliest
 from tillhouse.sinks.tables import KeyedTable
 from tillhouse.sources.changes import REJECTION, parse_changes, parse_envelopes
 from tillhouse.sources.inputs import CHANGE_TOPIC
 from tillhouse.streaming.incremental import upsert_winners
-from tillhouse.streaming.jobs import StreamJob, TableJob
+from tillhouse.streaming.jobs import FileSinkJob, TableJob
 
 
-class ChangeQuarantine(StreamJob):
+class ChangeQuarantine(FileSinkJob):
     """Write usable changes to ``output=clean`` and the rest, with a reason, to ``output=quarantine``."""
 
     name = "change_quarantine"
+    folder_name = "ods_checked_changes"
+    schema = "msg_id bigint, arrival_ms bigint, reason string, payload string, output string"
 
-    @property
-    def folder(self) -> str:
-        return f"{self.house.output.root}/ods_checked_changes"
-
-    def writer(self) -> DataStreamWriter:
+    def rows(self) -> DataFrame:
         envelopes = parse_envelopes(self.inputs.stream(CHANGE_TOPIC), fields=())
         judged = envelopes.selectExpr("msg_id", "arrival_ms", f"{REJECTION} AS reason", "payload")
-        routed = judged.selectExpr("*", "if(reason IS NULL, 'clean', 'quarantine') AS output")
-        return routed.writeStream.format("parquet").partitionBy("output").option("path", self.folder)
+        return judged.selectExpr("*", "if(reason IS NULL, 'clean', 'quarantine') AS output")
 
     def clean(self) -> DataFrame:
         """The usable changes, as topic messages."""
-        return self._output("clean").select("msg_id", "arrival_ms", "payload")
+        return super().result().where("output = 'clean'").select("msg_id", "arrival_ms", "payload")
 
     def result(self) -> DataFrame:
-        return self._output("quarantine").select("msg_id", "reason", "payload")
-
-    def _output(self, name: str) -> DataFrame:
-        schema = "msg_id bigint, arrival_ms bigint, reason string, payload string, output string"
-        return self.house.spark.read.schema(schema).parquet(self.folder).where(f"output = '{name}'")
+        return super().result().where("output = 'quarantine'").select("msg_id", "reason", "payload")
 
 
 class RedeliveryDedup(TableJob):

@@ -1,33 +1,31 @@
 """Shipping the app's log files to a topic."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.operators.merging import summarize
-from tillhouse.streaming.jobs import StreamJob, Warehouse
+from tillhouse.streaming.jobs import FileSinkJob, Warehouse
 
 
-class LogFileIngest(StreamJob):
+class LogFileIngest(FileSinkJob):
     """Ship every line of newly arrived log files unchanged, noting the day of its folder.
 
-    Files lie in ``<folder>/<yyyyMMdd>/`` or ``<folder>/ds=<yyyyMMdd>/`` and must be complete when
-    they appear. The saved progress lists the files shipped so far.
+    Files lie in ``<log_folder>/<yyyyMMdd>/`` or ``<log_folder>/ds=<yyyyMMdd>/`` and must be complete
+    when they appear. The saved progress lists the files shipped so far.
     """
 
     name = "log_file_ingest"
+    folder_name = "ods_log_lines"
+    schema = "ds string, line string"
 
-    def __init__(self, house: Warehouse, folder: str | None = None) -> None:
+    def __init__(self, house: Warehouse, log_folder: str | None = None) -> None:
         super().__init__(house)
-        self.folder = folder or f"{house.inputs.folder}/log_files"
-        self.topic = f"{house.output.root}/ods_log_lines"
+        self.log_folder = log_folder or f"{house.inputs.folder}/log_files"
 
-    def writer(self) -> DataStreamWriter:
-        files = self.house.spark.readStream.text(self.folder, recursiveFileLookup=True)
+    def rows(self) -> DataFrame:
+        files = self.house.spark.readStream.text(self.log_folder, recursiveFileLookup=True)
         day = r"regexp_extract(_metadata.file_path, r'([0-9]{8})/[^/]*$', 1)"
-        lines = files.selectExpr(f"{day} AS ds", "value AS line")
-        return lines.writeStream.format("parquet").option("path", self.topic)
+        return files.selectExpr(f"{day} AS ds", "value AS line")
 
     def result(self) -> DataFrame:
         """How often each distinct line of each day was shipped."""
-        shipped = self.house.spark.read.schema("ds string, line string").parquet(self.topic)
-        return summarize(shipped, ["ds", "line"], "count(*) AS copy_ct")
+        return summarize(super().result(), ["ds", "line"], "count(*) AS copy_ct")

@@ -1,5 +1,6 @@
 """All streaming jobs by name, and the entry point that runs any of them together."""
 
+import inspect
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -24,6 +25,7 @@ from tillhouse.plans.ingest import archives, change_feed, cleaning, log_files, m
 from tillhouse.plans.search import counts
 from tillhouse.plans.windows import closing, delivery, page_views, users
 from tillhouse.plans.windows import orders as order_windows
+from tillhouse.session import SettingsError
 from tillhouse.sources.inputs import Inputs
 from tillhouse.streaming.jobs import StreamJob, Warehouse
 
@@ -85,7 +87,15 @@ CORE_JOBS = {
 }
 
 
-def check_settings(names: Sequence[str], inputs: Inputs, output: str, state: str) -> None:
+def _options_of(name: str, options: Mapping[str, object]) -> dict[str, object]:
+    """Those of the ``options`` that the job takes."""
+    accepted = set(inspect.signature(JOBS[name]).parameters) - {"house"}
+    return {option: value for option, value in options.items() if option in accepted}
+
+
+def check_settings(
+    names: Sequence[str], inputs: Inputs, output: str, state: str, options: Mapping[str, object]
+) -> None:
     """Raise one error that lists everything wrong with a run's settings."""
     problems = [f"there is no job named {name}" for name in names if name not in JOBS]
     if not names:
@@ -96,17 +106,22 @@ def check_settings(names: Sequence[str], inputs: Inputs, output: str, state: str
         problems.append("the input, output and state locations must differ")
     if inputs.folder and not Folders(inputs.spark, inputs.folder).exists(inputs.folder):
         problems.append(f"the input location {inputs.folder} does not exist")
+    taken = {option for name in names if name in JOBS for option in _options_of(name, options)}
+    problems += [f"none of the jobs takes the option {option}" for option in options if option not in taken]
     if problems:
-        raise ValueError("; ".join(problems))
+        raise SettingsError("; ".join(problems))
 
 
 def run_warehouse(
-    names: Sequence[str], inputs: Inputs, output: str, state: str, every: str | None = None
+    names: Sequence[str], inputs: Inputs, output: str, state: str, every: str | None = None, **options: object
 ) -> Warehouse:
-    """Check the settings, then `Warehouse.run` the named jobs from the progress saved in ``state``."""
-    check_settings(names, inputs, output, state)
+    """Check the settings, then `Warehouse.run` the named jobs from the progress saved in ``state``.
+
+    Each of the ``options`` goes to those of the named jobs that take it.
+    """
+    check_settings(names, inputs, output, state, options)
     house = Warehouse(inputs, output, state)
-    house.run(*(JOBS[name](house) for name in names), every=every)
+    house.run(*(JOBS[name](house, **_options_of(name, options)) for name in names), every=every)
     return house
 
 

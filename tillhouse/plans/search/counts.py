@@ -14,8 +14,7 @@ from tillhouse.sources.app_log import parse_keyword_views
 from tillhouse.sources.inputs import LOG_TOPIC
 from tillhouse.sources.word_files import lexicon_words
 from tillhouse.streaming.incremental import days_of
-from tillhouse.streaming.jobs import TableJob
-from tillhouse.streaming.window_reports import WindowReport, window_labels, window_report
+from tillhouse.streaming.window_reports import WindowJob, WindowReport, window_labels, window_report
 
 TREND_MS = HOUR_MS
 TREND_WORDS = 10
@@ -26,21 +25,18 @@ def _keyword_report(name: str, seconds: int) -> WindowReport:
     return window_report(name, seconds, sums, groups=["keyword"], day_label=compact_day)
 
 
-class KeywordWindow(TableJob):
+class KeywordWindow(WindowJob):
     """Count the searches that hold each word. The lexicon is read anew for each batch."""
 
     name = "keyword_window"
-    counts = _keyword_report("dws_keyword", seconds=5)
+    report = _keyword_report("dws_keyword", seconds=5)
 
     def source(self) -> DataFrame:
         views = parse_keyword_views(self.inputs.stream(LOG_TOPIC))
         return views.where("last_page_id IN ('search', 'home')").selectExpr("ts", "phrase", "1 AS keyword_count")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.counts.add(with_keywords(batch, lexicon_words(self.inputs.table("word_files"))), batch_id, "ts")
-
-    def result(self) -> DataFrame:
-        return self.counts.windows()
+        self.report.add(with_keywords(batch, lexicon_words(self.inputs.table("word_files"))), batch_id, "ts")
 
 
 class TrendingKeywords(KeywordWindow):
@@ -50,7 +46,7 @@ class TrendingKeywords(KeywordWindow):
     """
 
     name = "trending_keywords"
-    counts = replace(_keyword_report("dws_trending_keyword_counts", seconds=600), format="parquet")
+    report = replace(_keyword_report("dws_trending_keyword_counts", seconds=600), format="parquet")
     ranking = KeyedTable(
         "dws_trending_keywords",
         "stt string, edt string, rank_no int, keyword string, keyword_count bigint, revision bigint",
@@ -61,17 +57,17 @@ class TrendingKeywords(KeywordWindow):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         super().apply(batch, batch_id)
-        changed = self.counts.batch(batch_id).selectExpr("*", "window_ms AS ts_ms")
+        changed = self.report.batch(batch_id).selectExpr("*", "window_ms AS ts_ms")
         counts = self._in_each_window(changed)
         if batch_id > 0:
-            nearby = self.counts.read(days_of(changed, TREND_MS))
+            nearby = self.report.read(days_of(changed, TREND_MS))
             counts = sharing_key(self._in_each_window(nearby), counts, ["start_ms"])
         totals = summarize(counts, ["start_ms", "keyword"], "sum(keyword_count) AS keyword_count")
         leaders = top(totals, ["start_ms"], ["keyword_count DESC", "keyword"], TREND_WORDS)
         self.ranking.write(leaders.selectExpr("*", *window_labels("start_ms", TREND_MS)), batch_id)
 
     def _in_each_window(self, counts: DataFrame) -> DataFrame:
-        step = self.counts.length_ms
+        step = self.report.length_ms
         starts = f"explode(sequence(window_ms - {TREND_MS - step}, window_ms, {step})) AS start_ms"
         return counts.selectExpr(starts, "keyword", "keyword_count")
 

@@ -1,30 +1,30 @@
 """Page counts with bounded state: a watermark closes each window, which is then published once."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.clock import SECOND_MS
 from tillhouse.operators.merging import stack, summarize
 from tillhouse.sinks.tables import Table
 from tillhouse.sources.app_log import parse_page_views
 from tillhouse.sources.inputs import LOG_TOPIC
-from tillhouse.streaming.jobs import StreamJob, Warehouse
+from tillhouse.streaming.jobs import FileSinkJob, Warehouse
 from tillhouse.streaming.window_reports import window_labels
 
 _END_MARKS = Table("dws_page_count_end_marks", "ts bigint")
 _AFTER_ALL_RECORDS_MS = 2 * 10**13
 
 
-class ClosingPageCounts(StreamJob):
+class ClosingPageCounts(FileSinkJob):
     """Count views per window and page. A view more than ``delay_seconds`` late may be dropped."""
 
     name = "page_count_closing_windows"
+    folder_name = "dws_page_count"
+    schema = "stt string, edt string, cur_date string, page_id string, pv_ct bigint"
 
     def __init__(self, house: Warehouse, delay_seconds: int = 5, window_seconds: int = 10) -> None:
         super().__init__(house)
         self.delay_seconds = delay_seconds
         self.window_seconds = window_seconds
-        self.folder = f"{house.output.root}/dws_page_count"
         self.end_marks = _END_MARKS.at(house.output)
 
     def end_input(self) -> None:
@@ -34,7 +34,7 @@ class ClosingPageCounts(StreamJob):
         """
         self.end_marks.write(self.house.spark.sql(f"SELECT {_AFTER_ALL_RECORDS_MS}L AS ts"), 0)
 
-    def writer(self) -> DataStreamWriter:
+    def rows(self) -> DataFrame:
         views = parse_page_views(self.inputs.stream(LOG_TOPIC), page=["page_id"])
         events = stack(views.select("ts", "page_id"), self.end_marks.stream())
         timed = events.selectExpr("timestamp_millis(ts) AS event_time", "page_id")
@@ -44,17 +44,13 @@ class ClosingPageCounts(StreamJob):
             "count(*) AS pv_ct",
         )
         labels = window_labels("unix_millis(window.start)", self.window_seconds * SECOND_MS)
-        closed = counts.selectExpr(*labels, "page_id", "pv_ct")
-        return closed.writeStream.outputMode("append").format("parquet").option("path", self.folder)
-
-    def result(self) -> DataFrame:
-        schema = "stt string, edt string, cur_date string, page_id string, pv_ct bigint"
-        return self.house.spark.read.schema(schema).parquet(self.folder)
+        return counts.selectExpr(*labels, "page_id", "pv_ct")
 
 
 def page_count_closing_windows(spark: SparkSession, data_dir: str, delay_seconds: int = 5) -> DataFrame:
     """Page views per ten seconds and page, each window published once and never revised."""
     job = ClosingPageCounts(Warehouse.scratch(spark, data_dir), delay_seconds)
+    # Without a rate limit the first micro-batch takes the whole topic, and so is also the last.
     job.end_input()
     job.house.run(job)
     return job.result()

@@ -6,8 +6,7 @@ from tillhouse.operators.merging import stack
 from tillhouse.sources.app_log import IS_RECORD, parse_log
 from tillhouse.sources.changes import IS_CHANGE, parse_envelopes
 from tillhouse.sources.inputs import CHANGE_TOPIC, LOG_TOPIC
-from tillhouse.streaming.jobs import TableJob
-from tillhouse.streaming.window_reports import window_report
+from tillhouse.streaming.window_reports import WindowJob, window_report
 
 
 def _deliveries(parsed: DataFrame, topic: str, is_usable: str, event_ms: str) -> DataFrame:
@@ -21,7 +20,7 @@ def _deliveries(parsed: DataFrame, topic: str, is_usable: str, event_ms: str) ->
     )
 
 
-class ArrivalTimeWindow(TableJob):
+class ArrivalTimeWindow(WindowJob):
     """Report messages, bytes, usable messages and the worst delay per topic and ten seconds of arrival."""
 
     name = "arrival_time_window"
@@ -44,7 +43,7 @@ class ArrivalTimeWindow(TableJob):
         self.report.add(batch, batch_id, "arrival_ms")
 
     def result(self) -> DataFrame:
-        return self.report.windows().selectExpr("topic", "* EXCEPT (topic)")
+        return super().result().selectExpr("topic", "* EXCEPT (topic)")
 
 
 def arrival_time_window(spark: SparkSession, data_dir: str) -> DataFrame:

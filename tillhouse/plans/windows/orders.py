@@ -14,8 +14,7 @@ from tillhouse.plans.facts.retractions import REPLACEMENT_MS, mark_retracted
 from tillhouse.sinks.tables import KeyedTable
 from tillhouse.sources.inputs import Inputs
 from tillhouse.streaming.incremental import signed, stored_near
-from tillhouse.streaming.jobs import TableJob
-from tillhouse.streaming.window_reports import WindowReport, window_report
+from tillhouse.streaming.window_reports import WindowJob, WindowReport, window_report
 
 
 def with_province_name(rows: DataFrame, inputs: Inputs) -> DataFrame:
@@ -38,7 +37,7 @@ def _standing(amount: str) -> str:
     return f"if(is_retracted, 0, sign * coalesce({amount}, 0))"
 
 
-class OrderWindowJob(TableJob):
+class OrderWindowJob(WindowJob):
     """Add up order line versions per second.
 
     A fresh version can replace a stored one or revise it, so the versions next to it are added up
@@ -67,15 +66,12 @@ class OrderWindowJob(TableJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.versions.upsert(batch, batch_id)
         before, after = None, self.versions.batch(batch_id)
-        nearby = stored_near(self.versions, after, batch_id, self.links, REPLACEMENT_MS)
+        nearby = stored_near(self.versions, after, batch_id, self.links, max(REPLACEMENT_MS, self.report.length_ms))
         if nearby is not None:
             before = mark_retracted(self.versions.merged(nearby))
             after = self.versions.merged(stack(nearby, after))
         self.report.add(self.amounts(signed(before, mark_retracted(after))), batch_id, "ts_ms", self.describe)
 
-    def result(self) -> DataFrame:
-        return self.report.windows()
-
 
 class ProvinceOrderWindow(OrderWindowJob):
     """Report the number of orders and their amount per second and province."""

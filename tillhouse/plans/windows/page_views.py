@@ -15,8 +15,7 @@ from tillhouse.sources.app_log import OPENS_VISIT, RECORD_ORDER, parse_page_view
 from tillhouse.sources.inputs import LOG_TOPIC
 from tillhouse.sources.payloads import mentioning
 from tillhouse.streaming.incremental import signed, upsert_and_compare
-from tillhouse.streaming.jobs import TableJob
-from tillhouse.streaming.window_reports import window_report
+from tillhouse.streaming.window_reports import WindowJob, window_report
 
 _AUDIENCE = ("vc", "ch", "ar")
 _VIEW_SCHEMA = "mid string, ts bigint, msg_id bigint, vc string, ch string, ar string"
@@ -31,7 +30,7 @@ _VIEW_COLUMNS = (
 )
 
 
-class PageViewCounting(TableJob):
+class PageViewCounting(WindowJob):
     """Count visitors, visits, views and time spent by version, channel, area and new-visitor flag.
 
     A visitor counts in the window of the device's first view of the day; an earlier view that comes
@@ -55,9 +54,7 @@ class PageViewCounting(TableJob):
 
     def count(self, views: DataFrame, batch_id: int) -> None:
         """Add ``views`` to the report. One marked ``is_correction`` moves over from the other flag."""
-        corrected = None
-        if batch_id > 0 or self.upstream():
-            corrected = views.where("is_correction").withColumn("is_new", F.expr("if(is_new = '1', '0', '1')"))
+        corrected = views.where("is_correction").withColumn("is_new", F.expr("if(is_new = '1', '0', '1')"))
         group = ("ts", *self.report.groups)
         traffic = signed(corrected, views).selectExpr(
             *group,
@@ -69,9 +66,6 @@ class PageViewCounting(TableJob):
         visitors = signed(*upsert_and_compare(self.first_views, views, batch_id))
         self.report.add(stack(traffic, visitors.selectExpr(*group, "sign AS uv_ct")), batch_id, "ts")
 
-    def result(self) -> DataFrame:
-        return self.report.windows()
-
 
 class PageViewWindow(PageViewCounting):
     """Count page views straight from the log topic, repairing the new-visitor flag on the way."""
@@ -115,7 +109,7 @@ class LayeredPageViewWindow(PageViewCounting):
         self.count(materialize(batch), batch_id)
 
 
-class HomeDetailWindow(TableJob):
+class HomeDetailWindow(WindowJob):
     """Count the devices that see the home page, or a product page, for the first time that day."""
 
     name = "home_detail_uv_window"
@@ -145,9 +139,6 @@ class HomeDetailWindow(TableJob):
         )
         self.report.add(counts, batch_id, "ts")
 
-    def result(self) -> DataFrame:
-        return self.report.windows()
-
 
 def page_view_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitors, visits, page views and time spent per ten seconds and audience."""

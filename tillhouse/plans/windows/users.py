@@ -15,13 +15,12 @@ from tillhouse.sinks.tables import KeyedTable
 from tillhouse.sources.app_log import parse_logins
 from tillhouse.sources.inputs import CHANGE_TOPIC, LOG_TOPIC
 from tillhouse.streaming.incremental import signed, upsert_and_compare
-from tillhouse.streaming.jobs import TableJob
-from tillhouse.streaming.window_reports import window_report
+from tillhouse.streaming.window_reports import WindowJob, window_report
 
 RETURN_AFTER_DAYS = 8
 
 
-class UserLoginWindow(TableJob):
+class UserLoginWindow(WindowJob):
     """Count each user's first login of the day, and those that end an absence of eight days or more."""
 
     name = "user_login_window"
@@ -45,11 +44,8 @@ class UserLoginWindow(TableJob):
         counts = days.selectExpr("ts", f"if({absence} >= {RETURN_AFTER_DAYS}, sign, 0) AS back_ct", "sign AS uu_ct")
         self.report.add(counts, batch_id, "ts")
 
-    def result(self) -> DataFrame:
-        return self.report.windows()
 
-
-class CartUserWindow(TableJob):
+class CartUserWindow(WindowJob):
     """Count the users who add to their cart for the first time that day."""
 
     name = "cart_user_window"
@@ -75,11 +71,8 @@ class CartUserWindow(TableJob):
         firsts = signed(*upsert_and_compare(self.first_additions, batch, batch_id))
         self.report.add(firsts.selectExpr("ts_ms", "sign AS cart_add_uu_ct"), batch_id, "ts_ms")
 
-    def result(self) -> DataFrame:
-        return self.report.windows()
-
 
-class UserRegisterWindow(TableJob):
+class UserRegisterWindow(WindowJob):
     """Count new user accounts, each once at its first insert."""
 
     name = "user_register_window"
@@ -100,9 +93,6 @@ class UserRegisterWindow(TableJob):
         firsts = signed(*upsert_and_compare(self.registrations, batch, batch_id))
         self.report.add(firsts.selectExpr("ts_ms", "sign AS register_ct"), batch_id, "ts_ms")
 
-    def result(self) -> DataFrame:
-        return self.report.windows()
-
 
 def user_login_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day's first logins and the returning users per ten seconds."""

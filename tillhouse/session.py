@@ -22,6 +22,10 @@ DEFAULT_SETTINGS = {
 }
 
 
+class SettingsError(ValueError):
+    """A run cannot start as it is set up."""
+
+
 def build_session(
     name: str = "tillhouse", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
@@ -41,7 +45,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if not folder:
         if not context.master.startswith("local"):
-            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder shared by the whole cluster")
+            raise SettingsError(f"set {CHECKPOINT_SETTING} to a folder shared by the whole cluster")
         folder = tempfile.mkdtemp(prefix="tillhouse-")
     if not in_use:
         context.setCheckpointDir(folder)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.folders import Folders
-from tillhouse.session import default_settings, scratch_folder, shared_folder
+from tillhouse.session import SettingsError, default_settings, scratch_folder, shared_folder
 from tillhouse.sinks.tables import Location, Table
 from tillhouse.sources.inputs import TOPIC_BYTES_PER_TASK, Inputs
 
@@ -113,14 +113,14 @@ class StreamJob(ABC):
     def start(self, **trigger) -> StreamingQuery:
         """Start the job, or resume it from its saved progress."""
         if not self.house.state:
-            raise ValueError(f"{self.name} needs a state location in which to save its progress")
+            raise SettingsError(f"{self.name} needs a state location in which to save its progress")
         progress = f"{self.house.state}/{self.name}"
         folders = Folders(self.house.spark, progress)
         if not folders.exists(progress):
             # Batch ids would start again from 0, and the new batches would be taken for replays.
             for table in (getattr(self, attribute) for attribute in self.declared_tables()):
                 if table.batch_count():
-                    raise ValueError(f"{table.path} is in use, but {progress} holds no progress for it")
+                    raise SettingsError(f"{table.path} is in use, but {progress} holds no progress for it")
             folders.create(progress)
         self.prepare()
         return self.writer().option("checkpointLocation", progress).trigger(**trigger).start()
@@ -141,6 +141,27 @@ class TableJob(StreamJob):
         return self.source().writeStream.foreachBatch(self.apply)
 
 
+class FileSinkJob(StreamJob):
+    """A job that only appends, and so can leave exactly-once delivery to Spark's own Parquet sink."""
+
+    folder_name: str
+    schema: str
+
+    @abstractmethod
+    def rows(self) -> DataFrame:
+        """The stream to append."""
+
+    @property
+    def folder(self) -> str:
+        return f"{self.house.output.root}/{self.folder_name}"
+
+    def writer(self) -> DataStreamWriter:
+        return self.rows().writeStream.format("parquet").option("path", self.folder)
+
+    def result(self) -> DataFrame:
+        return self.house.spark.read.schema(self.schema).parquet(self.folder)
+
+
 def _layers(jobs: Iterable[StreamJob]) -> list[list[StreamJob]]:
     """The jobs and all that they read from, once each, every job in a later layer than its inputs."""
     chosen = {job.name: job for job in jobs}

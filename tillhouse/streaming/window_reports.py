@@ -1,7 +1,7 @@
 """Report tables of tumbling windows, kept as JSON lines and open to late corrections."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,6 +11,7 @@ from tillhouse.operators.merging import latest, stack, summarize
 from tillhouse.session import materialize
 from tillhouse.sinks.tables import KeyedTable
 from tillhouse.streaming.incremental import current_rows
+from tillhouse.streaming.jobs import TableJob, Warehouse
 
 
 def window_labels(start_ms: str, length_ms: int, day_label: Callable[[str], str] = day_text) -> list[str]:
@@ -90,3 +91,20 @@ def window_report(
         measures=dict.fromkeys(sums, "try_sum") | dict.fromkeys(maxima, "max"),
         day_label=day_label,
     )
+
+
+class WindowJob(TableJob):
+    """A job that keeps a window report.
+
+    ``window_seconds`` overrides the declared length of a window and must then stay the same across restarts.
+    """
+
+    report: WindowReport
+
+    def __init__(self, house: Warehouse, window_seconds: int | None = None) -> None:
+        super().__init__(house)
+        if window_seconds:
+            self.report = replace(self.report, length_ms=window_seconds * SECOND_MS)
+
+    def result(self) -> DataFrame:
+        return self.report.windows()
