@@ -15,6 +15,7 @@ from tillhouse.plans.comments.ratings import CommentFact
 from tillhouse.plans.comments.repeats import ApproximateCommentDedup
 from tillhouse.plans.comments.widening import CommentOrderWide
 from tillhouse.plans.dimensions.sync import DimensionSync
+from tillhouse.plans.exports import TableExport
 from tillhouse.plans.facts.carts import CartAddFact
 from tillhouse.plans.facts.line_outcomes import PaymentSuccessFact
 from tillhouse.plans.facts.log_split import LogSplit
@@ -24,6 +25,7 @@ from tillhouse.plans.ingest.archives import DayBucketArchive
 from tillhouse.plans.ingest.change_feed import ChangeFeed
 from tillhouse.plans.ingest.cleaning import ChangeQuarantine, RedeliveryDedup
 from tillhouse.plans.ingest.log_files import LogFileIngest
+from tillhouse.plans.ingest.mirror import ChangeCompaction
 from tillhouse.plans.layers import JOBS, run_warehouse
 from tillhouse.plans.windows.closing import ClosingPageCounts
 from tillhouse.plans.windows.users import CartUserWindow
@@ -112,6 +114,7 @@ def test_clean_and_quarantined_messages_make_up_the_topic(house, run):
     job = ChangeQuarantine(house)
     assert_rows(run(job, change("t", "c", 0, id=1), None), [(2, "null_payload", None)])
     assert_rows(job.clean().select("msg_id"), [(1,)])
+    assert sorted(path.name for path in Path(job.folder).glob("output=*")) == ["output=clean", "output=quarantine"]
 
 
 def test_a_copy_after_a_restart_is_never_written(house, run):
@@ -121,6 +124,16 @@ def test_a_copy_after_a_restart_is_never_written(house, run):
     assert_rows(job.kept.history().select("msg_id"), [(1,), (4,)])
 
 
+def test_an_upsert_topic_gets_current_rows_and_tombstones_even_when_changes_come_late(house, run, monkeypatch):
+    sent = []
+    monkeypatch.setattr("tillhouse.sinks.external.send_to_kafka", lambda messages, _: sent.extend(messages.collect()))
+    for op, offset in (("u", 5), ("c", 1), ("d", 9)):
+        run(ChangeCompaction(house), change("sku_info", op, offset, id=7))
+        house.run(TableExport(house, "ods_mirror", "kafka", {}))
+    assert {message[:2] for message in sent} == {("ods_mirror_sku_info", '{"source_table":"sku_info","row_id":"7"}')}
+    assert [message.value and json.loads(message.value)["op"] for message in sent] == ["u", "u", None]
+
+
 def test_archive_files_are_closed_at_their_size(house, run):
     job = DayBucketArchive(house, file_bytes=1_024, message_bytes=512)
     run(job, *[record("m", 0)] * 5, "", topic=LOG_TOPIC)

@@ -6,7 +6,6 @@ from types import SimpleNamespace
 import pytest
 
 from tests.comparing import assert_rows
-from tillhouse.plans.exports import TABLES, table_messages
 from tillhouse.session import shared_folder
 from tillhouse.sinks.external import kafka_messages
 from tillhouse.sources.inputs import from_kafka
@@ -56,12 +55,6 @@ def test_each_row_can_choose_its_kafka_topic(spark):
     assert_rows(kafka_messages(rows, "sink", "id"), [("fact_a", "1", '{"sink":"fact_a","id":1}')])
 
 
-def test_a_keyed_split_table_is_exported_by_key_to_a_topic_per_part(spark):
-    rows = spark.createDataFrame([("sku_info", "7")], "source_table string, row_id string")
-    messages = table_messages(TABLES["ods_mirror"], rows).select("topic", "key")
-    assert_rows(messages, [("ods_mirror_sku_info", '{"source_table":"sku_info","row_id":"7"}')])
-
-
 def test_a_key_range_splits_a_database_read():
     options = jdbc_options({"url": "jdbc:made-up"}, "sku_info", KeyRange("id", 0, 100, 4))
     assert (options["dbtable"], options["partitionColumn"], options["numPartitions"]) == ("sku_info", "id", "4")

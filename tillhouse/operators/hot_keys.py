@@ -17,7 +17,9 @@ MAX_HOT_KEYS = 1_000
 MAX_SLICES = 20_000
 
 _MIN_PARTITIONS = 8
+_MIN_SLICE_BYTES = 1 << 18
 _SAMPLES_PER_HOT_KEY = 100
+# An input with less than this per row of the smallest hot key is not worth sampling.
 _STORED_BYTES_PER_ROW = 128
 
 
@@ -26,7 +28,8 @@ def _partitions(rows: DataFrame) -> int:
 
 
 def _slices(rows: DataFrame) -> int:
-    return min(2 * _partitions(rows), MAX_SLICES)
+    worthwhile = max(source_bytes(rows) // _MIN_SLICE_BYTES, 2 * _MIN_PARTITIONS)
+    return min(worthwhile, 2 * _partitions(rows), MAX_SLICES)
 
 
 def find_hot_keys(rows: DataFrame, key: Sequence[str], sample_by: str = "msg_id") -> list[int]:

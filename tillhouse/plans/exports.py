@@ -1,54 +1,62 @@
-"""Jobs that copy every row written to a warehouse table to a system outside."""
+"""Keeping a system outside the warehouse in step with one of its tables."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.fields import quote
 from tillhouse.functions.keys import safe_name
 from tillhouse.plans.layers import JOBS
+from tillhouse.session import SettingsError
 from tillhouse.sinks import external
 from tillhouse.sinks.tables import KeyedTable, Table
-from tillhouse.streaming.jobs import StreamJob, Warehouse
+from tillhouse.streaming.incremental import current_rows
+from tillhouse.streaming.jobs import TableJob, Warehouse
 
 DESTINATIONS = ("kafka", "jdbc", "console")
 
 TABLES: dict[str, Table] = {table.name: table for job in JOBS.values() for table in job.declared_tables().values()}
 
 
-def table_messages(table: Table, rows: DataFrame) -> DataFrame:
-    """Rows of a table as Kafka messages, keyed by the table's key. A split table gives a topic per part."""
-    topic = quote(table.name) + (f" || '_' || {safe_name(table.split_by)}" if table.split_by else "")
-    if isinstance(table, KeyedTable):
-        key = f"to_json(struct({', '.join(table.key)}))"
-    else:
-        key = "key" if "key" in table.columns else "NULL"
-    return external.kafka_messages(rows, topic, key, "value" if table.format == "text" else "to_json(struct(*))")
+class TableExport(TableJob):
+    """Send a table's new rows to Kafka, a database or the console; ``options`` go to the connector.
 
-
-class TableExport(StreamJob):
-    """Copy a table's rows, corrections included, to Kafka, a database or the console as they are written.
-
-    ``options`` go to the destination's Spark connector.
+    Of a keyed table it sends the current row of every key that was touched, with ``is_deleted``. On
+    Kafka that makes an upsert topic with tombstones, and a split table gets a topic for each part.
     """
 
     def __init__(self, house: Warehouse, table: str, destination: str, options: Mapping[str, str]) -> None:
         super().__init__(house)
         if destination not in DESTINATIONS:
-            raise ValueError(f"the destination must be one of {', '.join(DESTINATIONS)}")
+            raise SettingsError(f"the destination must be one of {', '.join(DESTINATIONS)}")
         self.name = f"export_{table}_to_{destination}"
         self.table = TABLES[table].at(house.output)
         self.destination = destination
         self.options = options
 
-    def writer(self) -> DataStreamWriter:
-        rows = self.table.stream()
+    def source(self) -> DataFrame:
+        return self.table.stream()
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        if isinstance(self.table, KeyedTable):
+            current = current_rows(self.table, batch, self.table.batch_count())
+            batch = current.selectExpr(*self.table.columns, f"NOT ({self.table.visible or 'true'}) AS is_deleted")
         if self.destination == "kafka":
-            return external.kafka_writer(table_messages(self.table, rows), self.options)
-        if self.destination == "jdbc":
-            return external.database_writer(rows, self.options)
-        return external.console_writer(rows, self.table.name)
+            external.send_to_kafka(self._messages(batch), self.options)
+        elif self.destination == "jdbc":
+            external.append_to_database(batch, batch_id, self.options)
+        else:
+            print(f"{self.table.name}, batch {batch_id}")
+            batch.show(truncate=False)
+
+    def _messages(self, rows: DataFrame) -> DataFrame:
+        table = self.table
+        topic = quote(table.name) + (f" || '_' || {safe_name(table.split_by)}" if table.split_by else "")
+        value = "value" if table.format == "text" else f"to_json(struct({', '.join(table.columns)}))"
+        if isinstance(table, KeyedTable):
+            key = f"to_json(struct({', '.join(table.key)}))"
+            return external.kafka_messages(rows, topic, key, f"if(is_deleted, NULL, {value})")
+        return external.kafka_messages(rows, topic, "key" if "key" in table.columns else "NULL", value)
 
     def result(self) -> DataFrame:
-        return self.table.history()
+        return self.table.read()

@@ -69,6 +69,7 @@ class DayBucketArchive(FileSinkJob):
     name = "day_bucket_archive"
     folder_name = "ods_log_archive"
     schema = "msg_id bigint, payload string, day string"
+    partition_by = ("day",)
 
     def __init__(self, house: Warehouse, file_bytes: int = 128 << 20, message_bytes: int = 512) -> None:
         super().__init__(house)
@@ -82,7 +83,7 @@ class DayBucketArchive(FileSinkJob):
         return messages.selectExpr("msg_id", "payload", f"{bucket} AS day")
 
     def writer(self) -> DataStreamWriter:
-        return super().writer().partitionBy("day").option("maxRecordsPerFile", self.messages_per_file)
+        return super().writer().option("maxRecordsPerFile", self.messages_per_file)
 
     def result(self) -> DataFrame:
         bucket = f"if(day = '{ERROR_BUCKET}', day, 'day=' || day)"

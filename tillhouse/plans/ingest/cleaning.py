@@ -18,6 +18,7 @@ class ChangeQuarantine(FileSinkJob):
     name = "change_quarantine"
     folder_name = "ods_checked_changes"
     schema = "msg_id bigint, arrival_ms bigint, reason string, payload string, output string"
+    partition_by = ("output",)
 
     def rows(self) -> DataFrame:
         envelopes = parse_envelopes(self.inputs.stream(CHANGE_TOPIC), fields=())

@@ -4,6 +4,8 @@ A run of ASCII letters and digits is one word, in lower case. Chinese is written
 it is cut from the left into the longest lexicon words, and into single characters where none fits.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.fields import quote
@@ -16,7 +18,7 @@ from tillhouse.sources.word_files import lexicon_words
 
 
 def _keywords(chinese_words: str) -> str:
-    ascii_words = "transform(regexp_extract_all(phrase, '[A-Za-z0-9]+', 0), word -> lower(word))"
+    ascii_words = f"regexp_extract_all(translate(phrase, '{ascii_uppercase}', '{ascii_lowercase}'), '[a-z0-9]+', 0)"
     return f"explode(array_distinct({ascii_words} || {chinese_words})) AS keyword"
 
 

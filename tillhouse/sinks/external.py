@@ -1,15 +1,12 @@
-"""Sending a warehouse table, or any other rows, to Kafka, a database or the console.
+"""Sending a batch of rows to Kafka or a database.
 
-Pass ``table.stream()`` for a continuous copy. These stores take no part in Spark's checkpoint, so
-delivery is at least once; the message key or the batch id lets the receiver drop repeats.
+These stores take no part in Spark's checkpoint, so from a stream delivery is at least once. The
+message key or the load id lets the receiver drop repeats.
 """
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
-
-from tillhouse.functions.fields import quote
 
 _RELIABLE_PRODUCER = {"kafka.acks": "all", "kafka.enable.idempotence": "true"}
 
@@ -19,26 +16,11 @@ def kafka_messages(rows: DataFrame, topic: str, key: str = "NULL", value: str =
     return rows.selectExpr(f"{topic} AS topic", f"CAST({key} AS string) AS key", f"{value} AS value")
 
 
-def kafka_writer(messages: DataFrame, connection: Mapping[str, str]) -> DataStreamWriter:
-    """A writer of streamed `kafka_messages`; ``connection`` holds ``kafka.bootstrap.servers``."""
-    return messages.writeStream.format("kafka").options(**(_RELIABLE_PRODUCER | dict(connection)))
-
-
 def send_to_kafka(messages: DataFrame, connection: Mapping[str, str]) -> None:
-    """Send a batch of `kafka_messages`."""
+    """Send `kafka_messages`; ``connection`` holds ``kafka.bootstrap.servers``."""
     messages.write.save(format="kafka", **(_RELIABLE_PRODUCER | dict(connection)))
 
 
-def database_writer(rows: DataFrame, options: Mapping[str, str], connector: str = "jdbc") -> DataStreamWriter:
-    """A writer that appends each micro-batch, tagged with its ``load_id``, through a batch connector."""
-
-    def load(batch: DataFrame, batch_id: int) -> None:
-        batch.selectExpr("*", f"{batch_id}L AS load_id").write.save(format=connector, mode="append", **options)
-
-    return rows.writeStream.foreachBatch(load)
-
-
-def console_writer(rows: DataFrame, label: str) -> DataStreamWriter:
-    """A writer that prints the first rows of each micro-batch under ``label``, for debugging."""
-    labelled = rows.selectExpr(f"{quote(label)} AS label", "*")
-    return labelled.writeStream.format("console").option("truncate", False)
+def append_to_database(rows: DataFrame, load_id: int, options: Mapping[str, str]) -> None:
+    """Append rows, tagged with ``load_id``, over JDBC; ``options`` hold ``url`` and ``dbtable``."""
+    rows.selectExpr("*", f"{load_id}L AS load_id").write.save(format="jdbc", mode="append", **options)

@@ -146,6 +146,7 @@ class FileSinkJob(StreamJob):
 
     folder_name: str
     schema: str
+    partition_by: Sequence[str] = ()
 
     @abstractmethod
     def rows(self) -> DataFrame:
@@ -156,7 +157,7 @@ class FileSinkJob(StreamJob):
         return f"{self.house.output.root}/{self.folder_name}"
 
     def writer(self) -> DataStreamWriter:
-        return self.rows().writeStream.format("parquet").option("path", self.folder)
+        return self.rows().writeStream.format("parquet").partitionBy(*self.partition_by).option("path", self.folder)
 
     def result(self) -> DataFrame:
         return self.house.spark.read.schema(self.schema).parquet(self.folder)
