@@ -155,8 +155,11 @@ def test_dimension_tables_follow_their_rules_between_batches(house, folder, run)
 
     assert_rows(cells(1, *(change("t", "c", n, id=n, a=1, b=2) for n in (4, 5))), [("4", "a"), ("5", "a")])
     assert_rows(cells(2, change("t", "c", 6, id=6, a=1, b=2)), [("5", "b"), ("6", "b")])
+    assert_rows(job.sink("dim_t").select("row_key", "cell_value"), [("5", "2"), ("6", "2")])
     assert_rows(cells(3, change("t", "c", 10, id=7, a=1, b=2)), [])
     assert job.sink_tables().isEmpty()
+    with pytest.raises(LookupError):
+        job.sink("dim_t")
 
 
 def test_a_running_router_picks_up_a_new_rule(house, folder):

@@ -35,6 +35,15 @@ def dimension_cells(messages: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def live_cells(cells: DataFrame) -> DataFrame:
+    """Of the latest cell of each row and column, those that were set after the row's last delete."""
+    last_delete = "max(if(column_name IS NULL, struct(ts_ms, msg_id), NULL))"
+    rows = cells.selectExpr("*", f"{last_delete} OVER (PARTITION BY sink_table, row_key) AS deleted")
+    return rows.where("deleted IS NULL OR struct(ts_ms, msg_id) > deleted").select(
+        "sink_table", "row_key", "column_name", "sink_family", "cell_value"
+    )
+
+
 class DimensionSync(TableJob):
     """Upsert and delete dimension rows in one table per sink, following the rules as they change.
 
@@ -81,13 +90,16 @@ class DimensionSync(TableJob):
         batches = self.cells.batch_count()
         return self.rules.batch(batches - 1) if batches else self.rules.read()
 
+    def sink(self, name: str) -> DataFrame:
+        """The cells of one sink table, read from its own folders only."""
+        tables = self.sink_tables()
+        rules = tables.where(tables.sink_table == name).collect()
+        if not rules:
+            raise LookupError(f"no rule in force calls for a table named {name}")
+        return live_cells(self.cells.read([str(rule.rule_seq) for rule in rules]))
+
     def result(self) -> DataFrame:
-        cells = enrich(self.cells.read(), self.sink_tables().select("rule_seq"), ["rule_seq"], "left_semi")
-        last_delete = "max(if(column_name IS NULL, struct(ts_ms, msg_id), NULL))"
-        rows = cells.selectExpr("*", f"{last_delete} OVER (PARTITION BY sink_table, row_key) AS deleted")
-        return rows.where("deleted IS NULL OR struct(ts_ms, msg_id) > deleted").select(
-            "sink_table", "row_key", "column_name", "sink_family", "cell_value"
-        )
+        return live_cells(enrich(self.cells.read(), self.sink_tables().select("rule_seq"), ["rule_seq"], "left_semi"))
 
 
 class HashedDimensionSync(TableJob):

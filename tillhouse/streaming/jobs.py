@@ -15,8 +15,10 @@ from tillhouse.session import SettingsError, default_settings, scratch_folder, s
 from tillhouse.sinks.tables import Location, Table
 from tillhouse.sources.inputs import TOPIC_BYTES_PER_TASK, Inputs
 
-# Micro-batches are small but costly per byte; Spark's defaults would leave most cores idle.
 _STREAM_SETTINGS = {
+    # Much of what jobs store is JSON text, which zstd packs far tighter than the default.
+    "spark.sql.parquet.compression.codec": "zstd",
+    # Micro-batches are small but costly per byte; Spark's defaults would leave most cores idle.
     "spark.sql.files.openCostInBytes": str(TOPIC_BYTES_PER_TASK),
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(TOPIC_BYTES_PER_TASK),
 }
