@@ -9,7 +9,6 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from tillhouse.plans.plain_sql import plain_sql, with_definitions
-from tillhouse.sources.inputs import SCHEMAS
 
 _JSON_COLUMNS = {"image", "log_before", "log_after"}
 _SPARK_TYPE_NAMES = {"VARCHAR": "string", "INTEGER": "int", "VARCHAR[]": "array<string>"}
@@ -18,11 +17,9 @@ _SPARK_TYPE_NAMES = {"VARCHAR": "string", "INTEGER": "int", "VARCHAR[]": "array<
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view for each input table in the folder."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
     return connection
 
 

@@ -116,10 +116,10 @@ def test_an_empty_word_list_matches_nothing(stored):
     assert_rows(found, [("abc", [])])
 
 
-@pytest.mark.parametrize("last_task_edges", [5, 1_000])
-def test_components_of_a_chain_a_star_and_a_loner(spark, last_task_edges):
+@pytest.mark.parametrize("edges_per_task", [5, 1_000])
+def test_components_of_a_chain_a_star_and_a_loner(spark, edges_per_task):
     edges = [(f"c{n}", f"c{n + 1}") for n in range(120)] + [("s", f"s{n}") for n in range(60)] + [("l", "l")]
-    labels = connected_components(spark.createDataFrame(edges, "a string, b string"), last_task_edges).collect()
+    labels = connected_components(spark.createDataFrame(edges, "a string, b string"), edges_per_task).collect()
     assert len(labels) == 121 + 61 + 1
     assert len({row.component for row in labels}) == len({(row.node[0], row.component) for row in labels}) == 3
 

@@ -14,6 +14,10 @@ class Folders:
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme and host, so that it means the same on every machine."""
+        return self._files.makeQualified(self._path(path)).toString()
+
     def size(self, path: str) -> int:
         """The bytes of all files under the path."""
         return self._files.getContentSummary(self._path(path)).getLength()

@@ -1,66 +1,64 @@
 """Following links over any number of steps, in a number of passes that grows only logarithmically."""
 
 from collections.abc import Iterator
+from math import ceil
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.operators.lookup import enrich
 from tillhouse.operators.merging import stack, summarize
-from tillhouse.session import materialize
+from tillhouse.operators.salting import salted_join
+from tillhouse.session import materialize, store
 
-# Once contraction has left no more edges than this, one task finishes sooner than further shuffles.
-LAST_TASK_EDGES = 200_000
+EDGES_PER_TASK = 500_000
 
 
-def connected_components(edges: DataFrame, last_task_edges: int = LAST_TASK_EDGES) -> DataFrame:
-    """Label each ``node`` of the edges between the text columns ``a`` and ``b`` with its ``component``.
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """Label each ``node`` of the edges between ``a`` and ``b`` with its ``component``, the smallest node it reaches.
 
-    In each pass every node joins its neighbour of lowest hash, and the groups become the nodes of the
-    next pass. The hash differs from pass to pass, so even a long chain shrinks by a steady factor.
+    In each pass every task contracts its share of the edges to stars. A node that several tasks have
+    seen ties their stars together, and only those ties go into the next pass. Edges are dealt by
+    ranges of a hash that differs from pass to pass: a hub is spread over as many tasks as it needs,
+    and even a long chain shrinks by a steady factor.
     """
-    edges = materialize(edges)
+    kind = edges.schema["a"].dataType.simpleString()
+    schema = f"node {kind}, component {kind}"
+    edges = store(edges.select("a", "b").dropna())
     passes = []
-    while not passes or edges.count() > last_task_edges:
-        leaders = materialize(_leaders(edges, seed=len(passes)))
-        edges = materialize(_contract(edges, leaders))
-        passes.append(leaders)
-    labels = materialize(edges.coalesce(1).mapInPandas(_union_find, "node string, component string"))
+    while (tasks := ceil(edges.count() / edges_per_task)) > 1:
+        ends = F.xxhash64(F.lit(len(passes)), "a"), F.xxhash64(F.lit(len(passes)), "b")
+        stars = edges.repartitionByRange(tasks, F.least(*ends), F.greatest(*ends)).mapInArrow(_stars, schema)
+        centres = store(summarize(stars, ["node"], "min(component) AS leader", "collect_set(component) AS centres"))
+        passes.append(centres.select("node", "leader"))
+        edges = store(centres.selectExpr("leader AS a", "explode(centres) AS b").where("a <> b").distinct())
+    labels = store(edges.coalesce(1).mapInArrow(_stars, schema))
     for leaders in reversed(passes):
-        labelled = enrich(leaders, labels.selectExpr("node AS leader", "component"), ["leader"])
-        labels = labelled.selectExpr("node", "coalesce(component, leader) AS component")
+        labelled = salted_join(leaders, labels.withColumnRenamed("node", "leader"), ["leader"], "node", "left")
+        labels = store(labelled.selectExpr("node", "coalesce(component, leader) AS component"))
     return labels
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    ends = edges.selectExpr(
-        "explode(array(a, b)) AS node", f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS leader"
-    )
-    return summarize(ends, ["node"], f"min_by(leader, xxhash64({seed}, leader)) AS leader")
-
-
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    for end in "ab":
-        edges = edges.join(leaders.selectExpr(f"node AS {end}", f"leader AS {end}_leader"), end)
-    between_groups = edges.where("a_leader <> b_leader")
-    return between_groups.selectExpr(
-        "least(a_leader, b_leader) AS a", "greatest(a_leader, b_leader) AS b"
-    ).distinct()
-
-
-def _union_find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    parents: dict[str, str] = {}
-
-    def root(node: str) -> str:
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = parents[parent]
-            node = parent
-        return node
-
-    for batch in batches:
-        for a, b in zip(batch["a"], batch["b"]):
-            parents[root(a)] = root(b)
-    yield pd.DataFrame([(node, root(node)) for node in parents], columns=["node", "component"])
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    distinct = [pa.table(batch).group_by(["a", "b"], use_threads=False).aggregate([]) for batch in batches]
+    if distinct:
+        edges = pa.concat_tables(distinct)
+        nodes = pc.unique(pa.chunked_array(edges["a"].chunks + edges["b"].chunks)).sort()
+        a, b = (pc.index_in(edges[end], nodes).to_numpy() for end in "ab")
+        yield pa.record_batch({"node": nodes, "component": nodes.take(smallest_reachable(len(nodes), a, b))})
+
+
+def smallest_reachable(node_count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For the nodes 0, 1, ... of a graph that one task holds, the smallest node that each reaches."""
+    roots = np.arange(node_count)
+    while (apart := roots[a] != roots[b]).any():
+        a, b = roots[a[apart]], roots[b[apart]]
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while ((jumped := roots[roots]) != roots).any():
+            roots = jumped
+    return roots
 
 
 def ancestors(nodes: DataFrame) -> DataFrame:

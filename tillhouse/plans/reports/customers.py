@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.clock import DAY_MS, MINUTE_MS, day_of, day_text, window_start
 from tillhouse.operators.graphs import connected_components
-from tillhouse.operators.lookup import enrich
 from tillhouse.operators.merging import stack, summarize
+from tillhouse.operators.salting import salted_join
 from tillhouse.operators.time_joins import join_next
 from tillhouse.plans.dimensions.users import user_inserts
 from tillhouse.plans.facts.trade import TradeFacts
@@ -84,7 +84,7 @@ def device_user_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     records = parse_records(Inputs(spark, data_dir).topic(LOG_TOPIC), common=["uid"])
     # A letter in front keeps a device apart from a user of equal id. A device alone links to itself.
     links = records.selectExpr("'d' || mid AS a", "if(uid <> '', 'u' || uid, 'd' || mid) AS b").distinct()
-    members = materialize(connected_components(links)).selectExpr(
+    members = connected_components(links).selectExpr(
         "component", "if(startswith(node, 'd'), 'device', 'user') AS kind", "substr(node, 2) AS node_id"
     )
     groups = summarize(
@@ -94,4 +94,4 @@ def device_user_identity(spark: SparkSession, data_dir: str) -> DataFrame:
         "count_if(kind = 'device') AS device_ct",
         "count_if(kind = 'user') AS user_ct",
     )
-    return enrich(members, groups, ["component"], "inner").drop("component")
+    return salted_join(members, groups, ["component"], "node_id").drop("component")
