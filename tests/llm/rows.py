@@ -1,11 +1,13 @@
-"""Small tables for the tests. All texts are made up."""
+"""Small tables for the tests, and plain versions of what the operators share. All texts are made up."""
 
 import random
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tests.comparing import connect
+
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 # Names that the operators give to working and result columns.
@@ -50,3 +52,26 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 def save(rows: DataFrame, folder: object, name: str = "documents") -> str:
     rows.write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
+
+
+def read_rows(folder: str, *columns: str, table: str = "documents") -> list[tuple]:
+    return connect(folder).sql(f"SELECT {', '.join(columns)} FROM {table}").fetchall()
+
+
+def plain_words(text: str | None) -> list[bytes]:
+    return (text or "").encode().lower().split()
+
+
+def components_of(nodes: Iterable, links: Iterable[tuple]) -> dict:
+    """The smallest node that each node reaches."""
+    parents = {node: node for node in nodes}
+
+    def root(node: int) -> int:
+        while parents[node] != node:
+            parents[node] = node = parents[parents[node]]
+        return node
+
+    for a, b in links:
+        low, high = sorted((root(a), root(b)))
+        parents[high] = low
+    return {node: root(node) for node in parents}
