@@ -106,11 +106,12 @@ _RULES = [
     ("dim", "r", "user_info", None, "dim_user", "id,login_name,user_level, email", "id", -DAY_MS),
     ("dim", "r", "sku_info", None, "dim_sku", "sku_name", "id", -DAY_MS),
     ("dim", "r", "Odd/table=é", None, "../Odd sink", "a b,a,,a", "id", -DAY_MS),
-    ("dim", "r", "coupon_use", None, "dim_coupon", "coupon_status", "coupon_id", -DAY_MS),
+    ("dim", "r", "coupon_use", None, "dim_coupon", "coupon_status,coupon_id", "coupon_id", -DAY_MS),
     ("dim", "u", "sku_info", None, "dim_sku", "id,price", "id", 0),
     ("dim", "c", "base_dic", None, "dim_dic", None, "dic_code", 0),
     ("dim", "d", "cart_info", None, "dim_cart", "id", "id", 0),
     ("dim", "c", "base_dic", None, "dim_dic", "dic_name", "dic_code", 1),
+    ("dim", "r", "order_detail_coupon", None, "dim_coupon", "coupon_id", "coupon_id", -DAY_MS),
     ("fact", "r", "coupon_use", "insert", "fact_coupon", "id,coupon_id", None, -DAY_MS),
     ("fact", "r", "Odd/table=é", "update", "", "a b,a", None, -DAY_MS),
     ("fact", "c", "cart_info", "delete", "fact_removal", None, None, 0),

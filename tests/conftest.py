@@ -8,7 +8,7 @@ from tests.awkward import awkward_topics, store_awkward_tables
 from tests.messages import InputFolder
 from tillhouse.operators.hot_keys import HOT_KEY_ROWS_SETTING
 from tillhouse.session import CHECKPOINT_SETTING, build_session, default_settings
-from tillhouse.sources.inputs import Inputs
+from tillhouse.sources.inputs import CHANGE_TOPIC, Inputs
 from tillhouse.streaming.jobs import Warehouse
 
 # Under these settings small data takes the plans meant for large data.
@@ -60,6 +60,18 @@ def house(spark: SparkSession, folder: InputFolder, tmp_path) -> Warehouse:
     return Warehouse(Inputs(spark, str(folder)), str(tmp_path / "tables"), str(tmp_path / "state"))
 
 
+@pytest.fixture
+def run(folder: InputFolder):
+    """Deliver payloads, run a job until it has caught up, and return its result."""
+
+    def deliver_and_run(job, *payloads, topic=CHANGE_TOPIC):
+        folder.deliver(topic, payloads)
+        job.house.run(job)
+        return job.result()
+
+    return deliver_and_run
+
+
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     with default_settings(spark, LARGE_DATA_SETTINGS):

@@ -27,6 +27,11 @@ def record(mid: str, offset_ms: int, is_new: str = "0", uid: str | None = None,
     return json.dumps({"common": {"mid": mid, "is_new": is_new, "uid": uid}, **sections, "ts": MIDNIGHT + offset_ms})
 
 
+def rule(seq: int, kind: str, op: str, offset_ms: int, **fields) -> dict:
+    """A row of the rule history, by default for the source table ``t``."""
+    return {"seq": seq, "kind": kind, "op": op, "ts_ms": MIDNIGHT + offset_ms, "source_table": "t", **fields}
+
+
 class InputFolder:
     """An input folder with the sample's stored tables, whose topics start empty and grow by delivery."""
 

@@ -20,7 +20,7 @@ def test_a_report_can_read_the_facts_that_jobs_stored(spark, awkward_dir, tmp_pa
     output, state = ["--output", f"{tmp_path}/tables"], ["--state", f"{tmp_path}/state"]
     jobs = ["order_cancel_fact", "payment_success_fact", "refund_request_fact", "refund_paid_fact"]
     main(["run", *jobs, "--input", awkward_dir, *output, *state])
-    main(["export", "dwd_refund_paid", "--to", "console", *output, *state])
+    main(["export", "refund_paid_fact", "--to", "console", *output, *state])
     main(["show", "refund_paid_fact", *output, "--save", f"{tmp_path}/shown"])
     main(["report", "daily_trade_summary", "--input", "unused", "--stored-facts", *output, "--save", f"{tmp_path}/day"])
     assert_equals_plain_sql(spark.read.parquet(f"{tmp_path}/shown"), "refund_paid_fact", awkward_dir)

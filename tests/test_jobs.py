@@ -1,6 +1,9 @@
 """What streaming jobs do besides giving the right result: their outputs, options and restarts."""
 
 import json
+import os
+import random
+import time
 from pathlib import Path
 
 import pytest
@@ -8,14 +11,13 @@ from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_topics, misshapen_topics, store_awkward_tables
 from tests.comparing import assert_rows
-from tests.messages import MIDNIGHT, change, record
+from tests.messages import change, record, rule
 from tillhouse.functions.clock import DAY_MS, HOUR_MS
 from tillhouse.plans.comments.moderation import CommentModeration
 from tillhouse.plans.comments.ratings import CommentFact
 from tillhouse.plans.comments.repeats import ApproximateCommentDedup
 from tillhouse.plans.comments.widening import CommentOrderWide
 from tillhouse.plans.dimensions.sync import DimensionSync
-from tillhouse.plans.exports import TableExport
 from tillhouse.plans.facts.carts import CartAddFact
 from tillhouse.plans.facts.line_outcomes import PaymentSuccessFact
 from tillhouse.plans.facts.log_split import LogSplit
@@ -25,30 +27,14 @@ from tillhouse.plans.ingest.archives import DayBucketArchive
 from tillhouse.plans.ingest.change_feed import ChangeFeed
 from tillhouse.plans.ingest.cleaning import ChangeQuarantine, RedeliveryDedup
 from tillhouse.plans.ingest.log_files import LogFileIngest
-from tillhouse.plans.ingest.mirror import ChangeCompaction
 from tillhouse.plans.layers import JOBS, run_warehouse
 from tillhouse.plans.windows.closing import ClosingPageCounts
+from tillhouse.plans.windows.page_views import PageViewWindow
 from tillhouse.plans.windows.users import CartUserWindow
-from tillhouse.sources.inputs import CHANGE_TOPIC, LOG_TOPIC
+from tillhouse.sources.inputs import CHANGE_TOPIC, LOG_TOPIC, Inputs
 from tillhouse.streaming.jobs import Warehouse
 
 
-@pytest.fixture
-def run(folder):
-    """Deliver payloads, run a job until it has caught up, and return its result."""
-
-    def deliver_and_run(job, *payloads, topic=CHANGE_TOPIC):
-        folder.deliver(topic, payloads)
-        job.house.run(job)
-        return job.result()
-
-    return deliver_and_run
-
-
-def _rule(seq, kind, op, offset_ms, **fields):
-    return {"seq": seq, "kind": kind, "op": op, "ts_ms": MIDNIGHT + offset_ms, "source_table": "t", **fields}
-
-
 def test_a_job_that_dies_after_writing_resumes_without_doubling_anything(house, run, monkeypatch):
     apply = CartAddFact.apply
 
@@ -110,6 +96,23 @@ def test_log_files_are_shipped_once(house, tmp_path):
     assert_rows(job.result(), [("20250301", "x", 3), ("20250301", "{broken", 1), ("20250302", "é", 1)])
 
 
+def test_files_that_are_a_month_old_on_arrival_are_read_once(house, folder, run, tmp_path):
+    shipping, carts = LogFileIngest(house, str(tmp_path / "logs")), CartAddFact(house)
+    month_ago = time.time() - 30 * DAY_MS / 1_000
+    (day := tmp_path / "logs" / "20250301").mkdir(parents=True)
+    (day / "new.log").write_text("new")
+    house.run(shipping)
+    run(carts, change("cart_info", "c", 0, id=1))
+    (day / "old.log").write_text("old")
+    folder.deliver(CHANGE_TOPIC, [change("cart_info", "c", 0, id=2)])
+    for file in (day / "old.log", max((folder.path / "db_topic.parquet").iterdir())):
+        os.utime(file, (month_ago, month_ago))
+    for _ in range(2):
+        house.run(shipping, carts)
+    assert_rows(shipping.result().drop("ds"), [("new", 1), ("old", 1)])
+    assert_rows(carts.result().select("id"), [("1",), ("2",)])
+
+
 def test_clean_and_quarantined_messages_make_up_the_topic(house, run):
     job = ChangeQuarantine(house)
     assert_rows(run(job, change("t", "c", 0, id=1), None), [(2, "null_payload", None)])
@@ -124,29 +127,20 @@ def test_a_copy_after_a_restart_is_never_written(house, run):
     assert_rows(job.kept.history().select("msg_id"), [(1,), (4,)])
 
 
-def test_an_upsert_topic_gets_current_rows_and_tombstones_even_when_changes_come_late(house, run, monkeypatch):
-    sent = []
-    monkeypatch.setattr("tillhouse.sinks.external.send_to_kafka", lambda messages, _: sent.extend(messages.collect()))
-    for op, offset in (("u", 5), ("c", 1), ("d", 9)):
-        run(ChangeCompaction(house), change("sku_info", op, offset, id=7))
-        house.run(TableExport(house, "ods_mirror", "kafka", {}))
-    assert {message[:2] for message in sent} == {("ods_mirror_sku_info", '{"source_table":"sku_info","row_id":"7"}')}
-    assert [message.value and json.loads(message.value)["op"] for message in sent] == ["u", "u", None]
-
-
-def test_archive_files_are_closed_at_their_size(house, run):
-    job = DayBucketArchive(house, file_bytes=1_024, message_bytes=512)
-    run(job, *[record("m", 0)] * 5, "", topic=LOG_TOPIC)
-    folders = sorted(file.parent.name for file in Path(job.folder).rglob("*.parquet"))
-    assert folders == ["day=20250301"] * 3 + ["day=error_bucket"]
+def test_archive_files_keep_to_their_size_however_long_the_messages(house, run):
+    job, noise = DayBucketArchive(house, file_bytes=200_000), random.Random(0)
+    run(job, *(record("m", 0, trace=noise.randbytes(2_000).hex()) for _ in range(400)), "", topic=LOG_TOPIC)
+    files = list(Path(job.archive.path).rglob("*.parquet"))
+    assert {file.parts[-3] for file in files} == {"table_name=20250301", "table_name=error_bucket"}
+    assert len(files) == 10 and max(file.stat().st_size for file in files) < 200_000
 
 
 def test_dimension_tables_follow_their_rules_between_batches(house, folder, run):
     job, sink = DimensionSync(house), {"sink_table": "dim_t", "sink_row_key": "id"}
     rules = [
-        _rule(1, "dim", "r", 0, sink_columns="a", **sink),
-        _rule(2, "dim", "u", 5, sink_columns="b", **sink),
-        _rule(3, "dim", "d", 9, **sink),
+        rule(1, "dim", "r", 0, sink_columns="a", **sink),
+        rule(2, "dim", "u", 5, sink_columns="b", **sink),
+        rule(3, "dim", "d", 9, **sink),
     ]
 
     def cells(rule_count, *payloads):
@@ -164,7 +158,7 @@ def test_dimension_tables_follow_their_rules_between_batches(house, folder, run)
 
 def test_a_running_router_picks_up_a_new_rule(house, folder):
     job = FactRouting(house)
-    rules = [_rule(n, "fact", "c", 10 * n, source_type="insert", sink_table=f"fact_{n}") for n in (0, 1)]
+    rules = [rule(n, "fact", "c", 10 * n, source_type="insert", sink_table=f"fact_{n}") for n in (0, 1)]
     query = job.start(processingTime="0 seconds")
     try:
         for rule_count, offsets in ((1, [1]), (2, [11, 2])):
@@ -174,7 +168,7 @@ def test_a_running_router_picks_up_a_new_rule(house, folder):
     finally:
         query.stop()
     assert_rows(job.result().select("msg_id", "sink_table"), [(1, "fact_0"), (2, "fact_1"), (3, "fact_0")])
-    assert Path(job.topics.path, "name=fact_1").is_dir()
+    assert Path(job.topics.path, "table_name=fact_1").is_dir()
 
 
 def test_log_bodies_keep_the_record_with_its_flag_corrected(house, run):
@@ -200,6 +194,28 @@ def test_log_bodies_keep_the_record_with_its_flag_corrected(house, run):
         assert json.loads(row.body) == expected
 
 
+def test_only_the_real_flag_is_repaired_and_numbers_keep_their_text(house, run):
+    payload = """{"common":{"ext":{"is_new":"1"},"mid":7.50,"vc":2.10,"is_new":"1"},"page":{"page_id":1E2},
+        "displays":[{"item":12345678.90}],"rate":0.10,"ts":1740758400005}"""
+    job, expected = LogSplit(house), json.loads(payload, parse_float=lambda text: ["number", text])
+    cuts = [payload[:end] for end in range(len(payload))]
+    assert run(job, payload, *cuts, topic=LOG_TOPIC).where("target = 'dirty'").count() == len(cuts)
+    # An earlier record makes the stored rows wrong, and a repeat of the payload is repaired at once.
+    rows = run(job, record("7.50", 0), payload, topic=LOG_TOPIC).where("page_id IS NOT NULL")
+    columns = rows.select("target", "mid", "is_new", "page_id", "item")
+    assert_rows(columns, [("page", "7.50", "0", "1E2", None), ("display", "7.50", "0", "1E2", "12345678.90")] * 2)
+    expected["common"]["is_new"], expected["display"] = "0", expected.pop("displays")[0]
+    for row in rows.collect():
+        left_out = "display" if row.target == "page" else "rate"
+        body = json.loads(row.body, parse_float=lambda text: ["number", text])
+        assert body == {name: value for name, value in expected.items() if name != left_out}
+
+
+def test_versions_that_differ_only_in_a_trailing_zero_stay_apart(house, run):
+    views = [f'{{"common":{{"mid":"m","vc":{version}}},"ts":1740758400000}}' for version in ("2.1", "2.10", '"2.10"')]
+    assert_rows(run(PageViewWindow(house), *views, topic=LOG_TOPIC).select("vc", "pv_ct"), [("2.1", 1), ("2.10", 2)])
+
+
 def test_the_payment_window_includes_both_bounds_whatever_arrives_first(house, run):
     job, paid_after = PaymentSuccessFact(house), {1: -5_001, 2: -5_000, 3: 1_800_000, 4: 1_800_001}
     paid = {"before": {"payment_status": "1601"}, "payment_status": "1602", "payment_type": "1101"}
@@ -237,7 +253,9 @@ def test_approximate_dedup_outgrows_its_size_and_remembers_across_restarts(house
     job, count = ApproximateCommentDedup(house, expected_keys=10, shards=1), 6_000
     comments = [change("comment_info", "c", n, id=n, order_id=2**62 + 1) for n in range(count)]
     run(job, change("order_info", "c", 0, id=2**62 + 1), *comments[:4_000], *comments[:50])
-    kept = run(job, *comments).collect()
+    assert ApproximateCommentDedup(house, expected_keys=10**9).shards == 4_000
+    # The number of shards is that of the first start, whatever a later one asks for.
+    kept = run(ApproximateCommentDedup(house, expected_keys=10, shards=5), *comments).collect()
     assert {row.order_id for row in kept} == {2**62 + 1}
     assert 0.99 * count <= len(kept) == len({row.ts_ms for row in kept})
 
@@ -253,3 +271,12 @@ def test_closed_windows_are_published_once_and_never_revised(house, run):
     job.end_input()
     expected = [("2025-03-01 00:00:00", 2), ("2025-03-01 00:00:10", 2), ("2025-03-02 00:00:00", 1)]
     assert_rows(counts(1, DAY_MS), expected)
+
+
+def test_no_view_on_time_is_lost_under_a_rate_limit(spark, house, folder):
+    for step in range(5):
+        folder.deliver(LOG_TOPIC, [record("m", 20_000 * step)])
+    limited = Inputs(spark, str(folder), {"maxFilesPerTrigger": "1"})
+    job = ClosingPageCounts(Warehouse(limited, house.output.root, house.state))
+    job.run_to_end()
+    assert_rows(job.result().select("pv_ct"), [(1,)] * 5)

@@ -1,6 +1,7 @@
 """The general operators against brute force, on the plans for both small and large data."""
 
 import random
+from collections import Counter
 from itertools import groupby
 
 import pytest
@@ -12,6 +13,7 @@ from tillhouse.operators.graphs import ancestors, connected_components
 from tillhouse.operators.hot_keys import find_hot_keys, split_hot_keys
 from tillhouse.operators.lookup import enrich, sharing_key
 from tillhouse.operators.merging import top
+from tillhouse.operators.salting import salted_join
 from tillhouse.operators.time_joins import join_first_within, join_latest, join_next, join_within
 from tillhouse.operators.word_matching import scan_for_words
 from tillhouse.session import default_settings, materialize
@@ -151,3 +153,14 @@ def test_sharing_a_key_treats_null_as_a_value(stored):
 def test_top_rows_are_cut_down_before_the_shuffle(spark):
     plan = _plan(top(spark.range(100).selectExpr("id % 2 AS k", "id"), ["k"], ["id DESC"], 3))
     assert "WindowGroupLimit" in plan.split("Exchange")[1]
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_salted_join_equals_a_plain_one_and_spreads_its_hot_key(spark, as_if_large, how):
+    rows = spark.range(9_000).selectExpr("id", "if(id % 3 = 0, 0, nullif(id, 1)) AS k")
+    other = spark.range(0, 9_000, 2).selectExpr("id AS k", "-id AS v")
+    with default_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = salted_join(rows, other, ["k"], "id", how)
+        assert_rows(joined, rows.join(other, "k", how).collect())
+        tasks = Counter(task for k, task in joined.selectExpr("k", "spark_partition_id()").collect() if k == 0)
+    assert max(tasks.values(), default=0) < 1_000

@@ -1,6 +1,5 @@
 """Batch reports that no SQL statement can state exactly, and what reports do besides returning rows."""
 
-import logging
 import math
 import random
 import re
@@ -16,18 +15,18 @@ from tests.comparing import assert_rows, fetch
 from tests.messages import change, record
 from tillhouse.functions.clock import DAY_MS
 from tillhouse.plans.audits.key_load import hot_keys_approx
-from tillhouse.plans.comments.rating_model import comment_rating_model, held_out_accuracy
+from tillhouse.plans.comments.rating_model import RATING_METRICS, comment_rating_model
 from tillhouse.plans.comments.repeats import comment_dedup_approx
-from tillhouse.plans.comments.texts import comment_word_injection, word_list_load
+from tillhouse.plans.comments.texts import LOAD_COUNTS, comment_word_injection, word_list_load
 from tillhouse.plans.dimensions.codes import dictionary_catalog_table
 from tillhouse.plans.dimensions.rules import dimension_table_lifecycle, routing_rules_current
 from tillhouse.plans.ingest.archives import CHANGES_BY_DAY, day_range_backfill
 from tillhouse.plans.ingest.normalizing import hex_payload_decode
 from tillhouse.plans.reports.customers import device_user_identity
 from tillhouse.plans.reports.estimates import dwell_percentiles_approx, visitor_counts_approx
-from tillhouse.plans.reports.recommendations import POPULARITY_WEIGHT, recommend, sku_recommendations
+from tillhouse.plans.reports.recommendations import HIT_METRICS, POPULARITY_WEIGHT, recommend, sku_recommendations
 from tillhouse.plans.search.keywords import search_keyword_split
-from tillhouse.plans.search.segmentation import best_cut, search_ambiguity_segmentation
+from tillhouse.plans.search.segmentation import best_cut, search_ambiguity_segmentation, search_box_segmentation
 from tillhouse.plans.windows.closing import page_count_closing_windows
 from tillhouse.session import materialize
 from tillhouse.sinks.catalog import Database
@@ -72,15 +71,14 @@ def test_rules_can_have_camel_case_names(spark, sample_dir):
     ]
 
 
-def test_a_word_load_replaces_the_table_and_reports_its_counts(spark, sample_dir, tmp_path, caplog):
+def test_a_word_load_replaces_the_table_and_reports_its_counts(spark, sample_dir, tmp_path):
     bucket = tmp_path / "bucket"
     bucket.mkdir()
     (bucket / "a.txt").write_bytes(b"one\r\n two ,one")
     (bucket / "b.bak").write_bytes(b"three")
     word_list_load(spark, sample_dir, str(tmp_path / "tables"))
-    with caplog.at_level(logging.INFO, "tillhouse"):
-        assert_rows(word_list_load(spark, sample_dir, str(tmp_path / "tables"), str(bucket)), [("one",), ("two",)])
-    assert "1 files with 3 entries and 2 distinct words" in caplog.text
+    assert_rows(word_list_load(spark, sample_dir, str(tmp_path / "tables"), str(bucket)), [("one",), ("two",)])
+    assert_rows(LOAD_COUNTS.at(Location(spark, str(tmp_path / "tables"))).read(), [(1, 3, 2)])
 
 
 def test_the_keyword_splitter_is_usable_from_sql(spark, awkward_dir):
@@ -89,6 +87,27 @@ def test_the_keyword_splitter_is_usable_from_sql(spark, awkward_dir):
     assert_rows(words, [("red",), ("连衣裙",), ("子",)])
 
 
+def test_the_keyword_splitter_takes_a_large_lexicon_without_broadcasts(spark, folder, as_if_large):
+    filler = [chr(0x7000 + n // 500) + chr(0x7000 + n % 500) for n in range(200_000)]
+    folder.store("word_files", [{"object_name": "a.dic", "body": "\n".join([*filler, "连衣", "连衣裙", "裙子"])}])
+    number = '{"common":{"mid":"m"},"page":{"item":12345678.90,"item_type":"keyword"},"ts":1740758400000}'
+    folder.deliver(LOG_TOPIC, [number])
+    assert_rows(search_keyword_split(spark, str(folder)).select("keyword"), [("12345678",), ("90",)])
+    phrases = "VALUES (1, 'Red连衣裙子 red'), (2, NULL), (3, ''), (4, 'x'), (5, '裙子,裙子'), (6, '裙子,裙子') AS t(n, phrase)"
+    words = spark.sql(f"SELECT n, keyword FROM {phrases}, LATERAL split_keywords(phrase)")
+    assert_rows(words, [(1, "red"), (1, "连衣裙"), (1, "子"), (4, "x"), (5, "裙子"), (6, "裙子")])
+
+
+def test_the_search_box_is_segmented_by_the_shops_own_units(spark, folder):
+    expected = {"4万5千\u3000MAH 三 蜝": ["4万5千mah", "三蜝"], "3千克2个月饼": ["3千克", "2个", "月饼"], "1.5 3.片": ["1.5", "3", "片"]}
+    folder.store("unit_words", [{"unit": unit} for unit in ("mAh", "蜝", "克", "千克", "个", "个月", "片", "(")])
+    folder.store("word_files", [{"object_name": "a.dic", "body": "月饼"}])
+    phrases = [*expected, None, " ", "九" * 5_000]
+    folder.store("search_box", [{"search_id": n, "ts": 0, "phrase": phrase} for n, phrase in enumerate(phrases)])
+    words = search_box_segmentation(spark, str(folder)).where("keyword <> '九'").select("phrase", "pos", "keyword")
+    assert_rows(words, [(phrase, *word) for phrase, cut in expected.items() for word in enumerate(cut, start=1)])
+
+
 def test_phrases_are_segmented_as_a_reader_would(spark, folder):
     expected = {
         "研究生命": ["研究", "生命"],
@@ -96,6 +115,7 @@ def test_phrases_are_segmented_as_a_reader_would(spark, folder):
         "生油": ["生油"],
         "2.5公斤花生 三双": ["2.5公斤", "花生", "三双"],
         "x15双卡 15双卡": ["x15", "双卡", "15", "双卡"],
+        "3 公斤 5000毫安 1.5匹12片10万元": ["3公斤", "5000毫安", "1.5匹", "12片", "10万元"],
     }
     folder.store("word_files", [{"object_name": "a.dic", "body": "研究\n研究生\n生命\n花生\n生油\n双卡"}])
     searches = [*expected, "生油", "生油", "🎁", ""]
@@ -215,14 +235,15 @@ def test_all_hot_keys_and_no_cold_ones_are_found(spark, large_sample_dir):
     assert not found
 
 
-def test_the_rating_model_clearly_beats_the_commonest_rating(spark, large_sample_dir):
-    predictions = comment_rating_model(spark, large_sample_dir)
-    rows = predictions.collect()
+def test_the_rating_model_clearly_beats_the_commonest_rating(spark, large_sample_dir, tmp_path):
+    rows = comment_rating_model(spark, large_sample_dir, str(tmp_path)).collect()
     held_out = [row for row in rows if row.appraise in ("1201", "1202", "1203")]
     assert all(row.comment_id[-1] in "05" for row in held_out)
     assert all(0 <= row.confidence <= 1 for row in rows)
     commonest = max(Counter(row.appraise for row in held_out).values()) / len(held_out)
-    assert held_out_accuracy(predictions) >= commonest + 0.08
+    accuracy = sum(row.predicted == row.appraise for row in held_out) / len(held_out)
+    assert accuracy >= commonest + 0.08
+    assert_rows(RATING_METRICS.at(Location(spark, str(tmp_path))).read(), [(len(held_out), accuracy)])
 
 
 @pytest.mark.parametrize(("training", "predicted"), [([], "1201"), (["1203"], "1203")])
@@ -251,7 +272,7 @@ def test_recommendations_equal_scoring_every_sku_for_every_user(spark):
     assert_rows(recommend(stored, count=3), expected)
 
 
-def test_recommendations_hit_about_as_often_as_the_most_popular_skus(spark, large_sample_dir):
+def test_recommendations_hit_about_as_often_as_the_most_popular_skus(spark, large_sample_dir, tmp_path):
     known, held_out = defaultdict(set), set()
     for user, sku, day in fetch(large_sample_dir, "SELECT * FROM chosen_skus"):
         if day < date(2025, 3, 5):
@@ -260,6 +281,8 @@ def test_recommendations_hit_about_as_often_as_the_most_popular_skus(spark, larg
             held_out.add((user, sku))
     popular = [sku for sku, _ in Counter(sku for skus in known.values() for sku in skus).most_common()]
     plain = {(user, sku) for user in known for sku in [s for s in popular[:500] if s not in known[user]][:10]}
-    recommended = {(row.user_id, row.sku_id) for row in sku_recommendations(spark, large_sample_dir).collect()}
+    rows = sku_recommendations(spark, large_sample_dir, output=str(tmp_path)).collect()
+    recommended = {(row.user_id, row.sku_id) for row in rows}
+    assert_rows(HIT_METRICS.at(Location(spark, str(tmp_path))).read(), [(len(recommended & held_out), len(held_out))])
     assert len(recommended) == 10 * len(known)
     assert len(recommended & held_out) >= 0.9 * len(plain & held_out)

@@ -32,7 +32,9 @@ SIZE_SENSITIVE = [
     "cart_to_order_conversion",
     "change_chain_audit",
     "comment_moderation",
+    "comment_order_wide",
     "display_click_through",
+    "fact_routing",
     "keyword_window",
     "late_record_audit",
     "new_visitor_repair_expiring",

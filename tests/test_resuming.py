@@ -6,12 +6,13 @@ import pytest
 
 from tests.awkward import awkward_topics, store_awkward_tables
 from tests.background import check_all, selected_names
-from tests.comparing import assert_equals_plain_sql
+from tests.comparing import assert_equals_plain_sql, assert_rows
 from tests.messages import InputFolder
 from tests.test_results import QUERIES
+from tillhouse.plans.exports import EXPORTABLE, ResultExport, held_messages
 from tillhouse.plans.layers import JOBS
 from tillhouse.plans.windows.page_views import PageViewWindow
-from tillhouse.sinks.tables import Table
+from tillhouse.sinks.tables import KeyedTable, Table
 from tillhouse.sources.inputs import Inputs
 from tillhouse.streaming.jobs import TableJob, Warehouse
 
@@ -21,6 +22,9 @@ FAILING_BATCH = 1
 RESUMABLE = {name: (job, name) for name, job in JOBS.items() if name in QUERIES}
 RESUMABLE[PageViewWindow.name] = (PageViewWindow, "page_view_window")
 
+# The messages of every keyed result, tombstones included, must add up to that result too.
+EXPORTED = [name for name in EXPORTABLE if isinstance(getattr(JOBS[name], JOBS[name].publishes), KeyedTable)]
+
 
 class Interrupted(Exception):
     pass
@@ -63,6 +67,7 @@ def resumed(request, spark, sample_dir, tmp_path_factory):
         name: RESUMABLE[name][0](unlayered if name == PageViewWindow.name else house)
         for name in selected_names(request)
     }
+    exports = {name: ResultExport(job) for name, job in jobs.items() if name in EXPORTED}
     topics = awkward_topics(seed=1)
     with pytest.MonkeyPatch.context() as patch:
         _interrupt_after_first_write(patch)
@@ -70,10 +75,17 @@ def resumed(request, spark, sample_dir, tmp_path_factory):
             for topic, payloads in topics.items():
                 folder.deliver(topic, payloads[delivery::DELIVERIES])
             house.run(*jobs.values())
+            if exports:
+                house.run(*exports.values())
     house.run(*jobs.values())
-    return check_all(
-        request, lambda name: assert_equals_plain_sql(jobs[name].result(), RESUMABLE[name][1], str(folder))
-    )
+
+    def check(name):
+        job = jobs[name]
+        assert_equals_plain_sql(job.result(), RESUMABLE[name][1], str(folder))
+        if name in exports:
+            assert_rows(held_messages(exports[name].result()), job.outgoing(job.published.read()).collect())
+
+    return check_all(request, check)
 
 
 @pytest.mark.parametrize("name", sorted(RESUMABLE))

@@ -1,4 +1,5 @@
 import json
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
@@ -55,22 +56,44 @@ def test_a_split_write_that_fails_midway_is_finished_by_its_replay(location, row
         table.write(rows(*batch), 0)
     table.write(rows(*batch), 0)
     assert_rows(table.read(), batch)
-    assert Path(table.path, "name=a", "batch=0").is_dir()
+    assert Path(table.path, "table_name=a", "batch=0").is_dir()
 
 
 @pytest.mark.parametrize("split_by", [None, "part"])
 def test_compaction_keeps_the_result_and_remembers_deletes(location, rows, monkeypatch, split_by):
-    monkeypatch.setattr(tables, "COMPACTION_SPANS", (2, 4))
+    monkeypatch.setattr(tables, "COMPACTION_BATCHES", 2)
     merge = partial(latest, order=["abs(version)"])
-    table = KeyedTable("t", SCHEMA, "parquet", "ds", split_by, key=("ds", "k"), merge=merge, visible="version > 0")
-    table = table.at(location)
-    for batch_id, version in enumerate([1, -9, 3, 4, 5, 6, 7]):
+    table = KeyedTable("t", SCHEMA, split_by=split_by, partition_by="ds", key=("ds", "k"), merge=merge)
+    table = replace(table, visible="version > 0").at(location)
+    for batch_id, version in enumerate([1, -9, 3, 4, 5, 6, 7, 8]):
         table.upsert(rows(("a", 0, version, "01"), ("b", 1, batch_id + 1, "02")), batch_id)
-    assert table.batch_count() == 7
+        table.compact()
+    assert table.batch_count() == 8
     assert table.history().count() == 6
     assert table.history(before=3).count() == 4
-    assert_rows(table.read(), [("b", 1, 7, "02")])
-    assert_rows(table.read(["02", "03"]), [("b", 1, 7, "02")])
+    assert_rows(table.read(), [("b", 1, 8, "02")])
+    assert_rows(table.read(["02", "03"]), [("b", 1, 8, "02")])
+
+
+def test_compaction_rewrites_only_touched_partitions_and_follows_rows_that_move(location, rows, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACTION_BATCHES", 2)
+    merge = partial(latest, order=["version"])
+    table = KeyedTable("t", SCHEMA, partition_by="ds", key=("k",), merge=merge).at(location)
+    for batch_id, (k, ds) in enumerate([(1, "01"), (2, "02"), (2, "03"), (3, "03"), (4, "04")]):
+        table.upsert(rows(("a", k, batch_id, ds)), batch_id)
+        table.compact()
+    assert sorted(folder.name for folder in Path(table.path, "_compacted/before=4").glob("ds=*")) == ["ds=02", "ds=03"]
+    assert_rows(table.history().select("k", "ds"), [(1, "01"), (2, "03"), (3, "03"), (4, "04")])
+
+
+def test_a_bucket_is_read_alone_after_many_batches(location, rows, as_if_large):
+    table = KeyedTable("t", SCHEMA, key=("k",), merge=partial(latest, order=["version"])).at(location)
+    for batch_id in range(20):
+        table.write(rows(("a", batch_id, batch_id, "01"), ("a", batch_id + 1, batch_id, "01")), batch_id)
+        table.compact()
+    assert Path(table.path, "_compacted/before=16").is_dir()
+    assert {Path(file).parent.name for file in table.read(["3"]).inputFiles()} == {"bucket=3"}
+    assert_rows(table.read().select("k", "version"), [(k, min(k, 19)) for k in range(21)])
 
 
 def test_reading_partitions_touches_no_other_folder(location, rows):
@@ -92,6 +115,7 @@ def test_report_lines_hold_complete_totals(spark, location):
     report = window_report("r", 10, {"n": "bigint"}, groups=["g"], visible="n > 0").at(location)
     for batch_id, amounts in enumerate([[(1, None, 2), (1, "", 1)], [(9_999, None, 3), (2, "", -1)]]):
         report.add(spark.createDataFrame(amounts, "ts bigint, g string, n bigint"), batch_id, "ts")
-    assert_rows(report.windows(), [("1970-01-01 08:00:00", "1970-01-01 08:00:10", "1970-01-01", None, 5)])
+    windows = report.read().select("stt", "edt", "cur_date", "g", "n")
+    assert_rows(windows, [("1970-01-01 08:00:00", "1970-01-01 08:00:10", "1970-01-01", None, 5)])
     files = Path(report.path, "batch=1").rglob("*.json")
     assert sorted(json.loads(line)["n"] for file in files for line in file.read_text().splitlines()) == [0, 5]

@@ -8,8 +8,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from tillhouse.functions.clock import DEFAULT_ZONE, in_zone
 from tillhouse.plans.batch import REPORTS
-from tillhouse.plans.exports import DESTINATIONS, TABLES, TableExport
+from tillhouse.plans.exports import DESTINATIONS, EXPORTABLE, ResultExport
 from tillhouse.plans.facts.trade import StoredTradeFacts
 from tillhouse.plans.layers import CORE_JOBS, JOBS, control_totals, run_warehouse
 from tillhouse.session import SettingsError, build_session
@@ -44,7 +45,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("jobs", nargs="*", default=list(CORE_JOBS), metavar="JOB", help="default: the core jobs")
     run.add_argument("--kafka", metavar="SERVERS", help="read the topics from these Kafka servers")
     run.add_argument("--source-option", help="an option for the topic source, such as maxFilesPerTrigger", **pairs)
-    export.add_argument("table", choices=TABLES, metavar="TABLE")
+    export.add_argument("job", choices=EXPORTABLE, metavar="JOB")
     export.add_argument("--to", required=True, choices=DESTINATIONS)
     export.add_argument("--option", help="an option for the destination's connector", **pairs)
     show.add_argument("job", choices=JOBS, metavar="JOB")
@@ -55,6 +56,7 @@ def _parser() -> argparse.ArgumentParser:
     for subparser in (run, report):
         subparser.add_argument("--input", required=True, help="folder of the input tables")
         subparser.add_argument("--set", dest="parameters", help="a parameter, as JSON or plain text", **pairs)
+        subparser.add_argument("--time-zone", default=DEFAULT_ZONE, help="the zone of all days and clock times")
     for subparser in (run, export, show, report):
         subparser.add_argument("--output", required=subparser is not report, help="folder of the warehouse's tables")
     for subparser in (run, export):
@@ -96,15 +98,17 @@ def _run(options: argparse.Namespace) -> None:
         inputs = KafkaInputs(spark, options.input, {"kafka.bootstrap.servers": options.kafka, **source_options})
     else:
         inputs = Inputs(spark, options.input, source_options)
-    house = run_warehouse(options.jobs, inputs, options.output, options.state, options.every, **_parameters(options))
+    house = run_warehouse(
+        options.jobs, inputs, options.output, options.state, options.every, options.time_zone, **_parameters(options)
+    )
     totalled = {name: column for name, column in CORE_JOBS.items() if name in options.jobs}
     if totalled:
         control_totals(house, totalled).show(truncate=False)
 
 
 def _export(options: argparse.Namespace) -> None:
-    """Copy the rows of a warehouse table to Kafka, a database or the console."""
-    job = TableExport(_warehouse(options), options.table, options.to, dict(options.option))
+    """Send what has changed in a job's result to topic folders, Kafka, a database or the console."""
+    job = ResultExport(JOBS[options.job](_warehouse(options)), options.to, dict(options.option))
     job.house.run(job, every=options.every)
 
 
@@ -120,13 +124,13 @@ def _report(options: argparse.Namespace) -> None:
     parameters = _parameters(options)
     if unknown := parameters.keys() - accepted.keys():
         raise SettingsError(f"{options.report} has no parameter {', '.join(sorted(unknown))}")
-    if "output" in accepted:
-        parameters["output"] = options.output
+    parameters = {name: getattr(options, name) for name in ("output", "time_zone") if name in accepted} | parameters
     if options.stored_facts:
         if "facts" not in accepted or not options.output:
             raise SettingsError("--stored-facts needs --output and a report on the trade facts")
         parameters["facts"] = StoredTradeFacts(_warehouse(options))
-    _deliver(report(build_session(), options.input, **parameters), options.save)
+    with in_zone(options.time_zone):
+        _deliver(report(build_session(), options.input, **parameters), options.save)
 
 
 def _warehouse(options: argparse.Namespace) -> Warehouse:

@@ -2,6 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+# Without this option a file stream skips new files that are over a week older than the newest that it has seen.
+EVERY_FILE = {"maxFileAge": "36500d"}
+
 
 class Folders:
     """Paths on the Hadoop file system that holds ``root``."""
@@ -29,6 +32,9 @@ class Folders:
         """The paths that match a glob pattern."""
         return [status.getPath().toString() for status in self._files.globStatus(self._path(pattern)) or ()]
 
+    def count(self, pattern: str) -> int:
+        return len(self._files.globStatus(self._path(pattern)) or ())
+
     def publish(self, draft: str, path: str) -> None:
         """Give a finished folder its final, so far unused name in one step."""
         target = self._path(path)

@@ -1,23 +1,46 @@
-"""Days, clock times and windows in the shop's time zone.
+"""Days, clock times and windows in the shop's time zone: UTC+8, unless `in_zone` names another.
 
-The zone is a fixed offset applied by arithmetic, so neither the machine's nor the session's time
-zone has any bearing on a result.
+The zone is written into each expression, so neither the machine's nor the session's time zone has
+any bearing on a result.
 """
 
-from tillhouse.functions.fields import epoch_millis, matches
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from tillhouse.functions.fields import epoch_millis, matches, quote
 
 SECOND_MS = 1_000
 MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 
-UTC_OFFSET_MS = 8 * HOUR_MS
+DEFAULT_ZONE = "+08:00"
 
-_LOCAL_EPOCH = f"timestampadd(MILLISECOND, {UTC_OFFSET_MS}, TIMESTAMP_NTZ '1970-01-01 00:00:00')"
+_ZONE = ContextVar("time_zone", default=DEFAULT_ZONE)
 _DATE_TIME = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 _SMALLEST_MILLIS = 10_000_000_000
 
 
+@contextmanager
+def in_zone(zone: str) -> Iterator[None]:
+    """Let the expressions that this thread builds within the block use a zone such as "Europe/Paris" or "-03:00"."""
+    token = _ZONE.set(zone)
+    try:
+        yield
+    finally:
+        _ZONE.reset(token)
+
+
+def _to_local(ms: str) -> str:
+    return f"unix_millis(from_utc_timestamp(timestamp_millis({ms}), {quote(_ZONE.get())}))"
+
+
+def _from_local(ms: str) -> str:
+    """Of a local time that occurs twice, this is the first."""
+    return f"unix_millis(to_utc_timestamp(timestamp_millis({ms}), {quote(_ZONE.get())}))"
+
+
 def period_no(ms: str, length_ms: int) -> str:
     """The number of the epoch-aligned period of ``length_ms`` that holds the time."""
     return f"floor(({ms}) / {length_ms})"
@@ -30,12 +53,12 @@ def window_start(ms: str, length_ms: int) -> str:
 
 def day_of(ms: str) -> str:
     """The local day of an epoch time, as a date."""
-    return f"date_from_unix_date(CAST({period_no(f'{ms} + {UTC_OFFSET_MS}', DAY_MS)} AS int))"
+    return f"date_from_unix_date(CAST({period_no(_to_local(ms), DAY_MS)} AS int))"
 
 
 def day_start(day: str) -> str:
-    """A date's local midnight in epoch milliseconds."""
-    return f"(unix_date({day}) * {DAY_MS}L - {UTC_OFFSET_MS})"
+    """A date's first local instant in epoch milliseconds."""
+    return _from_local(f"unix_date({day}) * {DAY_MS}L")
 
 
 def day_text(day: str) -> str:
@@ -50,12 +73,12 @@ def compact_day(day: str) -> str:
 
 def clock_text(ms: str) -> str:
     """An epoch time as local ``yyyy-MM-dd HH:mm:ss``."""
-    return f"CAST(timestampadd(SECOND, {period_no(ms, SECOND_MS)}, {_LOCAL_EPOCH}) AS string)"
+    return f"CAST(timestampadd(SECOND, {period_no(_to_local(ms), SECOND_MS)}, TIMESTAMP_NTZ '1970-01-01') AS string)"
 
 
 def _local_millis(text: str) -> str:
     as_utc = f"try_cast(if({matches(text, _DATE_TIME)}, {text} || 'Z', NULL) AS timestamp_ltz)"
-    return f"(unix_millis({as_utc}) - {UTC_OFFSET_MS})"
+    return _from_local(f"unix_millis({as_utc})")
 
 
 def time_field(text: str) -> str:

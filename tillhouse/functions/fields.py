@@ -37,6 +37,11 @@ def line_amount(quantity: str, price: str) -> str:
     return f"try_cast({quantity} * {price} AS decimal(33,4))"
 
 
+def listed(fields: str) -> str:
+    """A map of fields as an array of ``name=value``, sorted by name."""
+    return f"transform(sort_array(map_entries({fields})), field -> field.key || '=' || field.value)"
+
+
 def total(money: str, scale: int = 2) -> str:
     """Aggregate: the exact sum of an amount, 0 over nothing."""
     return f"CAST(coalesce(sum({money}), 0) AS decimal(38,{scale}))"

@@ -29,8 +29,13 @@ def enrich(rows: DataFrame, dimension: DataFrame, on: Sequence[str], how: str =
     return rows.join(_lookup_side(dimension), list(on), how)
 
 
+def split_by_key(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` whose key occurs in ``others``, and the rest. Null is a value like any other."""
+    keys = _lookup_side(others.selectExpr(*(f"{name} AS _other_{name}" for name in key)).distinct())
+    same = F.expr(" AND ".join(f"{name} <=> _other_{name}" for name in key))
+    return rows.join(keys, same, "left_semi"), rows.join(keys, same, "left_anti")
+
+
 def sharing_key(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose key occurs in ``others``, null being a value like any other."""
-    keys = others.selectExpr(*(f"{name} AS _other_{name}" for name in key)).distinct()
-    same = " AND ".join(f"{name} <=> _other_{name}" for name in key)
-    return rows.join(_lookup_side(keys), F.expr(same), "left_semi")
+    """The ``rows`` whose key occurs in ``others``."""
+    return split_by_key(rows, others, key)[0]

@@ -11,6 +11,7 @@ from tillhouse.functions.clock import period_no
 from tillhouse.operators.hot_keys import find_hot_keys
 from tillhouse.operators.lookup import enrich
 from tillhouse.operators.merging import stack, summarize
+from tillhouse.operators.salting import salted_join
 from tillhouse.operators.timeline import along, following, previous
 
 
@@ -68,12 +69,13 @@ def join_within(
     """Pair each row with every partner within ``reach_ms``, given as the struct ``name``.
 
     Time is part of the join key, which spreads a busy key and keeps far-apart rows from meeting.
+    A burst within one period is spread by salt.
     """
     width = 2 * reach_ms + 1
     first, last = (period_no(f"ts_ms {sign} {reach_ms}", width) for sign in "-+")
     asking = rows.selectExpr("*", f"explode(sequence({first}, {last})) AS _period")
     offers = partners.selectExpr(*on, f"{period_no('ts_ms', width)} AS _period", f"struct(*) AS {name}")
-    pairs = asking.join(offers, [*on, "_period"])
+    pairs = salted_join(asking, offers, [*on, "_period"], "msg_id")
     return pairs.where(f"abs({name}.ts_ms - ts_ms) <= {reach_ms}").drop("_period")
 
 

@@ -20,6 +20,14 @@ MAX_PATTERN_WORDS = 20_000
 
 _WORDS_TRIED_IN_TURN = 8
 
+# Aggregate over the longest ``word`` at each ``start`` of a text: those that a scan from the left takes.
+LEFTMOST_LONGEST = """aggregate(
+    sort_array(collect_list(struct(start, word))),
+    struct(0 AS reached, CAST(array() AS array<string>) AS taken),
+    (scan, hit) -> if(hit.start < scan.reached, scan, struct(
+        hit.start + length(hit.word) AS reached, array_append(scan.taken, hit.word) AS taken))
+).taken"""
+
 
 def word_pattern(words: DataFrame) -> str | None:
     """A regular expression for the longest of ``words`` at a position; None if they are too many."""
@@ -41,17 +49,20 @@ def _alternatives(words: Sequence[str]) -> str:
     )
 
 
+def word_lengths(words: DataFrame) -> list[int]:
+    return [row[0] for row in words.selectExpr("length(word)").distinct().collect()]
+
+
 def word_occurrences(texts: DataFrame, words: DataFrame) -> DataFrame:
     """Every occurrence of a word in the column ``text``, overlapping ones too.
 
     ``text`` is replaced by ``word`` and its ``start``, counted in characters from 0.
     """
-    lengths = [row[0] for row in words.selectExpr("length(word)").distinct().collect()]
     others = [name for name in texts.columns if name != "text"]
     substrings = (
         texts.selectExpr(*others, "split(text, '') AS characters")
         .selectExpr("*", "explode(sequence(0, size(characters) - 1, 1)) AS start")
-        .withColumn("width", F.explode(F.lit(lengths).cast("array<int>")))
+        .withColumn("width", F.explode(F.lit(word_lengths(words)).cast("array<int>")))
         .where("start + width <= size(characters)")
         .selectExpr(*others, "start", "array_join(slice(characters, start + 1, width), '') AS word")
     )
@@ -87,11 +98,5 @@ def _scan_by_join(
     # The words at one position are prefixes of one another, so the greatest is the longest.
     found = stack(word_occurrences(texts, words), singles)
     longest = summarize(found, ["text_id", "start"], "max(word) AS word")
-    without_overlaps = """aggregate(
-        sort_array(collect_list(struct(start, word))),
-        struct(0 AS reached, CAST(array() AS array<string>) AS taken),
-        (scan, hit) -> if(hit.start < scan.reached, scan, struct(
-            hit.start + length(hit.word) AS reached, array_append(scan.taken, hit.word) AS taken))
-    ).taken"""
-    scans = summarize(longest, ["text_id"], f"{without_overlaps} AS {name}")
+    scans = summarize(longest, ["text_id"], f"{LEFTMOST_LONGEST} AS {name}")
     return enrich(rows, scans, ["text_id"]).drop("text_id")

@@ -7,9 +7,18 @@ from pyspark.sql import DataFrame
 from tillhouse.plans.audits import change_health, fact_losses, key_load, log_health
 from tillhouse.plans.comments import moderation, rating_model, texts
 from tillhouse.plans.dimensions import codes, rules, skus, users
-from tillhouse.plans.facts import as_of
+from tillhouse.plans.facts import as_of, named_lines
 from tillhouse.plans.ingest import archives, mirror, normalizing
-from tillhouse.plans.reports import customers, estimates, recommendations, sales, visits
+from tillhouse.plans.reports import (
+    attribution,
+    customers,
+    estimates,
+    local_days,
+    profiles,
+    recommendations,
+    sales,
+    visits,
+)
 from tillhouse.plans.search import keywords, segmentation
 
 REPORTS: dict[str, Callable[..., DataFrame]] = {
@@ -29,6 +38,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         as_of.payment_type_as_of,
         as_of.order_line_price_as_of,
         as_of.order_line_buyer_as_of,
+        named_lines.order_line_wide_synced,
         texts.word_list_load,
         texts.banned_word_hits,
         texts.comment_word_membership,
@@ -38,6 +48,8 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         rating_model.comment_rating_model,
         keywords.search_keyword_split,
         segmentation.search_ambiguity_segmentation,
+        segmentation.search_box_segmentation,
+        local_days.warehouse_time_zone_run,
         sales.daily_trade_summary,
         sales.category_sales_rollup,
         sales.top_skus_per_category,
@@ -52,6 +64,8 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         customers.cart_to_order_conversion,
         customers.registration_retention,
         customers.device_user_identity,
+        attribution.order_traffic_attribution,
+        profiles.user_profile_wide,
         recommendations.sku_recommendations,
         estimates.visitor_counts_approx,
         estimates.dwell_percentiles_approx,

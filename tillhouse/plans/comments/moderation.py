@@ -80,6 +80,8 @@ class CommentModeration(TableJob):
     """
 
     name = "comment_moderation"
+    publishes = "report"
+    public_key = ("order_id", "ts_ms")
     topic = _graded_table("dwd_comment_graded", "json")
     report = _graded_table("ads_comment_moderation", "parquet")
 
@@ -107,8 +109,8 @@ class CommentModeration(TableJob):
         upsert_winners(self.topic, grade(earliest(batch, _COMMENT_KEY, _PAIR_ORDER), banned), batch_id)
         self.report.write(self.topic.batch(batch_id), batch_id)
 
-    def result(self) -> DataFrame:
-        return self.report.read().drop(*_PAIR_ORDER, "revision", "day")
+    def present(self, rows: DataFrame) -> DataFrame:
+        return rows.drop(*_PAIR_ORDER, "revision", "day")
 
 
 def comment_moderation(spark: SparkSession, data_dir: str) -> DataFrame:

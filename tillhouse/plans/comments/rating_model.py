@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString
+from pyspark.ml.feature import HashingTF, IndexToString
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,39 +23,35 @@ logger = logging.getLogger(__name__)
 PREDICTIONS = SnapshotTable(
     "ads_comment_rating", "comment_id string, appraise string, predicted string, confidence double"
 )
+RATING_METRICS = SnapshotTable("ads_comment_rating_metrics", "held_out_ct bigint, accuracy double")
 
 _IS_LABELLED = f"appraise IN ('{RATING_GOOD}', '{RATING_MIDDLING}', '{RATING_BAD}')"
 _IS_TRAINING = f"({_IS_LABELLED} AND right(comment_id, 1) NOT IN ('0', '5')) <=> true"
 
-_MAX_TERMS = 1 << 17
-# Terms in fewer comments than this are mostly noise, unless there are hardly any comments at all.
-_MIN_TERM_COMMENTS = 3
-_FEW_COMMENTS = 100
+# Terms are hashed, so that all of them count. Most buckets stay empty, hence the light smoothing.
+_TERM_BUCKETS = 1 << 18
+_SMOOTHING = 0.05
 
 
 def with_terms(comments: DataFrame) -> DataFrame:
-    """Add ``terms``: the words of spaced text, and the adjacent character pairs of Chinese text.
-
-    Every comment also has the empty term, so that the vocabulary is never empty.
-    """
+    """Add ``terms``: the words of spaced text, and the adjacent character pairs of Chinese text."""
     word, pair = quote(rf"[\p{{L}}\p{{N}}&&[^{HAN}]]+|\p{{So}}"), quote(f"(?=([{HAN}]{{2}}))")
     terms = f"regexp_extract_all(lower(comment_txt), {word}, 0) || regexp_extract_all(comment_txt, {pair}, 1)"
-    return comments.selectExpr("*", f"{terms} || array('') AS terms")
+    return comments.selectExpr("*", f"{terms} AS terms")
 
 
 def train(comments: DataFrame) -> PipelineModel | None:
     """A naive Bayes model of ``appraise`` given ``terms``, or None if there is nothing to learn from.
 
-    Training only adds up counts, and the model's size is bounded by that of its vocabulary.
+    Training only adds up counts, and the model's size is fixed.
     """
     counts = dict(comments.groupBy("appraise").count().collect())
     if not counts:
         return None
     ratings = sorted(counts)
-    min_comments = _MIN_TERM_COMMENTS if sum(counts.values()) > _FEW_COMMENTS else 1
     stages = [
-        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_MAX_TERMS, minDF=min_comments, binary=True),
-        NaiveBayes(),
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=_TERM_BUCKETS, binary=True),
+        NaiveBayes(smoothing=_SMOOTHING),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=ratings),
     ]
     label = F.array_position(F.lit(ratings), F.col("appraise")) - 1
@@ -69,13 +65,11 @@ def predict(model: PipelineModel | None, comments: DataFrame) -> DataFrame:
     return model.transform(comments).withColumn("confidence", F.array_max(vector_to_array("probability")))
 
 
-def held_out_accuracy(predictions: DataFrame) -> float | None:
-    """The share of right predictions among the comments that have a rating; None if none has."""
-    return predictions.where(_IS_LABELLED).selectExpr("avg(if(predicted = appraise, 1, 0))").first()[0]
-
-
 def comment_rating_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Train and save the rating model, then score the unrated comments and a held-out fifth with it."""
+    """Train and save the rating model, then score the unrated comments and a held-out fifth with it.
+
+    The accuracy on that fifth is stored in ``ads_comment_rating_metrics``.
+    """
     location = Location.or_scratch(spark, output)
     texts = live_comments(Inputs(spark, data_dir), "appraise").where("comment_txt <> ''")
     comments = with_terms(materialize(texts))
@@ -86,6 +80,7 @@ def comment_rating_model(spark: SparkSession, data_dir: str, output: str | None
         logger.info("saved the rating model as %s", path)
         model = PipelineModel.load(path)
     predictions = PREDICTIONS.at(location).replace(predict(model, comments.where(f"NOT {_IS_TRAINING}")))
-    if logger.isEnabledFor(logging.INFO):
-        logger.info("accuracy on held-out comments: %s", held_out_accuracy(predictions))
+    trial = predictions.where(_IS_LABELLED)
+    metrics = trial.selectExpr("count(*) AS held_out_ct", "avg(if(predicted = appraise, 1, 0)) AS accuracy")
+    logger.info("accuracy on %d held-out comments: %s", *RATING_METRICS.at(location).replace(metrics).first())
     return predictions

@@ -24,6 +24,7 @@ class CommentFact(TableJob):
     """Keep the latest rated change of each comment. The dictionary is read anew for each batch."""
 
     name = "comment_fact"
+    publishes = "comments"
     comments = KeyedTable(
         "dwd_comment",
         """id string, user_id string, sku_id string, appraise string, appraise_name string,
@@ -38,8 +39,8 @@ class CommentFact(TableJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.comments.upsert(rated_comments(batch, read_dictionary(self.inputs)), batch_id)
 
-    def result(self) -> DataFrame:
-        return self.comments.read().drop("msg_id")
+    def present(self, rows: DataFrame) -> DataFrame:
+        return rows.drop("msg_id")
 
 
 def comment_fact(spark: SparkSession, data_dir: str) -> DataFrame:

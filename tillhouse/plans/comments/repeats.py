@@ -12,6 +12,8 @@ from tillhouse.streaming.bloom_dedup import drop_probable_repeats
 from tillhouse.streaming.jobs import FileSinkJob, Warehouse
 
 _PAIR_SCHEMA = "order_id bigint, ts_ms bigint, msg_id bigint, info_msg_id bigint"
+_MIN_SHARDS = 8
+_KEYS_PER_SHARD = 250_000
 
 
 class CommentPairIds(CommentPairJob):
@@ -36,8 +38,8 @@ class CommentPairIds(CommentPairJob):
 class ApproximateCommentDedup(FileSinkJob):
     """Let one pair per order and comment time through, losing at most ``loss_rate`` of them.
 
-    ``expected_keys`` sizes the memory of one day; more keys make it grow. Raise ``shards`` with the
-    cluster before the first start.
+    ``expected_keys`` sizes the memory of one day; more keys make it grow. At the first start it also fixes the
+    number of ``shards`` over which a day is spread, unless that is given.
     """
 
     name = "comment_dedup_approx"
@@ -45,17 +47,19 @@ class ApproximateCommentDedup(FileSinkJob):
     schema = _PAIR_SCHEMA
 
     def __init__(
-        self, house: Warehouse, expected_keys: int = 100_000, loss_rate: float = 0.01, shards: int = 8
+        self, house: Warehouse, expected_keys: int = 100_000, loss_rate: float = 0.01, shards: int | None = None
     ) -> None:
         super().__init__(house)
-        self.memory = {"expected_keys": expected_keys, "loss_rate": loss_rate, "shards": shards}
+        self.memory = {"expected_keys": expected_keys, "loss_rate": loss_rate}
+        self.shards = shards or max(_MIN_SHARDS, expected_keys // _KEYS_PER_SHARD)
 
     def upstream(self) -> list[CommentPairIds]:
         return [CommentPairIds(self.house)]
 
     def rows(self) -> DataFrame:
         pairs = CommentPairIds(self.house).topic.stream()
-        return drop_probable_repeats(pairs, ["order_id", "ts_ms"], period_no("ts_ms", DAY_MS), **self.memory)
+        day, shards = period_no("ts_ms", DAY_MS), int(self.first_choice("shards", self.shards))
+        return drop_probable_repeats(pairs, ["order_id", "ts_ms"], day, shards=shards, **self.memory)
 
 
 def comment_dedup_approx(

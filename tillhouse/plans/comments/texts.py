@@ -17,6 +17,7 @@ from tillhouse.sources.word_files import BANNED_SUFFIX, banned_entries, banned_w
 logger = logging.getLogger(__name__)
 
 BANNED_WORDS = SnapshotTable("dim_banned_words", "word string")
+LOAD_COUNTS = SnapshotTable("dim_banned_words_load", "file_ct bigint, entry_ct bigint, word_ct bigint")
 
 _DRAW_STEPS = 1_000_000
 
@@ -30,13 +31,20 @@ def live_comments(inputs: Inputs, *fields: str) -> DataFrame:
 def word_list_load(
     spark: SparkSession, data_dir: str, output: str | None = None, bucket: str | None = None
 ) -> DataFrame:
-    """Replace the banned-word table and return it. ``bucket`` names a folder of files to load instead."""
+    """Replace the banned-word table and return it; what was loaded is counted in ``dim_banned_words_load``.
+
+    ``bucket`` names a folder of files to load instead of the table ``word_files``.
+    """
     objects = read_bucket(spark, bucket) if bucket else Inputs(spark, data_dir).table("word_files")
-    words = BANNED_WORDS.at(Location.or_scratch(spark, output)).replace(banned_words(objects))
-    if logger.isEnabledFor(logging.INFO):
-        files = objects.where(f"endswith(object_name, '{BANNED_SUFFIX}')")
-        counts = files.count(), banned_entries(objects).count(), words.count()
-        logger.info("loaded %d files with %d entries and %d distinct words", *counts)
+    location = Location.or_scratch(spark, output)
+    words = BANNED_WORDS.at(location).replace(banned_words(objects))
+    loaded = stack(
+        objects.where(f"endswith(object_name, '{BANNED_SUFFIX}')").selectExpr("1 AS file_ct"),
+        banned_entries(objects).selectExpr("1 AS entry_ct"),
+        words.selectExpr("1 AS word_ct"),
+    )
+    counts = LOAD_COUNTS.at(location).replace(summarize(loaded, [], *(f"count({n}) AS {n}" for n in loaded.columns)))
+    logger.info("loaded %d files with %d entries and %d distinct words", *counts.first())
     return words
 
 

@@ -72,6 +72,7 @@ def _parts_table(name: str) -> Table:
 class CommentPairJob(TableJob):
     """Publish pairs of comment and order change, each in the batch in which its second half arrives."""
 
+    publishes = "topic"
     join: Callable[..., DataFrame]
     parts: Table
     topic: Table
@@ -88,14 +89,12 @@ class CommentPairJob(TableJob):
             pairs = stack(pairs, pair_up(earlier, fresh, self.join))
         self.topic.write(self.messages(pairs), batch_id)
 
-    def result(self) -> DataFrame:
-        return self.topic.read()
-
 
 class CommentOrderWide(CommentPairJob):
     """Publish each comment once for every change of its order within a minute, as JSON lines."""
 
     name = "comment_order_wide"
+    publishes = "topic"
     join = staticmethod(join_within)
     parts = _parts_table("dwd_comment_wide_parts")
     topic = Table("dwd_comment_wide", "value string", format="text")
@@ -106,8 +105,8 @@ class CommentOrderWide(CommentPairJob):
     def messages(self, pairs: DataFrame) -> DataFrame:
         return wide_messages(pairs, read_dictionary(self.inputs))
 
-    def result(self) -> DataFrame:
-        return read_wide_messages(self.topic.read())
+    def present(self, rows: DataFrame) -> DataFrame:
+        return read_wide_messages(rows)
 
 
 class CommentFirstOrderWide(CommentOrderWide):

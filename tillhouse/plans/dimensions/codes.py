@@ -26,7 +26,7 @@ def dictionary_catalog_table(
     catalog = Database(location, database)
     logger.info("tables in %s before: %s", catalog.name, catalog.tables())
     catalog.drop_table(table.name)
-    catalog.create_table(table.name, table.schema, table.current_folder())
+    catalog.create_table(table.name, table.schema, table.current_folders()[table.name])
     logger.info("tables in %s after: %s", catalog.name, catalog.tables())
     return spark.table(catalog.qualified(table.name)).select("rk", "info.dic_name", "info.parent_code")
 

@@ -1,16 +1,31 @@
-"""The SKU dimension: kept current from changes, and flattened with everything that it points to."""
+"""The stored dimensions: kept current from changes, and SKUs flattened with everything that they point to."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.lookup import enrich
-from tillhouse.operators.merging import combine, stamped, stamped_type
+from tillhouse.operators.merging import combine, stack, stamped, stamped_type
 from tillhouse.sinks.tables import KeyedTable
 from tillhouse.sources.changes import CHANGE_ORDER, parse_changes
+from tillhouse.sources.dictionary import read_dictionary
 from tillhouse.sources.inputs import CHANGE_TOPIC, Inputs
 from tillhouse.streaming.jobs import TableJob
 
 SKU_FIELDS = ("sku_name", "spu_id", "category3_id", "tm_id", "price")
 
+# The fields of each stored dimension besides its id, by source table.
+DIMENSION_FIELDS = {
+    "sku_info": SKU_FIELDS,
+    "spu_info": ("spu_name", "category3_id", "tm_id"),
+    "base_trademark": ("tm_name",),
+    "base_category3": ("name", "category2_id"),
+    "base_category2": ("name", "category1_id"),
+    "base_category1": ("name",),
+    "base_province": ("name",),
+    "base_dic": ("dic_name", "parent_code"),
+}
+
 # What each id leads to: the stored dimension and the columns taken from it, in lookup order.
 _LINKS = {
     "spu_id": ("dim_spu_info", ["spu_name"]),
@@ -35,7 +50,7 @@ SKU_DESCRIPTION = (
 )
 
 
-def flat_skus(inputs: Inputs, *links: str) -> DataFrame:
+def flat_skus(inputs: "Inputs | DimensionMerge", *links: str) -> DataFrame:
     """One row per SKU, widened through the ids ``links`` or through all. Unknown ids leave nulls."""
     skus = inputs.table("dim_sku_info").selectExpr(
         "id AS sku_id", "sku_name", "spu_id", "tm_id AS trademark_id", "category3_id"
@@ -46,51 +61,78 @@ def flat_skus(inputs: Inputs, *links: str) -> DataFrame:
     return skus
 
 
-class SkuDimensionMerge(TableJob):
-    """Merge SKU inserts, updates and deletes into a stored copy of the SKU dimension.
+def _fields_of(sources: Sequence[str]) -> list[str]:
+    return list(dict.fromkeys(name for source in sources for name in DIMENSION_FIELDS[source]))
 
-    Each column remembers which change set it, so a late change never overwrites a newer one.
-    """
 
-    name = "sku_dimension_merge"
-    skus = KeyedTable(
-        "dim_sku_merged",
-        ", ".join(
-            [
-                "id string",
-                *(f"{name} {stamped_type('string')}" for name in ("last_op", "last_delete", *SKU_FIELDS)),
-            ]
-        ),
-        key=("id",),
+def _merged_table(name: str, sources: Sequence[str]) -> KeyedTable:
+    fields = ("last_op", "last_delete", *_fields_of(sources))
+    stamps = ", ".join(f"{field} {stamped_type('string')}" for field in fields)
+    return KeyedTable(
+        name,
+        f"source_table string, id string, {stamps}",
+        partition_by="source_table",
+        key=("source_table", "id"),
         merge=combine,
         visible="last_op.value <> 'd'",
     )
 
+
+class DimensionMerge(TableJob):
+    """Merge inserts, updates and deletes into a stored copy of every dimension.
+
+    Each column remembers which change set it, so a late change never overwrites a newer one.
+    """
+
+    name = "dimension_merge"
+    publishes = "copies"
+    sources = tuple(DIMENSION_FIELDS)
+    copies = _merged_table("dim_merged", sources)
+
     def prepare(self) -> None:
-        if not self.skus.batch_count():
+        if not self.copies.batch_count():
+            stored = stack(*(self._stored(name).selectExpr("*", f"'{name}' AS source_table") for name in self.sources))
             before_all_changes = ("'r' AS op", "-1L AS ts_ms", "-1L AS msg_id")
-            stored = self.inputs.table("dim_sku_info").selectExpr("*", *before_all_changes)
-            self.skus.write(self._stamped(stored), 0)
+            self.copies.write(self._stamped(stored.selectExpr("*", *before_all_changes)), 0)
 
     def source(self) -> DataFrame:
-        changes = parse_changes(self.inputs.stream(CHANGE_TOPIC), ["sku_info"], SKU_FIELDS)
-        return changes.select("id", "op", *CHANGE_ORDER, *(f"image.{name}" for name in SKU_FIELDS))
+        fields = _fields_of(self.sources)
+        changes = parse_changes(self.inputs.stream(CHANGE_TOPIC), self.sources, fields)
+        return changes.select("source_table", "id", "op", *CHANGE_ORDER, *(f"image.{name}" for name in fields))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.skus.upsert(self._stamped(batch), batch_id + 1)
+        self.copies.upsert(self._stamped(batch), batch_id + 1)
 
-    def result(self) -> DataFrame:
+    def present(self, rows: DataFrame) -> DataFrame:
         deleted_at = "(last_delete.ts_ms, last_delete.msg_id)"
         values = [
             f"if(({name}.ts_ms, {name}.msg_id) <= {deleted_at}, NULL, {name}.value) AS {name}"
-            for name in SKU_FIELDS
+            for name in _fields_of(self.sources)
         ]
-        return self.skus.read().selectExpr("id", *values)
+        return rows.selectExpr(*self.public_key or self.copies.key, *values)
+
+    def table(self, name: str) -> DataFrame:
+        """The dimension ``dim_<source table>`` as it stands now, for lookups. Only its own folders are read."""
+        source = name.removeprefix("dim_")
+        return self.present(self.copies.read([source])).select("id", *DIMENSION_FIELDS[source])
+
+    def _stored(self, source: str) -> DataFrame:
+        if source == "base_dic":
+            return read_dictionary(self.inputs).withColumnRenamed("dic_code", "id")
+        return self.inputs.table(f"dim_{source}")
 
-    @staticmethod
-    def _stamped(changes: DataFrame) -> DataFrame:
-        values = {"last_op": "op", "last_delete": "if(op = 'd', op, NULL)"} | {n: n for n in SKU_FIELDS}
-        return changes.selectExpr("id", *(f"{stamped(value)} AS {name}" for name, value in values.items()))
+    def _stamped(self, changes: DataFrame) -> DataFrame:
+        values = {"last_op": "op", "last_delete": "if(op = 'd', op, NULL)"} | {n: n for n in _fields_of(self.sources)}
+        return changes.selectExpr(*self.copies.key, *(f"{stamped(value)} AS {name}" for name, value in values.items()))
+
+
+class SkuDimensionMerge(DimensionMerge):
+    """Merge SKU inserts, updates and deletes into a stored copy of the SKU dimension alone."""
+
+    name = "sku_dimension_merge"
+    public_key = ("id",)
+    sources = ("sku_info",)
+    copies = _merged_table("dim_sku_merged", sources)
 
 
 def sku_dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:

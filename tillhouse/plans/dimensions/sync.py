@@ -1,18 +1,24 @@
 """Dimension tables kept in step with the database, as cells under a row key."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.functions.clock import day_of
+from tillhouse.functions.fields import epoch_millis
 from tillhouse.operators.lookup import enrich
-from tillhouse.operators.merging import latest, stack
+from tillhouse.operators.merging import latest, stack, summarize
 from tillhouse.operators.sizes import short_list
 from tillhouse.plans.dimensions.rules import CELL_SCHEMA, KEPT_FIELDS, rule_history
+from tillhouse.sinks.external import kafka_messages
 from tillhouse.sinks.tables import KeyedTable, Table
 from tillhouse.sources.changes import CHANGE_ORDER, MAX_PRESELECTED_TABLES, parse_changes
 from tillhouse.sources.inputs import CHANGE_TOPIC
 from tillhouse.streaming.jobs import TableJob
 
+_END_OF_TIME = f"{2**63 - 1}L"
+
 
 def _with_rules(changes: DataFrame, rules: DataFrame) -> DataFrame:
     """The changes of ruled tables that have a ``row_key``, each with its rule."""
@@ -36,23 +42,44 @@ def dimension_cells(messages: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def live_cells(cells: DataFrame) -> DataFrame:
-    """Of the latest cell of each row and column, those that were set after the row's last delete."""
+    """The latest cell of each row and column, whichever rule set it, unless the row was deleted since."""
+    row = "PARTITION BY sink_table, row_key ORDER BY column_name, ts_ms, msg_id"
     last_delete = "max(if(column_name IS NULL, struct(ts_ms, msg_id), NULL))"
-    rows = cells.selectExpr("*", f"{last_delete} OVER (PARTITION BY sink_table, row_key) AS deleted")
-    return rows.where("deleted IS NULL OR struct(ts_ms, msg_id) > deleted").select(
+    rows = cells.selectExpr(
+        "*",
+        f"{last_delete} OVER ({row} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS deleted",
+        f"lead(column_name) OVER ({row}) <=> column_name AS is_replaced",
+    )
+    return rows.where("NOT is_replaced AND (deleted IS NULL OR struct(ts_ms, msg_id) > deleted)").select(
         "sink_table", "row_key", "column_name", "sink_family", "cell_value"
     )
 
 
+def whole_rows(cells: DataFrame) -> DataFrame:
+    """One row per ``sink_table`` and ``row_key``, with its ``cells`` as a map in the order of their names."""
+    entries = "sort_array(collect_list(struct(column_name, cell_value)))"
+    return summarize(cells, ["sink_table", "row_key"], f"map_from_entries({entries}) AS cells")
+
+
+def _row_messages(cells: DataFrame) -> DataFrame:
+    return kafka_messages(whole_rows(cells), "sink_table", "to_json(struct(row_key))", "to_json(cells)")
+
+
 class DimensionSync(TableJob):
     """Upsert and delete dimension rows in one table per sink, following the rules as they change.
 
     A sink table is the folder of the rule that created it. A changed rule therefore starts an empty
     table, and a deleted rule takes its table out of the warehouse. The rules are read anew for each
-    batch and stored with it.
+    batch and stored with it. Messages are archived by day, so that a rule which becomes known late can
+    catch up from the day on which it took effect, even if the topic has expired them.
     """
 
     name = "dimension_sync"
+    publishes = "cells"
+    message_scope = ("sink_table", "row_key")
+    archive = Table(
+        "ods_dimension_backlog", "msg_id bigint, arrival_ms bigint, payload string, day date", partition_by="day"
+    )
     rules = Table(
         "dim_rules",
         """rule_seq bigint, source_table string, sink_table string, sink_family string,
@@ -68,7 +95,8 @@ class DimensionSync(TableJob):
     )
 
     def source(self) -> DataFrame:
-        return self.inputs.stream(CHANGE_TOPIC)
+        timed = self.inputs.stream(CHANGE_TOPIC).selectExpr("*", "json_tuple(payload, 'ts_ms') AS time")
+        return timed.selectExpr("*", f"{day_of(epoch_millis('time'))} AS day").where("day IS NOT NULL")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         newest = latest(rule_history(self.inputs).where("kind = 'dim'"), ["source_table"], ["seq"])
@@ -76,14 +104,25 @@ class DimensionSync(TableJob):
             "*", "seq AS rule_seq", "if(op = 'r', 0, ts_ms) AS since_ms"
         )
         rules = self.rules.append(in_force, batch_id)
-        self.cells.upsert(stack(dimension_cells(batch, rules), self._missed_cells(rules, batch_id)), batch_id)
+        fresh = dimension_cells(self.archive.append(batch, batch_id), rules)
+        consequences = (self._missed_cells(rules, batch_id), self._end_marks(rules, batch_id)) if batch_id else ()
+        self.cells.upsert(stack(fresh, *consequences), batch_id)
 
     def _missed_cells(self, rules: DataFrame, batch_id: int) -> DataFrame | None:
         """What a newly seen rule would have kept of the changes that were read before it was known."""
-        if batch_id == 0:
-            return None
         new_rules = rules.join(self.rules.batch(batch_id - 1), "rule_seq", "left_anti")
-        return None if new_rules.isEmpty() else dimension_cells(self.inputs.topic(CHANGE_TOPIC), new_rules)
+        first_day = new_rules.selectExpr(day_of("min(since_ms)")).first()[0]
+        if first_day is None:
+            return None
+        return dimension_cells(self.archive.history(batch_id).where(f"day >= DATE '{first_day}'"), new_rules)
+
+    def _end_marks(self, rules: DataFrame, batch_id: int) -> DataFrame | None:
+        """A last delete for every row of a rule that has just ended, from which followers learn that it is gone."""
+        ended = self.rules.batch(batch_id - 1).join(rules, "rule_seq", "left_anti").collect()
+        if not ended:
+            return None
+        rows = self.cells.history(batch_id, [str(rule.rule_seq) for rule in ended])
+        return rows.selectExpr("sink_table", "rule_seq", "row_key", f"{_END_OF_TIME} AS ts_ms", "0L AS msg_id")
 
     def sink_tables(self) -> DataFrame:
         """The sink tables that exist now, each with the rule that feeds it."""
@@ -96,10 +135,19 @@ class DimensionSync(TableJob):
         rules = tables.where(tables.sink_table == name).collect()
         if not rules:
             raise LookupError(f"no rule in force calls for a table named {name}")
-        return live_cells(self.cells.read([str(rule.rule_seq) for rule in rules]))
+        return self.cells_of([rule.rule_seq for rule in rules])
+
+    def cells_of(self, rule_seqs: Sequence[int]) -> DataFrame:
+        """The cells of the sink tables that these rules feed."""
+        return live_cells(self.cells.read([str(rule_seq) for rule_seq in rule_seqs]))
 
     def result(self) -> DataFrame:
-        return live_cells(enrich(self.cells.read(), self.sink_tables().select("rule_seq"), ["rule_seq"], "left_semi"))
+        return self.cells_of([rule.rule_seq for rule in self.sink_tables().collect()])
+
+    def outgoing(self, rows: DataFrame) -> DataFrame:
+        """Each sink table is a topic of whole rows."""
+        last = "max(ts_ms) OVER (PARTITION BY sink_table, row_key, rule_seq) AS last_ms"
+        return _row_messages(live_cells(rows.selectExpr("*", last).where(f"last_ms < {_END_OF_TIME}")))
 
 
 class HashedDimensionSync(TableJob):
@@ -109,6 +157,8 @@ class HashedDimensionSync(TableJob):
     """
 
     name = "dimension_sync_hashed"
+    publishes = "cells"
+    message_scope = ("sink_table", "row_key")
     forwarded = Table(
         "ods_forwarded_changes", "msg_id bigint, arrival_ms bigint, payload string, source_table string"
     )
@@ -137,8 +187,11 @@ class HashedDimensionSync(TableJob):
         )
         self.cells.upsert(cells, batch_id)
 
-    def result(self) -> DataFrame:
-        return self.cells.read().drop(*CHANGE_ORDER)
+    def present(self, rows: DataFrame) -> DataFrame:
+        return rows.drop(*CHANGE_ORDER)
+
+    def outgoing(self, rows: DataFrame) -> DataFrame:
+        return _row_messages(rows)
 
 
 def dimension_sync(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,62 +1,89 @@
-"""Keeping a system outside the warehouse in step with one of its tables."""
+"""Keeping a system outside the warehouse in step with a job's result."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from tillhouse.functions.fields import quote
-from tillhouse.functions.keys import safe_name
+from tillhouse.functions.fields import listed
+from tillhouse.operators.merging import latest, stack
 from tillhouse.plans.layers import JOBS
 from tillhouse.session import SettingsError
 from tillhouse.sinks import external
 from tillhouse.sinks.tables import KeyedTable, Table
-from tillhouse.streaming.incremental import current_rows
+from tillhouse.sources.payloads import text_fields
 from tillhouse.streaming.jobs import TableJob, Warehouse
+from tillhouse.streaming.memory import Memory
 
-DESTINATIONS = ("kafka", "jdbc", "console")
+DESTINATIONS = ("folder", "kafka", "jdbc", "console")
 
-TABLES: dict[str, Table] = {table.name: table for job in JOBS.values() for table in job.declared_tables().values()}
+EXPORTABLE = [name for name, job in JOBS.items() if hasattr(job, "publishes")]
 
 
-class TableExport(TableJob):
-    """Send a table's new rows to Kafka, a database or the console; ``options`` go to the connector.
+class ResultExport(TableJob):
+    """Send a job's result as the messages that its consumers expect; ``options`` go to the connector.
 
-    Of a keyed table it sends the current row of every key that was touched, with ``is_deleted``. On
-    Kafka that makes an upsert topic with tombstones, and a split table gets a topic for each part.
+    Of a keyed result, a row that has changed is sent again whole, and one that was sent and is now gone as a
+    tombstone: its key without a value. The export remembers the rows that it has seen, so it never reads the
+    table itself. The destination "folder" appends exactly once to ``out_<job>/table_name=<topic>``.
     """
 
-    def __init__(self, house: Warehouse, table: str, destination: str, options: Mapping[str, str]) -> None:
-        super().__init__(house)
+    def __init__(self, job: TableJob, destination: str = "folder", options: Mapping[str, str] | None = None) -> None:
+        super().__init__(job.house)
         if destination not in DESTINATIONS:
             raise SettingsError(f"the destination must be one of {', '.join(DESTINATIONS)}")
-        self.name = f"export_{table}_to_{destination}"
-        self.table = TABLES[table].at(house.output)
-        self.destination = destination
-        self.options = options
+        self.name = f"export_{job.name}_to_{destination}"
+        self.job, self.destination, self.options = job, destination, options or {}
+        schema = "topic string, key string, value string, load_id bigint"
+        self.topics = Table(f"out_{job.name}", schema, format="json", split_by="topic").at(job.house.output)
 
     def source(self) -> DataFrame:
-        return self.table.stream()
+        return self.job.published.stream()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if isinstance(self.table, KeyedTable):
-            current = current_rows(self.table, batch, self.table.batch_count())
-            batch = current.selectExpr(*self.table.columns, f"NOT ({self.table.visible or 'true'}) AS is_deleted")
-        if self.destination == "kafka":
-            external.send_to_kafka(self._messages(batch), self.options)
+        table = self.job.published
+        if not isinstance(table, KeyedTable):
+            self._send(self.job.outgoing(batch), batch_id)
+            return
+        scope = self.job.message_scope or table.key
+        seen = Memory(f"{self.name}_rows", table.schema, key=table.key, scope=scope, merge=table.merge)
+        with seen.at(table.location).updating(batch, batch_id) as (before, after):
+            messages = self.job.outgoing(after.where(table.visible))
+            if before is not None:
+                sent = self.job.outgoing(before.where(table.visible)).withColumnRenamed("value", "sent")
+                messages = messages.join(sent, ["topic", "key"], "full").where("NOT value <=> sent").drop("sent")
+            self._send(messages, batch_id)
+
+    def _send(self, messages: DataFrame, batch_id: int) -> None:
+        if self.destination == "folder":
+            self.topics.write(messages.selectExpr("*", f"{batch_id} AS load_id"), batch_id)
+        elif self.destination == "kafka":
+            external.send_to_kafka(messages, self.options)
         elif self.destination == "jdbc":
-            external.append_to_database(batch, batch_id, self.options)
+            external.append_to_database(messages, batch_id, self.options)
         else:
-            print(f"{self.table.name}, batch {batch_id}")
-            batch.show(truncate=False)
-
-    def _messages(self, rows: DataFrame) -> DataFrame:
-        table = self.table
-        topic = quote(table.name) + (f" || '_' || {safe_name(table.split_by)}" if table.split_by else "")
-        value = "value" if table.format == "text" else f"to_json(struct({', '.join(table.columns)}))"
-        if isinstance(table, KeyedTable):
-            key = f"to_json(struct({', '.join(table.key)}))"
-            return external.kafka_messages(rows, topic, key, f"if(is_deleted, NULL, {value})")
-        return external.kafka_messages(rows, topic, "key" if "key" in table.columns else "NULL", value)
+            print(f"{self.job.name}, batch {batch_id}")
+            messages.show(truncate=False)
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        """The messages in the topic folders. A key has at most one in each load."""
+        return self.topics.read()
+
+
+def publish_results(house: Warehouse, names: Sequence[str]) -> DataFrame:
+    """Catch the named jobs up, append what has changed to their topic folders, and return all messages so far."""
+    exports = [ResultExport(JOBS[name](house)) for name in names]
+    house.run(*(export.job for export in exports))
+    house.run(*exports)
+    return stack(*(export.result() for export in exports))
+
+
+def held_messages(messages: DataFrame) -> DataFrame:
+    """What a consumer is left with: every message without a key, and of each key the last, unless a tombstone."""
+    last = latest(messages.where("key IS NOT NULL"), ["topic", "key"], ["load_id"])
+    return stack(messages.where("key IS NULL"), last).where("value IS NOT NULL").drop("load_id")
+
+
+def replayed_rows(messages: DataFrame) -> DataFrame:
+    """The `held_messages` as ``topic``, ``row_key`` (the key's values joined by "_") and ``fields`` (name=value)."""
+    row_key = f"array_join(map_values({text_fields('key')}), '_') AS row_key"
+    return held_messages(messages).selectExpr("topic", row_key, f"{listed(text_fields('value'))} AS fields")

@@ -1,15 +1,5 @@
 -- The latest non-null value of each column per cart row and day.
-WITH typed AS (
-    SELECT $whole(id) AS cart_id, strftime(day, '%Y%m%d') AS ds, ts_ms, msg_id,
-        $whole(image['is_ordered']) AS is_ordered, $whole(image['sku_num']) AS sku_num,
-        $time_field(image['create_time']) AS create_time, image['user_id'] AS user_id,
-        $whole(image['sku_id']) AS sku_id, image['sku_name'] AS sku_name,
-        $time_field(image['operate_time']) AS operate_time
-    FROM changes
-    WHERE source_table = 'cart_info' AND op IN ('c', 'u')
-)
 SELECT cart_id AS id, ds, max(ts_ms) AS ts_ms,
-    arg_max(COLUMNS(* EXCLUDE (cart_id, ds, ts_ms, msg_id)), (ts_ms, msg_id))
-FROM typed
-WHERE cart_id IS NOT NULL
+    arg_max(COLUMNS(* EXCLUDE (cart_id, ds, ts_ms, msg_id, arrival_ms)), (ts_ms, msg_id))
+FROM cart_updates
 GROUP BY cart_id, ds

@@ -1,7 +1,5 @@
 """Shopping carts: add-to-cart facts and a lake table of each cart row's state per day."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.clock import compact_day, time_field
@@ -13,15 +11,32 @@ from tillhouse.sources.inputs import CHANGE_TOPIC
 from tillhouse.streaming.jobs import TableJob, Warehouse
 
 # The lake's columns that are merged one by one, with their types and how each is read.
-_LAKE_COLUMNS = {
-    "is_ordered": ("bigint", whole_number("image.is_ordered")),
-    "sku_num": ("bigint", whole_number("image.sku_num")),
-    "create_time": ("bigint", time_field("image.create_time")),
-    "user_id": ("string", "image.user_id"),
-    "sku_id": ("bigint", whole_number("image.sku_id")),
-    "sku_name": ("string", "image.sku_name"),
-    "operate_time": ("bigint", time_field("image.operate_time")),
+LAKE_COLUMNS = {
+    "is_ordered": ("bigint", whole_number),
+    "sku_num": ("bigint", whole_number),
+    "create_time": ("bigint", time_field),
+    "user_id": ("string", str),
+    "sku_id": ("bigint", whole_number),
+    "sku_name": ("string", str),
+    "operate_time": ("bigint", time_field),
 }
+LAKE_SCHEMA = "id bigint, ds string, ts_ms bigint, " + ", ".join(
+    f"{name} {stamped_type(kind)}" for name, (kind, _) in LAKE_COLUMNS.items()
+)
+
+
+def lake_updates(messages: DataFrame) -> DataFrame:
+    """The cart inserts and updates as lake rows, each with its ``arrival_ms``."""
+    changes = parse_changes(messages, ["cart_info"], list(LAKE_COLUMNS))
+    typed = changes.where("op IN ('c', 'u')").selectExpr(
+        f"{whole_number('id')} AS id",
+        f"{compact_day('day')} AS ds",
+        *CHANGE_ORDER,
+        "arrival_ms",
+        *(f"{read(f'image.{name}')} AS {name}" for name, (_, read) in LAKE_COLUMNS.items()),
+    )
+    stamps = [f"{stamped(name)} AS {name}" for name in LAKE_COLUMNS]
+    return typed.where("id IS NOT NULL").selectExpr("id", "ds", "ts_ms", *stamps, "arrival_ms")
 
 
 def cart_additions(messages: DataFrame) -> DataFrame:
@@ -42,6 +57,7 @@ class CartAddFact(TableJob):
     """Publish every addition to a cart, with the cart row's id as the message key."""
 
     name = "cart_add_fact"
+    publishes = "additions"
     additions = Table(
         "dwd_cart_add",
         "key string, msg_id bigint, id string, user_id string, sku_id string, sku_num bigint, ts_ms bigint",
@@ -53,8 +69,8 @@ class CartAddFact(TableJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.additions.write(batch, batch_id)
 
-    def result(self) -> DataFrame:
-        return self.additions.read().drop("key")
+    def present(self, rows: DataFrame) -> DataFrame:
+        return rows.drop("key")
 
 
 class CartLake(TableJob):
@@ -64,37 +80,17 @@ class CartLake(TableJob):
     """
 
     name = "cart_lake_merge"
-    lake = KeyedTable(
-        "dwd_cart_lake",
-        ", ".join(
-            [
-                "id bigint, ds string, ts_ms bigint",
-                *(f"{name} {stamped_type(kind)}" for name, (kind, _) in _LAKE_COLUMNS.items()),
-            ]
-        ),
-        partition_by="ds",
-        key=("id", "ds"),
-        merge=combine,
-    )
+    publishes = "lake"
+    lake = KeyedTable("dwd_cart_lake", LAKE_SCHEMA, partition_by="ds", key=("id", "ds"), merge=combine)
 
     def source(self) -> DataFrame:
-        changes = parse_changes(self.inputs.stream(CHANGE_TOPIC), ["cart_info"], list(_LAKE_COLUMNS))
-        typed = changes.where("op IN ('c', 'u')").selectExpr(
-            f"{whole_number('id')} AS id",
-            f"{compact_day('day')} AS ds",
-            *CHANGE_ORDER,
-            *(f"{value} AS {name}" for name, (_, value) in _LAKE_COLUMNS.items()),
-        )
-        stamps = [f"{stamped(name)} AS {name}" for name in _LAKE_COLUMNS]
-        return typed.where("id IS NOT NULL").selectExpr("id", "ds", "ts_ms", *stamps)
+        return lake_updates(self.inputs.stream(CHANGE_TOPIC))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.lake.upsert(batch, batch_id)
 
-    def result(self, days: Sequence[str] | None = None) -> DataFrame:
-        """The lake's rows, of all days or only of the ``days`` given as ``yyyyMMdd``."""
-        values = [f"{name}.value AS {name}" for name in _LAKE_COLUMNS]
-        return self.lake.read(days).selectExpr("id", "ds", "ts_ms", *values)
+    def present(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("id", "ds", "ts_ms", *(f"{name}.value AS {name}" for name in LAKE_COLUMNS))
 
 
 def cart_add_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,4 +107,4 @@ def cart_lake_day_read(spark: SparkSession, data_dir: str, ds: str = "20250301")
     """One day, ``yyyyMMdd``, of the cart lake table. Only that day's folder is read."""
     job = CartLake(Warehouse.scratch(spark, data_dir))
     job.house.run(job)
-    return job.result([ds])
+    return job.present(job.lake.read([ds]))

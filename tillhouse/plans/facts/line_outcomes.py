@@ -80,6 +80,7 @@ def _outcome_table(name: str, event_schema: str) -> KeyedTable:
 class LineOutcomeJob(TableJob):
     """Match the order line fact with one kind of order event, whichever of the two arrives first."""
 
+    publishes = "outcomes"
     events: Table
     outcomes: KeyedTable
 
@@ -107,8 +108,8 @@ class LineOutcomeJob(TableJob):
         events = rows.where(f"NOT {is_line}").selectExpr(*self.events.columns)
         self.outcomes.upsert(self.match(lines, events), batch_id)
 
-    def result(self) -> DataFrame:
-        return self.outcomes.read().drop("line_ms", "msg_id", "line_revision", "revision")
+    def present(self, rows: DataFrame) -> DataFrame:
+        return rows.drop("line_ms", "msg_id", "line_revision", "revision")
 
 
 class OrderCancelFact(LineOutcomeJob):
@@ -129,6 +130,7 @@ class PaymentSuccessFact(LineOutcomeJob):
     """Keep the paid order lines, each with its payment and the name of the payment type."""
 
     name = "payment_success_fact"
+    public_key = ("order_detail_id",)
     events = Table(
         "dwd_payments",
         f"{_EVENT_SCHEMA}, payment_type_code string, callback_time string, day date",
@@ -144,8 +146,8 @@ class PaymentSuccessFact(LineOutcomeJob):
     def match(self, lines: DataFrame, events: DataFrame) -> DataFrame:
         return match_payments(lines, events, read_dictionary(self.inputs))
 
-    def result(self) -> DataFrame:
-        return as_payment_fact(super().result())
+    def present(self, rows: DataFrame) -> DataFrame:
+        return as_payment_fact(super().present(rows))
 
 
 def as_payment_fact(paid_lines: DataFrame) -> DataFrame:

@@ -6,31 +6,62 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import day_of
-from tillhouse.functions.fields import quote
+from tillhouse.functions.fields import epoch_millis
 from tillhouse.operators.merging import latest, stack
-from tillhouse.plans.facts.new_visitors import FlagRepair, first_records_table
+from tillhouse.plans.facts.new_visitors import FlagRepair, first_records_memory
 from tillhouse.session import materialize
+from tillhouse.sinks.external import kafka_messages
 from tillhouse.sinks.tables import KeyedTable
-from tillhouse.sources.app_log import IS_RECORD, parse_log
 from tillhouse.sources.inputs import LOG_TOPIC
+from tillhouse.sources.payloads import computed_once, shield_numbers, unshield
 from tillhouse.streaming.jobs import TableJob
 
 _SECTIONS = "('common', 'page', 'start', 'err', 'displays', 'actions')"
-_UP_TO_FLAG = quote(r'(?s)^(.*?[{,]"is_new":)"?[01]"?')
 
 # The payload's members as JSON text. Reading them as strings is fast but loses a scalar's quotes, so
 # the rare scalar that is not a bare time is taken from a second, exact reading.
-_MEMBERS = f"""transform_values(from_json(payload, 'map<string, string>'), (key, text) -> CASE
+_MEMBERS = f"""transform_values(texts, (key, text) -> CASE
     WHEN key IN {_SECTIONS} AND (text IS NULL OR left(text, 2) IN ('{{"', '{{}}', '[{{', '[]'))
         OR key = 'ts' AND NOT contains(payload, text || '"')
     THEN '"' || key || '":' || coalesce(text, 'null')
-    ELSE regexp_extract(to_json(map(key, from_json(payload, 'map<string, variant>')[key])), '(?s).(.*).', 1)
+    ELSE btrim(to_json(array(key)), '[]') || ':'
+        || coalesce(to_json(from_json(shielded, 'map<string, variant>')[key]), 'null')
 END)"""
 
 
-def _with_flag(json_text: str) -> str:
-    """JSON text that opens with the ``common`` section, with the flag in it set to ``is_new``."""
-    return f"""regexp_replace({json_text}, {_UP_TO_FLAG}, '$1"' || is_new || '"')"""
+def read_members(messages: DataFrame) -> DataFrame:
+    """Each message taken apart once: a record into its top-level ``members``, anything else kept as ``dirty``."""
+    parsed = computed_once(messages.where("payload IS NOT NULL"), shield_numbers("payload"), "shielded")
+    parsed = computed_once(parsed, "from_json(shielded, 'map<string, string>')", "texts")
+    parsed = computed_once(parsed, "from_json(texts.common, 'mid string, is_new string')", "device")
+    is_record = "(device.mid <> '' AND ts IS NOT NULL)"
+    return parsed.selectExpr("*", f"{epoch_millis('texts.ts')} AS ts").selectExpr(
+        "msg_id",
+        f"if({is_record}, NULL, payload) AS dirty",
+        f"if({is_record}, {_MEMBERS}, NULL) AS members",
+        f"{day_of(f'if({is_record}, ts, arrival_ms)')} AS day",
+        f"{unshield('device.mid')} AS mid",
+        "ts",
+        f"{unshield('device.is_new')} AS sent_is_new",
+        "get_json_object(texts.page, '$.page_id') AS page_id",
+        "texts.start IS NOT NULL AS is_launch",
+        "texts.err IS NOT NULL AS has_error",
+    )
+
+
+def _value_of(member: str) -> str:
+    return f"""substr(members.{member}, {len(f'"{member}":') + 1})"""
+
+
+def _replacing(json_object: str, name: str, variant: str) -> str:
+    """A JSON object with a new value for its own member ``name``, whose old one is called ``old_<name>``."""
+    members = f"from_json({json_object}, 'map<string, variant>')"
+    choice = f"(key_{name}, old_{name}) -> if(key_{name} = '{name}', {variant}, old_{name})"
+    return f"coalesce(to_json(transform_values({members}, {choice})), {json_object})"
+
+
+def _with_flag(common: str) -> str:
+    return _replacing(common, "is_new", "CAST(is_new AS variant)")
 
 
 def _opening(condition: str) -> str:
@@ -45,7 +76,7 @@ def _output(target: str, opening: str, pos: str = "0", item: str = "CAST(NULL AS
 
 def _elements(section: str, target: str) -> str:
     """One output for each element of a page view's list ``section``."""
-    listed = f"""from_json(substr(members.{section}, {len(f'"{section}":') + 1}), 'array<string>')"""
+    listed = f"from_json({_value_of(section)}, 'array<string>')"
     as_json = """if(startswith(element, '{"') OR element = '{}', element, btrim(to_json(array(element)), '[]'))"""
     opening = f"""context || ',"{target}":' || {as_json}"""
     row = _output(f"'{target}'", opening, "place + 1", "get_json_object(element, '$.item')")
@@ -54,10 +85,8 @@ def _elements(section: str, target: str) -> str:
 
 def split_records(records: DataFrame) -> DataFrame:
     """The output rows of repaired records. Bodies keep every field of the payload, known or not."""
-    common = f"if(is_new <=> sent_is_new, members.common, {_with_flag('members.common')})"
-    parts = records.selectExpr(
-        "*", f"{_MEMBERS} AS members", f"{common} AS common", _opening("key IN ('page', 'ts')") + " AS context"
-    )
+    common = f"""if(is_new <=> sent_is_new, members.common, '"common":' || {_with_flag(_value_of("common"))})"""
+    parts = records.selectExpr("*", f"{common} AS common", _opening("key IN ('page', 'ts')") + " AS context")
     in_main = "key <> 'err' AND (is_launch OR key NOT IN ('displays', 'actions'))"
     error = _output("'err'", _opening("true"))
     main = _output("if(is_launch, 'start', 'page')", _opening(in_main))
@@ -68,7 +97,8 @@ def split_records(records: DataFrame) -> DataFrame:
         _elements("actions", "action"),
     ]
     of_record = ("msg_id", "mid", "ts", "day", "is_new", "sent_is_new", "is_correction", "page_id")
-    return parts.selectExpr(*of_record, f"inline({' || '.join(outputs)})")
+    rows = parts.selectExpr(*of_record, f"inline({' || '.join(outputs)})")
+    return rows.withColumns({name: F.expr(unshield(name)) for name in ("page_id", "item", "body")})
 
 
 class LogSplit(TableJob):
@@ -79,7 +109,8 @@ class LogSplit(TableJob):
     """
 
     name = "log_split"
-    first_records = first_records_table("dwd_log_first_records")
+    publishes = "outputs"
+    first_records = first_records_memory("dwd_log_first_records")
     outputs = KeyedTable(
         "dwd_log",
         """msg_id bigint, target string, pos int, mid string, ts bigint, is_new string, page_id string,
@@ -91,38 +122,33 @@ class LogSplit(TableJob):
     )
 
     def source(self) -> DataFrame:
-        messages = self.inputs.stream(LOG_TOPIC).where("payload IS NOT NULL")
-        return parse_log(messages, common=["is_new"], page=["page_id"], err=["error_code"]).selectExpr(
-            "msg_id",
-            "payload",
-            f"{IS_RECORD} <=> true AS is_record",
-            f"if({IS_RECORD}, day, {day_of('arrival_ms')}) AS day",
-            "mid",
-            "ts",
-            "is_new AS sent_is_new",
-            "page_id",
-            "is_launch",
-            "has_error",
-        )
+        return read_members(self.inputs.stream(LOG_TOPIC))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         messages = materialize(batch)
-        records = messages.where("is_record")
-        repair = FlagRepair(self.first_records, records, batch_id)
-        dirty = messages.where("NOT is_record").selectExpr(
-            "msg_id", "day", "'dirty' AS target", "0 AS pos", "payload AS body", "false AS is_correction"
+        records = messages.where("dirty IS NULL")
+        dirty = messages.where("dirty IS NOT NULL").selectExpr(
+            "msg_id", "day", "'dirty' AS target", "0 AS pos", "dirty AS body", "false AS is_correction"
         )
-        rows = stack(split_records(repair.repaired(records)), dirty, self._corrected(repair, batch_id))
-        self.outputs.write(rows, batch_id)
+        with self.first_records.updating(records, batch_id) as first_records:
+            repair = FlagRepair(*first_records, batch_id)
+            rows = stack(split_records(repair.repaired(records)), dirty, self._corrected(repair))
+            self.outputs.write(rows.hint("rebalance", "target", "day"), batch_id)
 
-    def _corrected(self, repair: FlagRepair, batch_id: int) -> DataFrame | None:
+    def _corrected(self, repair: FlagRepair) -> DataFrame | None:
         flipped = repair.corrections(self.outputs)
         if flipped is None:
             return None
-        return self.outputs.merged(flipped).withColumn("body", F.expr(_with_flag("body")))
+        rows = computed_once(self.outputs.merged(flipped), shield_numbers("body"), "shielded")
+        repaired = _replacing("shielded", "common", f"try_parse_json({_with_flag('to_json(old_common)')})")
+        return rows.withColumn("body", F.expr(repaired)).withColumn("body", F.expr(unshield("body"))).drop("shielded")
+
+    def present(self, rows: DataFrame) -> DataFrame:
+        return rows.drop("sent_is_new", "is_correction", "revision", "day")
 
-    def result(self) -> DataFrame:
-        return self.outputs.read().drop("sent_is_new", "is_correction", "revision", "day")
+    def outgoing(self, rows: DataFrame) -> DataFrame:
+        """Each output is a topic of bodies. A correction has the key of the message that it replaces."""
+        return kafka_messages(rows, "'log_' || target", "to_json(struct(msg_id, pos))", "body")
 
 
 def log_split(spark: SparkSession, data_dir: str) -> DataFrame:

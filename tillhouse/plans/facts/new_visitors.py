@@ -9,22 +9,25 @@ from tillhouse.functions.clock import SECOND_MS, day_of
 from tillhouse.operators.expiring_memory import hold_until_expiry
 from tillhouse.operators.lookup import enrich
 from tillhouse.operators.merging import earliest, latest, stack, summarize
+from tillhouse.operators.salting import salted_join
 from tillhouse.session import materialize
 from tillhouse.sinks.tables import KeyedTable, Table
 from tillhouse.sources.app_log import RECORD_ORDER, parse_records
 from tillhouse.sources.inputs import LOG_TOPIC
-from tillhouse.streaming.incremental import days_of, upsert_and_compare
+from tillhouse.streaming.incremental import days_of
 from tillhouse.streaming.jobs import TableJob, Warehouse
+from tillhouse.streaming.memory import Memory
 
 CLAIMS_NEW = "sent_is_new <=> '1'"
 
 
-def first_records_table(name: str) -> KeyedTable:
-    """Declare the table in which a job keeps each device's first record."""
-    return KeyedTable(
+def first_records_memory(name: str) -> Memory:
+    """Declare the memory in which a job keeps each device's first record."""
+    return Memory(
         name,
         "mid string, ts bigint, msg_id bigint, sent_is_new string, day date",
         key=("mid",),
+        scope=("mid",),
         merge=partial(earliest, order=RECORD_ORDER),
     )
 
@@ -32,12 +35,12 @@ def first_records_table(name: str) -> KeyedTable:
 class FlagRepair:
     """The repair for one micro-batch: a device is new only on its first day, and only if it said so.
 
-    Making one stores the first records among ``records``.
+    It takes the first records of the batch's devices, ``before`` and ``after`` the batch.
     """
 
-    def __init__(self, first_records: KeyedTable, records: DataFrame, batch_id: int) -> None:
+    def __init__(self, before: DataFrame | None, after: DataFrame, batch_id: int) -> None:
         self._batch_id = batch_id
-        self._before, after = upsert_and_compare(first_records, records, batch_id)
+        self._before = before
         self._new_days = after.where(CLAIMS_NEW).selectExpr("mid", "day", "'1' AS is_new")
 
     def repaired(self, records: DataFrame) -> DataFrame:
@@ -53,10 +56,10 @@ class FlagRepair:
         flipped = self._with_flag(self._before).where(f"(is_new = '1') <> ({CLAIMS_NEW})")
         days = materialize(flipped.select("mid", "day", "is_new"))
         claims = table.history(self._batch_id, days_of(days)).where(CLAIMS_NEW).drop("is_new")
-        return enrich(claims, days, ["mid", "day"], "inner").withColumn("is_correction", F.lit(True))
+        return salted_join(claims, days, ["mid", "day"], "msg_id").withColumn("is_correction", F.lit(True))
 
     def _with_flag(self, rows: DataFrame) -> DataFrame:
-        return enrich(rows, self._new_days, ["mid", "day"]).fillna({"is_new": "0"})
+        return salted_join(rows, self._new_days, ["mid", "day"], "msg_id", "left").fillna({"is_new": "0"})
 
 
 def repair_with_expiry(records: DataFrame, ttl_ms: int) -> DataFrame:
@@ -81,6 +84,8 @@ class ExpiringFlagRepair(TableJob):
     """
 
     name = "new_visitor_repair_expiring"
+    publishes = "records"
+    public_key = ("msg_id",)
     records = KeyedTable(
         "dwd_log_expiring_flags",
         """msg_id bigint, mid string, ts_ms bigint, sent_is_new string, is_new string, held_ms bigint,
@@ -119,8 +124,8 @@ class ExpiringFlagRepair(TableJob):
         candidates = enrich(recent, starts, ["mid"], "inner").where("ts_ms >= from_ms")
         return materialize(latest(candidates, ["msg_id"], ["revision"]).where("held_ms >= from_ms"))
 
-    def result(self) -> DataFrame:
-        return self.records.read().selectExpr("msg_id", "mid", "ts_ms AS ts", "sent_is_new", "is_new")
+    def present(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("msg_id", "mid", "ts_ms AS ts", "sent_is_new", "is_new")
 
 
 def new_visitor_repair_expiring(spark: SparkSession, data_dir: str, ttl_seconds: int = 10) -> DataFrame:

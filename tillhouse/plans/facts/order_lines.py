@@ -97,6 +97,7 @@ class OrderLineFact(TableJob):
     """
 
     name = "order_detail_fact"
+    publishes = "lines"
     parts = Table("dwd_order_line_parts", f"source_table string, {_LINE_SCHEMA}, day date", partition_by="day")
     versions = Table("dwd_order_line_versions", f"{_LINE_SCHEMA}, revision bigint, day date")
     lines = KeyedTable(
@@ -117,8 +118,8 @@ class OrderLineFact(TableJob):
         published = self.versions.append(versions.selectExpr("*", f"{batch_id}L AS revision"), batch_id)
         self.lines.upsert(published, batch_id)
 
-    def result(self) -> DataFrame:
-        return self.lines.read().drop("msg_id", "revision", "day")
+    def present(self, rows: DataFrame) -> DataFrame:
+        return rows.drop("msg_id", "revision", "day")
 
 
 def order_detail_fact(spark: SparkSession, data_dir: str) -> DataFrame:

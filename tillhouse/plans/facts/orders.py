@@ -3,11 +3,9 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import day_of
 from tillhouse.functions.fields import amount, matches
-from tillhouse.operators.lookup import sharing_key
 from tillhouse.operators.merging import combine, earliest, latest, stack, stamped, stamped_type, summarize
 from tillhouse.operators.time_joins import join_latest
 from tillhouse.operators.timeline import along, previous
@@ -17,7 +15,7 @@ from tillhouse.sinks.tables import KeyedTable, Table
 from tillhouse.sources import statuses
 from tillhouse.sources.changes import CHANGE_ORDER, moves, parse_changes
 from tillhouse.sources.inputs import CHANGE_TOPIC
-from tillhouse.streaming.incremental import current_rows
+from tillhouse.streaming.incremental import days_memory, earlier_rows
 from tillhouse.streaming.jobs import TableJob
 
 # Each milestone with the changes that reach it.
@@ -37,6 +35,7 @@ class OrderLifecycle(TableJob):
     """Keep one row per order with its current state and the first time it reached each milestone."""
 
     name = "order_lifecycle_snapshot"
+    publishes = "snapshot"
     snapshot = KeyedTable(
         "dwd_order_lifecycle",
         f"order_id string, state {stamped_type(_STATE_TYPE)}, {' bigint, '.join(_MILESTONES)} bigint",
@@ -56,8 +55,8 @@ class OrderLifecycle(TableJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.snapshot.upsert(batch, batch_id)
 
-    def result(self) -> DataFrame:
-        return self.snapshot.read().selectExpr("order_id", "state.value.*", *_MILESTONES)
+    def present(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("order_id", "state.value.*", *_MILESTONES)
 
 
 def status_trails(statuses_seen: DataFrame) -> DataFrame:
@@ -73,7 +72,13 @@ class OrderStatusTrail(TableJob):
     """Keep for each order the list of statuses that it went through; late changes take their place."""
 
     name = "order_status_trail"
-    statuses_seen = Table("dwd_order_statuses", "order_id string, status string, ts_ms bigint, msg_id bigint")
+    publishes = "trails"
+    statuses_seen = Table(
+        "dwd_order_statuses",
+        "order_id string, status string, ts_ms bigint, msg_id bigint, day date",
+        partition_by="day",
+    )
+    status_days = days_memory("dwd_order_status_days", "order_id")
     trails = KeyedTable(
         "dwd_order_status_trail",
         "order_id string, trail string, step_ct int, last_status string, revision bigint",
@@ -84,15 +89,15 @@ class OrderStatusTrail(TableJob):
     def source(self) -> DataFrame:
         changes = parse_changes(self.inputs.stream(CHANGE_TOPIC), ["order_info"], ["order_status"])
         with_status = changes.where(f"op <> 'd' AND {matches('image.order_status', '[0-9]+')}")
-        return with_status.selectExpr("id AS order_id", "image.order_status AS status", *CHANGE_ORDER)
+        return with_status.selectExpr("id AS order_id", "image.order_status AS status", *CHANGE_ORDER, "day")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         fresh = self.statuses_seen.append(batch, batch_id)
-        earlier = sharing_key(self.statuses_seen.history(batch_id), fresh, ["order_id"]) if batch_id else None
-        self.trails.write(status_trails(stack(fresh, earlier)), batch_id)
+        with earlier_rows(self.statuses_seen, self.status_days, fresh, batch_id) as earlier:
+            self.trails.write(status_trails(stack(fresh, earlier)), batch_id)
 
-    def result(self) -> DataFrame:
-        return self.trails.read().drop("revision")
+    def present(self, rows: DataFrame) -> DataFrame:
+        return rows.drop("revision")
 
 
 def judge_orders(events: DataFrame, now_ms: int) -> DataFrame:
@@ -122,6 +127,7 @@ class UnpaidOrderAlerts(TableJob):
     """
 
     name = "unpaid_order_alerts"
+    publishes = "alerts"
     clock = Table("dwd_unpaid_clock", "now_ms bigint")
     events = Table(
         "dwd_unpaid_events",
@@ -129,6 +135,7 @@ class UnpaidOrderAlerts(TableJob):
         msg_id bigint, day date""",
         partition_by="day",
     )
+    event_days = days_memory("dwd_unpaid_event_days", "order_id")
     alerts = KeyedTable(
         "dwd_unpaid_alerts",
         """order_id string, user_id string, total_amount decimal(16,2), created_ms bigint,
@@ -160,16 +167,11 @@ class UnpaidOrderAlerts(TableJob):
         then_ms = self.clock.batch(batch_id - 1).first().now_ms if batch_id else 0
         clock = changes.selectExpr(f"greatest(max(ts_ms), {then_ms}L) AS now_ms")
         now_ms = self.clock.append(clock, batch_id).first().now_ms
-        if batch_id == 0:
-            self.alerts.write(judge_orders(fresh, now_ms).where("is_overdue"), batch_id)
-            return
-        stored = self.events.history(before=batch_id)
-        due = stack(fresh, self._falling_due(stored, then_ms, now_ms))
-        judged = materialize(judge_orders(stack(fresh, sharing_key(stored, due, ["order_id"])), now_ms))
-        withdrawn = current_rows(self.alerts, judged.where("NOT is_overdue"), batch_id).where("is_overdue")
-        self.alerts.write(
-            stack(judged.where("is_overdue"), withdrawn.withColumn("is_overdue", F.lit(False))), batch_id
-        )
+        due = stack(fresh, self._falling_due(self.events.history(batch_id), then_ms, now_ms))
+        with earlier_rows(self.events, self.event_days, due, batch_id) as earlier:
+            judged = judge_orders(stack(fresh, earlier), now_ms)
+            # An order whose deadline had already passed may have an alert that must now be withdrawn.
+            self.alerts.write(judged.where(f"is_overdue OR deadline_ms < {then_ms}L"), batch_id)
 
     @staticmethod
     def _falling_due(events: DataFrame, then_ms: int, now_ms: int) -> DataFrame:
@@ -177,8 +179,8 @@ class UnpaidOrderAlerts(TableJob):
         first, last = (f"{ms - PAYMENT_WINDOW_MS}L" for ms in (then_ms, now_ms))
         return events.where(f"event = 'created' AND day >= {day_of(first)} AND ts_ms BETWEEN {first} AND {last}")
 
-    def result(self) -> DataFrame:
-        return self.alerts.read().drop("is_overdue", "revision")
+    def present(self, rows: DataFrame) -> DataFrame:
+        return rows.drop("is_overdue", "revision")
 
 
 def order_lifecycle_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

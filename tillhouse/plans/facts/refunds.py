@@ -122,6 +122,7 @@ def _refund_table(name: str, details: str) -> KeyedTable:
 class RefundJob(TableJob):
     """Keep the latest confirmed change of each refund row, in whatever order its parts arrive."""
 
+    publishes = "facts"
     is_subject: str
     parts: Table
     facts: KeyedTable
@@ -135,8 +136,8 @@ class RefundJob(TableJob):
         parts = TimeJoin(self.is_subject, ["order_id"], SETTLEMENT_MS).rows_to_redo(self.parts, fresh, batch_id)
         self.facts.upsert(self.confirmed(parts, read_dictionary(self.inputs)), batch_id)
 
-    def result(self) -> DataFrame:
-        return self.facts.read().drop("msg_id", "revision")
+    def present(self, rows: DataFrame) -> DataFrame:
+        return rows.drop("msg_id", "revision")
 
 
 class RefundRequestFact(RefundJob):

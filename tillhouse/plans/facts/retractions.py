@@ -35,6 +35,7 @@ class OrderAmountRetractions(TableJob):
     """Publish order lines as a signed stream. It only ever grows, and its sums are always right."""
 
     name = "order_amount_retractions"
+    publishes = "ledger"
     ledger = Table(
         "dwd_order_line_signed",
         f"""msg_id bigint, sign int, id string, order_id string, sku_id string, ts_ms bigint,
@@ -60,8 +61,8 @@ class OrderAmountRetractions(TableJob):
         due = signed_lines(stack(published.where("sign = 1").drop("sign"), lines))
         return due.join(published.select("msg_id", "sign"), ["msg_id", "sign"], "left_anti")
 
-    def result(self) -> DataFrame:
-        return self.ledger.read().drop("day")
+    def present(self, rows: DataFrame) -> DataFrame:
+        return rows.drop("day")
 
 
 def order_amount_retractions(spark: SparkSession, data_dir: str) -> DataFrame:

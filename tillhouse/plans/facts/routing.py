@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.functions.fields import listed
+from tillhouse.operators.salting import salted_join
 from tillhouse.operators.sizes import short_list
 from tillhouse.plans.dimensions.rules import KEPT_FIELDS, rule_history
+from tillhouse.sinks.external import kafka_messages
 from tillhouse.sinks.tables import Table
 from tillhouse.sources.changes import MAX_PRESELECTED_TABLES, parse_changes
 from tillhouse.sources.inputs import CHANGE_TOPIC
@@ -27,7 +30,7 @@ def fact_rule_periods(history: DataFrame) -> DataFrame:
 def route_changes(messages: DataFrame, periods: DataFrame) -> DataFrame:
     """The changes that had a rule at their own time, with its ``sink_table`` and the kept ``fields``."""
     tables = short_list(periods.select("source_table").distinct(), MAX_PRESELECTED_TABLES) or ()
-    ruled = parse_changes(messages, tables).join(periods, ["source_table", "op"])
+    ruled = salted_join(parse_changes(messages, tables), periods, ["source_table", "op"], "msg_id")
     return ruled.where("ts_ms >= from_ms AND (until_ms IS NULL OR ts_ms < until_ms)").selectExpr(
         "msg_id", "source_table", "op", "ts_ms", "sink_table", f"{KEPT_FIELDS} AS fields"
     )
@@ -37,6 +40,7 @@ class FactRouting(TableJob):
     """Write each change as JSON to the topic folder that its rule names. Rules are read per batch."""
 
     name = "fact_routing"
+    publishes = "topics"
     topics = Table(
         "dwd_routed",
         """msg_id bigint, source_table string, op string, ts_ms bigint, sink_table string,
@@ -51,9 +55,14 @@ class FactRouting(TableJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.topics.write(route_changes(batch, fact_rule_periods(rule_history(self.inputs))), batch_id)
 
-    def result(self) -> DataFrame:
-        listed = "transform(sort_array(map_entries(fields)), field -> field.key || '=' || field.value)"
-        return self.topics.read().selectExpr("* EXCEPT (fields)", f"{listed} AS fields")
+    def present(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("* EXCEPT (fields)", f"{listed('fields')} AS fields")
+
+    def outgoing(self, rows: DataFrame) -> DataFrame:
+        """Each change goes without a key to the topic that its rule names, as its kept fields and its time."""
+        kept = "CAST(map_filter(fields, (name, _) -> name <> 'ts_ms') AS map<string, variant>)"
+        value = f"to_json(map_concat({kept}, map('ts_ms', CAST(ts_ms AS variant))))"
+        return kafka_messages(rows, "sink_table", value=value)
 
 
 def fact_routing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,12 +9,22 @@ from tillhouse.plans.comments.ratings import CommentFact, rated_comments
 from tillhouse.plans.facts import line_outcomes, refunds
 from tillhouse.plans.facts.carts import CartAddFact, cart_additions
 from tillhouse.plans.facts.order_lines import OrderLineFact, line_versions, order_parts
-from tillhouse.session import materialize
-from tillhouse.sources.changes import CHANGE_ORDER
+from tillhouse.session import materialize, store
+from tillhouse.sources.changes import CHANGE_ORDER, parse_changes
 from tillhouse.sources.dictionary import read_dictionary
 from tillhouse.sources.inputs import CHANGE_TOPIC, Inputs
 from tillhouse.streaming.jobs import Warehouse
 
+# Every field that a trade fact or the user profile reads.
+_TRADE_FIELDS = """
+    activity_id activity_rule_id appraise callback_time comment_txt coupon_id create_time is_cancel operate_time
+    order_detail_id order_id order_price order_status payment_status payment_type province_id refund_amount refund_num
+    refund_reason_txt refund_reason_type refund_status refund_type sku_id sku_name sku_num split_activity_amount
+    split_coupon_amount split_total_amount total_amount user_id user_level
+""".split()
+# The fields whose values before and after an update are compared.
+_COMPARED_FIELDS = ("order_status", "payment_status", "refund_status", "sku_num")
+
 
 class TradeFacts:
     """The facts computed in one go from all changes, by the same logic as the streaming jobs."""
@@ -23,33 +33,34 @@ class TradeFacts:
         self.inputs = inputs
 
     def cart_additions(self) -> DataFrame:
-        return cart_additions(self._messages)
+        return cart_additions(self.messages)
 
     def order_lines(self) -> DataFrame:
         return self._lines
 
     def cancelled_lines(self) -> DataFrame:
-        events = line_outcomes.cancellations(self._messages)
+        events = line_outcomes.cancellations(self.messages)
         return line_outcomes.match_cancellations(self._lines, events).where("ts_ms IS NOT NULL")
 
     def paid_lines(self) -> DataFrame:
-        events = line_outcomes.successful_payments(self._messages)
+        events = line_outcomes.successful_payments(self.messages)
         matched = line_outcomes.match_payments(self._lines, events, self._dictionary)
         return line_outcomes.as_payment_fact(matched.where("ts_ms IS NOT NULL"))
 
     def refund_requests(self) -> DataFrame:
-        parts = materialize(refunds.request_parts(self._messages))
+        parts = materialize(refunds.request_parts(self.messages))
         return latest(refunds.confirmed_requests(parts, self._dictionary), ["id"], CHANGE_ORDER)
 
     def paid_refunds(self) -> DataFrame:
-        parts = materialize(refunds.payout_parts(self._messages))
+        parts = materialize(refunds.payout_parts(self.messages))
         return latest(refunds.confirmed_payouts(parts, self._dictionary), ["id"], CHANGE_ORDER)
 
     def comments(self) -> DataFrame:
-        return latest(rated_comments(self._messages, self._dictionary), ["id"], CHANGE_ORDER)
+        return latest(rated_comments(self.messages, self._dictionary), ["id"], CHANGE_ORDER)
 
     @cached_property
-    def _messages(self) -> DataFrame:
+    def messages(self) -> DataFrame:
+        """What `parse_changes` reads the facts from."""
         return self.inputs.topic(CHANGE_TOPIC)
 
     @cached_property
@@ -58,10 +69,23 @@ class TradeFacts:
 
     @cached_property
     def _lines(self) -> DataFrame:
-        versions = line_versions(materialize(order_parts(self._messages)))
+        versions = line_versions(materialize(order_parts(self.messages)))
         return materialize(latest(versions, ["id"], CHANGE_ORDER))
 
 
+class SharedTradeFacts(TradeFacts):
+    """For reports on several facts: the topic is read and parsed once, into a table from which all derive."""
+
+    @cached_property
+    def messages(self) -> DataFrame:
+        changes = parse_changes(self.inputs.topic(CHANGE_TOPIC), fields=_TRADE_FIELDS)
+        compared = [
+            f"struct({', '.join(f'{side}.{name}' for name in _COMPARED_FIELDS)}) AS {side}"
+            for side in ("before", "after")
+        ]
+        return store(changes.selectExpr("source_table", "id", "op", *CHANGE_ORDER, "day", "image", *compared))
+
+
 class StoredTradeFacts(TradeFacts):
     """The facts as the streaming jobs of a warehouse have stored them; the topic is not read again."""
 

@@ -5,19 +5,22 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.clock import compact_day, day_of, seconds_or_millis
 from tillhouse.functions.fields import matches
 from tillhouse.functions.keys import safe_name
+from tillhouse.operators.lookup import enrich
 from tillhouse.operators.merging import latest, summarize
-from tillhouse.sinks.tables import KeyedTable, Location, SnapshotTable
+from tillhouse.session import materialize
+from tillhouse.sinks.tables import KeyedTable, Location, SnapshotTable, Table
 from tillhouse.sources.changes import parse_changes
 from tillhouse.sources.inputs import CHANGE_TOPIC, LOG_TOPIC, Inputs
 from tillhouse.sources.payloads import parse_payload
-from tillhouse.streaming.jobs import FileSinkJob, TableJob, Warehouse
+from tillhouse.streaming.jobs import TableJob, Warehouse
 
 ERROR_BUCKET = "error_bucket"
+# What a stored message takes besides its payload.
+_ROW_BYTES = 12
 
 CHANGES_BY_DAY = SnapshotTable(
     "ods_changes_by_day",
@@ -32,11 +35,14 @@ class ChangeLogArchive(TableJob):
     """Keep a flat audit row for each source row and change time, deletes included."""
 
     name = "change_log_archive"
+    publishes = "audit"
+    public_key = ("t_name", "id")
     audit = KeyedTable(
         "ods_change_log",
         """t_name string, id string, op string, db_name string, ts string, log_before string,
-        log_after string, msg_id bigint""",
-        key=("t_name", "id"),
+        log_after string, msg_id bigint, day date""",
+        partition_by="day",
+        key=("day", "t_name", "id"),
         merge=partial(latest, order=["msg_id"]),
     )
 
@@ -50,44 +56,49 @@ class ChangeLogArchive(TableJob):
             "to_json(before) AS log_before",
             "to_json(after) AS log_after",
             "msg_id",
+            "day",
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.audit.upsert(batch, batch_id)
 
-    def result(self) -> DataFrame:
-        return self.audit.read().drop("msg_id")
+    def present(self, rows: DataFrame) -> DataFrame:
+        return rows.drop("msg_id", "day")
 
 
-class DayBucketArchive(FileSinkJob):
+class DayBucketArchive(TableJob):
     """Archive raw log messages in a folder per event day, and unreadable ones in a folder of their own.
 
-    A file is closed after as many messages of ``message_bytes`` as fit ``file_bytes`` uncompressed,
-    so compression leaves a wide margin for longer messages.
+    Each batch measures its payloads, and deals those of a day over as many files as keep them to about
+    ``file_bytes`` before compression.
     """
 
     name = "day_bucket_archive"
-    folder_name = "ods_log_archive"
-    schema = "msg_id bigint, payload string, day string"
-    partition_by = ("day",)
+    publishes = "archive"
+    archive = Table("ods_log_archive", "msg_id bigint, payload string, day string", split_by="day")
 
-    def __init__(self, house: Warehouse, file_bytes: int = 128 << 20, message_bytes: int = 512) -> None:
+    def __init__(self, house: Warehouse, file_bytes: int = 128 << 20) -> None:
         super().__init__(house)
-        self.messages_per_file = max(1, file_bytes // message_bytes)
+        self.file_bytes = file_bytes
 
-    def rows(self) -> DataFrame:
+    def source(self) -> DataFrame:
         messages = parse_payload(self.inputs.stream(LOG_TOPIC).where("payload IS NOT NULL"), "ts string")
         ts = "coalesce(doc.ts, '0')"
         day = compact_day(day_of(seconds_or_millis(f"try_cast({ts} AS bigint)")))
         bucket = f"if(is_object AND {matches(ts, '[0-9]{1,13}')}, {day}, '{ERROR_BUCKET}')"
         return messages.selectExpr("msg_id", "payload", f"{bucket} AS day")
 
-    def writer(self) -> DataStreamWriter:
-        return super().writer().option("maxRecordsPerFile", self.messages_per_file)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        messages = materialize(batch)
+        needed = f"int(ceil(sum(octet_length(payload) + {_ROW_BYTES}) / {self.file_bytes})) AS files"
+        days = summarize(messages, ["day"], needed)
+        days = materialize(days.selectExpr("*", "sum(files) OVER (ORDER BY day) AS end"))
+        file_no = F.expr("int(end - 1 - pmod(hash(msg_id), files))")
+        files = days.agg(F.max("end")).first()[0] or 1
+        self.archive.write(enrich(messages, days, ["day"]).repartitionById(files, file_no), batch_id)
 
-    def result(self) -> DataFrame:
-        bucket = f"if(day = '{ERROR_BUCKET}', day, 'day=' || day)"
-        return super().result().selectExpr("msg_id", f"{bucket} AS bucket", "payload")
+    def present(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("msg_id", f"if(day = '{ERROR_BUCKET}', day, 'day=' || day) AS bucket", "payload")
 
 
 def change_log_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +134,7 @@ def day_range_backfill(
 
     first_filled, last_filled = stored.selectExpr("min(day)", "max(day)").first()
     first, last = first or first_filled or last, last or last_filled or first
-    for name in archive.names():
+    for name in archive.current_folders():
         if first and first <= date.fromisoformat(name) <= last:
             archive.clear(name)
     return _count_by_day(stored, archive.read(), first, last)

@@ -41,6 +41,7 @@ class ChangeFeed(TableJob):
     """
 
     name = "snapshot_and_change_feed"
+    publishes = "feed"
     feed = Table(
         "ods_change_feed",
         "source_table string, row_id string, msg_id bigint, op string, ts_ms bigint, payload string",
@@ -73,9 +74,6 @@ class ChangeFeed(TableJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.feed.write(batch, batch_id + 1)
 
-    def result(self) -> DataFrame:
-        return self.feed.read()
-
 
 def snapshot_and_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """A snapshot of the product tables followed by all database changes, one row per message."""

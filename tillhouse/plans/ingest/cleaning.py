@@ -1,5 +1,6 @@
 """Cleaning the change topic of unusable messages and of redelivered copies."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from tillhouse.sinks.tables import KeyedTable
 from tillhouse.sources.changes import REJECTION, parse_changes, parse_envelopes
 from tillhouse.sources.inputs import CHANGE_TOPIC
 from tillhouse.streaming.incremental import upsert_winners
-from tillhouse.streaming.jobs import FileSinkJob, TableJob
+from tillhouse.streaming.jobs import FileSinkJob, TableJob, Warehouse
 
 
 class ChangeQuarantine(FileSinkJob):
@@ -40,6 +41,8 @@ class RedeliveryDedup(TableJob):
     """
 
     name = "change_redelivery_dedup"
+    publishes = "kept"
+    public_key = ("msg_id",)
     kept = KeyedTable(
         "ods_distinct_changes",
         """msg_id bigint, arrival_ms bigint, source_table string, row_id string, op string, ts_ms bigint,
@@ -49,6 +52,10 @@ class RedeliveryDedup(TableJob):
         merge=partial(earliest, order=["msg_id", "revision"]),
     )
 
+    def __init__(self, house: Warehouse) -> None:
+        super().__init__(house)
+        self.kept = replace(self.kept, merge=partial(earliest, order=[*self.inputs.arrival_order, "revision"]))
+
     def source(self) -> DataFrame:
         return parse_changes(self.inputs.stream(CHANGE_TOPIC), fields=()).selectExpr(
             "msg_id",
@@ -65,8 +72,8 @@ class RedeliveryDedup(TableJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         upsert_winners(self.kept, batch, batch_id)
 
-    def result(self) -> DataFrame:
-        return self.kept.read().select("msg_id", "arrival_ms", "source_table", "row_id", "op", "ts_ms")
+    def present(self, rows: DataFrame) -> DataFrame:
+        return rows.select("msg_id", "arrival_ms", "source_table", "row_id", "op", "ts_ms")
 
 
 def change_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

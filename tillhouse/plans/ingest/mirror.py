@@ -16,6 +16,7 @@ class ChangeCompaction(TableJob):
     """Keep the current row of every key, in one mirror table for each source table."""
 
     name = "change_topic_compaction"
+    publishes = "mirrors"
     mirrors = KeyedTable(
         "ods_mirror",
         "source_table string, row_id string, msg_id bigint, op string, ts_ms bigint, image string",
@@ -33,9 +34,6 @@ class ChangeCompaction(TableJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.mirrors.upsert(batch, batch_id)
 
-    def result(self) -> DataFrame:
-        return self.mirrors.read()
-
 
 def change_topic_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current row of every key of every source table, as JSON."""

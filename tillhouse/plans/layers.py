@@ -6,11 +6,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from tillhouse.folders import Folders
+from tillhouse.functions.clock import DEFAULT_ZONE
 from tillhouse.functions.fields import total
 from tillhouse.operators.merging import stack
 from tillhouse.plans.comments import moderation, ratings, repeats, widening
-from tillhouse.plans.dimensions import skus, sync
+from tillhouse.plans.dimensions import serving, skus, sync
 from tillhouse.plans.facts import (
+    cart_changelog,
     carts,
     line_outcomes,
     log_split,
@@ -41,12 +43,15 @@ JOBS: dict[str, type[StreamJob]] = {
         mirror.ChangeCompaction,
         sync.DimensionSync,
         sync.HashedDimensionSync,
+        serving.DimensionCatalog,
+        skus.DimensionMerge,
         skus.SkuDimensionMerge,
         log_split.LogSplit,
         new_visitors.ExpiringFlagRepair,
         routing.FactRouting,
         carts.CartAddFact,
         carts.CartLake,
+        cart_changelog.CartLakeChangelog,
         order_lines.OrderLineFact,
         line_outcomes.OrderCancelFact,
         line_outcomes.PaymentSuccessFact,
@@ -113,14 +118,20 @@ def check_settings(
 
 
 def run_warehouse(
-    names: Sequence[str], inputs: Inputs, output: str, state: str, every: str | None = None, **options: object
+    names: Sequence[str],
+    inputs: Inputs,
+    output: str,
+    state: str,
+    every: str | None = None,
+    time_zone: str = DEFAULT_ZONE,
+    **options: object,
 ) -> Warehouse:
     """Check the settings, then `Warehouse.run` the named jobs from the progress saved in ``state``.
 
     Each of the ``options`` goes to those of the named jobs that take it.
     """
     check_settings(names, inputs, output, state, options)
-    house = Warehouse(inputs, output, state)
+    house = Warehouse(inputs, output, state, time_zone)
     house.run(*(JOBS[name](house, **_options_of(name, options)) for name in names), every=every)
     return house
 

@@ -8,7 +8,7 @@ from tillhouse.operators.merging import stack, summarize
 from tillhouse.operators.salting import salted_join
 from tillhouse.operators.time_joins import join_next
 from tillhouse.plans.dimensions.users import user_inserts
-from tillhouse.plans.facts.trade import TradeFacts
+from tillhouse.plans.facts.trade import SharedTradeFacts, TradeFacts
 from tillhouse.session import materialize
 from tillhouse.sources.app_log import parse_logins, parse_page_views, parse_records
 from tillhouse.sources.inputs import CHANGE_TOPIC, LOG_TOPIC, Inputs
@@ -38,7 +38,7 @@ def steps_reached(events: DataFrame, steps: int) -> DataFrame:
 
 def purchase_funnel(spark: SparkSession, data_dir: str, facts: TradeFacts | None = None) -> DataFrame:
     """How many users get from the home page to a product, the cart, an order and its payment each day."""
-    facts = facts or TradeFacts(Inputs(spark, data_dir))
+    facts = facts or SharedTradeFacts(Inputs(spark, data_dir))
     messages = mentioning(facts.inputs.topic(LOG_TOPIC), ["home", "good_detail"])
     views = parse_page_views(messages, common=["uid"], page=["page_id"]).selectExpr(
         "uid AS user_id", "ts AS ts_ms", "CASE page_id WHEN 'home' THEN 1 WHEN 'good_detail' THEN 2 END AS step"
@@ -52,7 +52,7 @@ def purchase_funnel(spark: SparkSession, data_dir: str, facts: TradeFacts | None
 
 def cart_to_order_conversion(spark: SparkSession, data_dir: str, facts: TradeFacts | None = None) -> DataFrame:
     """Each cart addition with the order that followed within a day; without one it was abandoned."""
-    facts = facts or TradeFacts(Inputs(spark, data_dir))
+    facts = facts or SharedTradeFacts(Inputs(spark, data_dir))
     columns = ["msg_id", "user_id", "sku_id", "ts_ms"]
     additions, lines = facts.cart_additions().select(columns), facts.order_lines().select(*columns, "id", "order_id")
     followed = join_next(additions, lines, ["user_id", "sku_id"], "line", DAY_MS, ties="id")

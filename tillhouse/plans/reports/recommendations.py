@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.functions.clock import day_of
 from tillhouse.operators.lookup import enrich
 from tillhouse.operators.merging import stack, summarize, top
+from tillhouse.operators.salting import salted_join
 from tillhouse.operators.timeline import along, numbered, previous
-from tillhouse.plans.facts.trade import TradeFacts
+from tillhouse.plans.facts.trade import SharedTradeFacts, TradeFacts
 from tillhouse.session import materialize
 from tillhouse.sinks.tables import Location, SnapshotTable
 from tillhouse.sources.inputs import Inputs
@@ -24,6 +25,7 @@ logger = logging.getLogger(__name__)
 RECOMMENDATIONS = SnapshotTable(
     "ads_sku_recommendations", "user_id string, rank_no int, sku_id string, score double"
 )
+HIT_METRICS = SnapshotTable("ads_sku_recommendation_metrics", "hit_ct bigint, held_out_ct bigint")
 
 # General popularity weighs as much as this many observed neighbours of a SKU.
 POPULARITY_WEIGHT = 200
@@ -56,10 +58,10 @@ def recommend(choices: DataFrame, count: int) -> DataFrame:
     users = summarize(
         choices, ["user_id"], "max_by(sku_id, struct(ts_ms, sku_id)) AS last_sku", "count(*) AS known_ct"
     )
-    places = users.selectExpr("user_id", "last_sku", f"explode(sequence(1, known_ct + {count})) AS rank_no")
+    places = materialize(users).selectExpr("*", f"explode(sequence(1, known_ct + {count})) AS rank_no")
     candidates = stack(
-        enrich(places, popular, ["rank_no"], "inner"),
-        enrich(places, related, ["last_sku", "rank_no"], "inner"),
+        salted_join(places, materialize(popular), ["rank_no"], "user_id"),
+        salted_join(places, materialize(related), ["last_sku", "rank_no"], "user_id"),
         choices.selectExpr("user_id", "sku_id", "true AS is_known"),
     )
     scored = summarize(candidates, ["user_id", "sku_id"], "max(weight) AS score", "max(is_known) AS is_known")
@@ -74,16 +76,18 @@ def sku_recommendations(
     count: int = 10,
     output: str | None = None,
 ) -> DataFrame:
-    """Learn from the cart additions and orders before a day, and write new SKUs for each user."""
-    facts = facts or TradeFacts(Inputs(spark, data_dir))
+    """Learn from the cart additions and orders before a day, and write new SKUs for each user.
+
+    How many of the later choices were recommended is stored in ``ads_sku_recommendation_metrics``.
+    """
+    facts = facts or SharedTradeFacts(Inputs(spark, data_dir))
     pair = ["user_id", "sku_id"]
     events = stack(*(fact.select(*pair, "ts_ms") for fact in (facts.cart_additions(), facts.order_lines())))
     choices = materialize(summarize(events.dropna(), pair, "min(ts_ms) AS ts_ms"))
     is_training = f"{day_of('ts_ms')} < DATE '{date.fromisoformat(held_out_from)}'"
-    table = RECOMMENDATIONS.at(Location.or_scratch(spark, output))
-    recommendations = table.replace(recommend(choices.where(is_training), count))
-    if logger.isEnabledFor(logging.INFO):
-        held_out = choices.where(f"NOT {is_training}")
-        hits = held_out.join(recommendations, pair, "left_semi")
-        logger.info("%d of %d held-out pairs were recommended", hits.count(), held_out.count())
+    location = Location.or_scratch(spark, output)
+    recommendations = RECOMMENDATIONS.at(location).replace(recommend(choices.where(is_training), count))
+    trial = choices.where(f"NOT {is_training}").join(recommendations, pair, "left")
+    metrics = trial.selectExpr("count(rank_no) AS hit_ct", "count(*) AS held_out_ct")
+    logger.info("%d of %d held-out pairs were recommended", *HIT_METRICS.at(location).replace(metrics).first())
     return recommendations

@@ -8,24 +8,27 @@ from tillhouse.functions.fields import total, whole_total
 from tillhouse.operators.lookup import enrich
 from tillhouse.operators.merging import stack, summarize, top
 from tillhouse.plans.dimensions.skus import flat_skus
-from tillhouse.plans.facts.trade import TradeFacts
+from tillhouse.plans.facts.trade import SharedTradeFacts, TradeFacts
 from tillhouse.plans.windows.orders import with_province_name
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.statuses import RATING_GOOD
 
-_CUR_DATE = f"{day_text(day_of('ts_ms'))} AS cur_date"
 _ORDERS = "count(DISTINCT order_id)"
 _BUYERS = "count(DISTINCT user_id) AS buyer_ct"
 _ORDER_AMOUNT = f"{total('split_total_amount')} AS order_amount"
 _CATEGORY_LEVELS = ("category1_id", "category2_id", "category3_id")
 
 
+def _cur_date() -> str:
+    return f"{day_text(day_of('ts_ms'))} AS cur_date"
+
+
 def daily_trade_summary(spark: SparkSession, data_dir: str, facts: TradeFacts | None = None) -> DataFrame:
     """Orders, cancellations, payments and refunds per day, each counted on the day that it happened."""
-    facts = facts or TradeFacts(Inputs(spark, data_dir))
+    facts = facts or SharedTradeFacts(Inputs(spark, data_dir))
 
     def per_day(fact: DataFrame, *figures: str) -> DataFrame:
-        return summarize(fact, [_CUR_DATE], *figures)
+        return summarize(fact, [_cur_date()], *figures)
 
     days = stack(
         per_day(facts.order_lines(), f"{_ORDERS} AS order_ct", _BUYERS, _ORDER_AMOUNT),
@@ -45,7 +48,7 @@ def category_sales_rollup(spark: SparkSession, data_dir: str, facts: TradeFacts
     """
     facts = facts or TradeFacts(Inputs(spark, data_dir))
     categories = flat_skus(facts.inputs, "category3_id", "category2_id").select("sku_id", *_CATEGORY_LEVELS)
-    lines = enrich(facts.order_lines().selectExpr("*", _CUR_DATE), categories, ["sku_id"])
+    lines = enrich(facts.order_lines().selectExpr("*", _cur_date()), categories, ["sku_id"])
     levels = [["cur_date", *_CATEGORY_LEVELS[:depth]] for depth in range(len(_CATEGORY_LEVELS) + 1)]
     figures = [
         f"{len(_CATEGORY_LEVELS)} - bit_count(grouping_id()) AS depth",
@@ -64,7 +67,7 @@ def top_skus_per_category(
     """The best-selling SKUs of each day and top-level category, by amount."""
     facts = facts or TradeFacts(Inputs(spark, data_dir))
     lines = facts.order_lines().where("sku_id IS NOT NULL")
-    sales = summarize(lines, [_CUR_DATE, "sku_id"], f"{whole_total('sku_num')} AS unit_ct", _ORDER_AMOUNT)
+    sales = summarize(lines, [_cur_date(), "sku_id"], f"{whole_total('sku_num')} AS unit_ct", _ORDER_AMOUNT)
     described = enrich(sales, flat_skus(facts.inputs, "category3_id", "category2_id"), ["sku_id"])
     return top(described, ["cur_date", "category1_id"], ["order_amount DESC", "sku_id"], count).select(
         "cur_date", "category1_id", "rank_no", "sku_id", "sku_name", "unit_ct", "order_amount"
@@ -91,7 +94,7 @@ def province_daily_ranking(spark: SparkSession, data_dir: str, facts: TradeFacts
 
 def trademark_scorecard(spark: SparkSession, data_dir: str, facts: TradeFacts | None = None) -> DataFrame:
     """Each trademark's sales, repeat buyers, refund requests and ratings."""
-    facts = facts or TradeFacts(Inputs(spark, data_dir))
+    facts = facts or SharedTradeFacts(Inputs(spark, data_dir))
     events = stack(
         facts.order_lines().select("sku_id", "user_id", "order_id", "split_total_amount"),
         facts.refund_requests().selectExpr("sku_id", "id AS request_id", "refund_amount"),

@@ -13,7 +13,8 @@ from tillhouse.sinks.tables import KeyedTable
 from tillhouse.sources.app_log import parse_keyword_views
 from tillhouse.sources.inputs import LOG_TOPIC
 from tillhouse.sources.word_files import lexicon_words
-from tillhouse.streaming.incremental import days_of
+from tillhouse.streaming.incremental import span_of
+from tillhouse.streaming.jobs import TableJob
 from tillhouse.streaming.window_reports import WindowJob, WindowReport, window_labels, window_report
 
 TREND_MS = HOUR_MS
@@ -46,6 +47,7 @@ class TrendingKeywords(KeywordWindow):
     """
 
     name = "trending_keywords"
+    publishes = "ranking"
     report = replace(_keyword_report("dws_trending_keyword_counts", seconds=600), format="parquet")
     ranking = KeyedTable(
         "dws_trending_keywords",
@@ -60,7 +62,7 @@ class TrendingKeywords(KeywordWindow):
         changed = self.report.batch(batch_id).selectExpr("*", "window_ms AS ts_ms")
         counts = self._in_each_window(changed)
         if batch_id > 0:
-            nearby = self.report.read(days_of(changed, TREND_MS))
+            nearby = self.report.read(span_of(changed, TREND_MS)[0])
             counts = sharing_key(self._in_each_window(nearby), counts, ["start_ms"])
         totals = summarize(counts, ["start_ms", "keyword"], "sum(keyword_count) AS keyword_count")
         leaders = top(totals, ["start_ms"], ["keyword_count DESC", "keyword"], TREND_WORDS)
@@ -71,8 +73,11 @@ class TrendingKeywords(KeywordWindow):
         starts = f"explode(sequence(window_ms - {TREND_MS - step}, window_ms, {step})) AS start_ms"
         return counts.selectExpr(starts, "keyword", "keyword_count")
 
-    def result(self) -> DataFrame:
-        return self.ranking.read().drop("revision")
+    def present(self, rows: DataFrame) -> DataFrame:
+        return rows.drop("revision")
+
+    def outgoing(self, rows: DataFrame) -> DataFrame:
+        return TableJob.outgoing(self, rows)
 
 
 def keyword_window(spark: SparkSession, data_dir: str) -> DataFrame:

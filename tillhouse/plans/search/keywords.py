@@ -8,18 +8,20 @@ from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.functions.fields import quote
+from tillhouse.functions.fields import matches, quote
 from tillhouse.functions.text import HAN
 from tillhouse.operators.merging import summarize
-from tillhouse.operators.word_matching import scan_for_words, word_pattern
+from tillhouse.operators.word_matching import LEFTMOST_LONGEST, scan_for_words, word_lengths, word_pattern
+from tillhouse.session import store
 from tillhouse.sources.app_log import parse_keyword_views
 from tillhouse.sources.inputs import LOG_TOPIC, Inputs
 from tillhouse.sources.word_files import lexicon_words
 
+_ASCII_WORDS = f"regexp_extract_all(translate(phrase, '{ascii_uppercase}', '{ascii_lowercase}'), '[a-z0-9]+', 0)"
+
 
 def _keywords(chinese_words: str) -> str:
-    ascii_words = f"regexp_extract_all(translate(phrase, '{ascii_uppercase}', '{ascii_lowercase}'), '[a-z0-9]+', 0)"
-    return f"explode(array_distinct({ascii_words} || {chinese_words})) AS keyword"
+    return f"explode(array_distinct({_ASCII_WORDS} || {chinese_words})) AS keyword"
 
 
 def with_keywords(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -28,21 +30,31 @@ def with_keywords(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
     return cut.selectExpr(*rows.columns, _keywords("chinese_words"))
 
 
-def register_keyword_splitter(lexicon: DataFrame, name: str = "split_keywords") -> bool:
+def register_keyword_splitter(lexicon: DataFrame, name: str = "split_keywords") -> None:
     """Offer the splitter to SQL: ``SELECT keyword FROM searches, LATERAL split_keywords(phrase)``.
 
-    The function holds the lexicon, so one that is too large to match in place is not registered and
-    the answer is False; `with_keywords` takes a lexicon of any size.
+    A small lexicon is compiled into the function. A larger one becomes the view ``<name>_lexicon``,
+    which the function joins with the substrings of the phrases.
     """
-    pattern = word_pattern(lexicon)
-    if pattern is None:
-        return False
-    chinese_words = f"regexp_extract_all(phrase, {quote(f'{pattern}|[{HAN}]')}, 0)"
+    if pattern := word_pattern(lexicon):
+        body = "SELECT " + _keywords(f"regexp_extract_all(phrase, {quote(f'{pattern}|[{HAN}]')}, 0)")
+    else:
+        stored = store(lexicon.select("word"))
+        stored.createOrReplaceTempView(f"{name}_lexicon")
+        widths = ", ".join(map(str, {1, *word_lengths(stored)}))
+        substrings = f"""flatten(transform(sequence(0, length(phrase)), start ->
+            transform(array({widths}), width -> struct(start AS start, substr(phrase, start + 1, width) AS word))))"""
+        body = f"""SELECT keyword FROM explode(array_distinct({_ASCII_WORDS})) AS ascii(keyword)
+            UNION ALL
+            SELECT explode(array_distinct(taken)) FROM (
+                SELECT {LEFTMOST_LONGEST} AS taken FROM (
+                    SELECT start, max(found.word) AS word
+                    FROM inline({substrings}) AS found LEFT JOIN {name}_lexicon AS known ON found.word = known.word
+                    WHERE known.word IS NOT NULL OR {matches("found.word", f"[{HAN}]")}
+                    GROUP BY start))"""
     lexicon.sparkSession.sql(
-        f"""CREATE OR REPLACE TEMPORARY FUNCTION {name}(phrase string) RETURNS TABLE (keyword string)
-        RETURN SELECT {_keywords(chinese_words)}"""
+        f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(phrase string) RETURNS TABLE (keyword string) RETURN {body}"
     )
-    return True
 
 
 def phrase_counts(inputs: Inputs) -> DataFrame:

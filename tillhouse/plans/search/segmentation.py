@@ -19,44 +19,54 @@ from tillhouse.functions.fields import quote
 from tillhouse.functions.text import HAN
 from tillhouse.operators.lookup import enrich
 from tillhouse.operators.merging import summarize
+from tillhouse.operators.sizes import short_list
 from tillhouse.operators.word_matching import word_occurrences
 from tillhouse.plans.search.keywords import phrase_counts
-from tillhouse.session import materialize
+from tillhouse.session import SettingsError, materialize
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.word_files import lexicon_words
 
 # Chinese numerals, and the units and measure words that follow a number in a shop's searches.
-NUMERALS = "零一二两三四五六七八九十百千万半"
-CHINESE_UNITS = "公斤 千克 毫升 厘米 毫米 英寸 斤 克 升 米 寸 元 个 件 双 只 条 台 套 盒 包 袋 瓶 箱 码 岁 代".split()
-LATIN_UNITS = "tb gb mb kg g ml l cm mm m inch w v mah hz".split()
-
-_NUMBER = r"[0-9]+(?:\.[0-9]+)?"
-_QUANTITY = re.compile(f"(?:{_NUMBER}|[{NUMERALS}]+)(?:{'|'.join(CHINESE_UNITS)})")
-_CHUNK = "|".join(
-    [
-        f"(?:{_NUMBER})?[{HAN}]+",
-        f"{_NUMBER}(?: ?(?:{'|'.join(LATIN_UNITS)}))?(?![a-z0-9])",
-        "[a-z0-9]+",
-    ]
-)
+NUMERALS = "零一二两三四五六七八九十百千万亿半"
+DEFAULT_UNITS = """
+    吨 公斤 千克 斤 克 毫克 升 毫升 公里 米 厘米 毫米 英寸 寸 平方 平方米 瓦 千瓦 伏 匹 毫安 毫安时 核 元 块 折
+    个 件 双 只 条 台 套 盒 包 袋 瓶 罐 箱 片 粒 支 张 本 卷 桶 层 门 人 码 岁 代 年 个月 天 小时 分钟
+    tb gb mb kg g mg ml l km cm mm m inch kw w v mah hz
+""".split()
+# The units become one regular expression, so their number is checked.
+MAX_UNITS = 5_000
+
+_NUMBER = r"[0-9]++(?:\.[0-9]++)?+"
+# A whole, decimal, Chinese or mixed numeral, such as 12, 1.5, 一点五 or 4万5千.
+_NUMERAL = f"(?:{_NUMBER}|[{NUMERALS}](?:点(?=[{NUMERALS}]))?){{1,24}}"
+_ASCII_PIECE = re.compile(f"{_NUMBER}|[a-z]+")
 
 _ASCII = "".join(map(chr, range(0x21, 0x7F)))
 _FULL_WIDTH = "".join(chr(ord(character) + 0xFEE0) for character in _ASCII)
 
 
-def best_cut(run: str, words: Iterable[tuple[int, str, int]]) -> list[str]:
-    """Cut a Chinese run, which may open with a number, given its words as (start, word, searches)."""
+def _any_unit(units: Iterable[str]) -> str:
+    """A pattern for the units, longest first. One in Latin letters must end its word."""
+    ordered = sorted(units, key=lambda unit: (-len(unit), unit))
+    return f"(?:{'|'.join(unit + '(?![a-z0-9])' * unit[-1].isascii() for unit in ordered) or '(?!)'})"
+
+
+def best_cut(run: str, words: Iterable[tuple[int, str, int]], quantity: re.Pattern | None = None) -> list[str]:
+    """Cut a run of Chinese and quantities, given its words as (start, word, searches)."""
     pieces = defaultdict(list)
     for start, word, searches in sorted(words):
         pieces[start].append((word, 0, math.log1p(searches)))
-    for quantity in _QUANTITY.finditer(run):
-        pieces[quantity.start()].append((quantity[0], 0, 0.0))
-    number = re.match(_NUMBER, run)
+    for start in range(len(run) if quantity else 0):
+        # A shorter unit competes too, since the rest of a longer one may open the next word.
+        end = len(run)
+        while found := quantity.match(run, start, end):
+            pieces[start].append((found[0], 0, 0.0))
+            end = start if found[0][-1].isascii() else found.end() - 1
 
     # best[i] is the cost of the best cut of run[i:], and that cut's first piece.
     best = {len(run): ((0, 0, 0.0), "")}
     for start in reversed(range(len(run))):
-        fallback = (number[0], 0, 0.0) if number and start == 0 else (run[start], 1, 0.0)
+        fallback = (plain[0], 0, 0.0) if (plain := _ASCII_PIECE.match(run, start)) else (run[start], 1, 0.0)
         options = []
         for piece, loose, weight in (*pieces[start], fallback):
             loose_after, count_after, rarity_after = best[start + len(piece)][0]
@@ -70,26 +80,32 @@ def best_cut(run: str, words: Iterable[tuple[int, str, int]]) -> list[str]:
     return cut
 
 
-def _best_cuts(runs: pd.Series, found: pd.Series) -> pd.Series:
-    words = ([] if hits is None else [tuple(hit.values()) for hit in hits] for hits in found)
-    return pd.Series([best_cut(run, hits) for run, hits in zip(runs, words)], dtype=object)
+def segment_phrases(phrases: DataFrame, lexicon: DataFrame, units: Iterable[str] = DEFAULT_UNITS) -> DataFrame:
+    """The words of each distinct ``phrase`` in order. Its ``search_ct`` tells how common its words are.
+
+    ``units``, in Chinese characters or ASCII letters of either case, join the numeral before them, spaced or not.
+    """
+    unit = _any_unit({unit.lower() for unit in units if re.fullmatch(f"[{HAN}A-Za-z]+", unit)})
+    quantity = re.compile(_NUMERAL + unit)
 
+    @F.pandas_udf("array<string>")
+    def best_cuts(runs: pd.Series, found: pd.Series) -> pd.Series:
+        words = ([] if hits is None else [tuple(hit.values()) for hit in hits] for hits in found)
+        return pd.Series([best_cut(run, hits, quantity) for run, hits in zip(runs, words)], dtype=object)
 
-def segment_phrases(phrases: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """The words of each distinct ``phrase`` in order. Its ``search_ct`` tells how common its words are."""
     plain = f"lower(translate(phrase, {quote(_FULL_WIDTH + chr(0x3000))}, {quote(_ASCII + ' ')}))"
-    chunks = materialize(
-        phrases.selectExpr("*", f"posexplode(regexp_extract_all({plain}, {quote(_CHUNK)}, 0)) AS (place, text)")
-    ).selectExpr("*", "unhex(sha2(text, 256)) AS run_id")
+    chunk = quote(f"(?:{_NUMERAL} *+{unit}|[{HAN}])++|{_NUMBER}(?![a-z])|[a-z0-9]++")
+    spaced = phrases.selectExpr("*", f"posexplode(regexp_extract_all({plain}, {chunk}, 0)) AS (place, text)")
+    chunks = materialize(spaced.withColumn("text", F.expr("replace(text, ' ')")))
+    chunks = chunks.selectExpr("*", "unhex(sha2(text, 256)) AS run_id")
     runs = summarize(chunks.where(f"text RLIKE '[{HAN}]'"), ["run_id", "text"], "sum(search_ct) AS search_ct")
 
     found = materialize(word_occurrences(runs, lexicon))
     weighted = enrich(found, summarize(found, ["word"], "sum(search_ct) AS searches"), ["word"])
     per_run = summarize(weighted, ["run_id"], "collect_list(struct(start, word, searches)) AS found")
-    cut = F.pandas_udf(_best_cuts, "array<string>")("text", "found")
-    cuts = runs.join(per_run, "run_id", "left").select("run_id", cut.alias("words"))
+    cuts = runs.join(per_run, "run_id", "left").select("run_id", best_cuts("text", "found").alias("words"))
 
-    words = "coalesce(words, array(replace(text, ' ', ''))) AS words"
+    words = "coalesce(words, array(text)) AS words"
     in_order = f"flatten(sort_array(collect_list(struct(place, {words}))).words) AS words"
     segmented = summarize(enrich(chunks, cuts, ["run_id"]), ["phrase", "search_ct"], in_order)
     return segmented.selectExpr("*", "posexplode(words) AS (place, keyword)").selectExpr(
@@ -97,7 +113,19 @@ def segment_phrases(phrases: DataFrame, lexicon: DataFrame) -> DataFrame:
     )
 
 
-def search_ambiguity_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every search phrase with its words in reading order, overlapping lexicon words resolved."""
+def search_ambiguity_segmentation(
+    spark: SparkSession, data_dir: str, units: Iterable[str] = DEFAULT_UNITS
+) -> DataFrame:
+    """Every search phrase of the app with its words in reading order, overlapping lexicon words resolved."""
+    inputs = Inputs(spark, data_dir)
+    return segment_phrases(phrase_counts(inputs), lexicon_words(inputs.table("word_files")), units)
+
+
+def search_box_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every phrase of the web shop's search box with its words in reading order, by the shop's own units."""
     inputs = Inputs(spark, data_dir)
-    return segment_phrases(phrase_counts(inputs), lexicon_words(inputs.table("word_files")))
+    units = short_list(inputs.table("unit_words").dropna(), MAX_UNITS)
+    if units is None:
+        raise SettingsError(f"unit_words may hold at most {MAX_UNITS} units")
+    phrases = summarize(inputs.table("search_box"), ["phrase"], "count(*) AS search_ct")
+    return segment_phrases(phrases, lexicon_words(inputs.table("word_files")), units)

@@ -34,6 +34,12 @@ class ClosingPageCounts(FileSinkJob):
         """
         self.end_marks.write(self.house.spark.sql(f"SELECT {_AFTER_ALL_RECORDS_MS}L AS ts"), 0)
 
+    def run_to_end(self) -> None:
+        """Catch up with an input that will not grow any more, and only then close the last windows."""
+        self.house.run(self)
+        self.end_input()
+        self.house.run(self)
+
     def rows(self) -> DataFrame:
         views = parse_page_views(self.inputs.stream(LOG_TOPIC), page=["page_id"])
         events = stack(views.select("ts", "page_id"), self.end_marks.stream())
@@ -50,7 +56,5 @@ class ClosingPageCounts(FileSinkJob):
 def page_count_closing_windows(spark: SparkSession, data_dir: str, delay_seconds: int = 5) -> DataFrame:
     """Page views per ten seconds and page, each window published once and never revised."""
     job = ClosingPageCounts(Warehouse.scratch(spark, data_dir), delay_seconds)
-    # Without a rate limit the first micro-batch takes the whole topic, and so is also the last.
-    job.end_input()
-    job.house.run(job)
+    job.run_to_end()
     return job.result()

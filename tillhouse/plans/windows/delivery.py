@@ -42,8 +42,8 @@ class ArrivalTimeWindow(WindowJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.report.add(batch, batch_id, "arrival_ms")
 
-    def result(self) -> DataFrame:
-        return super().result().selectExpr("topic", "* EXCEPT (topic)")
+    def present(self, rows: DataFrame) -> DataFrame:
+        return super().present(rows).selectExpr("topic", "* EXCEPT (topic)")
 
 
 def arrival_time_window(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.fields import whole_number
 from tillhouse.operators.merging import combine, earliest, stack
 from tillhouse.plans.facts.log_split import LogSplit
-from tillhouse.plans.facts.new_visitors import CLAIMS_NEW, FlagRepair, first_records_table
+from tillhouse.plans.facts.new_visitors import CLAIMS_NEW, FlagRepair, first_records_memory
 from tillhouse.session import materialize
 from tillhouse.sinks.tables import KeyedTable, Table
 from tillhouse.sources.app_log import OPENS_VISIT, RECORD_ORDER, parse_page_views, parse_records
@@ -71,7 +71,7 @@ class PageViewWindow(PageViewCounting):
     """Count page views straight from the log topic, repairing the new-visitor flag on the way."""
 
     name = "page_view_window_from_topic"
-    first_records = first_records_table("dws_page_view_first_records")
+    first_records = first_records_memory("dws_page_view_first_records")
     claims = Table(
         "dws_page_view_claims",
         f"{_VIEW_SCHEMA}, sent_is_new string, opens_visit boolean, dwell_ms bigint, day date",
@@ -85,10 +85,11 @@ class PageViewWindow(PageViewCounting):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         records = materialize(batch)
         views = records.where("NOT is_launch")
-        self.claims.write(views.where(CLAIMS_NEW), batch_id)
-        repair = FlagRepair(self.first_records, records, batch_id)
-        flagged = stack(repair.repaired(views), repair.corrections(self.claims))
-        self.count(flagged.selectExpr("*", f"{batch_id}L AS flag_revision"), batch_id)
+        with self.first_records.updating(records, batch_id) as first_records:
+            self.claims.write(views.where(CLAIMS_NEW), batch_id)
+            repair = FlagRepair(*first_records, batch_id)
+            flagged = stack(repair.repaired(views), repair.corrections(self.claims))
+            self.count(flagged.selectExpr("*", f"{batch_id}L AS flag_revision"), batch_id)
 
 
 class LayeredPageViewWindow(PageViewCounting):

@@ -15,6 +15,7 @@ from tillhouse.sinks.tables import KeyedTable
 from tillhouse.sources.app_log import parse_logins
 from tillhouse.sources.inputs import CHANGE_TOPIC, LOG_TOPIC
 from tillhouse.streaming.incremental import signed, upsert_and_compare
+from tillhouse.streaming.memory import Memory
 from tillhouse.streaming.window_reports import WindowJob, window_report
 
 RETURN_AFTER_DAYS = 8
@@ -24,10 +25,11 @@ class UserLoginWindow(WindowJob):
     """Count each user's first login of the day, and those that end an absence of eight days or more."""
 
     name = "user_login_window"
-    login_days = KeyedTable(
+    login_days = Memory(
         "dws_user_login_days",
         "uid string, day date, ts bigint",
         key=("uid", "day"),
+        scope=("uid",),
         merge=partial(combine, using={"ts": "min"}),
     )
     report = window_report(
@@ -39,10 +41,10 @@ class UserLoginWindow(WindowJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # A late login can also shorten the absence before a later one, so all days of a user are compared.
-        days = signed(*upsert_and_compare(self.login_days, batch, batch_id, scope=["uid"]))
         absence = "datediff(day, lag(day) OVER (PARTITION BY uid, sign ORDER BY day))"
-        counts = days.selectExpr("ts", f"if({absence} >= {RETURN_AFTER_DAYS}, sign, 0) AS back_ct", "sign AS uu_ct")
-        self.report.add(counts, batch_id, "ts")
+        counts = f"if({absence} >= {RETURN_AFTER_DAYS}, sign, 0) AS back_ct", "sign AS uu_ct"
+        with self.login_days.updating(batch, batch_id) as days:
+            self.report.add(signed(*days).selectExpr("ts", *counts), batch_id, "ts")
 
 
 class CartUserWindow(WindowJob):
@@ -76,10 +78,11 @@ class UserRegisterWindow(WindowJob):
     """Count new user accounts, each once at its first insert."""
 
     name = "user_register_window"
-    registrations = KeyedTable(
+    registrations = Memory(
         "dws_user_registrations",
         "user_id string, ts_ms bigint",
         key=("user_id",),
+        scope=("user_id",),
         merge=partial(combine, using={"ts_ms": "min"}),
     )
     report = window_report(
@@ -90,8 +93,8 @@ class UserRegisterWindow(WindowJob):
         return user_inserts(self.inputs.stream(CHANGE_TOPIC))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        firsts = signed(*upsert_and_compare(self.registrations, batch, batch_id))
-        self.report.add(firsts.selectExpr("ts_ms", "sign AS register_ct"), batch_id, "ts_ms")
+        with self.registrations.updating(batch, batch_id) as firsts:
+            self.report.add(signed(*firsts).selectExpr("ts_ms", "sign AS register_ct"), batch_id, "ts_ms")
 
 
 def user_login_window(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import hashlib
 
+from pyspark.sql.types import StructType
+
 from tillhouse.functions.fields import quote
 from tillhouse.sinks.tables import Location
 
@@ -13,9 +15,9 @@ def _identifier(name: str) -> str:
 class Database:
     """A catalog database for one warehouse location, by default named after that location."""
 
-    def __init__(self, location: Location, name: str | None = None) -> None:
+    def __init__(self, location: Location, name: str | None = None, prefix: str = "tillhouse") -> None:
         self.spark = location.spark
-        self.name = name or f"tillhouse_{hashlib.sha256(location.root.encode()).hexdigest()[:12]}"
+        self.name = name or f"{prefix}_{hashlib.sha256(location.root.encode()).hexdigest()[:12]}"
         folder = quote(f"{location.root}/_catalog")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(self.name)} LOCATION {folder}")
 
@@ -34,6 +36,15 @@ class Database:
             f"USING parquet LOCATION {quote(folder)}"
         )
 
+    def point_table(self, table: str, schema: str, folder: str) -> None:
+        """Let a table show ``folder``: in one step if it exists with these columns, or else by making it anew."""
+        name = self.qualified(table)
+        if self.spark.catalog.tableExists(name) and self.spark.table(name).schema == StructType.fromDDL(schema):
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {quote(folder)}")
+        else:
+            self.drop_table(table)
+            self.create_table(table, schema, folder)
+
     def drop_table(self, table: str) -> None:
         """Remove the table's definition, if there is one."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")

@@ -6,7 +6,7 @@ Files are never changed or deleted; an upsert adds rows that supersede older one
 """
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 from typing import Self
@@ -14,13 +14,20 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillhouse.folders import Folders
+from tillhouse.folders import EVERY_FILE, Folders
 from tillhouse.functions.keys import safe_name
+from tillhouse.operators.lookup import sharing_key, split_by_key
 from tillhouse.operators.merging import stack
+from tillhouse.operators.sizes import fits_broadcast, source_bytes
 from tillhouse.session import scratch_folder
 
-# Each full run of this many batches is rewritten as one folder, which keeps reads short.
-COMPACTION_SPANS = (16, 256, 4_096, 65_536)
+# The number of buckets of a keyed table that has no partition of its own. Choose it before the first start.
+BUCKETS_SETTING = "spark.tillhouse.keyBuckets"
+DEFAULT_BUCKETS = 8
+
+# Compaction waits for this many batches and this share of what it would rewrite, which keeps its total cost linear.
+COMPACTION_BATCHES = 16
+COMPACTION_SHARE = 0.25
 
 Merge = Callable[[DataFrame, Sequence[str]], DataFrame]
 
@@ -44,7 +51,7 @@ class Table:
     """An append-only table or topic. Declare it once, then place it with `at`.
 
     ``partition_by`` names a column, usually the day, that splits each batch into folders for readers
-    to skip. ``split_by`` names a column whose every value gets a table of its own, ``name=<value>``,
+    to skip. ``split_by`` names a column whose every value gets a table of its own, ``table_name=<value>``,
     all of them written in one pass.
     """
 
@@ -67,18 +74,21 @@ class Table:
     def columns(self) -> list[str]:
         return list(self._types)
 
+    def typed(self, rows: DataFrame) -> DataFrame:
+        """The table's columns of ``rows``, in their declared types."""
+        return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self._types.items()))
+
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store the table's columns of ``rows`` as one batch, unless that batch is already there."""
-        folders, folder = self.location.folders, self._folder(batch_id)
+        folders, folder = self.location.folders, f"{self._ledger}/batch={batch_id}"
         if not folders.exists(folder):
-            if batch_id != self.batch_count():
+            if batch_id and not folders.exists(f"{self._ledger}/batch={batch_id - 1}"):
                 raise ValueError(f"{self.path} lacks the batches before {batch_id}; check the locations")
-            folders.publish(self._draft(rows), folder)
+            folders.publish(self._draft(self._placed(self.typed(rows)), self.split_by and "table_name"), folder)
         if self.split_by:
             # From here on the batch is decided; a replay only finishes handing it out.
-            for part in folders.matching(f"{folder}/name=*"):
+            for part in folders.matching(f"{folder}/table_name=*"):
                 folders.publish(part, f"{self.path}/{part.rsplit('/', 1)[1]}/batch={batch_id}")
-        self._compact(batch_id + 1)
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """`write` the batch and return it as stored, which is cheap to read again."""
@@ -87,93 +97,59 @@ class Table:
 
     def batch(self, batch_id: int) -> DataFrame:
         """The rows that one batch brought."""
-        return self._load([(batch_id, 1)])
+        return self._batches(range(batch_id, batch_id + 1))
 
     def batch_count(self) -> int:
         """How many batches have been written."""
-        return sum(span for _, span in self._runs())
+        return self.location.folders.count(f"{self._ledger}/batch=*")
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
-        """The table's rows. If ``partitions`` are named, the folders of others are not even listed."""
+        """The table's rows. If ``partitions`` are named, the files of others are not even listed."""
         return self.history(partitions=partitions)
 
     def history(self, before: int | None = None, partitions: Sequence[str] | None = None) -> DataFrame:
-        """Every row written, or written ``before`` a batch, whether or not a later one supersedes it."""
-        return self._load(list(self._runs(end=before)), partitions)
+        """The rows written, or written ``before`` a batch, whether or not a later one supersedes them."""
+        return self._batches(range(self.batch_count() if before is None else before), partitions)
 
     def stream(self, *names: str) -> DataFrame:
         """Every written row as a stream; of a split table, only the tables ``names`` if given."""
-        levels = {"name": "string"} if self.split_by else {}
+        levels = {"table_name": "string"} if self.split_by else {}
         levels["batch"] = "bigint"
         if self.partition_by:
-            levels[self.partition_by] = self._types[self.partition_by]
+            levels[self.partition_by] = self._types.get(self.partition_by, "int")
         # A file stream expects the columns that folder names supply last, in folder order.
         columns = {name: kind for name, kind in self._types.items() if name not in levels} | levels
         schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
         self.location.folders.create(self.path)
-        path = f"{self.path}/name={{{','.join(names)}}}" if names else self.path
-        rows = self.location.spark.readStream.load(path, self.format, schema, basePath=self.path)
-        return rows.selectExpr(*self._types)
-
-    def merged(self, rows: DataFrame) -> DataFrame:
-        """``rows`` of this table without those that others supersede."""
-        return rows
+        path = f"{self.path}/table_name={{{','.join(names)}}}" if names else self.path
+        rows = self.location.spark.readStream.load(path, self.format, schema, basePath=self.path, **EVERY_FILE)
+        return rows.select(*self._types)
 
     @cached_property
     def _types(self) -> dict[str, str]:
         return {column.name: column.dataType.simpleString() for column in StructType.fromDDL(self.schema)}
 
-    def _folder(self, first: int, span: int = 1) -> str:
-        if span > 1:
-            return f"{self.path}/_compacted/batch={first}-{first + span - 1}"
-        return f"{self.path}/_decided/batch={first}" if self.split_by else f"{self.path}/batch={first}"
-
-    def _runs(self, first: int = 0, end: int | None = None) -> Iterator[tuple[int, int]]:
-        """The fewest folders, as (first batch, span), that hold the batches from ``first`` to ``end``."""
-        while True:
-            for span in (*reversed(COMPACTION_SPANS), 1):
-                fits = first % span == 0 and (end is None or first + span <= end)
-                if fits and self.location.folders.exists(self._folder(first, span)):
-                    break
-            else:
-                return
-            yield first, span
-            first += span
-
-    def _draft(self, rows: DataFrame) -> str:
-        columns = [f"CAST({name} AS {kind}) AS {name}" for name, kind in self._types.items()]
-        levels = [self.partition_by] if self.partition_by else []
-        if self.split_by:
-            columns.append(f"{safe_name(self.split_by)} AS name")
-            levels.insert(0, "name")
+    @property
+    def _ledger(self) -> str:
+        return f"{self.path}/_decided" if self.split_by else self.path
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", f"{safe_name(self.split_by)} AS table_name") if self.split_by else rows
+
+    def _draft(self, placed: DataFrame, outer_level: str | None = None) -> str:
         draft = f"{self.path}/_drafts/{uuid.uuid4().hex}"
-        rows.selectExpr(*columns).write.save(draft, self.format, partitionBy=levels)
+        placed.write.save(draft, self.format, partitionBy=list(filter(None, [outer_level, self.partition_by])))
         return draft
 
     def _scan(self, folders: list[str], base: str) -> DataFrame:
         options = {"basePath": base} if folders else {}
-        rows = self.location.spark.read.load(folders, self.format, self.schema, **options)
-        return rows.selectExpr(*self.columns)
+        return self.location.spark.read.load(folders, self.format, self.schema, **options).select(*self.columns)
 
-    def _load(self, runs: list[tuple[int, int]], partitions: Sequence[str] | None = None) -> DataFrame:
-        each_table = "/name=*" if self.split_by else ""
+    def _batches(self, numbers: range, partitions: Sequence[str] | None = None) -> DataFrame:
+        tables = f"{self.path}/table_name=*" if self.split_by else self.path
         wanted = "" if partitions is None else f"/{self.partition_by}={{{','.join(partitions)}}}"
-        compacted, single = [], []
-        for first, span in runs:
-            if span > 1:
-                compacted += self.location.folders.matching(f"{self._folder(first, span)}{each_table}{wanted}")
-            else:
-                single += self.location.folders.matching(f"{self.path}{each_table}/batch={first}{wanted}")
-        older = self._scan(compacted, f"{self.path}/_compacted") if compacted else None
-        return stack(older, self._scan(single, self.path))
-
-    def _compact(self, end: int) -> None:
-        for span in COMPACTION_SPANS:
-            folder = self._folder(end - span, span)
-            if end % span == 0 and not self.location.folders.exists(folder):
-                rows = self.merged(self._load(list(self._runs(end - span, end))))
-                layout = [name for name in (self.split_by, self.partition_by) if name]
-                self.location.folders.publish(self._draft(rows.hint("rebalance", *layout)), folder)
+        listed = self.location.folders.matching(f"{tables}/batch={{{','.join(map(str, numbers))}}}{wanted}")
+        return self._scan(listed, self.path)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -183,39 +159,94 @@ class KeyedTable(Table):
     ``merge`` reduces the rows of a key to one and must be associative. Deleted rows stay stored, so
     that a late, older change cannot revive them; ``visible`` is the condition that hides them. A
     declared ``revision`` column is filled with the batch id, so a rewritten row can win by it.
+    Unless ``partition_by`` names a column, the partitions are buckets 0, 1, ... by a hash of the key.
     """
 
     key: Sequence[str]
     merge: Merge
-    visible: str | None = None
+    visible: str = "true"
+    partition_by: str = "bucket"
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store ``rows`` that are already unique by key."""
-        if "revision" in self._types:
-            rows = rows.selectExpr(*self._own_columns(batch_id))
-        super().write(rows, batch_id)
+        super().write(rows.selectExpr(*self._own_columns(batch_id)), batch_id)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Merge ``rows`` into the table."""
         super().write(self.merged(rows.selectExpr(*self._own_columns(batch_id))), batch_id)
 
-    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
-        runs = list(self._runs())
-        rows = self._load(runs, partitions)
-        if len(runs) > 1:
-            rows = self.merged(rows).selectExpr(*self.columns)
-        return rows.where(self.visible) if self.visible else rows
-
     def merged(self, rows: DataFrame) -> DataFrame:
+        """``rows`` of this table without those that others supersede."""
         return self.merge(rows, self.key)
 
+    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
+        return self._current(self.batch_count(), partitions).where(self.visible)
+
+    def history(self, before: int | None = None, partitions: Sequence[str] | None = None) -> DataFrame:
+        return stack(*self._settled_and_recent(self.batch_count() if before is None else before, partitions))
+
+    def compact(self) -> None:
+        """Merge the recent batches into the partitions that they touch, once that is worth it.
+
+        This may run while the table is written and read. The last batch is left out, as it may be replayed.
+        """
+        end = self.batch_count() - 1
+        compacted, _ = self._compacted(end)
+        if end - compacted < COMPACTION_BATCHES:
+            return
+        settled, recent = self._settled_and_recent(end)
+        # Also taken are the whole first batch, and later the partitions that a row may have left.
+        if compacted:
+            stays_put = self.partition_by in self.key or self.partition_by not in self._types
+            settled = None if stays_put else sharing_key(settled, recent, self.key)
+        partitions = self._placed(stack(recent, settled)).select(self.partition_by).distinct()
+        touched = [str(row[0]) for row in partitions.collect()]
+        if source_bytes(recent) >= COMPACTION_SHARE * source_bytes(self._settled_and_recent(end, touched)[0]):
+            draft = self._draft(self._placed(self._current(end, touched)).hint("rebalance", self.partition_by))
+            for partition in touched:
+                self.location.folders.create(f"{draft}/{self.partition_by}={partition}")
+            self.location.folders.publish(draft, f"{self.path}/_compacted/before={end}")
+
+    def _current(self, before: int, partitions: Sequence[str] | None) -> DataFrame:
+        """One row per key. If the recent rows are few, the settled ones that they leave alone are not shuffled."""
+        settled, recent = self._settled_and_recent(before, partitions)
+        if recent is None:
+            return settled
+        revised, untouched = (settled, None) if fits_broadcast(settled) else split_by_key(settled, recent, self.key)
+        return stack(untouched, self.merged(stack(revised, recent))).select(*self.columns)
+
+    def _settled_and_recent(
+        self, before: int, partitions: Sequence[str] | None = None
+    ) -> tuple[DataFrame, DataFrame | None]:
+        """The rows that are unique by key, from compaction or else the first batch, and those written since."""
+        end, folders = self._compacted(before)
+        if end:
+            wanted = [folder for partition, folder in folders.items() if partitions is None or partition in partitions]
+            settled = self._scan(wanted, f"{self.path}/_compacted")
+        else:
+            end, settled = 1, self._batches(range(min(before, 1)), partitions)
+        return settled, self._batches(range(end, before), partitions) if end < before else None
+
+    def _compacted(self, before: int) -> tuple[int, dict[str, str]]:
+        """How many of the batches ``before`` are compacted, and the newest folder of each partition."""
+        listed = self.location.folders.matching(f"{self.path}/_compacted/before=*/{self.partition_by}=*")
+        found = sorted((int(path.split("/")[-2].split("=")[1]), path.rsplit("=", 1)[1], path) for path in listed)
+        usable = [entry for entry in found if entry[0] <= before]
+        return usable[-1][0] if usable else 0, {partition: path for _, partition, path in usable}
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        if self.partition_by not in self._types:
+            buckets = int(self.location.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+            rows = rows.selectExpr("*", f"pmod(hash({', '.join(self.key)}), {buckets}) AS bucket")
+        return super()._placed(rows)
+
     def _own_columns(self, batch_id: int) -> list[str]:
         return [f"{batch_id}L AS revision" if name == "revision" else name for name in self._types]
 
 
 @dataclass(frozen=True)
 class SnapshotTable(Table):
-    """A table that batch jobs replace. Readers see the old rows or the new ones, never a mix.
+    """A table that is replaced as a whole. Readers see the old rows or the new ones, never a mix.
 
     If it is split, a write replaces only the tables for which it has rows.
     """
@@ -224,33 +255,16 @@ class SnapshotTable(Table):
         """Publish ``rows`` as the new content and return them as stored."""
         return self.append(rows, self.batch_count())
 
-    def current_folder(self) -> str:
-        """The folder with the present content of a table that is not split."""
-        return self._folder(self.batch_count() - 1)
+    def current_folders(self) -> dict[str, str]:
+        """The folder with the present content of the table, or of each that it is split into, by name."""
+        listed = self.location.folders.matching(f"{self.path}/{'table_name=*/' if self.split_by else ''}batch=*")
+        oldest_first = sorted(listed, key=lambda folder: int(folder.rsplit("=", 1)[1]))
+        return {folder.split("/")[-2].removeprefix("table_name="): folder for folder in oldest_first}
 
     def clear(self, name: str) -> None:
         """Empty the split table ``name``, unless the last write filled it."""
-        self.location.folders.create(f"{self.path}/name={name}/batch={self.batch_count() - 1}")
-
-    def names(self) -> list[str]:
-        """The tables that a split table consists of."""
-        return [folder.rsplit("=", 1)[1] for folder in self.location.folders.matching(f"{self.path}/name=*")]
-
-    def batch_count(self) -> int:
-        return max(self._newest("_decided/" if self.split_by else "").values(), default=-1) + 1
+        self.location.folders.create(f"{self.path}/table_name={name}/batch={self.batch_count() - 1}")
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
-        newest = self._newest("name=*/" if self.split_by else "")
-        rows = self._scan([f"{parent}/batch={number}" for parent, number in newest.items()], self.path)
+        rows = self._scan(list(self.current_folders().values()), self.path)
         return rows if partitions is None else rows.where(rows[self.partition_by].isin(*partitions))
-
-    def _newest(self, parents: str) -> dict[str, int]:
-        """The highest batch number in each of the folders that match ``parents``."""
-        newest = {}
-        for folder in self.location.folders.matching(f"{self.path}/{parents}batch=*"):
-            parent, number = folder.rsplit("/batch=", 1)
-            newest[parent] = max(int(number), newest.get(parent, 0))
-        return newest
-
-    def _compact(self, end: int) -> None:
-        """Only the newest batch is ever read, so there is nothing to compact."""

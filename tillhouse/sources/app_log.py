@@ -46,7 +46,7 @@ def parse_log(messages: DataFrame, **sections: Sequence[str]) -> DataFrame:
     for name, names in sections.items():
         columns += [f"doc.{name}"] if name in _LIST_SECTIONS else [f"doc.{name}.{field}" for field in names]
     ts = epoch_millis("doc.ts")
-    return parse_payload(messages, ", ".join([*types, "ts string"])).selectExpr(
+    return parse_payload(messages, ", ".join([*types, "ts string"]), exact_numbers=True).selectExpr(
         "* EXCEPT (doc)",
         "doc.common.mid",
         f"{ts} AS ts",

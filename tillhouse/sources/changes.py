@@ -69,12 +69,14 @@ def parse_envelopes(messages: DataFrame, fields: Sequence[str] | None = None) ->
 def parse_changes(
     messages: DataFrame, tables: Sequence[str] = (), fields: Sequence[str] | None = None
 ) -> DataFrame:
-    """The valid changes among ``messages``, of the given source ``tables`` or of all."""
-    wanted = IS_CHANGE
+    """The valid changes among ``messages``, of the given source ``tables`` or of all.
+
+    ``messages`` may also be changes that were parsed before, with at least these tables and fields.
+    """
     if tables:
         messages = mentioning(messages, tables)
-        wanted = f"source_table IN ({', '.join(map(quote, tables))}) AND {wanted}"
-    return parse_envelopes(messages, fields).where(wanted)
+    changes = messages if "image" in messages.columns else parse_envelopes(messages, fields).where(IS_CHANGE)
+    return changes.where(f"source_table IN ({', '.join(map(quote, tables))})") if tables else changes
 
 
 def moves(field: str, value: str) -> str:

@@ -5,6 +5,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.folders import EVERY_FILE
 from tillhouse.operators.sizes import source_bytes
 
 LOG_TOPIC = "log_topic"
@@ -17,6 +18,8 @@ SCHEMAS = {
         seq bigint, ts_ms bigint, kind string, op string, source_table string, source_type string,
         sink_table string, sink_columns string, sink_family string, sink_row_key string""",
     "word_files": "object_name string, body string",
+    "search_box": "search_id bigint, ts bigint, phrase string",
+    "unit_words": "unit string",
     "dim_sku_info": """
         id string, sku_name string, spu_id string, category3_id string, tm_id string, price string""",
     "dim_spu_info": "id string, spu_name string, category3_id string, tm_id string",
@@ -43,6 +46,9 @@ class Inputs:
     folder: str
     stream_options: Mapping[str, str] = field(default_factory=dict)
 
+    # The columns by which the messages of a topic are in order of arrival.
+    arrival_order = ("msg_id",)
+
     def table(self, name: str) -> DataFrame:
         """A stored input as it stands now."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
@@ -56,7 +62,7 @@ class Inputs:
 
     def stream(self, name: str) -> DataFrame:
         """A topic as a stream of messages."""
-        reader = self.spark.readStream.schema(SCHEMAS[name]).options(**self.stream_options)
+        reader = self.spark.readStream.schema(SCHEMAS[name]).options(**{**EVERY_FILE, **self.stream_options})
         # Written as a pattern, the path may name a single file as well as a folder.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
@@ -69,6 +75,8 @@ class KafkaInputs(Inputs):
     job starts at the earliest offsets unless ``startingOffsets`` says otherwise.
     """
 
+    arrival_order = ("arrival_ms", "msg_id")
+
     def topic(self, name: str) -> DataFrame:
         connection = {key: value for key, value in self.stream_options.items() if key.startswith("kafka.")}
         return from_kafka(self.spark.read.load(format="kafka", subscribe=name, **connection))

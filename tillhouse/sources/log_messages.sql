@@ -1,6 +1,9 @@
 -- Every log message with its verdict.
 WITH documents AS (
-    SELECT *, CASE WHEN json_valid(payload) AND regexp_matches(payload, '^\s*\{') THEN payload::JSON END AS doc
+    SELECT *,
+        CASE WHEN json_valid(payload) AND regexp_matches(payload, '^\s*\{')
+            THEN regexp_replace(payload, '([^\\]":\s*)(-?\d+[.eE][-+.eE\d]+)', '\1"\2"', 'g')::JSON
+        END AS doc
     FROM log_topic
 )
 SELECT *, doc ->> '$.common.mid' AS mid, $millis(doc ->> 'ts') AS ts,

@@ -13,6 +13,8 @@ _NEXT_FRACTION = quote(
     r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?)"
 )
 _OPENS_OBJECT = quote(r"^\s*\{")
+# Two of the code points that Unicode reserves for use inside programs.
+_NUMBER_MARK = "\ufdd0\ufdef"
 _ASCII_ESCAPE = r"\u00"
 
 
@@ -21,21 +23,43 @@ def text_struct(fields: Iterable[str]) -> str:
     return f"struct<{', '.join(f'{name}: string' for name in dict.fromkeys(fields))}>"
 
 
+def computed_once(rows: DataFrame, value: str, name: str) -> DataFrame:
+    """Add a costly column. The one-element generator keeps Catalyst from copying it into every later filter."""
+    return rows.selectExpr("*", f"explode(array({value})) AS {name}")
+
+
+def _quote_fractions(json_text: str, mark: str = "") -> str:
+    quoted = f"""regexp_replace({json_text}, {_NEXT_FRACTION}, '$1"{mark}$2{mark}"')"""
+    return f"if({json_text} RLIKE {_MAY_HOLD_FRACTION}, {quoted}, {json_text})"
+
+
+def text_fields(json_object: str) -> str:
+    """A flat JSON object as a map of its fields' texts, with numbers as they are written."""
+    return f"from_json({_quote_fractions(json_object)}, 'map<string, string>')"
+
+
+def shield_numbers(json_text: str) -> str:
+    """JSON with its fractions as marked strings, so that it can be taken apart and put together without harm."""
+    return _quote_fractions(json_text, _NUMBER_MARK)
+
+
+def unshield(text: str) -> str:
+    """JSON, or a field read from it, with the numbers that `shield_numbers` marked as they were written."""
+    bare = f"""replace(replace(replace({text}, '"{_NUMBER_MARK}'), '{_NUMBER_MARK}"'), '{_NUMBER_MARK}')"""
+    return f"if(contains({text}, '{_NUMBER_MARK}'), {bare}, {text})"
+
+
 def parse_payload(messages: DataFrame, schema: str, exact_numbers: bool = False) -> DataFrame:
     """Add ``doc``, the payload read by ``schema``, and ``is_object``, whether it is a JSON object.
 
     Spark passes an unquoted fraction through a double, which turns ``12345678.90`` into
     ``1.23456789E7``. With ``exact_numbers`` such numbers are quoted first and stay as written.
     """
-    text = "payload"
-    if exact_numbers:
-        quoted = f"""regexp_replace(payload, {_NEXT_FRACTION}, '$1"$2"')"""
-        text = f"if(contains(payload, '.') AND payload RLIKE {_MAY_HOLD_FRACTION}, {quoted}, payload)"
+    text = _quote_fractions("payload") if exact_numbers else "payload"
     parsed = f"from_json({text}, '{schema}, flaw string', map('columnNameOfCorruptRecord', 'flaw'))"
     # A flaw is either broken JSON or merely a value of an unexpected shape; only then look again.
     well_formed = f"payload RLIKE {_OPENS_OBJECT} AND try_parse_json(payload) IS NOT NULL"
-    # The one-element generator keeps Catalyst from copying the parse into every later filter.
-    return messages.selectExpr("*", f"explode(array({parsed})) AS doc").selectExpr(
+    return computed_once(messages, parsed, "doc").selectExpr(
         "*", f"doc IS NOT NULL AND (doc.flaw IS NULL OR {well_formed}) AS is_object"
     )
 
@@ -43,9 +67,10 @@ def parse_payload(messages: DataFrame, schema: str, exact_numbers: bool = False)
 def mentioning(messages: DataFrame, names: Sequence[str]) -> DataFrame:
     """Skip, before any parsing, the messages whose payload cannot hold one of ``names``.
 
-    A plain name shows in the payload either literally or with an escape for an ASCII character.
+    A plain name shows in the payload either literally or with an escape for an ASCII character. Changes that
+    are parsed already have no payload and pass as they are.
     """
-    if not all(re.fullmatch(r"\w+", name, re.ASCII) for name in names):
+    if "payload" not in messages.columns or not all(re.fullmatch(r"\w+", name, re.ASCII) for name in names):
         return messages
     needed = [name for name in names if not any(other in name for other in names if other != name)]
     return messages.where(" OR ".join(f"contains(payload, {quote(n)})" for n in (*needed, _ASCII_ESCAPE)))

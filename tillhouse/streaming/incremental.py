@@ -5,7 +5,8 @@ stores what it has seen in day partitions and, for each batch, reads back only t
 that the batch touches. None stands for "nothing stored yet", so a first load pays for no lookups.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -16,17 +17,20 @@ from tillhouse.operators.merging import stack
 from tillhouse.operators.time_joins import near
 from tillhouse.session import materialize
 from tillhouse.sinks.tables import KeyedTable, Table
+from tillhouse.streaming.memory import Memory
 
 
-def days_of(rows: DataFrame, reach_ms: int = 0) -> list[str]:
-    """The ``day`` partitions of ``rows``, or those within ``reach_ms`` of their ``ts_ms``.
+def days_of(rows: DataFrame) -> list[str]:
+    """The ``day`` partitions of ``rows``. The calendar bounds the list, however many rows there are."""
+    return [row.day.isoformat() for row in rows.select("day").distinct().collect()]
 
-    The calendar bounds the list, however many rows there are.
-    """
-    days = "day"
-    if reach_ms:
-        days = f"explode(sequence({day_of(f'ts_ms - {reach_ms}')}, {day_of(f'ts_ms + {reach_ms}')})) AS day"
-    return [row.day.isoformat() for row in rows.selectExpr(days).distinct().collect()]
+
+def span_of(rows: DataFrame, reach_ms: int) -> tuple[list[str], str]:
+    """The days within ``reach_ms`` of any row's ``ts_ms``, and a condition on that column that skips older files."""
+    reached = f"explode(sequence({day_of(f'ts_ms - {reach_ms}')}, {day_of(f'ts_ms + {reach_ms}')})) AS day"
+    bounds = ("collect_set(string(day))", "coalesce(min(ts_ms), 0)", "coalesce(max(ts_ms), 0)")
+    days, first, last = rows.selectExpr(reached, "ts_ms").selectExpr(*bounds).first()
+    return days, f"ts_ms BETWEEN {first - reach_ms}L AND {last + reach_ms}L"
 
 
 def _near_any(stored: DataFrame, fresh: DataFrame, links: Sequence[str], reach_ms: int) -> DataFrame:
@@ -38,7 +42,8 @@ def stored_near(table: Table, fresh: DataFrame, batch_id: int, links: Sequence[s
     """The rows of earlier batches within ``reach_ms`` of a fresh row that shares any of the ``links``."""
     if batch_id == 0:
         return None
-    return _near_any(table.history(batch_id, days_of(fresh, reach_ms)), fresh, links, reach_ms)
+    days, in_span = span_of(fresh, reach_ms)
+    return _near_any(table.history(batch_id, days).where(in_span), fresh, links, reach_ms)
 
 
 @dataclass(frozen=True)
@@ -60,32 +65,39 @@ class TimeJoin:
         if batch_id == 0:
             return fresh
         # `near` may take in a subject at twice the reach, and its partners lie one reach further.
-        days = days_of(fresh, 3 * self.reach_ms)
-        stored = stack(table.history(batch_id, days), subjects and subjects.history(partitions=days))
+        days, in_span = span_of(fresh, 3 * self.reach_ms)
+        stored = stack(table.history(batch_id, days), subjects and subjects.history(partitions=days)).where(in_span)
         is_partner = f"NOT ({self.is_subject})"
         revisited = _near_any(stored.where(self.is_subject), fresh.where(is_partner), self.links, self.reach_ms)
         affected = stack(fresh.where(self.is_subject), revisited)
         return stack(fresh, revisited, _near_any(stored.where(is_partner), affected, self.links, self.reach_ms))
 
 
-def current_rows(
-    table: KeyedTable, fresh: DataFrame, batch_id: int, scope: Sequence[str] | None = None
-) -> DataFrame | None:
-    """The table's rows before a batch for the keys of ``fresh``, or for the part ``scope`` of them."""
+def days_memory(name: str, key: str) -> Memory:
+    """Declare a memory of the days on which each value of the text column ``key`` has rows."""
+    schema = f"{key} string, day date"
+    return Memory(name, schema, key=(key, "day"), scope=(key,), merge=lambda rows, _: rows.distinct())
+
+
+@contextmanager
+def earlier_rows(table: Table, days: Memory, fresh: DataFrame, batch_id: int) -> Iterator[DataFrame | None]:
+    """All rows of earlier batches that share a key with ``fresh``. Only the ``days`` of those keys are read."""
+    with days.updating(fresh, batch_id) as (known, _):
+        yield None if known is None else sharing_key(table.history(batch_id, days_of(known)), known, days.scope)
+
+
+def current_rows(table: KeyedTable, fresh: DataFrame, batch_id: int) -> DataFrame | None:
+    """The rows before a batch for the keys of ``fresh``, in a table whose key holds the ``day``."""
     if batch_id == 0:
         return None
-    scope = scope or table.key
-    stored = table.history(batch_id, days_of(fresh) if "day" in scope else None)
-    return table.merged(sharing_key(stored, fresh, scope))
+    return table.merged(sharing_key(table.history(batch_id, days_of(fresh)), fresh, table.key))
 
 
-def upsert_and_compare(
-    table: KeyedTable, rows: DataFrame, batch_id: int, scope: Sequence[str] | None = None
-) -> tuple[DataFrame | None, DataFrame]:
+def upsert_and_compare(table: KeyedTable, rows: DataFrame, batch_id: int) -> tuple[DataFrame | None, DataFrame]:
     """Upsert ``rows`` and return the part of the table that they touch, before and after."""
     table.upsert(rows, batch_id)
     fresh = table.batch(batch_id)
-    before = current_rows(table, fresh, batch_id, scope)
+    before = current_rows(table, fresh, batch_id)
     if before is None:
         return None, fresh
     before = materialize(before)

@@ -1,18 +1,23 @@
 """The shape of a streaming job, and the warehouse that runs jobs layer by layer."""
 
 import inspect
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from itertools import chain
 from typing import Self
+from urllib.parse import quote, unquote
 
+from pyspark.errors import DateTimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.folders import Folders
+from tillhouse.functions.clock import DEFAULT_ZONE, in_zone
 from tillhouse.session import SettingsError, default_settings, scratch_folder, shared_folder
-from tillhouse.sinks.tables import Location, Table
+from tillhouse.sinks.external import kafka_messages
+from tillhouse.sinks.tables import KeyedTable, Location, Table
 from tillhouse.sources.inputs import TOPIC_BYTES_PER_TASK, Inputs
 
 _STREAM_SETTINGS = {
@@ -22,15 +27,35 @@ _STREAM_SETTINGS = {
     "spark.sql.files.openCostInBytes": str(TOPIC_BYTES_PER_TASK),
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(TOPIC_BYTES_PER_TASK),
 }
+# On a cluster, state may outgrow the heap. Locally the default store starts sooner.
+_CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_COMPACTION_PAUSE_SECONDS = 60
+
+
+def _is_known_zone(spark: SparkSession, zone: str) -> bool:
+    try:
+        spark._jvm.java.time.ZoneId.of(zone)
+    except DateTimeException:
+        return False
+    return True
 
 
 class Warehouse:
     """The three places of a deployment: ``inputs``, the ``output`` tables and the saved ``state``.
 
-    Without ``state`` the warehouse can be read, but no job can run.
+    Without ``state`` the warehouse can be read, but no job can run. All jobs read and write days and
+    clock times in ``time_zone``, which must stay the same across restarts.
     """
 
-    def __init__(self, inputs: Inputs, output: str, state: str | None = None) -> None:
+    def __init__(self, inputs: Inputs, output: str, state: str | None = None, time_zone: str = DEFAULT_ZONE) -> None:
+        if not _is_known_zone(inputs.spark, time_zone):
+            raise SettingsError(f"there is no time zone named {time_zone}")
+        self.time_zone = time_zone
         self.spark = inputs.spark
         self.inputs = inputs
         self.output = Location(self.spark, output)
@@ -38,32 +63,36 @@ class Warehouse:
         shared_folder(self.spark)
 
     @classmethod
-    def scratch(cls, spark: SparkSession, data_dir: str) -> Self:
+    def scratch(cls, spark: SparkSession, data_dir: str, time_zone: str = DEFAULT_ZONE) -> Self:
         """A new, empty warehouse over the inputs in ``data_dir``, kept in the shared folder."""
         root = scratch_folder(spark)
-        return cls(Inputs(spark, data_dir), f"{root}/tables", f"{root}/state")
+        return cls(Inputs(spark, data_dir), f"{root}/tables", f"{root}/state", time_zone)
 
     def run(self, *jobs: "StreamJob", every: str | None = None) -> None:
         """Run the jobs and all that they read from.
 
         Without ``every`` the layers catch up with the input one after the other, and the call returns.
         With an interval such as ``"5 minutes"`` all jobs run side by side until one of them ends.
+        Keyed tables are compacted from here, outside any micro-batch.
         """
         layers = _layers(jobs)
+        everything = list(chain.from_iterable(layers))
         if every:
-            self.spark.streams.resetTerminated()
-            with self._running(chain.from_iterable(layers), processingTime=every):
-                self.spark.streams.awaitAnyTermination()
+            with self._running(everything, processingTime=every) as queries:
+                while not _any_ends(queries, _COMPACTION_PAUSE_SECONDS):
+                    _compact(everything)
             return
         for layer in layers:
             with self._running(layer, availableNow=True) as queries:
                 for query in queries:
                     query.awaitTermination()
+        _compact(everything)
 
     @contextmanager
     def _running(self, jobs: Iterable["StreamJob"], **trigger) -> Iterator[list[StreamingQuery]]:
         """Start the jobs, and stop whichever still run when the block ends or fails."""
-        with default_settings(self.spark, _STREAM_SETTINGS), ExitStack() as stops:
+        settings = _STREAM_SETTINGS | ({} if self.spark.sparkContext.master.startswith("local") else _CLUSTER_SETTINGS)
+        with default_settings(self.spark, settings), ExitStack() as stops:
             queries = []
             for job in jobs:
                 queries.append(job.start(**trigger))
@@ -116,7 +145,7 @@ class StreamJob(ABC):
         """Start the job, or resume it from its saved progress."""
         if not self.house.state:
             raise SettingsError(f"{self.name} needs a state location in which to save its progress")
-        progress = f"{self.house.state}/{self.name}"
+        progress = self._progress
         folders = Folders(self.house.spark, progress)
         if not folders.exists(progress):
             # Batch ids would start again from 0, and the new batches would be taken for replays.
@@ -124,12 +153,36 @@ class StreamJob(ABC):
                 if table.batch_count():
                     raise SettingsError(f"{table.path} is in use, but {progress} holds no progress for it")
             folders.create(progress)
-        self.prepare()
-        return self.writer().option("checkpointLocation", progress).trigger(**trigger).start()
+        if (zone := self.first_choice("time_zone", self.house.time_zone)) != self.house.time_zone:
+            raise SettingsError(f"{self.name} was started in the time zone {zone} and must stay in it")
+        with in_zone(zone):
+            self.prepare()
+            return self.writer().option("checkpointLocation", progress).trigger(**trigger).start()
+
+    def first_choice(self, setting: str, value: object) -> str:
+        """The value that a setting had at the job's first start. It is saved with the progress, as a folder's name."""
+        folders, prefix = Folders(self.house.spark, self._progress), f"{self._progress}/{setting}="
+        if saved := folders.matching(f"{prefix}*"):
+            return unquote(saved[0].rsplit("=", 1)[1])
+        folders.create(prefix + quote(str(value), safe=""))
+        return str(value)
+
+    @property
+    def _progress(self) -> str:
+        return f"{self.house.state}/{self.name}"
 
 
 class TableJob(StreamJob):
-    """A job that applies each micro-batch to its tables. It writes each of them in every batch."""
+    """A job that applies each micro-batch to its tables. It writes each of them in every batch.
+
+    ``publishes`` names the attribute of the table that holds the result. ``public_key`` names the result's key
+    columns, where they are not those of that table. ``message_scope`` names the part of the table's key whose
+    rows leave as one message, where that is not the whole key.
+    """
+
+    publishes: str
+    public_key: Sequence[str] = ()
+    message_scope: Sequence[str] = ()
 
     @abstractmethod
     def source(self) -> DataFrame:
@@ -140,7 +193,28 @@ class TableJob(StreamJob):
         """Bring the tables up to date. After a failure Spark calls this again with the same batch."""
 
     def writer(self) -> DataStreamWriter:
-        return self.source().writeStream.foreachBatch(self.apply)
+        def apply_in_zone(batch: DataFrame, batch_id: int) -> None:
+            with in_zone(self.house.time_zone):
+                self.apply(batch, batch_id)
+
+        return self.source().writeStream.foreachBatch(apply_in_zone)
+
+    @property
+    def published(self) -> Table:
+        return getattr(self, self.publishes)
+
+    def present(self, rows: DataFrame) -> DataFrame:
+        """Current rows of the published table as the job's readers see them, without what only the job needs."""
+        return rows
+
+    def result(self) -> DataFrame:
+        return self.present(self.published.read())
+
+    def outgoing(self, rows: DataFrame) -> DataFrame:
+        """Current rows of the published table as ``topic``, ``key`` and ``value``, the last two flat JSON objects."""
+        key = self.public_key or (self.published.key if isinstance(self.published, KeyedTable) else ())
+        key_object = f"to_json(struct({', '.join(key)}))" if key else "NULL"
+        return kafka_messages(self.present(rows), f"'{self.name}'", key_object)
 
 
 class FileSinkJob(StreamJob):
@@ -165,6 +239,22 @@ class FileSinkJob(StreamJob):
         return self.house.spark.read.schema(self.schema).parquet(self.folder)
 
 
+def _any_ends(queries: Sequence[StreamingQuery], seconds: int) -> bool:
+    """Wait for that long, or until a query ends. The error of one that fails is raised."""
+    for _ in range(seconds):
+        if any(query.awaitTermination(1) for query in queries if not query.isActive):
+            return True
+        time.sleep(1)
+    return False
+
+
+def _compact(jobs: Iterable[StreamJob]) -> None:
+    for job in jobs:
+        for table in (getattr(job, attribute) for attribute in job.declared_tables()):
+            if isinstance(table, KeyedTable):
+                table.compact()
+
+
 def _layers(jobs: Iterable[StreamJob]) -> list[list[StreamJob]]:
     """The jobs and all that they read from, once each, every job in a later layer than its inputs."""
     chosen = {job.name: job for job in jobs}

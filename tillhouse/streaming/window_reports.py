@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from tillhouse.functions.clock import SECOND_MS, clock_text, day_of, day_text, window_start
 from tillhouse.operators.merging import latest, stack, summarize
 from tillhouse.session import materialize
+from tillhouse.sinks.external import kafka_messages
 from tillhouse.sinks.tables import KeyedTable
 from tillhouse.streaming.incremental import current_rows
 from tillhouse.streaming.jobs import TableJob, Warehouse
@@ -54,10 +55,6 @@ class WindowReport(KeyedTable):
         rows = totals.selectExpr("*", *window_labels("window_ms", self.length_ms, self.day_label))
         self.write(describe(rows) if describe else rows, batch_id)
 
-    def windows(self) -> DataFrame:
-        """The report without its bookkeeping columns."""
-        return self.read().drop("window_ms", "day", "revision")
-
     def _totals(self, rows: DataFrame, window: str) -> DataFrame:
         aggregates = [f"{fold}({name}) AS {name}" for name, fold in self.measures.items()]
         totals = summarize(rows, [window, *self.groups], *aggregates)
@@ -99,6 +96,7 @@ class WindowJob(TableJob):
     ``window_seconds`` overrides the declared length of a window and must then stay the same across restarts.
     """
 
+    publishes = "report"
     report: WindowReport
 
     def __init__(self, house: Warehouse, window_seconds: int | None = None) -> None:
@@ -106,5 +104,10 @@ class WindowJob(TableJob):
         if window_seconds:
             self.report = replace(self.report, length_ms=window_seconds * SECOND_MS)
 
-    def result(self) -> DataFrame:
-        return self.report.windows()
+    def present(self, rows: DataFrame) -> DataFrame:
+        return rows.drop("window_ms", "day", "revision")
+
+    def outgoing(self, rows: DataFrame) -> DataFrame:
+        """A window is keyed by its start in epoch milliseconds, since a local time may occur twice."""
+        key, value = (", ".join(names) for names in (("window_ms", *self.report.groups), self.present(rows).columns))
+        return kafka_messages(rows, f"'{self.name}'", f"to_json(struct({key}))", f"to_json(struct({value}))")
