@@ -173,7 +173,7 @@ def _search(shards: DataFrame, graph: DataFrame, threshold: float, beam: int) ->
         medoids = np.concatenate([side[find_medoids(directions[side])] for side in sides])
         found = range_search(directions, _graph_within(tile), medoids, threshold - _RANGE_SLACK, beam)
 
-        a, b = np.triu((found | found.T) & (part[:, None] + part == low + high), 1).nonzero()
+        a, b = np.triu((found | found.T) & ((part[:, None] != part) | (low == high)), 1).nonzero()
         homes = pc.list_flatten(tile["clusters"]).to_numpy().reshape(len(tile), -1).T
         met_earlier = np.zeros(len(a), bool)
         for home, other_home in product(homes, repeat=2):

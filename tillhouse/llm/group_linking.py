@@ -20,6 +20,8 @@ Comparer = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
 MAX_BLOCK_BYTES = 4 << 20
 _MIN_BLOCK_BYTES = 48 << 10
 _BATCH_BYTES = 1 << 20
+# However long its members are, a block is meant for at least this many; more blocks would only copy them.
+_MIN_BLOCK_MEMBERS = 8
 # One member in this many also visits a second block, which ties the blocks of a group of copies together.
 _ENVOY_SHARE = 6
 
@@ -38,7 +40,8 @@ def link_within_groups(
     """
     total = members.agg(F.sum("bytes")).first()[0] or 0
     block_bytes = min(max(total // (4 * shuffle_partitions(members.sparkSession)), _MIN_BLOCK_BYTES), max_block_bytes)
-    sizes = summarize(members, ["group"], "count(*) AS members", f"ceil(sum(bytes) / {block_bytes}) AS blocks")
+    blocks = _parts("count(*)", "sum(bytes)", block_bytes)
+    sizes = summarize(members, ["group"], "count(*) AS members", f"{blocks} AS blocks")
     large = store(sizes.where("blocks > 1"))
     sized = salted_join(members, large, ["group"], "node", "left", counted_in="members").fillna(1, "blocks")
 
@@ -59,6 +62,10 @@ def link_within_groups(
     return connected_components(forest(_in_tiles(pending, block_bytes, max_block_bytes)).union(components))
 
 
+def _parts(members: str, their_bytes: str, part_bytes: int | str) -> str:
+    return f"least(ceil({their_bytes} / {part_bytes}), ceil({members} / {_MIN_BLOCK_MEMBERS}))"
+
+
 def _in_blocks(members: DataFrame) -> DataFrame:
     home = "pmod(xxhash64(node, group), blocks)"
     visit = f"if(pmod(hash(node, group), {_ENVOY_SHARE}) = 0, pmod(xxhash64(group, node), blocks), {home})"
@@ -72,8 +79,9 @@ def _unsettled_groups(labelled: DataFrame) -> DataFrame:
     return summarize(
         parts,
         ["group"],
-        "max_by(component, bytes) AS largest",
+        "max_by(component, struct(bytes, component)) AS largest",
         "sum(members) AS members",
+        "sum(members) - max_by(members, struct(bytes, component)) AS strays",
         "sum(bytes) AS group_bytes",
         "sum(bytes) - max(bytes) AS stray_bytes",
     ).where("stray_bytes > 0")
@@ -82,7 +90,8 @@ def _unsettled_groups(labelled: DataFrame) -> DataFrame:
 def _in_tiles(members: DataFrame, least_bytes: int, most_bytes: int) -> DataFrame:
     """A grid for each group: every stray asks along one line of it, and every member answers down one column."""
     side = f"least(greatest(stray_bytes, {least_bytes}), {most_bytes})"
-    grid = members.selectExpr("*", f"ceil(stray_bytes / {side}) AS height", f"ceil(group_bytes / {side}) AS width")
+    height, width = _parts("strays", "stray_bytes", side), _parts("members", "group_bytes", side)
+    grid = members.selectExpr("*", f"{height} AS height", f"{width} AS width")
     asking = """transform(sequence(0L, width - 1), x ->
         struct(xxhash64(group, pmod(xxhash64(node), height), x) AS tile, true AS asks, false AS answers))"""
     answering = """transform(sequence(0L, height - 1), y ->

@@ -89,7 +89,7 @@ class BinCompletion:
         self._left[largest] += 1
 
     def _undominated_fillings(self, room: int) -> Iterator[tuple[int, Bin]]:
-        """Fillings of the room with their waste, fullest first. Each is taken out of the items left while it is used."""
+        """Fillings of the room with their waste, fullest first. While one is used, its items are not left."""
         if not room or self._left[room]:
             # One item that fits exactly dominates every other filling.
             self._left[room] -= bool(room)
@@ -107,7 +107,7 @@ class BinCompletion:
             waste += 1
 
     def _subsets(self, sizes: np.ndarray, reachable: list[int], total: int) -> Iterator[Bin]:
-        """The ways to make ``total`` of these sizes. Even splits come first, which saves small items for tight spots."""
+        """The ways to make ``total`` of these sizes. Even splits come first, to save the small items."""
         self._steps -= 1
         if self._steps < 0:
             raise _OutOfSteps
