@@ -60,7 +60,10 @@ def resumed(request, spark, sample_dir, tmp_path_factory):
     root = tmp_path_factory.mktemp("resumed")
     folder = InputFolder(root / "input", sample_dir)
     store_awkward_tables(folder)
-    inputs = Inputs(spark, str(folder))
+    session = spark.newSession()
+    # Dozens of streams with a handful of rows each need no more tasks than this.
+    session.conf.set("spark.sql.shuffle.partitions", 2)
+    inputs = Inputs(session, str(folder))
     house = Warehouse(inputs, f"{root}/tables", f"{root}/state")
     unlayered = Warehouse(inputs, f"{root}/unlayered", f"{root}/state")
     jobs = {

@@ -68,7 +68,7 @@ def window_report(
     groups: Sequence[str] = (),
     labels: Sequence[str] = (),
     maxima: Mapping[str, str] | None = None,
-    visible: str | None = None,
+    visible: str = "true",
     day_label: Callable[[str], str] = day_text,
 ) -> WindowReport:
     """Declare a report. ``groups`` and ``labels`` are text; ``sums`` and ``maxima`` map names to types."""
