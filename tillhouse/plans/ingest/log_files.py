@@ -23,7 +23,7 @@ class LogFileIngest(FileSinkJob):
         self.log_folder = log_folder or f"{house.inputs.folder}/log_files"
 
     def rows(self) -> DataFrame:
-        files = self.house.spark.readStream.text(self.log_folder, recursiveFileLookup=True, **EVERY_FILE)
+        files = self.house.spark.readStream.options(**EVERY_FILE).text(self.log_folder, recursiveFileLookup=True)
         day = r"regexp_extract(_metadata.file_path, r'([0-9]{8})/[^/]*$', 1)"
         return files.selectExpr(f"{day} AS ds", "value AS line")
 
