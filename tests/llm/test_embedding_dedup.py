@@ -4,7 +4,7 @@ import pytest
 from tests.comparing import assert_rows
 from tests.llm.rows import components_of, with_clashing_columns
 from tillhouse.llm.embedding_dedup import GraphSettings, find_similar_vectors, similar_vectors
-from tillhouse.llm.kernels.vamana import NOBODY, build_graph, find_medoids, greedy_search, robust_prune
+from tillhouse.llm.kernels.vamana import NOBODY, build_graph, find_medoids, greedy_search, range_search, robust_prune
 
 VECTORS = "vec_id long, embedding array<double>"
 
@@ -26,6 +26,13 @@ def test_greedy_search_reaches_its_target_past_few_points():
     assert (met == np.arange(1_000)[:, None]).any(axis=1).mean() > 0.98 and (met != NOBODY).sum(axis=1).mean() < 30
 
 
+def test_range_search_outgrows_its_beam_in_a_dense_clump():
+    noise = np.random.default_rng(0).standard_normal((900, 64))
+    points = unit(np.vstack([noise[:400], noise[0] + 0.1 * noise[400:]])).astype(np.float32)
+    found = range_search(points, build_graph(points, 16, 16, 1.2), find_medoids(points), 0.92, beam=16)
+    assert (found == (points @ points.T >= 0.92)).all()
+
+
 @pytest.mark.parametrize("overlap", [3, 1])
 def test_recall_against_brute_force(spark, overlap):
     random = np.random.default_rng(0)

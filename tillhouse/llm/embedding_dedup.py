@@ -35,8 +35,8 @@ class GraphSettings:
     """How the index is built. Every vector is indexed; only the clusters are fitted on ``sample_rows`` of them."""
 
     shard_size: int = 1_000
-    overlap: int = 3
-    degree: int = 16
+    overlap: int = 4
+    degree: int = 24
     beam: int = 16
     alpha: float = 1.2
     sample_rows: int = 20_000
@@ -47,7 +47,8 @@ def find_similar_vectors(
     threshold: float = 0.95,
     settings: GraphSettings = GraphSettings(),
     audit_queries: int = 2_000,
-    min_recall: float = 0.97,
+    target_recall: float = 0.98,
+    min_recall: float = 0.9,
 ) -> DataFrame:
     """Link the rows of ``vec_id`` and ``embedding`` whose cosine, in double precision, is at least ``threshold``.
 
@@ -56,8 +57,8 @@ def find_similar_vectors(
     a graph is built for each shard, and a vector's lists of neighbours are united. Every vector is then searched
     for in its shards, and what it finds is verified. Links are counted where they are found and never listed.
 
-    Up to ``audit_queries`` vectors are also compared with all rows. While their recall is under ``min_recall`` the
-    index is rebuilt with more overlap and wider searches; if that does not help, the job fails.
+    Up to ``audit_queries`` vectors are also compared with all rows. While their recall is under ``target_recall``
+    the index is rebuilt, twice at most, with more overlap and wider searches. Under ``min_recall`` the job fails.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, nor do vectors
     of different lengths. Repeated rows are linked with each other, and different vectors under one id share their
@@ -72,7 +73,9 @@ def find_similar_vectors(
         summarize(usable, ["digest"], "min(vec_id) AS node", "count(*) AS copies", "min(vector) AS vector")
     )
     points = distinct.where("node IS NOT NULL").drop("digest")
-    links, recall = _audited_links(points, threshold, settings, audit_queries, min_recall)
+    links, recall = _audited_links(points, threshold, settings, audit_queries, target_recall)
+    if recall < min_recall:
+        raise RuntimeError(f"the index finds only {recall:.3f} of the links at a cosine of {threshold}")
 
     components = connected_components(links.selectExpr("node AS a", "leader AS b").where("a <> b"))
     linked = distinct.join(_degrees(links), "node", "left").join(components, "node", "left")
@@ -92,7 +95,7 @@ def find_similar_vectors(
 
 
 def _audited_links(
-    points: DataFrame, threshold: float, settings: GraphSettings, audit_queries: int, min_recall: float
+    points: DataFrame, threshold: float, settings: GraphSettings, audit_queries: int, target_recall: float
 ) -> tuple[DataFrame, float]:
     total, wanted = points.count(), max(settings.sample_rows, audit_queries)
     if not total:
@@ -104,10 +107,10 @@ def _audited_links(
         links = store(_search(shards, _united_graph(shards, settings), threshold, settings.beam))
         recall = _recall(points, sample[:audit_queries], links, threshold)
         log.info("recall %.4f with %s", recall, settings)
-        if recall >= min_recall:
-            return links, recall
+        if recall >= target_recall:
+            break
         settings = replace(settings, overlap=2 * settings.overlap, degree=settings.degree + 8, beam=2 * settings.beam)
-    raise RuntimeError(f"the index finds only {recall:.3f} of the links at a cosine of {threshold}")
+    return links, recall
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.ndarray:

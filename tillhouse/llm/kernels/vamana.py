@@ -110,34 +110,33 @@ def range_search(points: np.ndarray, graph: np.ndarray, medoids: np.ndarray, flo
     """A matrix that says which points each point finds with a cosine of at least ``floor``.
 
     A greedy search from the medoids leads into the range. From there the beam has no limit: the point itself and
-    every point found in range is expanded, until none has a neighbour in range that is still unseen.
+    every point found in range is expanded, until none has a neighbour in range that is still unseen. Expansion follows
+    edges both ways, because pruning leaves the rim of a dense clump without any that lead to it.
     """
+    linked = np.zeros((len(points), len(points)), bool)
+    linked[(graph != NOBODY).nonzero()[0], graph[graph != NOBODY]] = True
+    linked |= linked.T
     found = np.eye(len(points), dtype=bool)
     for first in range(0, len(points), _BATCH):
         in_range = found[first : first + _BATCH]
         queries = first + np.arange(len(in_range))
         met, cosines = greedy_search(points, graph, medoids, queries, beam)
         in_range[(cosines >= floor).nonzero()[0], met[cosines >= floor]] = True
-        seen = np.pad(in_range, [(0, 0), (0, 1)], constant_values=True)
-        askers, frontier = in_range.nonzero()
-        while len(askers):
-            earlier = seen.copy()
-            for step in _steps(len(askers)):
-                seen[askers[step, None], graph[frontier[step]]] = True
-            askers, frontier = (seen & ~earlier).nonzero()
-            close = pair_products(points, queries[askers], frontier) >= floor
-            askers, frontier = askers[close], frontier[close]
-            in_range[askers, frontier] = True
+        seen, frontier = in_range.copy(), in_range.copy()
+        while (expanded := frontier.any(axis=0)).any():
+            reached = frontier[:, expanded].astype(np.float32) @ linked[expanded].astype(np.float32) > 0
+            askers, neighbours = (reached & ~seen).nonzero()
+            frontier[:] = False
+            frontier[askers, neighbours] = pair_products(points, queries[askers], neighbours) >= floor
+            seen |= reached
+            in_range |= frontier
     return found
 
 
 def pair_products(points: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The dot product of each pair of points, in the points' own precision."""
     products = np.empty(len(left), points.dtype)
-    for step in _steps(len(left)):
+    for first in range(0, len(left), _PAIRS_PER_STEP):
+        step = slice(first, first + _PAIRS_PER_STEP)
         products[step] = np.vecdot(points.take(left[step], axis=0), points.take(right[step], axis=0))
     return products
-
-
-def _steps(pairs: int) -> list[slice]:
-    return [slice(first, first + _PAIRS_PER_STEP) for first in range(0, pairs, _PAIRS_PER_STEP)]
