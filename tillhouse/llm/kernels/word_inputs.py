@@ -1,5 +1,6 @@
 """What a network sees of a text: overlapping windows of words, each word as itself and as its character n-grams."""
 
+from collections.abc import Sequence
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -7,11 +8,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tillhouse.llm.kernels.batches import binaries, code_points, flat_bytes, hash_values, offsets_of, ranges, sums
-from tillhouse.llm.kernels.words import split_at_blanks
+from tillhouse.llm.kernels.words import in_portions, split_at_blanks
 
 _BUCKET_BITS = 19
 _BUCKETS = 1 << _BUCKET_BITS
 _NGRAM_SIZES = range(4, 8)
+# A word has dozens of n-grams, so words are worked on this many at a time.
+WORDS_PER_STEP = 8_192
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 _WITHOUT_PUNCTUATION = np.array([byte if byte > 0x7F or chr(byte).isalnum() else 32 for byte in range(256)], np.uint8)
 
@@ -52,12 +55,18 @@ class Bags(NamedTuple):
     rows: np.ndarray
     offsets: np.ndarray
 
+    @classmethod
+    def joined(cls, parts: Sequence[Self]) -> Self:
+        sizes = np.concatenate([np.diff(part.offsets) for part in parts])
+        return cls(np.concatenate([part.rows for part in parts]), offsets_of(sizes))
+
     def take(self, words: np.ndarray) -> Self:
         sizes = self.offsets[words + 1] - self.offsets[words]
         return type(self)(self.rows[ranges(self.offsets[words], sizes)], offsets_of(sizes))
 
     def embed(self, table: np.ndarray) -> np.ndarray:
-        return sums(table.take(self.rows, axis=0), self.offsets) * self._scales()
+        totals = [sums(table.take(rows, axis=0), offsets) for _, rows, offsets in in_portions(self.rows, self.offsets)]
+        return np.vstack(totals) * self._scales()
 
     def descend(self, table: np.ndarray, step: np.ndarray) -> None:
         """Move the table against ``step``, a multiple of the gradient of what `embed` gave."""
@@ -70,7 +79,10 @@ class Bags(NamedTuple):
         ``positive`` and ``negative`` count the texts with each word. A label on a whole text does not say which
         of its windows earned it, so without this start the search for them would begin at random.
         """
-        hits, misses = (np.bincount(self.rows, n.repeat(np.diff(self.offsets)), _BUCKETS) for n in (positive, negative))
+        hits, misses = np.zeros((2, _BUCKETS))
+        for words, rows, offsets in in_portions(self.rows, self.offsets):
+            np.add.at(hits, rows, positive[words].repeat(np.diff(offsets)))
+            np.add.at(misses, rows, negative[words].repeat(np.diff(offsets)))
         share = (hits.sum() + 1) / (hits.sum() + misses.sum() + 2)
         prior = 2 / min(share, 1 - share)
         log_odds = np.log((hits / share + prior) / (misses / (1 - share) + prior))
@@ -84,6 +96,12 @@ class Bags(NamedTuple):
 
 def word_and_character_bags(words: pa.Array) -> tuple[Bags, Bags]:
     """The hash of each word in lower case, and the hashes of its character n-grams with both ends marked."""
+    steps = (_bags(words.slice(first, WORDS_PER_STEP)) for first in range(0, len(words) + 1, WORDS_PER_STEP))
+    whole, characters = zip(*steps)
+    return Bags.joined(whole), Bags.joined(characters)
+
+
+def _bags(words: pa.Array) -> tuple[Bags, Bags]:
     marked = pc.binary_join_element_wise("<", pc.utf8_lower(words.view(pa.string())), ">", "")
     whole = Bags((hash_values(marked) % _BUCKETS).astype(np.int32), np.arange(len(words) + 1))
     points, offsets = code_points(marked)

@@ -11,14 +11,19 @@ from pyspark.sql import functions as F
 from tillhouse.llm.corpus import in_fold, read_table, whole_text
 from tillhouse.llm.kernels.batches import in_blocks, owners
 from tillhouse.llm.kernels.gru import Adam, Backward, Weights, forward, initial_weights, sigmoid
-from tillhouse.llm.kernels.word_inputs import Bags, Windows, split_at_punctuation, word_and_character_bags
+from tillhouse.llm.kernels.word_inputs import (
+    WORDS_PER_STEP,
+    Bags,
+    Windows,
+    split_at_punctuation,
+    word_and_character_bags,
+)
 from tillhouse.llm.kernels.words import Words, index_words
 from tillhouse.llm.sampling import labelled_sample
 
 THRESHOLD = 0.5
 
 _BLOCK_BYTES = 16 << 20
-_WORDS_PER_BATCH = 8_192
 _WINDOWS_PER_BATCH = 256
 _EMBEDDING_WIDTHS = (2, 4)
 _TEXTS_PER_STEP = 64
@@ -53,8 +58,8 @@ class ToxicityModel:
         for batch in in_blocks([pa.record_batch({"text": texts})], "text", _BLOCK_BYTES):
             words = index_words(batch["text"], split_at_punctuation)
             windows = Windows.cover(words.offsets, self.window, self.stride)
-            starts = range(0, len(words.distinct) + 1, _WORDS_PER_BATCH)
-            vectors = [self.embed(word_and_character_bags(words.distinct.slice(at, _WORDS_PER_BATCH))) for at in starts]
+            starts = range(0, len(words.distinct) + 1, WORDS_PER_STEP)
+            vectors = [self.embed(word_and_character_bags(words.distinct.slice(at, WORDS_PER_STEP))) for at in starts]
             worst = np.full(len(batch), -np.inf)
             np.maximum.at(worst, owners(windows.offsets), self.window_logits(np.vstack(vectors), words, windows))
             yield sigmoid(worst)
