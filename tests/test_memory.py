@@ -1,15 +1,20 @@
 """A micro-batch of a job that remembers devices, users or orders costs what it holds, not what is remembered."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from tests.comparing import assert_rows
 from tests.messages import InputFolder, change, record
 from tillhouse.functions.clock import DAY_MS
+from tillhouse.operators.merging import combine
 from tillhouse.plans.facts.log_split import LogSplit
 from tillhouse.plans.facts.orders import OrderStatusTrail, UnpaidOrderAlerts
 from tillhouse.plans.windows.page_views import PageViewWindow
 from tillhouse.plans.windows.users import UserLoginWindow, UserRegisterWindow
+from tillhouse.session import default_settings
 from tillhouse.sources.inputs import CHANGE_TOPIC, LOG_TOPIC, Inputs
-from tillhouse.streaming.jobs import Warehouse
+from tillhouse.streaming.jobs import CLUSTER_SETTINGS, Warehouse
+from tillhouse.streaming.memory import Memory
 
 REMEMBERING_JOBS = (LogSplit, PageViewWindow, UserLoginWindow, UserRegisterWindow, OrderStatusTrail, UnpaidOrderAlerts)
 
@@ -44,3 +49,31 @@ def rows_read_after(spark, sample_dir, tmp_path):
 
 def test_a_small_batch_reads_no_more_after_history_grows_tenfold(rows_read_after):
     assert 0 < rows_read_after(3_000) <= rows_read_after(300) < 300
+
+
+def test_old_and_new_rows_are_the_same_on_a_replay_with_the_state_store_of_clusters(spark, house):
+    memory = Memory("m", "k string, day int, top int", key=("k", "day"), scope=("k",), merge=combine).at(house.output)
+
+    def updating(batch_id, *rows):
+        return memory.updating(spark.createDataFrame(rows, memory.schema), batch_id)
+
+    with default_settings(spark, CLUSTER_SETTINGS):
+        with updating(0, (None, 1, 1), (None, 1, 2), (None, 2, 7), ("other", 1, 1)) as (before, _):
+            assert before is None
+        for _ in range(2):
+            with updating(1, (None, 1, 5), ("new", 1, 0)) as (before, after):
+                assert_rows(before, [(None, 1, 2), (None, 2, 7)])
+                assert_rows(after, [(None, 1, 5), (None, 2, 7), ("new", 1, 0)])
+
+
+def test_a_running_warehouse_outlives_its_memories_streams_and_ends_with_a_failing_job(house, folder):
+    class FailingLater(UserRegisterWindow):
+        def apply(self, batch, batch_id):
+            super().apply(batch, batch_id)
+            assert batch_id == 0, "made-up failure"
+            folder.deliver(CHANGE_TOPIC, [change("user_info", "c", 1, id=2)])
+
+    folder.deliver(CHANGE_TOPIC, [change("user_info", "c", 0, id=1)])
+    with pytest.raises(StreamingQueryException, match="made-up failure"):
+        house.run(FailingLater(house), every="1 second")
+    assert_rows(UserRegisterWindow(house).result().select("register_ct"), [(2,)])

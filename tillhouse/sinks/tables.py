@@ -6,7 +6,7 @@ Files are never changed or deleted; an upsert adds rows that supersede older one
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 from typing import Self
@@ -32,6 +32,11 @@ COMPACTION_SHARE = 0.25
 Merge = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
+def _level(path: str, name: str) -> str:
+    """The value of the folder ``<name>=<value>`` in a path."""
+    return path.rsplit(f"/{name}=", 1)[1].split("/")[0]
+
+
 class Location:
     """The folder under which a warehouse keeps its tables."""
 
@@ -103,13 +108,32 @@ class Table:
         """How many batches have been written."""
         return self.location.folders.count(f"{self._ledger}/batch=*")
 
-    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table's rows. If ``partitions`` are named, the files of others are not even listed."""
         return self.history(partitions=partitions)
 
-    def history(self, before: int | None = None, partitions: Sequence[str] | None = None) -> DataFrame:
+    def history(self, before: int | None = None, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows written, or written ``before`` a batch, whether or not a later one supersedes them."""
-        return self._batches(range(self.batch_count() if before is None else before), partitions)
+        return stack(*self._settled_and_recent(self.batch_count() if before is None else before, partitions))
+
+    def compact(self) -> None:
+        """Merge the recent batches into the partitions that they touch, once that is worth it.
+
+        This may run while the table is written and read. The last batch is left out, as it may be replayed.
+        """
+        end = self.batch_count() - 1
+        compacted, _ = self._compacted(end)
+        if not self.partition_by or end - compacted < COMPACTION_BATCHES:
+            return
+        settled, recent = self._settled_and_recent(end)
+        files = recent.inputFiles() + ([] if compacted else settled.inputFiles())
+        touched = {_level(file, self.partition_by) for file in files}
+        if touched and source_bytes(recent) >= COMPACTION_SHARE * source_bytes(self.history(end, touched)):
+            touched |= self._partitions_left(settled, recent)
+            draft = self._draft(self._placed(self._current(end, touched)).hint("rebalance", self.partition_by))
+            for partition in touched:
+                self.location.folders.create(f"{draft}/{self.partition_by}={partition}")
+            self.location.folders.publish(draft, f"{self.path}/_compacted/before={end}")
 
     def stream(self, *names: str) -> DataFrame:
         """Every written row as a stream; of a split table, only the tables ``names`` if given."""
@@ -145,11 +169,36 @@ class Table:
         options = {"basePath": base} if folders else {}
         return self.location.spark.read.load(folders, self.format, self.schema, **options).select(*self.columns)
 
-    def _batches(self, numbers: range, partitions: Sequence[str] | None = None) -> DataFrame:
+    def _batches(self, numbers: range, partitions: Collection[str] | None = None) -> DataFrame:
         tables = f"{self.path}/table_name=*" if self.split_by else self.path
         wanted = "" if partitions is None else f"/{self.partition_by}={{{','.join(partitions)}}}"
-        listed = self.location.folders.matching(f"{tables}/batch={{{','.join(map(str, numbers))}}}{wanted}")
-        return self._scan(listed, self.path)
+        patterns = (f"{tables}/batch={number}{wanted}" for number in numbers)
+        return self._scan([path for pattern in patterns for path in self.location.folders.matching(pattern)], self.path)
+
+    def _current(self, before: int, partitions: Collection[str] | None) -> DataFrame:
+        return self.history(before, partitions)
+
+    def _partitions_left(self, settled: DataFrame, recent: DataFrame) -> set[str]:
+        """The partitions that hold older versions of recent rows which have moved to another."""
+        return set()
+
+    def _settled_and_recent(
+        self, before: int, partitions: Collection[str] | None = None
+    ) -> tuple[DataFrame, DataFrame | None]:
+        """The compacted rows, or else those of the first batch, and the rows written since."""
+        end, folders = self._compacted(before)
+        if end:
+            wanted = [folder for partition, folder in folders.items() if partitions is None or partition in partitions]
+            settled = self._scan(wanted, f"{self.path}/_compacted")
+        else:
+            end, settled = 1, self._batches(range(min(before, 1)), partitions)
+        return settled, self._batches(range(end, before), partitions) if end < before else None
+
+    def _compacted(self, before: int) -> tuple[int, dict[str, str]]:
+        """How many of the batches ``before`` are compacted, and the newest folder of each partition."""
+        listed = self.location.folders.matching(f"{self.path}/_compacted/before=*/{self.partition_by}=*")
+        usable = sorted((end, path) for path in listed if (end := int(_level(path, "before"))) <= before)
+        return usable[-1][0] if usable else 0, {_level(path, self.partition_by): path for _, path in usable}
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -179,35 +228,10 @@ class KeyedTable(Table):
         """``rows`` of this table without those that others supersede."""
         return self.merge(rows, self.key)
 
-    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         return self._current(self.batch_count(), partitions).where(self.visible)
 
-    def history(self, before: int | None = None, partitions: Sequence[str] | None = None) -> DataFrame:
-        return stack(*self._settled_and_recent(self.batch_count() if before is None else before, partitions))
-
-    def compact(self) -> None:
-        """Merge the recent batches into the partitions that they touch, once that is worth it.
-
-        This may run while the table is written and read. The last batch is left out, as it may be replayed.
-        """
-        end = self.batch_count() - 1
-        compacted, _ = self._compacted(end)
-        if end - compacted < COMPACTION_BATCHES:
-            return
-        settled, recent = self._settled_and_recent(end)
-        # Also taken are the whole first batch, and later the partitions that a row may have left.
-        if compacted:
-            stays_put = self.partition_by in self.key or self.partition_by not in self._types
-            settled = None if stays_put else sharing_key(settled, recent, self.key)
-        partitions = self._placed(stack(recent, settled)).select(self.partition_by).distinct()
-        touched = [str(row[0]) for row in partitions.collect()]
-        if source_bytes(recent) >= COMPACTION_SHARE * source_bytes(self._settled_and_recent(end, touched)[0]):
-            draft = self._draft(self._placed(self._current(end, touched)).hint("rebalance", self.partition_by))
-            for partition in touched:
-                self.location.folders.create(f"{draft}/{self.partition_by}={partition}")
-            self.location.folders.publish(draft, f"{self.path}/_compacted/before={end}")
-
-    def _current(self, before: int, partitions: Sequence[str] | None) -> DataFrame:
+    def _current(self, before: int, partitions: Collection[str] | None) -> DataFrame:
         """One row per key. If the recent rows are few, the settled ones that they leave alone are not shuffled."""
         settled, recent = self._settled_and_recent(before, partitions)
         if recent is None:
@@ -215,24 +239,11 @@ class KeyedTable(Table):
         revised, untouched = (settled, None) if fits_broadcast(settled) else split_by_key(settled, recent, self.key)
         return stack(untouched, self.merged(stack(revised, recent))).select(*self.columns)
 
-    def _settled_and_recent(
-        self, before: int, partitions: Sequence[str] | None = None
-    ) -> tuple[DataFrame, DataFrame | None]:
-        """The rows that are unique by key, from compaction or else the first batch, and those written since."""
-        end, folders = self._compacted(before)
-        if end:
-            wanted = [folder for partition, folder in folders.items() if partitions is None or partition in partitions]
-            settled = self._scan(wanted, f"{self.path}/_compacted")
-        else:
-            end, settled = 1, self._batches(range(min(before, 1)), partitions)
-        return settled, self._batches(range(end, before), partitions) if end < before else None
-
-    def _compacted(self, before: int) -> tuple[int, dict[str, str]]:
-        """How many of the batches ``before`` are compacted, and the newest folder of each partition."""
-        listed = self.location.folders.matching(f"{self.path}/_compacted/before=*/{self.partition_by}=*")
-        found = sorted((int(path.split("/")[-2].split("=")[1]), path.rsplit("=", 1)[1], path) for path in listed)
-        usable = [entry for entry in found if entry[0] <= before]
-        return usable[-1][0] if usable else 0, {partition: path for _, partition, path in usable}
+    def _partitions_left(self, settled: DataFrame, recent: DataFrame) -> set[str]:
+        if self.partition_by in self.key or self.partition_by not in self._types:
+            return set()
+        earlier = sharing_key(settled, recent, self.key).select(self.partition_by).distinct()
+        return {str(partition) for partition, in earlier.collect()}
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         if self.partition_by not in self._types:
@@ -258,13 +269,13 @@ class SnapshotTable(Table):
     def current_folders(self) -> dict[str, str]:
         """The folder with the present content of the table, or of each that it is split into, by name."""
         listed = self.location.folders.matching(f"{self.path}/{'table_name=*/' if self.split_by else ''}batch=*")
-        oldest_first = sorted(listed, key=lambda folder: int(folder.rsplit("=", 1)[1]))
+        oldest_first = sorted(listed, key=lambda folder: int(_level(folder, "batch")))
         return {folder.split("/")[-2].removeprefix("table_name="): folder for folder in oldest_first}
 
     def clear(self, name: str) -> None:
         """Empty the split table ``name``, unless the last write filled it."""
         self.location.folders.create(f"{self.path}/table_name={name}/batch={self.batch_count() - 1}")
 
-    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         rows = self._scan(list(self.current_folders().values()), self.path)
         return rows if partitions is None else rows.where(rows[self.partition_by].isin(*partitions))

@@ -28,7 +28,7 @@ _STREAM_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(TOPIC_BYTES_PER_TASK),
 }
 # On a cluster, state may outgrow the heap. Locally the default store starts sooner.
-_CLUSTER_SETTINGS = {
+CLUSTER_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -73,7 +73,7 @@ class Warehouse:
 
         Without ``every`` the layers catch up with the input one after the other, and the call returns.
         With an interval such as ``"5 minutes"`` all jobs run side by side until one of them ends.
-        Keyed tables are compacted from here, outside any micro-batch.
+        Partitioned tables are compacted from here, outside any micro-batch.
         """
         layers = _layers(jobs)
         everything = list(chain.from_iterable(layers))
@@ -91,7 +91,7 @@ class Warehouse:
     @contextmanager
     def _running(self, jobs: Iterable["StreamJob"], **trigger) -> Iterator[list[StreamingQuery]]:
         """Start the jobs, and stop whichever still run when the block ends or fails."""
-        settings = _STREAM_SETTINGS | ({} if self.spark.sparkContext.master.startswith("local") else _CLUSTER_SETTINGS)
+        settings = _STREAM_SETTINGS | ({} if self.spark.sparkContext.master.startswith("local") else CLUSTER_SETTINGS)
         with default_settings(self.spark, settings), ExitStack() as stops:
             queries = []
             for job in jobs:
@@ -250,9 +250,8 @@ def _any_ends(queries: Sequence[StreamingQuery], seconds: int) -> bool:
 
 def _compact(jobs: Iterable[StreamJob]) -> None:
     for job in jobs:
-        for table in (getattr(job, attribute) for attribute in job.declared_tables()):
-            if isinstance(table, KeyedTable):
-                table.compact()
+        for attribute in job.declared_tables():
+            getattr(job, attribute).compact()
 
 
 def _layers(jobs: Iterable[StreamJob]) -> list[list[StreamJob]]:
