@@ -72,4 +72,5 @@ def replayable(rows: DataFrame) -> DataFrame:
     step = rows._jdf.queryExecution().analyzed()
     while step.nodeName() in ("Project", "Filter") and step.deterministic():
         step = step.child()
-    return rows if step.nodeName() == "LogicalRelation" and rows.inputFiles() else store(rows)
+    scans_files = step.nodeName() == "LogicalRelation" and step.relation().getClass().getName().endswith("FsRelation")
+    return rows if scans_files else store(rows)
