@@ -12,8 +12,11 @@ from tillhouse.llm.corpus import read_table, tokenizer_file, unwrap
 from tillhouse.llm.kernels.batches import binaries, flat_bytes, in_blocks
 from tillhouse.llm.kernels.byte_pairs import PreTokenizer, Vocabulary
 from tillhouse.llm.word_lookup import BLOCK_BYTES, look_up_words
+from tillhouse.session import store
 
 _ENCODE_BYTES = 16 << 20
+# A row costs far more than a lookup, so ids are exploded this many to a row and joined side by side.
+_IDS_PER_ROW = 8
 _UNKNOWN_TOKEN = "\N{REPLACEMENT CHARACTER}".encode()
 
 
@@ -53,7 +56,8 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLO
 def token_table(spark: SparkSession, vocabulary: Vocabulary) -> DataFrame:
     """The ``token_bytes`` of each ``token_id``. It is as large as the vocabulary file, whatever the corpus."""
     token_ids = np.arange(len(vocabulary.tokens), dtype=np.int32)
-    return spark.createDataFrame(pa.table({"token_id": token_ids, "token_bytes": vocabulary.tokens}))
+    table = pa.table({"token_id": token_ids, "token_bytes": vocabulary.tokens})
+    return store(spark.createDataFrame(table).coalesce(1))
 
 
 def decode_ids(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -66,17 +70,23 @@ def decode_ids(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     others = [rows[position] for position, name in enumerate(rows.columns) if name.lower() not in ("ids", "decoded")]
     # The placeholder keeps the struct from being empty, and is replaced by the result.
     wrapped = rows.select(F.struct(F.lit(True).alias("decoded"), *others).alias("row"), "ids")
-    tokens = wrapped.select("row", F.posexplode_outer("ids").alias("position", "token_id"))
-    spelled = tokens.join(F.broadcast(token_table(rows.sparkSession, vocabulary)), "token_id", "left").select(
-        F.expr("if(position > 0, NULL, row)").alias("row"),
-        F.coalesce("token_bytes", F.when(F.isnull("position"), b"").otherwise(_UNKNOWN_TOKEN)).alias("token_bytes"),
+    starts = f"explode(sequence(0, greatest(size(ids), 1) - 1, {_IDS_PER_ROW})) AS position"
+    tokens = wrapped.selectExpr("*", starts).selectExpr(
+        "if(position = 0, row, NULL) AS row",
+        "size(ids) - position AS remaining",
+        *(f"get(ids, position + {place}) AS id_{place}" for place in range(_IDS_PER_ROW)),
     )
+    table, parts = token_table(rows.sparkSession, vocabulary), []
+    for place in range(_IDS_PER_ROW):
+        tokens = tokens.join(F.broadcast(table.toDF(f"id_{place}", f"bytes_{place}")), f"id_{place}", "left")
+        parts.append(f"if(remaining > {place}, coalesce(bytes_{place}, X'{_UNKNOWN_TOKEN.hex()}'), X'')")
+    spelled = tokens.selectExpr("row", f"concat({', '.join(parts)}) AS token_bytes")
     schema = StructType([spelled.schema["row"]]).add("decoded", BinaryType())
     return unwrap(spelled.mapInArrow(_concatenate, schema), "decoded")
 
 
 def _concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join up the tokens of each text. Only a text's first token carries its ``row``."""
+    """Join up the tokens of each text. Only a text's first tokens carry its ``row``."""
     open_row, open_bytes = None, bytearray()
     for batch in batches:
         data, offsets = flat_bytes(batch["token_bytes"])
