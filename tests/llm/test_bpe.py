@@ -50,7 +50,8 @@ def test_short_and_long_words_merge_as_in_the_library(name):
     letters = np.random.default_rng(0).choice(list("aaeethnré漢"), 700)
     words = ["".join(letters[length : 2 * length]) for length in range(1, 350)] + ["a" * 9, "=" * 999, " the"]
     ids, offsets = Vocabulary.from_ranks(tokenizer_file(name)).encode(pa.array(words))
-    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == library_encoding(name).encode_ordinary_batch(words)
+    expected = library_encoding(name).encode_ordinary_batch(words)
+    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
 
 
 @pytest.mark.parametrize("data", ["sample_dir", "odd_dir", "empty_dir"])
@@ -65,6 +66,7 @@ def test_round_trip_equals_the_library(spark, request, data):
 def test_equal_and_wordless_blocks_stay_apart(spark, vocabulary):
     rows = [(1, "It's the same")] * 6 + [(2, "")] * 6 + [(3, "and the rest")]
     encoded = encode_texts(texts_frame(spark, rows).coalesce(2), vocabulary, block_bytes=100)
+    assert encoded._jdf.queryExecution().executedPlan().toString().count("Exchange") == 3
     encoding = library_encoding()
     assert_rows(encoded.select("doc_id", "ids"), [(doc_id, encoding.encode_ordinary(text)) for doc_id, text in rows])
 

@@ -8,12 +8,15 @@ import xxhash
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import ids_and_texts, replayable
 from tillhouse.llm.kernels.batches import flat_bytes, in_blocks
 from tillhouse.llm.kernels.words import Splitter, Words, in_portions, index_words
 
 BLOCK_BYTES = 32 << 20
+# A block is known by the number of its partition, followed by this many bits of a hash of its words.
+_NAME_BITS = 40
 
 # Makes result rows from doc ids, their words as slots with offsets, and the values of the words by slot.
 Assembler = Callable[[pa.Array, np.ndarray, np.ndarray, pa.RecordBatch], pa.RecordBatch]
@@ -42,8 +45,8 @@ def look_up_words(
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array, Words]]:
         for number, batch in enumerate(in_blocks(batches, "text", block_bytes)):
             words = index_words(batch["text"], split)
-            place = TaskContext.get().partitionId() << 32 | number
-            yield xxhash.xxh3_64_intdigest(flat_bytes(words.distinct)[0], place) >> 1, batch["doc_id"], words
+            name = xxhash.xxh3_64_intdigest(flat_bytes(words.distinct)[0], number) >> 64 - _NAME_BITS
+            yield TaskContext.get().partitionId() << _NAME_BITS | name, batch["doc_id"], words
 
     def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, _, words in blocks(batches):
@@ -61,7 +64,7 @@ def look_up_words(
         if slots is None or len(answers) != slots.max(initial=-1) + 1:
             raise RuntimeError("the texts changed between two passes over them")
         doc_ids, offsets = layout["doc_ids"][0].values, layout["offsets"][0].values.to_numpy()
-        by_slot = answers.sort_by("slot").drop_columns(["block", "slot"])
+        by_slot = answers.sort_by("slot").drop_columns(["home", "block", "slot"])
         values = pa.record_batch([column.combine_chunks() for column in by_slot.columns], by_slot.column_names)
         return pa.Table.from_batches(
             assemble(doc_ids[members], *portion, values) for members, *portion in in_portions(slots, offsets)
@@ -69,7 +72,11 @@ def look_up_words(
 
     answered = answer(texts.mapInArrow(distinct_words, "block long, slot int, word binary"))
     laid_out = texts.mapInArrow(layouts, "block long, doc_ids array<long>, offsets array<long>, slots binary")
-    return laid_out.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(reassemble, schema)
+    # Each task gets the blocks of one partition of the texts. Hashing would pile several on one task.
+    tasks, home = max(texts.rdd.getNumPartitions(), 1), F.shiftright("block", _NAME_BITS).cast("int")
+    sides = (side.withColumn("home", home).repartitionById(tasks, "home") for side in (laid_out, answered))
+    layout_groups, answer_groups = (side.groupBy("home", "block") for side in sides)
+    return layout_groups.cogroup(answer_groups).applyInArrow(reassemble, schema)
 
 
 def _pack(slots: np.ndarray) -> bytes:
