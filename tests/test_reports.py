@@ -25,13 +25,14 @@ from tillhouse.plans.ingest.normalizing import hex_payload_decode
 from tillhouse.plans.reports.customers import device_user_identity
 from tillhouse.plans.reports.estimates import dwell_percentiles_approx, visitor_counts_approx
 from tillhouse.plans.reports.recommendations import HIT_METRICS, POPULARITY_WEIGHT, recommend, sku_recommendations
+from tillhouse.plans.reports.sales import daily_trade_summary
 from tillhouse.plans.search.keywords import search_keyword_split
 from tillhouse.plans.search.segmentation import best_cut, search_ambiguity_segmentation, search_box_segmentation
 from tillhouse.plans.windows.closing import page_count_closing_windows
 from tillhouse.session import materialize
 from tillhouse.sinks.catalog import Database
 from tillhouse.sinks.tables import Location
-from tillhouse.sources.inputs import CHANGE_TOPIC, LOG_TOPIC
+from tillhouse.sources.inputs import CHANGE_TOPIC, LOG_TOPIC, Inputs
 
 
 def test_a_backfill_replaces_only_its_own_days(spark, folder, awkward_dir, tmp_path):
@@ -63,6 +64,13 @@ def test_the_dictionary_table_replaces_its_older_definition(spark, folder, tmp_p
     assert_rows(dictionary_catalog_table(spark, str(folder), str(tmp_path / "tables")), [("07", None, None)])
 
 
+def test_all_trade_facts_come_from_one_reading_of_the_topic(spark, awkward_dir, monkeypatch):
+    readings, topic = [], Inputs.topic
+    monkeypatch.setattr(Inputs, "topic", lambda inputs, name: readings.append(name) or topic(inputs, name))
+    summary = daily_trade_summary(spark, awkward_dir)
+    assert readings == [CHANGE_TOPIC] and not any(CHANGE_TOPIC in file for file in summary.inputFiles())
+
+
 def test_rules_can_have_camel_case_names(spark, sample_dir):
     assert routing_rules_current(spark, sample_dir, camel_case=True).columns[-3:] == [
         "sinkRowKey",

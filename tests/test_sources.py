@@ -6,11 +6,13 @@ from types import SimpleNamespace
 import pytest
 
 from tests.comparing import assert_rows
+from tillhouse.plans.ingest.cleaning import RedeliveryDedup
 from tillhouse.session import shared_folder
 from tillhouse.sinks.external import kafka_messages
-from tillhouse.sources.inputs import from_kafka
+from tillhouse.sources.inputs import KafkaInputs, from_kafka
 from tillhouse.sources.jdbc import KeyRange, jdbc_options
 from tillhouse.sources.payloads import mentioning, parse_payload
+from tillhouse.streaming.jobs import Warehouse
 
 
 def _payloads(spark, texts):
@@ -50,6 +52,13 @@ def test_kafka_rows_become_topic_messages(spark):
     assert_rows(from_kafka(rows), [(65_538, 5_000, "m1", "{}"), (3, 5_000, None, None)])
 
 
+def test_on_kafka_the_copy_that_the_broker_got_first_is_kept(spark, tmp_path):
+    job = RedeliveryDedup(Warehouse(KafkaInputs(spark, "unused"), str(tmp_path)))
+    copies = spark.createDataFrame([(9, 1), (2, 5)], "msg_id bigint, arrival_ms bigint")
+    kept = job.kept.merged(copies.selectExpr("*", "0 AS day", "0 AS digest", "0 AS revision"))
+    assert_rows(kept.select("msg_id"), [(9,)])
+
+
 def test_each_row_can_choose_its_kafka_topic(spark):
     rows = spark.createDataFrame([("fact_a", 1)], "sink string, id int")
     assert_rows(kafka_messages(rows, "sink", "id"), [("fact_a", "1", '{"sink":"fact_a","id":1}')])
