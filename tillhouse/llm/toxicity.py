@@ -83,8 +83,8 @@ def fit_toxicity(
     labels: DataFrame,
     max_rows: int = 5_000,
     max_bytes: int = 16 << 20,
-    window: int = 32,
-    stride: int = 24,
+    window: int = 64,
+    stride: int = 48,
     hidden: int = 8,
     searches: int = 3,
     steps_per_search: int = 100,
