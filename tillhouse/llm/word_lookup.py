@@ -1,6 +1,7 @@
 """Joining every word of every text with a value of that word, without a shuffle row per occurrence."""
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -80,15 +81,24 @@ def look_up_words(
 
 
 def _pack(slots: np.ndarray) -> bytes:
-    """Slots are numbered as they first occur, so a new one can be written as 0. Bytes of equal weight go together."""
-    is_new = np.diff(np.maximum.accumulate(slots), prepend=-1) > 0
-    codes = np.where(is_new, 0, slots + 1).astype("<i4")
-    return zstandard.compress(codes.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+    """The slots in about as many bits as their entropy.
+
+    They are numbered as they first occur, so a new one can be written as 0. Bytes of equal weight go together,
+    sorted by the next higher byte, which lets the compressor tell frequent words from rare ones.
+    """
+    is_new = np.diff(np.maximum.accumulate(slots), prepend=np.int32(-1)) > 0
+    planes = np.where(is_new, 0, slots + 1).astype("<i4").view(np.uint8).reshape(-1, 4).T.copy()
+    for lower, higher in pairwise(planes[:3]):
+        lower[:] = lower[np.argsort(higher, kind="stable")]
+    return zstandard.compress(planes.tobytes())
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
-    slots = planes.T.ravel().view("<i4") - 1
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1).copy()
+    for higher, lower in pairwise(planes[2::-1]):
+        lower[np.argsort(higher, kind="stable")] = lower.copy()
+    slots = planes.T.ravel().view("<i4")
+    slots -= 1
     new = np.flatnonzero(slots < 0)
     slots[new] = np.arange(len(new))
     return slots
