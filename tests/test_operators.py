@@ -158,7 +158,7 @@ def test_top_rows_are_cut_down_before_the_shuffle(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_a_salted_join_equals_a_plain_one_and_spreads_its_hot_key(spark, as_if_large, how):
     rows = spark.range(9_000).selectExpr("id", "if(id % 3 = 0, 0, nullif(id, 1)) AS k")
-    other = spark.range(0, 9_000, 2).selectExpr("id AS k", "-id AS v")
+    other = spark.range(0, 9_000, 2).selectExpr("int(id) AS k", "-id AS v")
     with default_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         joined = salted_join(rows, other, ["k"], "id", how)
         assert_rows(joined, rows.join(other, "k", how).collect())

@@ -261,7 +261,7 @@ def test_the_rating_model_copes_with_too_few_ratings(spark, folder, training, pr
     assert_rows(comment_rating_model(spark, str(folder)).drop("confidence"), [("5", "1202", predicted)])
 
 
-def test_recommendations_equal_scoring_every_sku_for_every_user(spark):
+def test_recommendations_equal_scoring_every_sku_for_every_user(spark, as_if_large):
     draw, skus = random.Random(1), [f"s{n:02d}" for n in range(30)]
     histories = {f"u{n}": draw.sample(skus, size) for n, size in enumerate([30, 28, *range(1, 12), 1, 1, 2])}
     popularity = Counter(sku for chosen in histories.values() for sku in chosen)

@@ -32,16 +32,18 @@ def salted_join(
     """
     if fits_broadcast(other):
         return rows.join(F.broadcast(other), list(key), how)
+    # Equal values of different types hash differently, so both sides hash the key in one type.
+    key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in key))
     if counted_in:
-        counts = other.select(F.xxhash64(*key).alias("_key_hash"), F.col(counted_in).alias("count"))
+        counts = other.select(key_hash.alias("_key_hash"), F.col(counted_in).alias("count"))
     else:
-        counts = rows.groupBy(F.xxhash64(*key).alias("_key_hash")).count()
+        counts = rows.groupBy(key_hash.alias("_key_hash")).count()
     largest = counts.where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count"), "_key_hash").limit(MAX_SALTED_KEYS)
     most_salts = _MAX_SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     salts = largest.selectExpr("_key_hash", f"int(least(ceil(count / {ROWS_PER_SALT}), {most_salts})) AS _salts")
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
-        with_salts = side.join(F.broadcast(salts), F.xxhash64(*key) == F.col("_key_hash"), "left")
+        with_salts = side.join(F.broadcast(salts), key_hash == F.col("_key_hash"), "left")
         return with_salts.withColumn("_salt", F.expr(salt)).drop("_key_hash", "_salts")
 
     spread = salted(rows, f"pmod(hash({spread_by}), coalesce(_salts, 1))")

@@ -111,13 +111,12 @@ class StreamJob(ABC):
     def __init__(self, house: Warehouse) -> None:
         self.house = house
         self.inputs = house.inputs
-        for attribute, table in self.declared_tables().items():
+        for attribute, table in inspect.getmembers(type(self), lambda member: isinstance(member, Table)):
             setattr(self, attribute, table.at(house.output))
 
-    @classmethod
-    def declared_tables(cls) -> dict[str, Table]:
-        """The job's tables by attribute name."""
-        return dict(inspect.getmembers(cls, lambda member: isinstance(member, Table)))
+    def tables(self) -> list[Table]:
+        """The tables that the job writes."""
+        return [member for member in vars(self).values() if isinstance(member, Table)]
 
     @classmethod
     def run_once(cls, spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
@@ -149,7 +148,7 @@ class StreamJob(ABC):
         folders = Folders(self.house.spark, progress)
         if not folders.exists(progress):
             # Batch ids would start again from 0, and the new batches would be taken for replays.
-            for table in (getattr(self, attribute) for attribute in self.declared_tables()):
+            for table in self.tables():
                 if table.batch_count():
                     raise SettingsError(f"{table.path} is in use, but {progress} holds no progress for it")
             folders.create(progress)
@@ -250,8 +249,8 @@ def _any_ends(queries: Sequence[StreamingQuery], seconds: int) -> bool:
 
 def _compact(jobs: Iterable[StreamJob]) -> None:
     for job in jobs:
-        for attribute in job.declared_tables():
-            getattr(job, attribute).compact()
+        for table in job.tables():
+            table.compact()
 
 
 def _layers(jobs: Iterable[StreamJob]) -> list[list[StreamJob]]:
