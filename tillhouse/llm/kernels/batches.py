@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 
 # What a row weighs besides its value, so that a block of empty values is bounded too.
 ROW_BYTES = 64
+_LARGE_INPUT_BYTES = 8 << 20
 
 
 def in_blocks(batches: Iterable[pa.RecordBatch], column: str, block_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -25,6 +26,14 @@ def in_blocks(batches: Iterable[pa.RecordBatch], column: str, block_bytes: int)
         seen += sizes.sum()
     if pending:
         yield pa.concat_batches(pending)
+    release_memory(seen)
+
+
+def release_memory(input_bytes: int) -> None:
+    """After work on a large input, give back what the allocators would keep even while the worker is idle."""
+    if input_bytes > _LARGE_INPUT_BYTES:
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillhouse.llm.kernels.batches import binaries, flat_bytes, in_blocks, offsets_of
+from tillhouse.llm.kernels.batches import binaries, flat_bytes, in_blocks, offsets_of, release_memory
 
 # Turns texts into all their words in order, and the number of words of each text.
 Splitter = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
@@ -31,6 +31,8 @@ def index_words(texts: pa.Array, split: Splitter) -> Words:
     blocks = in_blocks([pa.record_batch({"text": texts})], "text", _SPLIT_BYTES)
     words, counts = zip(*(split(block["text"]) for block in blocks))
     numbered = pa.concat_arrays(words).dictionary_encode()
+    del words
+    release_memory(texts.nbytes)
     return Words(numbered.dictionary, numbered.indices.to_numpy(), offsets_of(np.concatenate(counts)))
 
 
