@@ -1,10 +1,12 @@
 import random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
 from tests.comparing import assert_rows
 from tests.llm.rows import components_of, plain_words, prose, read_rows, texts_frame
+from tillhouse.llm import minhash_dedup
 from tillhouse.llm.kernels.batches import offsets_of
 from tillhouse.llm.kernels.hyperminhash import band_keys, estimate_jaccard, expected_collisions, sketch
 from tillhouse.llm.minhash_dedup import find_near_duplicates, near_duplicates
@@ -75,3 +77,13 @@ def test_hot_groups_cut_into_blocks_lose_no_link(spark, as_if_large):
     ]
     rows = list(zip(chance.sample(range(10_000), len(texts)), texts))
     assert_rows(find_near_duplicates(texts_frame(spark, rows), max_block_bytes=12_000), brute_force(rows))
+
+
+def test_pages_of_one_template_are_split_and_lose_no_link(spark, monkeypatch):
+    splitter = Mock(wraps=minhash_dedup.group_by_rare_elements)
+    monkeypatch.setattr(minhash_dedup, "group_by_rare_elements", splitter)
+    pages = [f"{prose(0, 104)} {prose(n, 19 + n % 9)}" for n in range(1, 1_000)]
+    # Near copies of some pages, and a page so short that the template alone links it with the next shortest.
+    rows = list(enumerate([*pages, *(f"{page} again" for page in pages[:50]), f"{prose(0, 104)} {prose(1_000, 14)}"]))
+    assert_rows(find_near_duplicates(texts_frame(spark, rows)), brute_force(rows))
+    splitter.assert_called_once()

@@ -16,18 +16,26 @@ from tillhouse.session import shuffle_partitions, store
 
 # Given payloads, a function that tells for one of them which of some others it is similar to, by position.
 Comparer = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
+# Given the members of crowded groups, with a node of their group's ``largest`` component, the pairs of nodes to link.
+CrowdLinker = Callable[[DataFrame], DataFrame]
 
 MAX_BLOCK_BYTES = 4 << 20
 _MIN_BLOCK_BYTES = 48 << 10
 _BATCH_BYTES = 1 << 20
 # However long its members are, a block is meant for at least this many; more blocks would only copy them.
 _MIN_BLOCK_MEMBERS = 8
+# A block is meant for at most this many, and a group with more strays is crowded. Both bound a member's comparisons.
+_MAX_BLOCK_MEMBERS = 256
 # One member in this many also visits a second block, which ties the blocks of a group of copies together.
 _ENVOY_SHARE = 6
 
 
 def link_within_groups(
-    members: DataFrame, payloads: DataFrame, compare: Comparer, max_block_bytes: int = MAX_BLOCK_BYTES
+    members: DataFrame,
+    payloads: DataFrame,
+    compare: Comparer,
+    max_block_bytes: int = MAX_BLOCK_BYTES,
+    link_crowds: CrowdLinker | None = None,
 ) -> DataFrame:
     """The ``component`` of each ``node`` that is similar to another member of one of its groups.
 
@@ -36,11 +44,12 @@ def link_within_groups(
     and only the links of a spanning forest leave a task.
 
     A group that outweighs a task is cut into overlapping blocks, which connects a group of copies at linear cost.
-    Whatever then lies outside the group's largest component is compared, in tiles, with the whole group.
+    The strays, which then lie outside the group's largest component, are compared in tiles with the whole group.
+    That is quadratic in a group crowded with strays, so such groups are left to ``link_crowds`` if it is given.
     """
     total = members.agg(F.sum("bytes")).first()[0] or 0
     block_bytes = min(max(total // (4 * shuffle_partitions(members.sparkSession)), _MIN_BLOCK_BYTES), max_block_bytes)
-    blocks = _parts("count(*)", "sum(bytes)", block_bytes)
+    blocks = f"greatest({_parts('count(*)', 'sum(bytes)', block_bytes)}, ceil(count(*) / {_MAX_BLOCK_MEMBERS}))"
     sizes = summarize(members, ["group"], "count(*) AS members", f"{blocks} AS blocks")
     large = store(sizes.where("blocks > 1"))
     sized = salted_join(members, large, ["group"], "node", "left", counted_in="members").fillna(1, "blocks")
@@ -59,6 +68,9 @@ def link_within_groups(
     if unsettled.isEmpty():
         return components
     pending = salted_join(labelled, unsettled, ["group"], "node", counted_in="members")
+    crowded = F.col("strays") > _MAX_BLOCK_MEMBERS
+    if link_crowds and not unsettled.where(crowded).isEmpty():
+        components, pending = components.union(link_crowds(pending.where(crowded))), pending.where(~crowded)
     return connected_components(forest(_in_tiles(pending, block_bytes, max_block_bytes)).union(components))
 
 

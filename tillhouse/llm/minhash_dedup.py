@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import ids_and_texts, read_table
 from tillhouse.llm.group_linking import MAX_BLOCK_BYTES, link_within_groups
-from tillhouse.llm.kernels.batches import binaries, flat_bytes, in_blocks, offsets_of, ranges, sums
+from tillhouse.llm.kernels.batches import binaries, flat_bytes, in_blocks, offsets_of, owners, ranges, sums
 from tillhouse.llm.kernels.hyperminhash import BUCKETS, band_keys, estimate_jaccard, shingle_sets, sketch
 from tillhouse.llm.key_filter import flag_listed
+from tillhouse.llm.prefix_filter import group_by_rare_elements
 from tillhouse.operators.merging import summarize
 from tillhouse.operators.salting import salted_join
 from tillhouse.session import store
@@ -39,7 +40,8 @@ def find_near_duplicates(
     Words are what lies between ASCII white space, with A to Z in lower case. Documents with equal sets go on
     as one. Those that share a band of ``band_rows`` registers, and whose estimated similarity comes near the
     threshold, form candidate groups; only their texts are shuffled, and every link is confirmed on full sets.
-    By default a pair right at the threshold is missed about once in a million. No bucket or group is capped.
+    By default a pair right at the threshold is missed about once in a million. No bucket or group is capped:
+    one crowded with texts that are alike but not similar enough is split, exactly, by their rarest shingles.
 
     A text of fewer words than a shingle has one shingle; a null or blank one has none and links with nothing.
     Very long texts are compared whole. Repeated rows get the same verdict, and different texts under one id
@@ -58,10 +60,9 @@ def find_near_duplicates(
 
     buckets = _shared_buckets(named, band_rows)
     bucketed = flag_listed(named, buckets, ["node"]).where("maybe_listed")
-    candidates = link_within_groups(buckets, store(bucketed), partial(_estimates_close, least), max_block_bytes)
-    suspects = _with_texts(candidates, texts)
-    sets_overlap = partial(_sets_overlap, least, shingle_words)
-    confirmed = link_within_groups(suspects.drop("payload"), suspects, sets_overlap, max_block_bytes)
+    close = partial(_estimates_close, least)
+    candidates = link_within_groups(buckets, store(bucketed), close, max_block_bytes, link_crowds=_suspect_all)
+    confirmed = _confirm(_with_texts(candidates, texts), least, shingle_words, max_block_bytes)
 
     linked = sets.join(confirmed, "node", "left").where("copies > 1 OR component IS NOT NULL")
     groups = store(linked.selectExpr("digest", "copies", "coalesce(component, node) AS component"))
@@ -106,12 +107,36 @@ def _shared_buckets(sketches: DataFrame, band_rows: int) -> DataFrame:
     return store(members.select("group", "node", F.lit(_SKETCH.itemsize).alias("bytes")))
 
 
+def _suspect_all(crowd: DataFrame) -> DataFrame:
+    """Sketches cannot tell a crowd apart without comparing all its pairs, so it is confirmed as one group."""
+    return crowd.select("node", "largest")
+
+
 def _with_texts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     listed = flag_listed(texts.toDF("node", "payload"), candidates, ["node"]).where("maybe_listed")
     members = listed.join(candidates, "node")
     return store(members.selectExpr("component AS group", "node", "octet_length(payload) + 1 AS bytes", "payload"))
 
 
+def _confirm(suspects: DataFrame, least: Fraction, shingle_words: int, max_block_bytes: int) -> DataFrame:
+    """The components that links between full shingle sets form within the groups of ``suspects``."""
+    members, overlap = suspects.drop("payload"), partial(_sets_overlap, least, shingle_words)
+
+    def explode_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_blocks(batches, "payload", _BATCH_BYTES):
+            hashes, offsets = shingle_sets(batch["payload"], shingle_words)
+            nodes, sizes = batch["node"].take(owners(offsets)), np.diff(offsets)
+            yield pa.record_batch({"node": nodes, "size": sizes.repeat(sizes), "element": hashes.view(np.int64)})
+
+    def split_and_link(crowd: DataFrame) -> DataFrame:
+        texts = suspects.select("node", "payload").join(crowd, "node", "left_semi")
+        shingles = texts.mapInArrow(explode_shingles, "node long, size long, element long")
+        regrouped = members.drop("group").join(group_by_rare_elements(shingles, least), "node")
+        return link_within_groups(store(regrouped), suspects, overlap, max_block_bytes)
+
+    return link_within_groups(members, suspects, overlap, max_block_bytes, link_crowds=split_and_link)
+
+
 def _estimates_close(least: Fraction, payloads: pa.Array) -> Callable[[int, np.ndarray], np.ndarray]:
     sketches = flat_bytes(payloads)[0].view(_SKETCH)
     sizes, registers = sketches["size"], np.ascontiguousarray(sketches["registers"])
