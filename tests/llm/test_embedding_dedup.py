@@ -62,5 +62,12 @@ def test_odd_vectors(spark):
     assert_rows(result.drop("audit_recall"), alone + [(vec_id, 3, 20, vec_id == 20) for vec_id, _ in alike])
 
 
+def test_float_vectors_are_verified_in_double_precision(spark):
+    # The cosine of the first two is 1 - 5e-11, which single precision cannot tell from 1.
+    rows = spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, 1e-5]), (3, [2.0, 0.0])], VECTORS)
+    result = find_similar_vectors(rows.withColumn("embedding", rows.embedding.cast("array<float>")), 1 - 1e-12)
+    assert_rows(result.drop("audit_recall"), [(1, 1, 1, True), (2, 0, 2, True), (3, 1, 1, False)])
+
+
 def test_an_empty_table_gives_no_rows(spark, empty_dir):
     assert similar_vectors(spark, empty_dir).collect() == []

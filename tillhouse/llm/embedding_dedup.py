@@ -65,7 +65,9 @@ def find_similar_vectors(
     links. A row with a null id links only with equal vectors; without any, its ``component_id`` is null and it is
     kept. An empty table gives no rows. Other columns are ignored.
     """
-    rows = vectors.selectExpr("bigint(vec_id) AS vec_id", "CAST(embedding AS array<double>) AS vector").selectExpr(
+    # Floats travel as they are and become doubles in the tasks, which halves every shuffle and changes no cosine.
+    kind = "array<float>" if vectors.select("embedding").dtypes[0][1] == "array<float>" else "array<double>"
+    rows = vectors.selectExpr("bigint(vec_id) AS vec_id", f"CAST(embedding AS {kind}) AS vector").selectExpr(
         "*", f"coalesce({_USABLE}, false) AS usable", "unhex(sha2(string(vector), 256)) AS digest"
     )
     usable = rows.where("usable")
@@ -103,8 +105,10 @@ def _audited_links(
     turns = points.withColumn("turn", F.expr(f"(xxhash64(node) / pow(2, 64) + 0.5) * {total}"))
     sample = turns.where(F.col("turn") < 2 * wanted + 100).orderBy("turn").limit(wanted).toArrow()
     for _ in range(_ATTEMPTS):
-        shards = _shards(points, sample[: settings.sample_rows], total, settings)
-        links = store(_search(shards, _united_graph(shards, settings), threshold, settings.beam))
+        placed = store(_with_clusters(points, sample[: settings.sample_rows], total, settings))
+        sizes = store(_shard_sizes(placed, settings.shard_size))
+        indexed = placed.join(_united_graph(_in_shards(placed, sizes), settings), "node", "left")
+        links = store(_search(_in_shards(indexed, sizes), threshold, settings.beam))
         recall = _recall(points, sample[:audit_queries], links, threshold)
         log.info("recall %.4f with %s", recall, settings)
         if recall >= target_recall:
@@ -126,8 +130,8 @@ def _directions(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), np.finfo(float).tiny)
 
 
-def _shards(points: DataFrame, sample: pa.Table, total: int, settings: GraphSettings) -> DataFrame:
-    """Each point once for each of its ``clusters``. A shard of over twice the usual size is cut into ``parts``."""
+def _with_clusters(points: DataFrame, sample: pa.Table, total: int, settings: GraphSettings) -> DataFrame:
+    """The points with their ``width`` and their nearest ``clusters``."""
     width = int(np.median(pc.list_value_length(sample["vector"])))
     count = ceil(total * settings.overlap / settings.shard_size)
     clusters = Clusters.fit(_directions(_matrix(sample["vector"], width)).astype(np.float32), count)
@@ -137,10 +141,19 @@ def _shards(points: DataFrame, sample: pa.Table, total: int, settings: GraphSett
         chosen = clusters.nearest(_directions(_matrix(vectors, width)), settings.overlap)
         return pa.ListArray.from_arrays(np.arange(0, chosen.size + 1, chosen.shape[1], np.int32), chosen.ravel())
 
-    placed = store(points.withColumn("clusters", nearest_clusters("vector")))
-    members = placed.selectExpr("*", "size(vector) AS width", "explode(clusters) AS cluster")
-    parts = f"ceil(count(*) / {2 * settings.shard_size}) AS parts"
-    sizes = store(summarize(members, ["cluster", "width"], "count(*) AS members", parts))
+    return points.withColumns({"width": F.size("vector"), "clusters": nearest_clusters("vector")})
+
+
+def _shard_sizes(placed: DataFrame, shard_size: int) -> DataFrame:
+    """The ``members`` of each shard. One of over twice the usual size is cut into ``parts``."""
+    members = placed.selectExpr("width", "explode(clusters) AS cluster")
+    parts = f"ceil(count(*) / {2 * shard_size}) AS parts"
+    return summarize(members, ["cluster", "width"], "count(*) AS members", parts)
+
+
+def _in_shards(placed: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Each point once for each of its clusters, with its ``part`` of that shard."""
+    members = placed.withColumn("cluster", F.explode("clusters"))
     sized = salted_join(members, sizes, ["cluster", "width"], "node", counted_in="members")
     return sized.withColumn("part", F.expr("pmod(xxhash64(node, cluster), parts)"))
 
@@ -159,7 +172,7 @@ def _united_graph(shards: DataFrame, settings: GraphSettings) -> DataFrame:
     return summarize(edges, ["node"], "collect_set(neighbour) AS neighbours")
 
 
-def _search(shards: DataFrame, graph: DataFrame, threshold: float, beam: int) -> DataFrame:
+def _search(shards: DataFrame, threshold: float, beam: int) -> DataFrame:
     """Each linked ``node`` of each tile with its number of ``links`` there and the ``leader`` of those it reaches.
 
     A tile is one part of a shard or two, so cutting a shard loses nothing. A link counts only in the first
@@ -189,8 +202,9 @@ def _search(shards: DataFrame, graph: DataFrame, threshold: float, beam: int) ->
         leaders = nodes[smallest_reachable(len(tile), a, b)]
         return pa.table({"node": nodes, "links": links, "leader": leaders}).filter(links > 0)
 
-    paired = shards.join(graph, "node", "left").withColumn("other", F.expr("explode(sequence(0L, parts - 1))"))
-    tiles = paired.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
+    paired = shards.withColumn("other", F.expr("explode(sequence(0L, parts - 1))"))
+    tiles = paired.selectExpr("*", "least(part, other) AS low", "greatest(part, other) AS high")
+    tiles = tiles.drop("members", "parts", "other")
     return tiles.groupBy("cluster", "width", "low", "high").applyInArrow(search, "node long, links long, leader long")
 
 
