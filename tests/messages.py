@@ -1,7 +1,9 @@
 """Building topic messages and input folders. Everything built here is made up for the tests."""
 
 import json
+import os
 import shutil
+import time
 from collections.abc import Sequence
 from pathlib import Path
 
@@ -38,6 +40,7 @@ class InputFolder:
     def __init__(self, path: Path, sample_dir: str) -> None:
         self.path = path
         self.delivered = 0
+        self.delivered_at = 0.0
         for name in SCHEMAS:
             if name in (LOG_TOPIC, CHANGE_TOPIC):
                 (path / f"{name}.parquet").mkdir(parents=True)
@@ -57,6 +60,9 @@ class InputFolder:
         self.delivered += len(rows)
         folder = self.path / f"{topic}.parquet"
         pq.write_table(pa.Table.from_pylist(rows, _MESSAGES), folder / "_unfinished")
+        # A file stream orders files by their time in milliseconds, which quick deliveries could share.
+        self.delivered_at = max(time.time(), self.delivered_at + 0.01)
+        os.utime(folder / "_unfinished", (self.delivered_at, self.delivered_at))
         (folder / "_unfinished").rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
     def store(self, table: str, rows: Sequence[dict]) -> None:
