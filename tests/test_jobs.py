@@ -29,7 +29,7 @@ from tillhouse.plans.ingest.cleaning import ChangeQuarantine, RedeliveryDedup
 from tillhouse.plans.ingest.log_files import LogFileIngest
 from tillhouse.plans.layers import JOBS, run_warehouse
 from tillhouse.plans.windows.closing import ClosingPageCounts
-from tillhouse.plans.windows.page_views import PageViewWindow
+from tillhouse.plans.windows.page_views import LayeredPageViewWindow, PageViewWindow
 from tillhouse.plans.windows.users import CartUserWindow
 from tillhouse.sources.inputs import CHANGE_TOPIC, LOG_TOPIC, Inputs
 from tillhouse.streaming.jobs import Warehouse
@@ -211,6 +211,32 @@ def test_only_the_real_flag_is_repaired_and_numbers_keep_their_text(house, run):
         assert body == {name: value for name, value in expected.items() if name != left_out}
 
 
+def test_a_record_is_split_alike_with_and_without_spaces(house, run):
+    elements = [{"item": "a,}"}, {"x": {"item": "no"}, "item": "b"}, {"item": 'c"'}, {"item": 7.0}, {"id": "item"}]
+    common = {"mid": "m", "is_new": "1", "vc": 2.0}
+    spaced = record("m", 1, common=common, page={"page_id": "p"}, displays=elements, actions=[{"item": ""}], err={})
+    compact = json.dumps(json.loads(spaced), separators=(",", ":"))
+    rows = run(LogSplit(house), record("m", 0), spaced, compact, topic=LOG_TOPIC)
+    of_spaced, of_compact = (rows.where(f"msg_id = {msg_id}").drop("msg_id") for msg_id in (2, 3))
+    assert_rows(of_compact, of_spaced.collect())
+    displays = [("display", pos, item) for pos, item in enumerate(["a,}", "b", 'c"', "7.0", None], start=1)]
+    others = [("err", 0, None), ("page", 0, None), ("action", 1, "")]
+    assert_rows(of_compact.select("target", "pos", "item"), [*displays, *others])
+    assert all('"is_new":"0"' in row.body and '"vc":2.0' in row.body for row in of_compact.collect())
+
+
+def test_page_views_are_counted_from_stored_fields_and_only_otherwise_from_bodies(house, run, tmp_path):
+    payload = '{"common":{"mid":"m","vc":2.10},"page":{"last_page_id":"home","during_time":5},"ts":1740758400000}'
+    run(LogSplit(house), payload, topic=LOG_TOPIC)
+    pages = LogSplit(house).outputs.read()
+    for missing in ("body", "view"):
+        other = Warehouse(house.inputs, str(tmp_path / missing / "tables"), str(tmp_path / missing / "state"))
+        LogSplit(other).outputs.write(pages.drop(missing).selectExpr("*", f"NULL AS {missing}"), 0)
+        job = LayeredPageViewWindow(other)
+        job.start(availableNow=True).awaitTermination()
+        assert_rows(job.result().select("vc", "uv_ct", "sv_ct", "pv_ct", "dur_sum"), [("2.10", 1, 0, 1, 5)])
+
+
 def test_versions_that_differ_only_in_a_trailing_zero_stay_apart(house, run):
     views = [f'{{"common":{{"mid":"m","vc":{version}}},"ts":1740758400000}}' for version in ("2.1", "2.10", '"2.10"')]
     assert_rows(run(PageViewWindow(house), *views, topic=LOG_TOPIC).select("vc", "pv_ct"), [("2.1", 1), ("2.10", 2)])

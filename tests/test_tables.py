@@ -96,6 +96,26 @@ def test_a_bucket_is_read_alone_after_many_batches(location, rows, as_if_large):
     assert_rows(table.read().select("k", "version"), [(k, min(k, 19)) for k in range(21)])
 
 
+@pytest.mark.parametrize("split_by", [None, "part"])
+def test_a_large_table_merges_only_partitions_that_several_batches_wrote_to(location, rows, as_if_large, split_by):
+    def negating(versions, key):
+        return latest(versions, key, ["version"]).selectExpr("* EXCEPT (version)", "-version AS version")
+
+    table = KeyedTable("t", SCHEMA, split_by=split_by, partition_by="ds", key=("ds", "k"), merge=negating).at(location)
+    for batch_id, days in enumerate([["01", "02", None], ["02", "03", "04"], ["04", "05", None]]):
+        table.write(rows(*(("a", 1, batch_id + 1, day) for day in days)), batch_id)
+    expected = [("01", 1), ("02", -2), ("03", 2), ("04", -3), ("05", 3), (None, -3)]
+    assert_rows(table.read().select("ds", "version"), expected)
+
+
+def test_a_row_of_a_large_table_is_superseded_from_another_partition(location, rows, as_if_large):
+    merge = partial(latest, order=["version"])
+    table = KeyedTable("t", SCHEMA, partition_by="ds", key=("k",), merge=merge).at(location)
+    for batch_id, day in enumerate(["01", "02"]):
+        table.write(rows(("a", 1, batch_id, day)), batch_id)
+    assert_rows(table.read(), [("a", 1, 1, "02")])
+
+
 def test_reading_partitions_touches_no_other_folder(location, rows):
     table = Table("t", SCHEMA, partition_by="ds").at(location)
     table.write(rows(("a", 1, 1, "01"), ("a", 2, 1, "02")), 0)

@@ -3,11 +3,10 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.functions.fields import whole_number
 from tillhouse.operators.merging import combine, earliest, stack
-from tillhouse.plans.facts.log_split import LogSplit
+from tillhouse.plans.facts.log_split import VIEW_FIELDS, LogSplit, with_view_fields
 from tillhouse.plans.facts.new_visitors import CLAIMS_NEW, FlagRepair, first_records_memory
 from tillhouse.session import materialize
 from tillhouse.sinks.tables import KeyedTable, Table
@@ -17,9 +16,9 @@ from tillhouse.sources.payloads import mentioning
 from tillhouse.streaming.incremental import signed, upsert_and_compare
 from tillhouse.streaming.window_reports import WindowJob, window_report
 
-_AUDIENCE = ("vc", "ch", "ar")
+_AUDIENCE = VIEW_FIELDS["common"]
 _VIEW_SCHEMA = "mid string, ts bigint, msg_id bigint, vc string, ch string, ar string"
-_PAGE_FIELDS = ("last_page_id", "during_time")
+_PAGE_FIELDS = VIEW_FIELDS["page"]
 _VIEW_COLUMNS = (
     "mid",
     "day",
@@ -54,10 +53,11 @@ class PageViewCounting(WindowJob):
 
     def count(self, views: DataFrame, batch_id: int) -> None:
         """Add ``views`` to the report. One marked ``is_correction`` moves over from the other flag."""
-        corrected = views.where("is_correction").withColumn("is_new", F.expr("if(is_new = '1', '0', '1')"))
         group = ("ts", *self.report.groups)
-        traffic = signed(corrected, views).selectExpr(
-            *group,
+        traffic = views.selectExpr("*", "explode(if(is_correction, array(1, -1), array(1))) AS sign").selectExpr(
+            "ts",
+            *_AUDIENCE,
+            "if(sign > 0, is_new, if(is_new = '1', '0', '1')) AS is_new",
             "0 AS uv_ct",
             "if(opens_visit, sign, 0) AS sv_ct",
             "sign AS pv_ct",
@@ -101,10 +101,8 @@ class LayeredPageViewWindow(PageViewCounting):
         return [LogSplit(self.house)]
 
     def source(self) -> DataFrame:
-        flag = ("is_new", "is_correction", "revision AS flag_revision")
-        pages = LogSplit(self.house).outputs.stream("page").selectExpr("msg_id", "body AS payload", *flag)
-        views = parse_records(pages, common=_AUDIENCE, page=_PAGE_FIELDS)
-        return views.selectExpr(*_VIEW_COLUMNS, "is_new", "is_correction", "flag_revision")
+        views = with_view_fields(LogSplit(self.house).outputs.stream("page"))
+        return views.selectExpr(*_VIEW_COLUMNS, "is_new", "is_correction", "revision AS flag_revision")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.count(materialize(batch), batch_id)

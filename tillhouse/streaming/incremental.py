@@ -90,7 +90,9 @@ def current_rows(table: KeyedTable, fresh: DataFrame, batch_id: int) -> DataFram
     """The rows before a batch for the keys of ``fresh``, in a table whose key holds the ``day``."""
     if batch_id == 0:
         return None
-    return table.merged(sharing_key(table.history(batch_id, days_of(fresh)), fresh, table.key))
+    stored = table.history(batch_id, days_of(fresh))
+    on_stored_days = fresh.where(fresh["day"].cast("string").isin(table.partitions_of(stored)))
+    return table.merged(sharing_key(stored, on_stored_days, table.key))
 
 
 def upsert_and_compare(table: KeyedTable, rows: DataFrame, batch_id: int) -> tuple[DataFrame | None, DataFrame]:
